@@ -1,0 +1,106 @@
+"""Parquet tables that a stream changes exactly once per batch.
+
+A batch writes only its own rows, as one committed part tagged with the batch number. After a stop,
+Spark replays the last batch; a table that already has its part ignores the replay.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from vitalpanel.operators.duplicates import keep_first
+from vitalpanel.operators.joins import join_groups
+from vitalpanel.sources.literals import literal_table
+from vitalpanel.sources.tables import Version, VersionedFolder
+
+_CHANGES = "changes"
+_SNAPSHOT = "snapshot"
+
+
+class AppendTable:
+    """A table to which each batch adds rows."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self._parts = VersionedFolder(spark, folder)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the batch's rows unless they are there already, and return them as stored."""
+        part = self._parts.ensure(str(batch_id), rows.select(self.schema.names).write.parquet)
+        return _read(self.spark, [part], self.schema)
+
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """All rows, or those that the batches before the given one added."""
+        parts = self._parts.newest_first()
+        wanted = [part for part in parts if before_batch is None or int(part.tag) < before_batch]
+        return _read(self.spark, wanted, self.schema)
+
+
+class UpsertTable:
+    """A table of one row per key, in which each batch replaces or adds rows.
+
+    Reading lays the parts over the last snapshot. Every ``max_parts`` batches they are folded into
+    a new snapshot, so a read never has to merge more than that.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        max_parts: int = 16,
+    ):
+        self.spark = spark
+        self.schema = schema
+        self.keys = keys
+        self.max_parts = max_parts
+        self._parts = VersionedFolder(spark, folder)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply the batch's rows, one per key, unless they have been applied already."""
+        parts = self._since_snapshot()
+        if parts and parts[-1].tag.endswith(f"_{batch_id}"):
+            # A stateful stream saves its state only while the batch is being computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        kind = _CHANGES if parts else _SNAPSHOT
+        self._parts.ensure(f"{kind}_{batch_id}", rows.select(self.schema.names).write.parquet)
+        if len(parts) >= self.max_parts:
+            self._parts.ensure(f"{_SNAPSHOT}_{batch_id}", self.read().write.parquet)
+
+    def read(self) -> DataFrame:
+        layers = self._layers(self._since_snapshot())
+        return self._overlay(layers) if layers else _read(self.spark, [], self.schema)
+
+    def _since_snapshot(self) -> list[Version]:
+        """The last snapshot and the parts after it, oldest first."""
+        parts = []
+        for part in self._parts.newest_first():
+            parts.insert(0, part)
+            if part.tag.startswith(_SNAPSHOT):
+                break
+        return parts
+
+    def _layers(self, parts: Sequence[Version]) -> list[DataFrame]:
+        return [_read(self.spark, [part], self.schema) for part in parts]
+
+    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """Each key's row from the last layer that has it. Only the later layers are sorted."""
+        snapshot, *later = layers
+        if not later:
+            return snapshot
+        numbered = (layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(later))
+        changed = keep_first(reduce(DataFrame.union, numbered), self.keys, [F.desc("_layer")])
+        unchanged = join_groups(snapshot, changed.select(*self.keys), self.keys, "left_anti")
+        return unchanged.union(changed.drop("_layer"))
+
+
+def _read(spark: SparkSession, parts: Sequence[Version], schema: StructType) -> DataFrame:
+    if not parts:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*(part.path for part in parts))
