@@ -28,6 +28,7 @@ STATUSES = [None, "", "", " ", "Developing", "Developed", "Developed", "developi
 YEARS = [None, 15, *range(2015, 2024), 2021, 2022, 2022]
 LARGEST_INT = 2**31 - 1
 
+FILE_NAMES = ["a.csv", "_b c.csv", "../d%.csv"]
 CSV_LINES = [
     HEADER, "", " ", ",,,,,,,", "1,,,,,,,", '2,"","","","","","",""', HEADER.lower(),
     '3,"A, B",2020,"Developing","71,3",1,2.5,3', '4,"Say ""hi""",2020,x,y,1,2,3',
@@ -35,7 +36,8 @@ CSV_LINES = [
     '8,Bare "inner" quotes,2020,x,y,1,2,3', '9,Bare " quote,2020,x,y,1,2,3',
     "10,A,2020,x,y,1,2", "11,A,2020,x,y,1,2,3,", "12,A,2020,x,y,1,2,3,4",
     " 13 , spaced , 2020 , , 65.3 , +1 , -2.50 , -3 ", '"14","Q","2020","","1","1","2.0","3"',
-    "15,A,2O20,x,y,1,2,3", "16,A,2020.0,x,y,1,2,3", "17,A,2020,x,y,1,1e3,3", "18,A,2020,x,y,1,NaN,3",
+    "15,A,2O20,x,y,1,2,3", "16,A,2020.0,x,y,1,2,3", "17,A,2020,x,y,1,1e3,3",
+    "18,A,2020,x,y,1,NaN,3",
     "19,A,2020,x,y,2147483648,2,3", "20,B,2020,x,y,2147483647,2,-2147483648", "21,A, ,x,y,1,2,3",
     "9223372036854775808,A,2020,x,y,1,2,3", "9223372036854775807,C,2020,x,y,1,2,3",
     "22.0,A,2020,x,y,1,2,3", "#23,A,2020,x,y,1,2,3", '24,"back\\",2020,back\\slash,\\N,1,2,3',
@@ -75,7 +77,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "life_panel": life,
         "life_changes": _with_copies(rng, changes),
         "life_csv_lines": [
-            {"line_id": i, "file_name": rng.choice(["a.csv", "_b c.csv", "../d%.csv"]), "line": line}
+            {"line_id": i, "file_name": rng.choice(FILE_NAMES), "line": line}
             for i, line in enumerate(lines)
         ],
     }

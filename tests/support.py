@@ -27,7 +27,7 @@ _ARROW_TYPES = {
 }
 
 
-def add_file(data_dir: Path, source: Input, records: Iterable[dict]) -> None:
+def add_file(data_dir: str | Path, source: Input, records: Iterable[dict]) -> None:
     """Add one Parquet file to an input. Columns that a record leaves out are null."""
     folder = Path(source.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from vitalpanel.epidemic.panels import DAY, keyed, one_row_per_day
 from vitalpanel.functions.columns import all_known
+from vitalpanel.functions.parsing import parse_count
 
 _MEASURES = ("cases", "deaths")
+_THOUSANDS = r"\A *[+-]?[0-9]{1,3}(?:,[0-9]{3})++ *\z"
 
 
 def join_losses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -32,6 +34,42 @@ def join_losses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     )
 
 
+def repeated_days(deaths: DataFrame) -> DataFrame:
+    """The days that a location reported more than once, and how many different reports they have.
+
+    ``overcounted_cases`` is what summing all of a day's rows adds beyond its largest report.
+    """
+    figures = ("total_cases", "new_cases", "total_deaths", "new_deaths")
+    versions = keyed(deaths).groupBy(*DAY, *figures).count()
+    summed = F.sum(F.col("new_cases") * F.col("count"))
+    days = versions.groupBy(*DAY).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("version_count"),
+        (summed - F.max("new_cases")).alias("overcounted_cases"),
+    )
+    return days.where(F.col("row_count") > 1)
+
+
+def unreadable_doses(vaccinations: DataFrame) -> DataFrame:
+    """Per location that has any, the dose reports that the totals skip because they cannot be read.
+
+    Those that only have thousands separators could be recovered; ``recoverable_doses`` sums them.
+    """
+    text = F.col("new_vaccinations")
+    grouped = F.when(text.rlike(_THOUSANDS), parse_count(F.replace(text, F.lit(","))))
+    locations = (
+        vaccinations.where(F.trim(text) != "")
+        .groupBy("location")
+        .agg(
+            F.count("*").alias("report_count"),
+            F.count_if(parse_count(text).isNull()).alias("unreadable_count"),
+            F.count(grouped).alias("recoverable_count"),
+            F.sum(grouped).alias("recoverable_doses"),
+        )
+    )
+    return locations.where(F.col("unreadable_count") > 0)
+
+
 def counter_mismatches(deaths: DataFrame) -> DataFrame:
     """The days on which a cumulative count did not grow by the day's increment."""
     days = one_row_per_day(deaths, "total_cases", "new_cases", "total_deaths", "new_deaths")

@@ -1,4 +1,4 @@
-"""Reports that carry the last known figure forward over days without one."""
+"""Reports that follow each country's vaccination coverage through time."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from vitalpanel.epidemic.cases import case_and_death_sums
 from vitalpanel.epidemic.panels import DAY, countries, keyed, one_row_per_day
 from vitalpanel.functions.arithmetic import percent
+from vitalpanel.functions.columns import all_positive
 from vitalpanel.functions.parsing import parse_count
 
+# Percentages of the population.
+MILESTONES = (10, 25, 50, 70)
+
 
 def fatality_by_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Deaths per 100 cases in each band of ten points of vaccination coverage.
@@ -23,12 +27,29 @@ def fatality_by_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
         one_row_per_day(both, *figures, "people")
         .withColumn("people", F.last("people", ignorenulls=True).over(so_far))
         .where((F.col("new_cases") > 0) & F.col("new_deaths").isNotNull())
-        .groupBy(_coverage_band(F.col("people"), F.col("population")).alias("coverage_band"))
+        .withColumn("coverage", _whole_percent_covered())
+        .groupBy((F.col("coverage") - F.col("coverage") % 10).alias("coverage_band"))
         .agg(F.count("*").alias("day_count"), *case_and_death_sums())
         .withColumn("death_percentage", percent("total_deaths", "total_cases"))
     )
 
 
+def milestones(vaccinations: DataFrame) -> DataFrame:
+    """The first date on which each country reported each of the ``MILESTONES``; null if never."""
+    reached = [
+        F.min(F.when(F.col("coverage") >= level, F.col("date"))).alias(f"reached_{level}")
+        for level in MILESTONES
+    ]
+    return (
+        keyed(countries(vaccinations))
+        .withColumn("people", parse_count("people_vaccinated"))
+        .where(all_positive("people", "population"))
+        .withColumn("coverage", _whole_percent_covered())
+        .groupBy("location")
+        .agg(F.min("date").alias("started"), *reached)
+    )
+
+
 def latest_figures(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """One row per country of the case panel, with the last known value of each figure."""
     cases = (
@@ -54,11 +75,15 @@ def latest_figures(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     )
 
 
-def _coverage_band(people: Column, population: Column) -> Column:
-    """0, 10, ... 100, by integer arithmetic so that no count lands on the wrong side of an edge."""
+def _whole_percent_covered() -> Column:
+    """``people`` as 0 to 100 percent of ``population``, rounded down.
+
+    Integer arithmetic keeps a count that is exactly at a threshold from falling just below it.
+    """
+    people, population = F.col("people"), F.col("population")
     within_bounds = F.greatest(F.lit(0), F.least(people, population)).cast("decimal(19,0)")
-    tenths = F.call_function("div", within_bounds * 10, population)
-    return F.when(people.isNotNull() & (population > 0), tenths * 10).cast("int")
+    covered = F.call_function("div", within_bounds * 100, population)
+    return F.when(people.isNotNull() & (population > 0), covered).cast("int")
 
 
 def _last_known(figure: str) -> Column:

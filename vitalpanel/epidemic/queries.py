@@ -76,6 +76,12 @@ def covid_seven_day_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.seven_day_incidence(DEATHS.read(spark, data_dir))
 
 
+def covid_vaccination_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole vaccination panel as published, after a check of its columns."""
+    VACCINATIONS.require_schema(spark, data_dir)
+    return VACCINATIONS.read(spark, data_dir)
+
+
 def covid_daily_doses(
     spark: SparkSession, data_dir: str, location: str = vaccination.LOCATION
 ) -> DataFrame:
@@ -115,6 +121,11 @@ def covid_fatality_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.fatality_by_coverage(*_both_panels(spark, data_dir))
 
 
+def covid_coverage_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each country began to vaccinate, and when it reached 10, 25, 50 and 70 percent."""
+    return coverage.milestones(VACCINATIONS.read(spark, data_dir))
+
+
 def covid_life_by_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries' life expectancy, from the poorest to the richest."""
     return indicators.life_by_gdp(VACCINATIONS.read(spark, data_dir))
@@ -130,6 +141,16 @@ def covid_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.join_losses(*_both_panels(spark, data_dir))
 
 
+def covid_repeated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that a location reported more than once, which the totals count each time."""
+    return audits.repeated_days(DEATHS.read(spark, data_dir))
+
+
+def covid_unreadable_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many dose reports of each location the totals skip, and how many could be recovered."""
+    return audits.unreadable_doses(VACCINATIONS.read(spark, data_dir))
+
+
 def covid_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose cumulative count disagrees with the daily increment."""
     return audits.counter_mismatches(DEATHS.read(spark, data_dir))

@@ -55,7 +55,7 @@ def totals_by_month(deaths: DataFrame, revisions: DataFrame) -> DataFrame:
     next_month = F.lead(month).over(Window.partitionBy(*DAY).orderBy(month))
     superseded = winners.withColumn(month, next_month).where(F.col(month).isNotNull())
     first_revised = keyed(revisions).groupBy(*DAY).agg(month_start(F.min("issued_at")).alias(month))
-    replaced = join_groups(keyed(deaths), first_revised, DAY)
+    replaced = join_groups(keyed(deaths).where(counts_worldwide()), first_revised, DAY)
     entries = (
         _entries(deaths, F.lit(None).cast("date"), 1)
         .union(_entries(replaced, F.col(month), -1))
@@ -117,11 +117,15 @@ def _winners(revisions: DataFrame, *within: str) -> DataFrame:
 
 
 def _entries(rows: DataFrame, month: Column, sign: int) -> DataFrame:
-    """What the rows add to the totals or take from them. Row counts tell a sum of 0 from none."""
-    return rows.where(counts_worldwide()).select(
+    """What the rows add to the totals or take from them. Row counts tell a sum of 0 from none.
+
+    A row that does not count still makes an empty entry, so that its month appears.
+    """
+    weight = F.when(counts_worldwide(), sign)
+    return rows.select(
         month.alias("as_of_month"),
-        F.lit(sign).alias("case_rows"),
-        (F.col("new_cases") * sign).alias("cases"),
-        F.when(F.col("new_deaths").isNotNull(), sign).alias("death_rows"),
-        (F.col("new_deaths") * sign).alias("deaths"),
+        weight.alias("case_rows"),
+        (F.col("new_cases") * weight).alias("cases"),
+        F.when(F.col("new_deaths").isNotNull(), weight).alias("death_rows"),
+        (F.col("new_deaths") * weight).alias("deaths"),
     )

@@ -6,7 +6,7 @@ DOSES = whole_number("new_vaccinations")
 PEOPLE = whole_number("people_vaccinated")
 HAS_KEY = "location IS NOT NULL AND date IS NOT NULL"
 
-_COUNTRY_DAYS = f"""
+COUNTRY_DAYS = f"""
 SELECT location, date, max(population) AS population,
        max(new_cases) AS new_cases, max(new_deaths) AS new_deaths
 FROM covid_deaths WHERE continent IS NOT NULL AND {HAS_KEY} GROUP BY location, date
@@ -69,7 +69,7 @@ FROM covid_deaths WHERE {COUNTS_WORLDWIDE} GROUP BY date
 """
 
 COVID_SEVEN_DAY_INCIDENCE = f"""
-WITH days AS ({_COUNTRY_DAYS})
+WITH days AS ({COUNTRY_DAYS})
 SELECT d.location, d.date, count(w.new_cases) AS reported_days,
        sum(w.new_cases)::BIGINT AS cases_7d, sum(w.new_deaths)::BIGINT AS deaths_7d,
        sum(w.new_cases) / nullif(d.population, 0) * 100000 AS cases_per_100k
@@ -77,6 +77,8 @@ FROM days d JOIN days w ON w.location = d.location AND w.date BETWEEN d.date - 6
 GROUP BY d.location, d.date, d.population
 """
 
+COVID_VACCINATION_ROWS = "FROM covid_vaccinations"
+
 COVID_DAILY_DOSES = """
 SELECT location, date, new_vaccinations FROM covid_vaccinations
 WHERE location = 'United States' AND new_vaccinations IS NOT NULL
@@ -121,7 +123,7 @@ FROM (
 """
 
 COVID_FATALITY_BY_COVERAGE = f"""
-WITH days AS (FROM ({_COUNTRY_DAYS}) WHERE new_cases > 0 AND new_deaths IS NOT NULL),
+WITH days AS (FROM ({COUNTRY_DAYS}) WHERE new_cases > 0 AND new_deaths IS NOT NULL),
 counts AS (
     SELECT location, date, max({PEOPLE}) AS people FROM covid_vaccinations
     WHERE {HAS_KEY} GROUP BY location, date HAVING people IS NOT NULL
@@ -134,6 +136,16 @@ FROM days d ASOF LEFT JOIN counts c ON d.location = c.location AND d.date >= c.d
 GROUP BY coverage_band
 """
 
+COVID_COVERAGE_MILESTONES = f"""
+SELECT location, min(date) AS started,
+       min(date) FILTER (people * 100 >= population * 10) AS reached_10,
+       min(date) FILTER (people * 100 >= population * 25) AS reached_25,
+       min(date) FILTER (people * 100 >= population * 50) AS reached_50,
+       min(date) FILTER (people * 100 >= population * 70) AS reached_70
+FROM (SELECT *, ({PEOPLE})::HUGEINT AS people FROM covid_vaccinations)
+WHERE continent IS NOT NULL AND {HAS_KEY} AND people > 0 AND population > 0 GROUP BY location
+"""
+
 COUNTRY_INDICATORS = """
 FROM covid_vaccinations
 WHERE location <> continent AND gdp_per_capita IS NOT NULL AND life_expectancy IS NOT NULL
@@ -170,6 +182,25 @@ SELECT location,
 FROM facts GROUP BY location
 """
 
+COVID_REPEATED_DAYS = f"""
+SELECT location, date, count(*) AS row_count,
+       count(DISTINCT [total_cases, new_cases, total_deaths, new_deaths]) AS version_count,
+       (sum(new_cases) - max(new_cases))::BIGINT AS overcounted_cases
+FROM covid_deaths WHERE {HAS_KEY} GROUP BY location, date HAVING count(*) > 1
+"""
+
+COVID_UNREADABLE_DOSES = f"""
+WITH reports AS (
+    SELECT location, {DOSES} AS doses,
+           CASE WHEN regexp_full_match(new_vaccinations, ' *[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+ *')
+                THEN try_cast(replace(new_vaccinations, ',', '') AS BIGINT) END AS recovered
+    FROM covid_vaccinations WHERE trim(new_vaccinations, ' ') <> ''
+)
+SELECT location, count(*) AS report_count, count(*) - count(doses) AS unreadable_count,
+       count(recovered) AS recoverable_count, sum(recovered)::BIGINT AS recoverable_doses
+FROM reports GROUP BY location HAVING unreadable_count > 0
+"""
+
 COVID_COUNTER_AUDIT = f"""
 WITH counters AS (
     SELECT location, date, 'cases' AS measure, max(total_cases) AS total, max(new_cases) AS added

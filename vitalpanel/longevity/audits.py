@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalpanel.functions.arithmetic import exact
@@ -12,9 +12,11 @@ from vitalpanel.functions.parsing import is_blank, parse_number
 from vitalpanel.longevity.cleaning import KEY, LIFE, LIFE_DIGITS, STATUS_PRIORITY, with_numeric_life
 from vitalpanel.operators.duplicates import number_copies, repeated_keys
 from vitalpanel.operators.interpolation import neighbour, neighbour_mean
+from vitalpanel.operators.joins import join_groups
 from vitalpanel.operators.labels import entity_label
 
 BMI_JUMP_FACTOR = 5.0
+LOWEST_PLAUSIBLE_BMI = 10.0
 
 SURPLUS_ROWS = "surplus_rows"
 MISSING_STATUSES = "missing_statuses"
@@ -90,6 +92,23 @@ def bmi_jumps(panel: DataFrame, factor: float = BMI_JUMP_FACTOR) -> DataFrame:
     )
 
 
+def bmi_repairs(panel: DataFrame) -> DataFrame:
+    """Each impossibly small BMI of a deduplicated panel, with a repair where one is credible.
+
+    Such a value has mostly lost a decimal place. Ten times the value is proposed if that comes
+    within half of the median of the country's plausible years.
+    """
+    bmi, typical = F.col("bmi"), F.col("typical_bmi")
+    plausible = F.when(all_known("country") & (bmi >= LOWEST_PLAUSIBLE_BMI), bmi)
+    tenfold = (exact(bmi) * 10).cast("double")
+    return (
+        panel.select("row_id", *KEY, "bmi")
+        .withColumn("typical_bmi", F.median(plausible).over(Window.partitionBy("country")))
+        .where((bmi > 0) & (bmi < LOWEST_PLAUSIBLE_BMI))
+        .withColumn("repaired_bmi", F.when(F.abs(tenfold - typical) < typical / 2, tenfold))
+    )
+
+
 def repaired_key() -> Column:
     """For a key cut inside the year, such as (X20, 15), the struct (X, 2015); else null."""
     year_digits = F.lpad(F.col("year").cast("string"), 2, "0")
@@ -99,6 +118,29 @@ def repaired_key() -> Column:
     return F.when(is_miscut, F.struct(country.alias("country"), year.alias("year")))
 
 
+def miscut_keys(raw: DataFrame) -> DataFrame:
+    """The rows whose key was cut inside the year, with the repaired key and what it would do.
+
+    ``effect`` is ``duplicate`` if the repaired key is taken, ``fills_year`` if only its country is
+    known, and ``new_country`` otherwise.
+    """
+    repaired = repaired_key()
+    miscut = raw.where(repaired.isNotNull()).select(
+        "row_id", *KEY, *(repaired[name].alias(f"repaired_{name}") for name in KEY)
+    )
+    # A set of distinct years stays as small as the calendar, and is merged before the shuffle.
+    known = raw.groupBy(F.col("country").alias("repaired_country")).agg(
+        F.collect_set("year").alias("years")
+    )
+    effect = (
+        F.when(F.col("years").isNull(), "new_country")
+        .when(F.array_contains("years", F.col("repaired_year")), "duplicate")
+        .otherwise("fills_year")
+    )
+    matched = join_groups(miscut, known, ["repaired_country"], "left")
+    return matched.withColumn("effect", effect).drop("years")
+
+
 def defect_counts(panel: DataFrame, defects: Sequence[str] = DEFECTS) -> DataFrame:
     """One row with the size of a panel at any stage of cleaning, and the count of each defect."""
     counts = {

@@ -11,6 +11,12 @@ from vitalpanel.longevity import audits, cleaning, estimates, fits, peers, repor
 from vitalpanel.operators import labels
 from vitalpanel.operators.profile import profile_columns
 from vitalpanel.sources.inputs import LIFE_PANEL
+from vitalpanel.sources.warehouse import Warehouse
+
+
+def life_raw_rows(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The whole raw panel, entered in a database so that SQL can reach it by a qualified name."""
+    return Warehouse(spark, database=database).mount(LIFE_PANEL, data_dir)
 
 
 def life_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +56,16 @@ def life_bmi_jumps(
     return audits.bmi_jumps(_deduplicated(spark, data_dir), factor)
 
 
+def life_bmi_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossibly small BMIs, and the value each had before it lost a decimal place."""
+    return audits.bmi_repairs(_deduplicated(spark, data_dir))
+
+
+def life_miscut_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in which the century ended up in the country's name, with their repaired keys."""
+    return audits.miscut_keys(LIFE_PANEL.read(spark, data_dir))
+
+
 def propagate_label(
     spark: SparkSession, data_dir: str, label: str = cleaning.DEVELOPING
 ) -> DataFrame:

@@ -57,6 +57,8 @@ FROM life_panel
 
 LIFE_COLUMN_PROFILE = "UNION ALL".join(_profile(*column) for column in LIFE_PANEL.columns.items())
 
+LIFE_RAW_ROWS = "FROM life_panel"
+
 FIND_DUPLICATE_KEYS = """
 SELECT country, year, count(*) AS num_of_copies FROM life_panel GROUP BY ALL HAVING count(*) > 1
 """
@@ -95,6 +97,28 @@ WHERE c.bmi > 0 AND p.bmi > 0
   AND {billionths("greatest(c.bmi, p.bmi)")} >= 5 * {billionths("least(c.bmi, p.bmi)")}
 """
 
+LIFE_BMI_REPAIRS = f"""{STEPS},
+typical AS (SELECT country, median(bmi) AS typical_bmi FROM kept WHERE bmi >= 10 GROUP BY country)
+SELECT row_id, country, year, bmi, typical_bmi,
+       if(abs(tenfold - typical_bmi) < typical_bmi / 2, tenfold, NULL) AS repaired_bmi
+FROM (SELECT *, {billionths("bmi")} / 1e8 AS tenfold FROM kept WHERE bmi > 0 AND bmi < 10)
+LEFT JOIN typical USING (country)
+"""
+
+LIFE_MISCUT_KEYS = """
+WITH miscut AS (
+    SELECT row_id, country, year, left(country, -2) AS repaired_country,
+           (try_cast(right(country, 2) AS INT) * 100 + year)::INT AS repaired_year
+    FROM life_panel WHERE year BETWEEN 0 AND 99 AND (country LIKE '%_19' OR country LIKE '%_20')
+)
+SELECT *, CASE
+    WHEN EXISTS (FROM life_panel p WHERE p.country = repaired_country AND p.year = repaired_year)
+        THEN 'duplicate'
+    WHEN repaired_country IN (SELECT country FROM life_panel) THEN 'fills_year'
+    ELSE 'new_country' END AS effect
+FROM miscut
+"""
+
 PROPAGATE_LABEL = f"""{STEPS}
 SELECT * REPLACE (
     CASE WHEN country IN (SELECT country FROM kept WHERE status = 'Developing') THEN 'Developing'
@@ -216,7 +240,8 @@ def _both_sides(threshold: str) -> str:
     return ",".join(
         f"""
        sum(if(gdp {test} {threshold}, 1, 0))::BIGINT AS {side}_gdp_count,
-       {mean(f"if(gdp {test} {threshold}, life_expectancy, NULL)", 2)} AS {side}_gdp_life_expectancy
+       {mean(f"if(gdp {test} {threshold}, life_expectancy, NULL)", 2)}
+           AS {side}_gdp_life_expectancy
 """
         for side, test in (("high", ">="), ("low", "<="))
     )

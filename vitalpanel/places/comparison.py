@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalpanel.epidemic.indicators import country_indicators
+from vitalpanel.longevity.cleaning import clean_life_of_year
+from vitalpanel.longevity.reports import life_and_gdp
 
-def compare_sources(yearly: DataFrame, daily: DataFrame) -> DataFrame:
-    """One row per name on either side, with both sides' life expectancy and GDP.
 
-    ``yearly`` has the rows of ``reports.life_and_gdp``, and ``daily`` those of
-    ``indicators.country_indicators``. Names match only if they are identical.
+def compare_sources(life: DataFrame, vaccinations: DataFrame, year: int) -> DataFrame:
+    """One row per name in either raw panel, with both panels' life expectancy and GDP.
+
+    The yearly side is one cleaned year, and the daily side the mean over all of a country's rows.
+    Names match only if they are identical.
     """
+    yearly = life_and_gdp(clean_life_of_year(life, year), year)
+    daily = country_indicators(vaccinations)
     from_yearly = yearly.where(F.col("country").isNotNull()).withColumnsRenamed(
         {"life_expectancy": "yearly_life", "gdp": "yearly_gdp"}
     )

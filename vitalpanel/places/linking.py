@@ -49,6 +49,17 @@ def link_names(life: DataFrame, deaths: DataFrame, vaccinations: DataFrame) -> D
     )
 
 
+def with_canonical_names(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
+    """Replace the names in a column by the canonical ones that ``link_names`` found.
+
+    Only the few names that change take part in the join.
+    """
+    changed = links.where(F.col("name") != F.col("canonical_name"))
+    renames = changed.select(F.col("name").alias(column), "canonical_name")
+    renamed = join_groups(rows, renames, [column], "left")
+    return renamed.withColumn(column, F.coalesce("canonical_name", column)).drop("canonical_name")
+
+
 def _name_usage(life: DataFrame, deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Each distinct name with its key, and its number of rows and span of periods in each panel."""
     day, is_rollup, whole = F.unix_date("date"), F.col("continent").isNull(), F.col("location")

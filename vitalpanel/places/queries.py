@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.epidemic.indicators import country_indicators
-from vitalpanel.longevity import cleaning, reports
+from vitalpanel.longevity import reports
 from vitalpanel.places import comparison, linking
 from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS
 
@@ -18,6 +17,15 @@ def life_cross_source_comparison(
     spark: SparkSession, data_dir: str, year: int = reports.YEAR
 ) -> DataFrame:
     """Each country's life expectancy and GDP in the yearly panel and in the vaccination panel."""
-    cleaned = cleaning.clean_life_of_year(LIFE_PANEL.read(spark, data_dir), year)
-    daily = country_indicators(VACCINATIONS.read(spark, data_dir))
-    return comparison.compare_sources(reports.life_and_gdp(cleaned, year), daily)
+    life, vaccinations = LIFE_PANEL.read(spark, data_dir), VACCINATIONS.read(spark, data_dir)
+    return comparison.compare_sources(life, vaccinations, year)
+
+
+def life_cross_source_linked(
+    spark: SparkSession, data_dir: str, year: int = reports.YEAR
+) -> DataFrame:
+    """The same comparison after linking names, so that no spelling splits a country."""
+    links = country_name_matching(spark, data_dir)
+    life = linking.with_canonical_names(LIFE_PANEL.read(spark, data_dir), "country", links)
+    daily = linking.with_canonical_names(VACCINATIONS.read(spark, data_dir), "location", links)
+    return comparison.compare_sources(life, daily, year)

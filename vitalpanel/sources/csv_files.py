@@ -18,7 +18,7 @@ from vitalpanel.sources.inputs import NO_FILE_TOO_OLD
 # bare field are ordinary text, but must close. Possessive quantifiers keep matching linear.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _BARE_FIELD = r'(?:[^",]++(?:"[^",]*+"[^",]*+)*+)?+'
-_FIELD = f"(?>{_QUOTED_FIELD}|{_BARE_FIELD})"
+_NEXT_FIELD = rf"\G({_QUOTED_FIELD}|{_BARE_FIELD}),"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -54,26 +54,29 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], header: str, key:
     ``fault`` is null for a good record and otherwise says what is wrong with it. Empty fields
     become null, and only ``key`` must not be empty.
     """
-    line = F.col("line")
-    as_text = ", ".join(f"{name} string" for name in columns)
-    split = lines.where(~line.isin("", header)).withColumn(
-        "fields", F.from_csv(line, as_text, _DIALECT)
-    )
-    texts = {name: F.nullif(F.col("fields")[name], F.lit("")) for name in columns}
-    values = {name: _typed(texts[name], data_type) for name, data_type in columns.items()}
-    shape_fault = F.when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong number of fields"
-    ).otherwise("broken quotes")
+    line, fields = F.col("line"), F.col("fields")
+    # Matching stops at the first malformed field, so the fields then fall short of the line.
+    split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    texts = {name: _unquoted(F.get(fields, i)) for i, name in enumerate(columns)}
+    numbers = [name for name, data_type in columns.items() if data_type != "string"]
+    values = {f"{name}_value": _number(F.col(name), columns[name]) for name in numbers}
     fault = F.coalesce(
-        F.when(~line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z"), shape_fault),
-        F.when(texts[key].isNull(), f"missing {key}"),
+        F.when(F.array_join(fields, ",") != line, "broken quotes"),
+        F.when(F.size(fields) != len(columns), "wrong number of fields"),
+        F.when(F.col(key).isNull(), f"missing {key}"),
         *(
-            F.when(texts[name].isNotNull() & F.col(name).isNull(), f"unreadable {name}")
-            for name, data_type in columns.items()
-            if data_type != "string"
+            F.when(F.col(name).isNotNull() & F.col(f"{name}_value").isNull(), f"unreadable {name}")
+            for name in numbers
         ),
     )
-    return split.withColumns(values).withColumn("fault", fault).drop("fields")
+    typed = [F.col(f"{name}_value" if name in numbers else name).alias(name) for name in columns]
+    return (
+        lines.where(~line.isin("", header))
+        .withColumn("fields", split)
+        .withColumns(texts)
+        .withColumns(values)
+        .select(*lines.columns, *typed, fault.alias("fault"))
+    )
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -101,10 +104,14 @@ def _with_source(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("source_file"), text.value.alias("line"))
 
 
-def _typed(text: Column, data_type: str) -> Column:
-    """A field in its declared type; null if it is not written as one or does not fit."""
-    if data_type == "string":
-        return text
+def _unquoted(field: Column) -> Column:
+    """The text that a field stands for; null if it is empty."""
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+
+
+def _number(text: Column, data_type: str) -> Column:
+    """Text as a number of the declared type; null if it is not written as one or does not fit."""
     value = text.try_cast(data_type)
     if data_type == "double":
         return F.when(is_plain_decimal(text) & (F.abs(value) < float("inf")), value)
