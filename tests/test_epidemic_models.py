@@ -118,7 +118,8 @@ def test_a_known_curve_is_recovered_from_dirty_rows(spark):
         for t in range(0, 90, 3)
     ]
     rows += [("North", "too short", *row[2:]) for row in rows[1:]]
-    rows += [(*rows[9][:4], "1"), (*rows[9][:3], 0, "5"), ("North", "A", date(2022, 1, 1), 9, "n/a")]
+    rows += [(*rows[9][:4], "1"), (*rows[9][:3], 0, "5")]
+    rows += [("North", "A", date(2022, 1, 1), 9, "n/a")]
     panel = frame(spark, VACCINATIONS, "continent location date population people_vaccinated", rows)
     ((location, *fit),) = tuples(uptake.uptake_curves(panel))
     assert (location, fit) == ("A", pytest.approx([30, 0.7, 45, 9, 0], abs=1e-5))

@@ -42,7 +42,8 @@ def assert_is_quantile(estimate: float, quantile: float, values: list[float]) ->
 def test_countries_by_status(spark, inputs):
     exact = """
         SELECT status, year, count(*), count(DISTINCT country) FROM life_panel
-        WHERE country IS NOT NULL AND year IS NOT NULL AND status <> '' GROUP BY status, ROLLUP (year)
+        WHERE country IS NOT NULL AND year IS NOT NULL AND status <> ''
+        GROUP BY status, ROLLUP (year)
     """
     estimated = longevity.approx_countries_by_status(spark, inputs)
     assert_counts_are_near(tuples(estimated), run_sql(exact, inputs)[1])

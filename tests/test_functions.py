@@ -68,7 +68,7 @@ def test_every_midpoint_of_tenths_rounds_away_from_zero(spark):
 @pytest.mark.parametrize("counted", [False, True])
 def test_means_round_like_fractions(spark, counted):
     rng = random.Random(3)
-    groups = {g: [rng.randrange(-20, 20) * 37 for _ in range(rng.choice([2, 4]))] for g in range(300)}
+    groups = {g: [rng.randrange(-20, 20) * 37 for _ in range(2 + g % 3)] for g in range(300)}
     values = [(g, v / 100) for g, members in groups.items() for v in members] + [(0, None)]
     rows = literal_table(spark, values, "g int, v double")
     if counted:

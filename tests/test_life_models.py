@@ -99,7 +99,8 @@ def test_no_threshold_is_better_than_the_chosen_one(spark, inputs):
         assert errors[row.gdp_threshold] == pytest.approx(min(errors.values()), abs=1e-7)
         assert row.squared_error == pytest.approx(errors[row.gdp_threshold], abs=1e-7)
         assert (row.observation_count, row.high_count) == (len(gdp), high.sum())
-        assert (row.high_life, row.low_life) == pytest.approx((life[high].mean(), life[~high].mean()))
+        assert row.high_life == pytest.approx(life[high].mean())
+        assert row.low_life == pytest.approx(life[~high].mean())
 
 
 def test_the_regression_is_fitted_on_earlier_years_and_stored(spark, inputs, output_dir):
@@ -150,7 +151,8 @@ def test_clusters_are_settled_and_beat_quartiles(spark, inputs):
     "values", [[0.1] * 3, [5.0, 1.0], [1.0] * 9 + [2.0] * 9, [1.0] * 20 + [2.0, 3.0, 50.0]]
 )
 def test_few_distinct_points_each_get_their_own_cluster(spark, values):
-    rows = literal_table(spark, [(i, v, 0.1) for i, v in enumerate(values)], "i int, a double, b double")
+    points = [(i, value, 0.1) for i, value in enumerate(values)]
+    rows = literal_table(spark, points, "i int, a double, b double")
     clusters = set(tuples(with_clusters(rows, ["a", "b"], "i", 4, "cluster"), "cluster", "a"))
     assert clusters == set(enumerate(sorted(set(values)), start=1))
 

@@ -79,7 +79,8 @@ def test_worldwide_totals_leave_out_rollups_and_days_without_cases(spark):
 
 def test_a_week_is_seven_calendar_days_and_not_seven_rows(spark):
     rows = [("North", "A", day(n), count) for n, count in [(1, 1), (7, 10), (7, 5), (8, 100)]]
-    weeks = cases.seven_day_incidence(frame(spark, DEATHS, "continent location date new_cases", rows))
+    deaths = frame(spark, DEATHS, "continent location date new_cases", rows)
+    weeks = cases.seven_day_incidence(deaths)
     expected = [(day(1), 1, 1), (day(7), 2, 11), (day(8), 2, 110)]
     assert sorted(tuples(weeks, "date", "reported_days", "cases_7d")) == expected
 
@@ -117,7 +118,7 @@ def test_a_decline_is_a_positive_increase_but_a_negative_change(spark):
         (queries.covid_vaccinated_by_rollup, "pop_vs_vac"),
     ],
 )
-def test_publishing_replaces_a_view_and_stores_nothing(spark, small_dir, awkward_dir, publish, view):
+def test_a_view_is_replaced_and_stores_nothing(spark, small_dir, awkward_dir, publish, view):
     publish(spark, small_dir)
     published = tuples(publish(spark, awkward_dir))
     assert_same_rows(tuples(spark.sql(f"SELECT * FROM {view}")), published)

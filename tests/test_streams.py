@@ -1,6 +1,7 @@
 """Each stream over several batches in arbitrary order, with a stop in the middle of one."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -53,15 +54,16 @@ def test_revisions_without_a_key_are_quarantined_once(spark, awkward_dir, output
 def test_each_landed_export_is_loaded_once(spark, tmp_path, output_dir, stop_at_commit):
     landing = tmp_path / "landing"
     landing.mkdir()
+    ingest = partial(yearly_panel.stream_csv_ingest, spark, "", output_dir, csv_dir=str(landing))
     # The broken lines are made up for the test.
     (landing / "a.csv").write_text("1,A,2020,,,,,\n1,A,2020,,,,,\nbroken a\n")
     with stop_at_commit("quarantine"):
-        yearly_panel.ingest_exports(spark, str(landing), output_dir)
+        ingest()
     (landing / "b.csv").write_text("2,B,2020,,,,,\nbroken b\n")
     for _ in range(2):
-        rows = yearly_panel.ingest_exports(spark, str(landing), output_dir)
+        rows = ingest()
         assert sorted(tuples(rows, "row_id", "country")) == [(1, "A"), (1, "A"), (2, "B")]
-    parts = VersionedFolder(spark, f"{output_dir}/quarantine").newest_first()
+    parts = VersionedFolder(spark, f"{output_dir}/csv_ingest/quarantine").newest_first()
     quarantine = spark.read.parquet(*(part.path for part in parts))
     assert sorted(tuples(quarantine, "line")) == [("broken a",), ("broken b",)]
 

@@ -109,13 +109,9 @@ def bmi_repairs(panel: DataFrame) -> DataFrame:
     )
 
 
-def repaired_key() -> Column:
-    """For a key cut inside the year, such as (X20, 15), the struct (X, 2015); else null."""
-    year_digits = F.lpad(F.col("year").cast("string"), 2, "0")
-    is_miscut = F.col("year").between(0, 99) & F.col("country").rlike(r"(?s).(?:19|20)\z")
-    country = F.left("country", F.length("country") - 2)
-    year = F.concat(F.right("country", F.lit(2)), year_digits).try_cast("int")
-    return F.when(is_miscut, F.struct(country.alias("country"), year.alias("year")))
+def is_miscut() -> Column:
+    """Whether a row's key was cut inside the year, such as (X20, 15) for (X, 2015)."""
+    return F.col("year").between(0, 99) & F.col("country").rlike(r"(?s).(?:19|20)\z")
 
 
 def miscut_keys(raw: DataFrame) -> DataFrame:
@@ -124,9 +120,12 @@ def miscut_keys(raw: DataFrame) -> DataFrame:
     ``effect`` is ``duplicate`` if the repaired key is taken, ``fills_year`` if only its country is
     known, and ``new_country`` otherwise.
     """
-    repaired = repaired_key()
-    miscut = raw.where(repaired.isNotNull()).select(
-        "row_id", *KEY, *(repaired[name].alias(f"repaired_{name}") for name in KEY)
+    century = F.right("country", F.lit(2)).try_cast("int")
+    miscut = raw.where(is_miscut()).select(
+        "row_id",
+        *KEY,
+        F.left("country", F.length("country") - 2).alias("repaired_country"),
+        (century * 100 + F.col("year")).alias("repaired_year"),
     )
     # A set of distinct years stays as small as the calendar, and is merged before the shuffle.
     known = raw.groupBy(F.col("country").alias("repaired_country")).agg(

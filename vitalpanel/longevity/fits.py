@@ -52,7 +52,7 @@ def robust_gdp_fit(reported: DataFrame, outlier_years: float = OUTLIER_YEARS) ->
 
 def best_gdp_thresholds(reported: DataFrame) -> DataFrame:
     """Per year, the GDP from which on a country is best counted as rich, by least squares."""
-    splits = best_splits(_observations(reported, "gdp"), ["year"], "gdp", LIFE)
+    splits = best_splits(_observations(reported, "gdp"), ["year"], "gdp", LIFE, typical=70.0)
     return splits.withColumnsRenamed(
         {"threshold": "gdp_threshold", "high_mean": "high_life", "low_mean": "low_life"}
     )

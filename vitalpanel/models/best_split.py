@@ -12,13 +12,17 @@ from vitalpanel.operators.duplicates import keep_first
 from vitalpanel.operators.running import integer_slices, sliced_running_sums
 
 
-def best_splits(rows: DataFrame, keys: Sequence[str], feature: str, target: str) -> DataFrame:
+def best_splits(
+    rows: DataFrame, keys: Sequence[str], feature: str, target: str, typical: float = 0.0
+) -> DataFrame:
     """Per key, the threshold on a 32-bit integer at which two means predict the target best.
 
     Rows at or above the threshold are high. Running sums over the distinct values give both sides'
     errors for every candidate at once. Keys with a single value have no threshold and no row.
+
+    Summing deviations from a ``typical`` target changes no result, but keeps more digits of it.
     """
-    y = F.col(target)
+    y = F.col(target) - typical
     moments = {"rows": F.count("*"), "sum": F.sum(y), "squares": F.sum(y * y)}
     histogram = rows.groupBy(*keys, feature).agg(*(v.alias(name) for name, v in moments.items()))
     running = sliced_running_sums(
@@ -31,8 +35,8 @@ def best_splits(rows: DataFrame, keys: Sequence[str], feature: str, target: str)
         "observation_count": F.col("rows_in_all"),
         "threshold": F.col(feature),
         "high_count": high_count,
-        "high_mean": high_sum / high_count,
-        "low_mean": low_sum / low_count,
+        "high_mean": typical + high_sum / high_count,
+        "low_mean": typical + low_sum / low_count,
         "squared_error": F.greatest(error, F.lit(0.0)),
     }
     candidates = running.where(low_count > 0).select(

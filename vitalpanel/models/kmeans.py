@@ -5,6 +5,7 @@ leave a group empty. This one starts from equal-sized groups along the first fea
 raises the summed squared distance, so the result is never worse than that simple grouping.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from vitalpanel.models.linear import standardised
 from vitalpanel.operators.ranking import with_position
 
 Centres = list[list[float]]
+_CENTRES_TYPE = "array<array<double>>"
 
 _MAX_ITERATIONS = 300
 # The grouping has settled when at most this share of the points would change group.
@@ -35,54 +37,70 @@ def with_clusters(
     if not scaled:
         return ranked.select(*rows.columns, F.lit(1).alias(name))
 
-    points, count = ranked.withColumn("_point", F.array(scaled)), ranked.count()
-    start = F.floor((F.col("_position") - 1) * k / count)
-    centres, group_means = _iterate(points, len(scaled), start, k, count)
-    order = sorted(range(len(centres)), key=group_means.__getitem__)
+    points, count = _Points(ranked, scaled, k), ranked.count()
+    start = points.group_means(F.floor((F.col("_position") - 1) * k / count))
+    centres, means = _iterate(points, start, k, _SETTLED * count)
+    order = sorted(range(len(centres)), key=means.__getitem__)
     numbers = F.lit([order.index(group) + 1 for group in range(len(centres))])
-    return points.select(*rows.columns, F.element_at(numbers, _nearest(centres)).alias(name))
+    number = F.element_at(numbers, F.col("_group"))
+    return points.assigned(centres).select(*rows.columns, number.alias(name))
 
 
-def _iterate(
-    points: DataFrame, dimensions: int, start: Column, k: int, count: int
-) -> tuple[Centres, Centres]:
-    """The centres that define the settled grouping, and the means of its groups."""
-    mean = F.array([F.avg(F.col("_point")[axis]) for axis in range(dimensions)])
+class _Points:
+    """The points, with the queries that an iteration asks of them.
 
-    def regroup(new: Column, old: Column) -> tuple[Centres, int]:
-        labelled = points.withColumns({"_new": new, "_old": old})
-        moved = F.count_if(F.col("_new") != F.col("_old"))
-        groups = sorted(labelled.groupBy("_new").agg(mean, moved).collect())
-        return [group[1] for group in groups], sum(group[2] for group in groups)
+    The expressions are built once and read the centres from a column of constants.
+    """
 
-    previous, (centres, _) = None, regroup(start, start)
+    def __init__(self, rows: DataFrame, coordinates: Sequence[Column], k: int):
+        point, axes = F.col("_point"), range(len(coordinates))
+        centres = [F.get("_centres", number) for number in range(k)]
+        self._rows = rows.withColumn("_point", F.array(*coordinates))
+        self._mean = F.array([F.avg(point[axis]) for axis in axes])
+        self._distances = F.array(
+            [sum((point[axis] - centre[axis]) ** 2 for axis in axes) for centre in centres]
+        )
+        self._nearest = F.array_position("_distances", F.array_min("_distances")).cast("int")
+
+    def assigned(self, centres: Centres) -> DataFrame:
+        """The rows with their squared ``_distances`` and their nearest ``_group``, from 1."""
+        return self._assign(self._rows, centres)
+
+    def group_means(self, group: Column) -> Centres:
+        return [mean for _, mean in sorted(self._rows.groupBy(group).agg(self._mean).collect())]
+
+    def regroup(self, centres: Centres, previous: Centres) -> tuple[Centres, int]:
+        """The means of the non-empty groups, and how many points ``previous`` put elsewhere."""
+        before = self.assigned(previous).withColumnRenamed("_group", "_before")
+        moved = F.count_if(~F.equal_null("_group", "_before"))
+        groups = self._assign(before, centres).groupBy("_group").agg(self._mean, moved)
+        _, means, moves = zip(*sorted(groups.collect()))
+        return list(means), sum(moves)
+
+    def farthest_from(self, centres: Centres) -> list[float] | None:
+        """The point that lies farthest from all centres; none if every point lies on one."""
+        farthest = F.max(F.struct(F.array_min("_distances"), "_point"))
+        distance, point = self.assigned(centres).agg(farthest).first()[0]
+        return point if distance > _SAME_POINT else None
+
+    def _assign(self, rows: DataFrame, centres: Centres) -> DataFrame:
+        return (
+            rows.withColumn("_centres", F.from_json(F.lit(json.dumps(centres)), _CENTRES_TYPE))
+            .withColumn("_distances", self._distances)
+            .withColumn("_group", self._nearest)
+        )
+
+
+def _iterate(points: _Points, centres: Centres, k: int, may_move: float) -> tuple[Centres, Centres]:
+    """The centres that define the settled grouping, and the means of its groups."""
+    previous = []
     for _ in range(_MAX_ITERATIONS):
-        if len(centres) < k and (outsider := _farthest_point(points, centres)):
-            previous, centres = None, [*centres, outsider]
+        if len(centres) < k and (outsider := points.farthest_from(centres)):
+            previous, centres = [], [*centres, outsider]
             continue
-        means, moved = regroup(_nearest(centres), _nearest(previous) if previous else F.lit(0))
-        if moved <= _SETTLED * count:
+        means, moved = points.regroup(centres, previous)
+        if moved <= may_move:
             return previous, centres
         # A group that ran empty renumbers the others, so the next grouping is compared with none.
-        previous, centres = (centres if len(means) == len(centres) else None), means
+        previous, centres = (centres if len(means) == len(centres) else []), means
     raise ArithmeticError(f"K-means did not settle in {_MAX_ITERATIONS} iterations")
-
-
-def _squared_distances(centres: Centres) -> Column:
-    point = F.col("_point")
-    return F.array(
-        [sum((point[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres]
-    )
-
-
-def _nearest(centres: Centres) -> Column:
-    """The position, from 1, of the nearest centre."""
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
-
-
-def _farthest_point(points: DataFrame, centres: Centres) -> list[float] | None:
-    """The point that lies farthest from all centres; none if every point lies on one."""
-    distance = F.array_min(_squared_distances(centres))
-    gap, point = points.agg(F.max(F.struct(distance, "_point"))).first()[0]
-    return point if gap > _SAME_POINT else None

@@ -13,14 +13,14 @@ All of this is grouping and equality joins on the distinct names. No names are c
 """
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.functions.columns import all_known
 from vitalpanel.functions.names import folded, name_key, part_keys
-from vitalpanel.longevity.audits import repaired_key
+from vitalpanel.longevity.audits import is_miscut
 from vitalpanel.operators.joins import join_groups
 from vitalpanel.sources.folders import materialize
 
@@ -62,37 +62,40 @@ def with_canonical_names(rows: DataFrame, column: str, links: DataFrame) -> Data
 
 def _name_usage(life: DataFrame, deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Each distinct name with its key, and its number of rows and span of periods in each panel."""
-    day, is_rollup, whole = F.unix_date("date"), F.col("continent").isNull(), F.col("location")
-    stem = F.coalesce(repaired_key()["country"], "country")
-    mentions = (
-        life.select("country", stem, F.lit("life"), "year", F.lit(False))
-        .union(deaths.select("location", whole, F.lit("death"), day, is_rollup))
-        .union(vaccinations.select("location", whole, F.lit("vaccination"), day, is_rollup))
-        .toDF("name", "stem", "panel", "period", "is_rollup")
+    yearly = life.groupBy(F.col("country").alias("name")).agg(
+        *_usage("life", F.col("year")), F.count_if(is_miscut()).alias("miscut_rows")
     )
-    usage = []
-    for panel in _PANELS:
-        here = F.col("panel") == panel
-        usage += [
-            F.count_if(here).alias(f"{panel}_rows"),
-            F.min(F.when(here, F.col("period"))).alias(f"{panel}_first"),
-            F.max(F.when(here, F.col("period"))).alias(f"{panel}_last"),
-        ]
+    daily = [
+        rows.groupBy(F.col("location").alias("name")).agg(
+            *_usage(panel, F.unix_date("date")),
+            F.count_if(F.col("continent").isNull()).alias("rollup_rows"),
+        )
+        for panel, rows in (("death", deaths), ("vaccination", vaccinations))
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), daily, yearly)
+    counts = [column for column in stacked.columns if column.endswith("_rows")]
+    bounds = [column for column in stacked.columns if column.endswith(("_first", "_last"))]
+    century = F.when(F.col("is_miscut"), 2).otherwise(0)
     return (
-        mentions.where(F.col("name").isNotNull())
+        stacked.where(F.col("name").isNotNull())
         .groupBy("name")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if("is_rollup").alias("rollup_rows"),
-            F.max(F.length("stem")).alias("stem_length"),
-            *usage,
-        )
-        .withColumn("is_miscut", F.col("stem_length") < F.length("name"))
-        .withColumn("folded", folded(F.left("name", "stem_length")))
+        .agg(*(F.sum(c).alias(c) for c in counts), *(F.max(c).alias(c) for c in bounds))
+        .fillna(0, counts)
+        .withColumn("rows", sum(F.col(f"{panel}_rows") for panel in _PANELS))
+        .withColumn("is_miscut", F.col("miscut_rows") == F.col("rows"))
+        .withColumn("folded", folded(F.left("name", F.length("name") - century)))
         .withColumn("key", name_key(F.col("folded")))
     )
 
 
+def _usage(panel: str, period: Column) -> list[Column]:
+    return [
+        F.count("*").alias(f"{panel}_rows"),
+        F.min(period).alias(f"{panel}_first"),
+        F.max(period).alias(f"{panel}_last"),
+    ]
+
+
 def _places(names: DataFrame) -> DataFrame:
     """One row per key, with its preferred spelling and its span of periods in each panel."""
     name = F.col("name")
@@ -120,9 +123,7 @@ def _short_forms(places: DataFrame) -> DataFrame:
     )
     longs = countries.select("key", "spans", F.explode("parts").alias("part"))
     links = join_groups(longs, shorts, ["part"]).where(~_overlap("spans", "short_spans"))
-    return _only_partner(links, "key", "short_spelling").join(
-        _only_partner(links, "short_spelling", "key"), ["key", "short_spelling"]
-    )
+    return _only_partner(_only_partner(links, "short_spelling", "key"), "key", "short_spelling")
 
 
 def _overlap(spans: str, other_spans: str) -> Column:
@@ -137,5 +138,6 @@ def _overlap(spans: str, other_spans: str) -> Column:
 
 
 def _only_partner(links: DataFrame, side: str, partner: str) -> DataFrame:
+    """The links whose value in ``side`` has exactly one partner."""
     counted = links.groupBy(side).agg(F.min(partner).alias(partner), F.count("*").alias("partners"))
     return counted.where(F.col("partners") == 1).drop("partners")

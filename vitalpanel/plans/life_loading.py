@@ -1,7 +1,7 @@
 """Jobs that load the yearly panel from CSV exports.
 
-``load_exports`` takes any folder of CSV files. The jobs first unpack the table of raw lines, in
-which the exports are archived, into such a folder.
+They read the files under ``csv_dir``. Without that folder they take the exports from the table of
+raw lines in which they are archived, and lay them out as files first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +23,27 @@ CLEAN_TABLE = "life_csv_clean"
 
 
 def life_csv_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    csv_dir: str | None = None,
 ) -> DataFrame:
     """Load the CSV exports into a typed table, and set the unreadable lines aside."""
     warehouse = Warehouse(spark, output_dir, database)
-    return load_exports(warehouse, unpack_exports(warehouse, data_dir))
+    return load_exports(warehouse, csv_dir or unpack_exports(warehouse, data_dir))
 
 
 def life_csv_to_clean_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    csv_dir: str | None = None,
 ) -> DataFrame:
     """Load the CSV exports, keep the loaded table, and store its cleaned form."""
     warehouse = Warehouse(spark, output_dir, database)
-    raw = load_exports(warehouse, unpack_exports(warehouse, data_dir))
+    raw = load_exports(warehouse, csv_dir or unpack_exports(warehouse, data_dir))
     tag = warehouse.table(LOADED_TABLE).tag
     return store_audited(warehouse, CLEAN_TABLE, tag, lambda: cleaning.clean(raw, unique_ids=False))
 

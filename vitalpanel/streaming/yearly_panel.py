@@ -23,22 +23,18 @@ def stream_csv_ingest(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    csv_dir: str | None = None,
 ) -> DataFrame:
-    """Unpack the archived CSV exports into a folder, and load each file from it exactly once."""
-    folder = job_folder(spark, output_dir, "csv_ingest")
-    csv_dir = unpack_exports(Warehouse(spark, folder), data_dir)
-    # A changed archive is unpacked into a new folder, which needs a checkpoint of its own.
-    tables = f"{folder}/{folders.short_digest(csv_dir)}"
-    return ingest_exports(spark, csv_dir, tables, files_per_batch)
-
+    """Load CSV exports as they land in a folder, each exactly once, and quarantine bad lines.
 
-def ingest_exports(
-    spark: SparkSession, csv_dir: str, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Append the exports that are new in ``csv_dir`` to ``rows`` and ``quarantine`` in a folder.
-
-    A file must land whole, for example by being moved into place.
+    A file must land in ``csv_dir`` whole, for example by being moved there. Without ``csv_dir``,
+    the archived exports of the data folder are laid out as files first.
     """
+    folder = job_folder(spark, output_dir, "csv_ingest")
+    if csv_dir is None:
+        csv_dir = unpack_exports(Warehouse(spark, folder), data_dir)
+        # A changed archive is laid out anew, so each layout has its own tables and checkpoint.
+        folder = f"{folder}/{folders.short_digest(csv_dir)}"
     parsed = parse_exports(csv_files.stream_lines(spark, csv_dir, files_per_batch))
     rows = AppendTable(spark, f"{folder}/rows", csv_files.accepted(parsed).schema)
     quarantine = AppendTable(spark, f"{folder}/quarantine", csv_files.rejected(parsed).schema)
