@@ -65,17 +65,18 @@ def test_every_midpoint_of_tenths_rounds_away_from_zero(spark):
     assert tuples(rows.select(arithmetic.rounded_midpoint(F.col("a"), F.col("b"), 1))) == expected
 
 
-@pytest.mark.parametrize("counted", [False, True])
-def test_means_round_like_fractions(spark, counted):
-    rng = random.Random(3)
-    groups = {g: [rng.randrange(-20, 20) * 37 for _ in range(2 + g % 3)] for g in range(300)}
-    values = [(g, v / 100) for g, members in groups.items() for v in members] + [(0, None)]
+@pytest.mark.parametrize("places", [2, 3, 7, 12])
+def test_means_at_and_beside_a_midpoint_round_like_fractions(spark, places):
+    rng, unit, groups = random.Random(3), 10**places, {}
+    for g in range(600):
+        members = [rng.randrange(-100 * unit, 100 * unit) for _ in range(1 + g % 3)]
+        midpoint = (rng.randrange(-500, 500) * 10 + 5) * unit // 100
+        last = midpoint * (len(members) + 1) - sum(members) + rng.choice([-1, 0, 1])
+        groups[g] = [*members, last]
+    values = [(g, v / unit) for g, members in groups.items() for v in members] + [(0, None)]
     rows = literal_table(spark, values, "g int, v double")
-    if counted:
-        rows = rows.groupBy("g", "v").count()
-    means = rows.groupBy("g").agg(arithmetic.rounded_mean("v", 2, "count" if counted else None))
-    assert dict(tuples(means)) == {
-        g: half_away_from_zero(Fraction(sum(members), 100 * len(members)), 2)
+    assert dict(tuples(rows.groupBy("g").agg(arithmetic.rounded_mean("v", 1)))) == {
+        g: half_away_from_zero(Fraction(sum(members), unit * len(members)), 1)
         for g, members in groups.items()
     }
 

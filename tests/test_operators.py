@@ -60,8 +60,7 @@ def test_running_totals_are_shared_within_a_period(panel, skewed):
             for later in range(period or 0, 6):
                 known[entity, later].append(value)
     totals = {key: sum(values) for key, values in known.items()}
-    crowded = skew.crowded_keys(panel, ["entity"])
-    result = running.running_total(panel, "entity", "period", F.col("value"), "total", crowded)
+    result = panel.select("*", running.running_total("entity", "period", "value"))
     assert sorted(tuples(result)) == [(*r, totals.get((r[1], r[2] or 0))) for r in sorted(skewed)]
 
 

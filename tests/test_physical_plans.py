@@ -44,20 +44,36 @@ def test_copies_are_dropped_before_the_first_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan.rpartition("Exchange")[2])
 
 
-@pytest.mark.parametrize("crowded", [DEATHS, VACCINATIONS], ids=lambda source: source.name)
-def test_a_crowded_day_is_split_in_every_join(spark, data_dir, crowded):
-    def report(location: str, day: int, number: int) -> dict:
-        place = {"continent": "North", "location": location, "date": date(2021, 1, day)}
-        return place | {"population": number * 7919, "new_vaccinations": str(number * 7919)}
+def report(location: str, day: int, number: int) -> dict:
+    place = {"continent": "North", "location": location, "date": date(2021, 1, day)}
+    return place | {"population": number * 7919, "new_vaccinations": str(number * 7919)}
 
+
+@pytest.fixture
+def even_panels(data_dir: str) -> str:
     for source in (DEATHS, VACCINATIONS):
         ordinary = [report(f"L{n}", day, n) for n in range(600) for day in range(1, 21)]
         add_file(data_dir, source, ordinary)
-    for _ in range(4):
-        add_file(data_dir, crowded, [report("L7", 5, number) for number in range(3000)])
+    return data_dir
 
+
+@pytest.mark.parametrize(("crowded", "joins_it_enters"), [(DEATHS, 2), (VACCINATIONS, 1)])
+def test_a_crowded_day_is_split_in_every_join(spark, even_panels, crowded, joins_it_enters):
+    for _ in range(4):
+        add_file(even_panels, crowded, [report("L7", 5, number) for number in range(3000)])
     with settings(spark, AS_IF_LARGE):
-        rates = epidemic.covid_rolling_dose_rate(spark, data_dir)
-        joins = re.findall(r"SortMergeJoin\S*", final_plan(rates))
-        assert_matches_sql(rates, sql.COVID_ROLLING_DOSE_RATE, data_dir)
-    assert joins == ["SortMergeJoin"] + ["SortMergeJoin(skew=true)"] * 3
+        rates = epidemic.covid_rolling_dose_rate(spark, even_panels)
+        plan = final_plan(rates)
+        assert_matches_sql(rates, sql.COVID_ROLLING_DOSE_RATE, even_panels)
+    assert plan.count("SortMergeJoin(skew=true)") == joins_it_enters
+
+
+def test_a_location_counts_as_crowded_when_its_rows_multiply(spark, even_panels):
+    assert "Union" not in final_plan(epidemic.covid_rolling_dose_rate(spark, even_panels))
+    for source in (DEATHS, VACCINATIONS):
+        add_file(even_panels, source, [report("L7", n % 25 + 1, n) for n in range(600)])
+    add_file(even_panels, VACCINATIONS, [report("L7", 26, 1)])
+    add_file(even_panels, DEATHS, [report("L7", 27, 1)])
+    rates = epidemic.covid_rolling_dose_rate(spark, even_panels)
+    assert "= L7)" in final_plan(rates)
+    assert_matches_sql(rates, sql.COVID_ROLLING_DOSE_RATE, even_panels)

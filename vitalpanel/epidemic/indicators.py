@@ -28,11 +28,5 @@ def gdp_by_life(vaccinations: DataFrame) -> DataFrame:
 
 
 def _mean_life_expectancy(vaccinations: DataFrame) -> DataFrame:
-    # A country has few distinct values, so counting them first spares the decimal arithmetic.
-    rows = country_indicators(vaccinations)
-    return (
-        rows.groupBy(rows.columns)
-        .count()
-        .groupBy("location", "gdp_per_capita")
-        .agg(rounded_mean("life_expectancy", 2, copies="count").alias("avg_life_expectancy"))
-    )
+    groups = country_indicators(vaccinations).groupBy("location", "gdp_per_capita")
+    return groups.agg(rounded_mean("life_expectancy", 2).alias("avg_life_expectancy"))

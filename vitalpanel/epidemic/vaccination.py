@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from vitalpanel.epidemic.panels import DAY, countries, keyed, rollups
 from vitalpanel.functions.arithmetic import percent, rounded_percent
 from vitalpanel.functions.parsing import parse_count
-from vitalpanel.operators.running import running_total, running_total_by_period
-from vitalpanel.operators.skew import crowded_keys, sort_spreading_ties
+from vitalpanel.operators.joins import join_groups, join_panels
+from vitalpanel.operators.running import running_total
+from vitalpanel.operators.skew import crowded_values, sort_spreading_ties
 from vitalpanel.sources.warehouse import Warehouse, publish_view
 
 LOCATION = "United States"
@@ -24,6 +25,7 @@ STAGING_SCHEMA = (
     "new_vaccinations decimal(18,0), total_vaccines bigint"
 )
 
+_PAIR_COLUMNS = ("continent", *DAY, "population", "new_vaccinations")
 _ROLLING = "rolling_people_vaccinated"
 
 
@@ -37,20 +39,25 @@ def rolling_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Every pair of a country's rows, with its doses up to and including that date.
 
     Despite its name, ``rolling_people_vaccinated`` counts doses, so it can exceed the population.
+
+    A first pass over the keys finds the locations that are too large for one task. It only decides
+    which of two plans with the same result a location takes.
     """
-    locations = keyed(deaths).select("location").union(keyed(vaccinations).select("location"))
-    crowded = crowded_keys(locations, ["location"])
-    pairs = _country_pairs(deaths, vaccinations)
-    return running_total(pairs, *DAY, parse_count("new_vaccinations"), _ROLLING, crowded)
+    sides = _sides(deaths, vaccinations)
+    crowded = _crowded_locations(*sides)
+    if not crowded:
+        return _roll_over_pairs(*sides)
+    is_crowded = F.col("location").isin(crowded)
+    ordinary = _roll_over_pairs(*(side.where(~is_crowded) for side in sides))
+    return ordinary.union(_roll_over_days(*(side.where(is_crowded) for side in sides)))
 
 
 def rolling_doses_of(
     deaths: DataFrame, vaccinations: DataFrame, location: str = LOCATION
 ) -> DataFrame:
     """One location's ``rolling_doses``, in date order."""
-    pairs = _country_pairs(deaths, vaccinations).where(F.col("location") == location)
-    rolling = running_total_by_period(pairs, *DAY, parse_count("new_vaccinations"), _ROLLING)
-    return sort_spreading_ties(rolling, "date")
+    sides = [side.where(F.col("location") == location) for side in _sides(deaths, vaccinations)]
+    return sort_spreading_ties(_roll_over_days(*sides), "date")
 
 
 def with_dose_rate(rolling: DataFrame) -> DataFrame:
@@ -68,17 +75,13 @@ def daily_dose_sums(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
     Equal rows are counted on each side and the counts multiplied, so the pairs are never formed.
     """
-    places = keyed(deaths).groupBy("continent", *DAY, "population")
-    reports = keyed(vaccinations).groupBy(*DAY, "new_vaccinations")
+    places = keyed(deaths).groupBy("continent", *DAY, "population").count()
+    reports = keyed(vaccinations).groupBy(*DAY, "new_vaccinations").count()
+    pair_count = places["count"] * reports["count"]
     return (
-        places.agg(F.count("*").alias("death_rows"))
-        .join(reports.agg(F.count("*").alias("vaccination_rows")), list(DAY))
+        join_panels(places, reports, DAY)
         .withColumn("new_vaccinations", parse_count("new_vaccinations"))
-        .withColumn(
-            "total_vaccines",
-            F.col("new_vaccinations") * F.col("death_rows") * F.col("vaccination_rows"),
-        )
-        .drop("death_rows", "vaccination_rows")
+        .select(*_PAIR_COLUMNS, (F.col("new_vaccinations") * pair_count).alias("total_vaccines"))
     )
 
 
@@ -111,7 +114,7 @@ def vaccinated_by_country(deaths: DataFrame, vaccinations: DataFrame) -> DataFra
     )
     populations = keyed(deaths).select(*DAY, "population").distinct()
     return (
-        reported.join(populations, list(DAY))
+        join_panels(reported, populations, DAY)
         .groupBy("location", "population")
         .agg(
             F.max(people).alias("total_vaccinated"),
@@ -137,9 +140,36 @@ def publish_vaccinated_by_rollup(vaccinations: DataFrame) -> DataFrame:
     return view.orderBy(F.desc("total_vac"), "location")
 
 
-def _country_pairs(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    return (
-        countries(deaths)
-        .join(vaccinations.select(*DAY, "new_vaccinations"), list(DAY))
-        .select("continent", *DAY, "population", "new_vaccinations")
+def _sides(deaths: DataFrame, vaccinations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each panel contributes to the running doses."""
+    places = keyed(countries(deaths)).select("continent", *DAY, "population")
+    return places, keyed(vaccinations).select(*DAY, "new_vaccinations")
+
+
+def _crowded_locations(places: DataFrame, reports: DataFrame) -> list[str]:
+    """A location's load is its rows, plus the pairs that they make if they are spread evenly."""
+    place_rows = F.count("continent").cast("double")
+    days = F.datediff(F.max("date"), F.min("date")) + 1
+    load = F.count("*") + place_rows * (F.count("*") - place_rows) / days
+    both = places.unionByName(reports, allowMissingColumns=True)
+    return crowded_values(both.groupBy("location").agg(load.alias("load")), "location", "load")
+
+
+def _roll_over_pairs(places: DataFrame, reports: DataFrame) -> DataFrame:
+    """Pair the rows and then accumulate. This shuffles least, but gives a location to one task."""
+    so_far = running_total(*DAY, parse_count("new_vaccinations"))
+    return join_panels(places, reports, DAY).select(*_PAIR_COLUMNS, so_far.alias(_ROLLING))
+
+
+def _roll_over_days(places: DataFrame, reports: DataFrame) -> DataFrame:
+    """Accumulate one sum per day and pair the rows last, so that no pair is ever shuffled."""
+    place_rows = F.count("continent")
+    paired_doses = F.when(place_rows > 0, place_rows * F.sum(parse_count("new_vaccinations")))
+    totals = (
+        places.unionByName(reports, allowMissingColumns=True)
+        .groupBy(*DAY)
+        .agg(paired_doses.alias("doses"))
+        .select(*DAY, running_total(*DAY, "doses").alias(_ROLLING))
     )
+    pairs = join_groups(places, totals, DAY).join(reports, list(DAY))
+    return pairs.select(*_PAIR_COLUMNS, _ROLLING)

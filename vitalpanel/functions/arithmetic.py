@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 from vitalpanel.functions.columns import ColumnOrName, as_column
 
-# A value times a weight has 38 digits, the most that Spark multiplies without rounding.
-_EXACT_VALUE = "decimal(24,12)"
-_EXACT_WEIGHT = "decimal(13,0)"
+# This leaves room to weight and add values within the 38 digits that Spark keeps unrounded.
+_EXACT_TYPE = "decimal(24,12)"
 _EXACT_LIMIT = 1e12
 
 
 def exact(value: ColumnOrName) -> Column:
     """The decimal that a number is written as; null if it is too large."""
-    return as_column(value).try_cast(_EXACT_VALUE)
+    return as_column(value).try_cast(_EXACT_TYPE)
 
 
 def rate(part: ColumnOrName, whole: ColumnOrName, per: int) -> Column:
@@ -63,20 +62,22 @@ def rounded_midpoint(first: Column, second: Column, digits: int) -> Column:
     return _rounded_quotient(exact(first) + exact(second), F.lit(2), (first + second) / 2, digits)
 
 
-def rounded_mean(value: ColumnOrName, digits: int, copies: str | None = None) -> Column:
+def rounded_mean(value: ColumnOrName, digits: int) -> Column:
     """Aggregate: the rounded mean of the non-null values.
 
-    ``copies`` names a column that says how many rows each row stands for.
+    Making a decimal of every row is five times slower than summing two integers for it: its
+    thousandths, and what is left over in units of the twelfth place.
     """
     value = as_column(value).cast("double")
-    if copies is None:
-        total, count, in_doubles = F.sum(exact(value)), F.count(value), F.avg(value)
-    else:
-        total = F.sum(exact(value) * F.col(copies).cast(_EXACT_WEIGHT))
-        count = F.sum(F.when(value.isNotNull(), F.col(copies)))
-        in_doubles = F.try_divide(F.sum(value * F.col(copies)), count)
+    thousandths = F.rint(value * 1e3)
+    left_over = F.rint((value - thousandths / 1e3) * 1e12)
+    total = _integer_sum(thousandths) * Decimal("1e-3") + _integer_sum(left_over) * Decimal("1e-12")
     all_fit = F.max(F.abs(value)) < _EXACT_LIMIT
-    return _rounded_quotient(F.when(all_fit, total), count, in_doubles, digits)
+    return _rounded_quotient(F.when(all_fit, total), F.count(value), F.avg(value), digits)
+
+
+def _integer_sum(whole_numbers: Column) -> Column:
+    return F.try_sum(whole_numbers.try_cast("bigint"))
 
 
 def _rounded_quotient(dividend: Column, divisor: Column, in_doubles: Column, digits: int) -> Column:

@@ -12,7 +12,7 @@ from vitalpanel.functions.parsing import is_blank, parse_number
 from vitalpanel.longevity.cleaning import KEY, LIFE, LIFE_DIGITS, STATUS_PRIORITY, with_numeric_life
 from vitalpanel.operators.duplicates import number_copies, repeated_keys
 from vitalpanel.operators.interpolation import neighbour, neighbour_mean
-from vitalpanel.operators.joins import join_groups
+from vitalpanel.operators.joins import join_groups, join_panels
 from vitalpanel.operators.labels import entity_label
 
 BMI_JUMP_FACTOR = 5.0
@@ -165,7 +165,7 @@ def changes_made(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
         F.when(F.col(LIFE).isNull() & F.col("life_after").isNotNull(), "life_filled"),
     ]
     kind = F.col("finding")
-    compared = with_numeric_life(raw).join(after, "row_id", "left")
+    compared = join_panels(with_numeric_life(raw), after, ["row_id"], "left")
     return _one_row_per_finding(compared, findings).select(
         "row_id",
         kind.alias("change_kind"),

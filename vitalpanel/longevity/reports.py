@@ -163,7 +163,7 @@ def by_status_with_counts(cleaned: DataFrame) -> DataFrame:
 def rolling_mortality(panel: DataFrame, pattern: str = COUNTRY_PATTERN) -> DataFrame:
     """Running adult mortality, where the country matches a LIKE pattern in any case."""
     matching = panel.where(F.col("country").ilike(pattern)).select(*KEY, "adult_mortality")
-    return running_total(matching, *KEY, F.col("adult_mortality"), "rolling_total")
+    return matching.withColumn("rolling_total", running_total(*KEY, "adult_mortality"))
 
 
 def factor_correlations(cleaned: DataFrame) -> DataFrame:

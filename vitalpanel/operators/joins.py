@@ -1,4 +1,4 @@
-"""Joins between a panel and a table that was grouped from it."""
+"""Joins between two panels, and between a panel and a table of its groups."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_panels(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that are both as large as the data. Null keys match nothing.
+
+    This asks for a sort-merge join, which spills and whose skewed partitions Spark can split.
+    Panels compress so well that Spark, going by file size, would broadcast millions of rows.
+    """
+    return left.hint("merge").join(right, list(keys), how)
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

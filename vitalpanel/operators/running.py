@@ -1,53 +1,22 @@
-"""Running totals that never sort a crowded entity's rows in one task."""
+"""Running totals along short and along very long sequences."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalpanel.functions.columns import ColumnOrName
 from vitalpanel.operators.joins import join_groups
 
 
-def running_total(
-    rows: DataFrame,
-    entity: str,
-    period: str,
-    value: Column,
-    name: str,
-    crowded: Column | None = None,
-) -> DataFrame:
-    """Add the sum of ``value`` over the entity's rows up to and including each row's period.
+def running_total(entity: str, period: str, value: ColumnOrName) -> Column:
+    """The sum of ``value`` over the entity's rows up to and including each row's period.
 
     Rows of one period share a total, and a null period comes first. Null values add nothing, and
-    the total is null until the first known one.
-
-    An ordinary entity is summed in one window. Those that meet ``crowded``, a condition on the
-    entity such as ``skew.crowded_keys`` finds, go through ``running_total_by_period`` instead.
-    """
-    so_far = F.sum(value).over(Window.partitionBy(entity).orderBy(period))
-    if crowded is None:
-        return rows.withColumn(name, so_far)
-    ordinary = rows.where(~crowded).withColumn(name, so_far)
-    heavy = running_total_by_period(rows.where(crowded), entity, period, value, name)
-    return ordinary.unionByName(heavy)
-
-
-def running_total_by_period(
-    rows: DataFrame, entity: str, period: str, value: Column, name: str
-) -> DataFrame:
-    """``running_total`` for entities of any size: sum each period, accumulate, and join back.
-
-    The window sees one row per period, however many rows the entity has.
+    the total is null until the first known one. An entity's rows go to one task, so reduce a
+    crowded entity to one row per period first.
     """
-    # Grouping by a struct asks for a shuffle of its own. Otherwise the sums would rely on the
-    # partitioning of a preceding join, and Spark could not split that join's skewed partitions.
-    totals = (
-        rows.groupBy(F.struct(entity, period).alias("key"))
-        .agg(F.sum(value).alias(name))
-        .select("key.*", name)
-        .withColumn(name, F.sum(name).over(Window.partitionBy(entity).orderBy(period)))
-    )
-    return join_groups(rows, totals, [entity, period])
+    return F.sum(value).over(Window.partitionBy(entity).orderBy(period))
 
 
 def sliced_running_sums(

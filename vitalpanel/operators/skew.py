@@ -19,19 +19,24 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def crowded_values(loads: DataFrame, key: str, load: str) -> list:
+    """The keys, of one row each, whose load would fill half a shuffle partition on its own.
+
+    This runs a job. By its definition the result has fewer than two keys per partition.
+    """
+    half_partition = loads.agg(F.sum(load)).scalar() / (2 * shuffle_partitions(loads))
+    crowded = loads.where(F.col(load) > F.greatest(F.lit(MIN_CROWD), half_partition))
+    return [row[key] for row in crowded.select(key).collect()]
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for every key that would fill half a shuffle partition on its own.
+    """A condition that every crowded key of the rows meets; ``None`` if there is no such key.
 
-    Returns ``None`` if there is no such key. This runs one job, which reads only the key columns
-    and counts rows per hash bucket, so neither its shuffle nor its result grows with the number of
-    keys. Keys that share a bucket with a crowded one meet the condition too. Callers use it only
-    to choose between two plans with the same result.
+    This suits keys that are nearly as many as the rows, because it counts rows per hash bucket and
+    so shuffles next to nothing. Keys that share a bucket with a crowded one meet the condition too.
     """
-    partitions = shuffle_partitions(rows)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(MIN_CROWD, sum(sizes.values()) / partitions / 2)
-    crowded = sorted(number for number, size in sizes.items() if size > limit)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(shuffle_partitions(rows) * _BUCKETS_PER_PARTITION))
+    crowded = crowded_values(rows.groupBy(bucket.alias("bucket")).count(), "bucket", "count")
     return bucket.isin(crowded) if crowded else None
 
 

@@ -7,8 +7,6 @@ from pyspark.sql.types import StructType
 from vitalpanel.epidemic import cases
 from vitalpanel.epidemic.panels import DAY, countries, keyed
 from vitalpanel.functions.parsing import parse_count
-from vitalpanel.operators.caching import cached
-from vitalpanel.operators.joins import join_groups
 from vitalpanel.operators.running import running_total
 from vitalpanel.sources.inputs import DEATHS, VACCINATIONS
 from vitalpanel.streaming.runner import FILES_PER_BATCH, catch_up, job_folder
@@ -47,8 +45,9 @@ def stream_running_doses(
     table = UpsertTable(spark, f"{folder}/totals", StructType.fromDDL(_RUNNING_DOSES), DAY)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*DAY).agg(F.sum("doses").alias("daily_doses"))) as arrivals:
-            table.upsert(corrected_totals(table.read(), arrivals), batch_id)
+        arrivals = batch.groupBy(*DAY).agg(F.sum("doses").alias("daily_doses"))
+        stored = table.read(among=batch.select("location"))
+        table.upsert(corrected_totals(stored, arrivals), batch_id)
 
     reports = keyed(countries(VACCINATIONS.stream(spark, data_dir, files_per_batch)))
     doses = reports.select(*DAY, parse_count("new_vaccinations").alias("doses"))
@@ -58,19 +57,17 @@ def stream_running_doses(
 
 def corrected_totals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The rows of a table of running doses that change when new daily sums are added to it."""
-    touched = arrivals.select("location").distinct()
-    known = join_groups(stored, touched, ["location"], "left_semi").select(arrivals.columns)
     # Each side has one row per day, so one shuffle by location can serve the sum and the window.
     days = (
         arrivals.withColumn("changed", F.lit(True))
-        .union(known.withColumn("changed", F.lit(False)))
+        .union(stored.select(arrivals.columns).withColumn("changed", F.lit(False)))
         .repartition("location")
         .groupBy(*DAY)
         .agg(F.sum("daily_doses").alias("daily_doses"), F.max("changed").alias("changed"))
     )
     changed_by_now = F.max("changed").over(Window.partitionBy("location").orderBy("date"))
-    totals = running_total(days, *DAY, F.col("daily_doses"), "running_doses")
-    return totals.withColumn("changed", changed_by_now).where("changed").drop("changed")
+    totals = {"running_doses": running_total(*DAY, "daily_doses"), "changed": changed_by_now}
+    return days.withColumns(totals).where("changed").drop("changed")
 
 
 def stream_panel_join(

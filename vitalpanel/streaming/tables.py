@@ -73,9 +73,25 @@ class UpsertTable:
         if len(parts) >= self.max_parts:
             self._parts.ensure(f"{_SNAPSHOT}_{batch_id}", self.read().write.parquet)
 
-    def read(self) -> DataFrame:
-        layers = self._layers(self._since_snapshot())
-        return self._overlay(layers) if layers else _read(self.spark, [], self.schema)
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that match a row of ``among``, which has some of the key columns."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if among is None:
+                return rows
+            return join_groups(rows, among.distinct(), among.columns, "left_semi")
+
+        parts = self._since_snapshot()
+        snapshot = wanted(_read(self.spark, parts[:1], self.schema))
+        later = [
+            _read(self.spark, [part], self.schema).withColumn("_part", F.lit(part.number))
+            for part in parts[1:]
+        ]
+        if not later:
+            return snapshot
+        changed = keep_first(wanted(reduce(DataFrame.union, later)), self.keys, [F.desc("_part")])
+        unchanged = join_groups(snapshot, changed.select(*self.keys), self.keys, "left_anti")
+        return unchanged.union(changed.drop("_part"))
 
     def _since_snapshot(self) -> list[Version]:
         """The last snapshot and the parts after it, oldest first."""
@@ -86,19 +102,6 @@ class UpsertTable:
                 break
         return parts
 
-    def _layers(self, parts: Sequence[Version]) -> list[DataFrame]:
-        return [_read(self.spark, [part], self.schema) for part in parts]
-
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each key's row from the last layer that has it. Only the later layers are sorted."""
-        snapshot, *later = layers
-        if not later:
-            return snapshot
-        numbered = (layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(later))
-        changed = keep_first(reduce(DataFrame.union, numbered), self.keys, [F.desc("_layer")])
-        unchanged = join_groups(snapshot, changed.select(*self.keys), self.keys, "left_anti")
-        return unchanged.union(changed.drop("_layer"))
-
 
 def _read(spark: SparkSession, parts: Sequence[Version], schema: StructType) -> DataFrame:
     if not parts:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from vitalpanel.longevity import cleaning
 from vitalpanel.longevity.exports import parse_exports
 from vitalpanel.operators.caching import cached
-from vitalpanel.operators.joins import join_groups
 from vitalpanel.plans.life_loading import unpack_exports
 from vitalpanel.sources import csv_files, folders
 from vitalpanel.sources.inputs import LIFE_PANEL
@@ -65,8 +64,7 @@ def stream_clean_panel(
     table = UpsertTable(spark, f"{folder}/cleaned", schema, cleaning.KEY)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("country").distinct()
-        stored = join_groups(table.read(), touched, ["country"], "left_semi")
+        stored = table.read(among=batch.select("country"))
         kept = cleaning.deduplicate(batch.union(_as_reported(stored)))
         table.upsert(cleaning.fill(_remember_reported(kept)), batch_id)
 
