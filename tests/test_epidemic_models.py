@@ -112,6 +112,11 @@ def test_odd_series_get_an_allowed_best_curve(shape):
     assert_is_best_curve(fit_curve(DAYS, ODD_SERIES[shape]), DAYS, ODD_SERIES[shape])
 
 
+def test_a_mistyped_year_does_not_hide_the_curve():
+    days = np.append(DAYS, 365_000)
+    assert fit_curve(days, curve(days, 0.6, 150, 40)) == pytest.approx((0.6, 150, 40, 0), abs=1e-4)
+
+
 def test_a_known_curve_is_recovered_from_dirty_rows(spark):
     rows = [
         ("North", "A", date(2021, 1, 1) + timedelta(t), 10**9, str(curve(t, 0.7e9, 45, 9)))

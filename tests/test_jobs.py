@@ -122,7 +122,7 @@ def test_revisions_merge_the_same_in_any_order_of_feeds(
         later_feed.write.parquet(REVISIONS.path(data_dir), mode="overwrite")
         merged = epidemic_tables.covid_revision_upsert(spark, data_dir, output_dir)
         assert_matches_sql(merged, sql.COVID_REVISION_UPSERT, awkward_dir)
-    keyless = "FROM covid_revisions WHERE location IS NULL OR date IS NULL"
+    keyless = "SELECT DISTINCT * FROM covid_revisions WHERE location IS NULL OR date IS NULL"
     quarantine = stored(spark, output_dir, epidemic_tables.QUARANTINE_TABLE)
     assert_matches_sql(quarantine, keyless, awkward_dir)
 
@@ -135,24 +135,25 @@ def test_edits_merge_the_same_in_any_order_of_feeds(
     add_file(data_dir, LIFE_PANEL, awkward[LIFE_PANEL.name])
 
     feed.where(is_new).write.parquet(LIFE_CHANGES.path(data_dir))
-    with stop_at_commit(life_cleaning.RAW_TABLE, after=1):
+    with stop_at_commit(life_updates.RAW_TABLE, after=1):
         life_updates.life_changes_merge(spark, data_dir, output_dir)
-    with stop_at_commit(life_cleaning.CLEAN_TABLE):
+    with stop_at_commit(life_updates.CLEAN_TABLE):
         life_updates.life_changes_merge(spark, data_dir, output_dir)
-    backup = stored(spark, output_dir, life_cleaning.BACKUP_TABLE)
+    backup = stored(spark, output_dir, life_updates.BACKUP_TABLE)
     assert_matches_sql(backup, "FROM life_panel", awkward_dir)
 
     # The next feed holds the older edits, and comes before the first merge was ever finished.
     feed.where(~is_new).write.parquet(LIFE_CHANGES.path(data_dir), mode="overwrite")
-    with stop_at_commit(life_cleaning.CLEAN_TABLE, after=1):
+    with stop_at_commit(life_updates.CLEAN_TABLE, after=1):
         life_updates.life_changes_merge(spark, data_dir, output_dir)
     merged = life_updates.life_changes_merge(spark, data_dir, output_dir)
     assert_matches_sql(merged, sql.LIFE_CHANGES_MERGE, awkward_dir)
     invalid = """
-        FROM life_changes
+        SELECT DISTINCT * FROM life_changes
         WHERE row_id IS NULL OR coalesce(change_kind, '') NOT IN ('upsert', 'delete')
     """
-    assert_matches_sql(stored(spark, output_dir, life_updates.QUARANTINE_TABLE), invalid, data_dir)
+    quarantine = stored(spark, output_dir, life_updates.QUARANTINE_TABLE)
+    assert_matches_sql(quarantine, invalid, awkward_dir)
 
 
 def test_the_history_holds_each_month_once_as_revisions_come_in(spark, data_dir, output_dir):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, run_sql, tuples
 from vitalpanel.longevity import cleaning, fits, peers, queries
 from vitalpanel.longevity.sql import STEPS
+from vitalpanel.models import period_effects
 from vitalpanel.models.huber import fit_huber_line
 from vitalpanel.models.kmeans import with_clusters
 from vitalpanel.models.linear import fit_least_squares
@@ -48,7 +49,9 @@ def test_the_adjusted_trend_equals_a_regression_on_dummies(spark, inputs):
     assert_same_rows(tuples(queries.life_adjusted_year_trend(spark, inputs)), expected)
 
 
-def test_the_adjusted_trend_follows_a_chain_of_countries(spark):
+@pytest.mark.parametrize("collected_periods", [1000, 0])
+def test_the_adjusted_trend_follows_a_chain_of_countries(spark, monkeypatch, collected_periods):
+    monkeypatch.setattr(period_effects, "MAX_COLLECTED_PERIODS", collected_periods)
     rows = [("A", 2022, "80"), ("A", 2021, "79"), ("B", 2021, "50"), ("B", 2020, "48")]
     rows += [("C", 2000, "60"), ("C", 2001, "61"), ("D", 2020, "90")]
     reported = cleaning.reported(frame(spark, LIFE_PANEL, "country year life_expectancy", rows))

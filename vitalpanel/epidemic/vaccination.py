@@ -171,5 +171,5 @@ def _roll_over_days(places: DataFrame, reports: DataFrame) -> DataFrame:
         .agg(paired_doses.alias("doses"))
         .select(*DAY, running_total(*DAY, "doses").alias(_ROLLING))
     )
-    pairs = join_groups(places, totals, DAY).join(reports, list(DAY))
+    pairs = join_groups(places, totals, DAY, "left").join(reports, list(DAY))
     return pairs.select(*_PAIR_COLUMNS, _ROLLING)

@@ -21,14 +21,19 @@ def invalid(edits: DataFrame) -> DataFrame:
     return edits.where(~_is_valid())
 
 
-def winning_edits(edits: DataFrame) -> DataFrame:
+def winning(edits: DataFrame) -> DataFrame:
     """The valid edit that wins for each row."""
     latest_first = [F.desc("issued_at"), F.desc("change_id")]
     return keep_first(edits.where(_is_valid()), ["row_id"], latest_first)
 
 
+def on_same_rows(winners: DataFrame, edits: DataFrame) -> DataFrame:
+    """Those winners whose row the edits name."""
+    return winners.join(edits.select("row_id").distinct(), "row_id", "left_semi")
+
+
 def apply_edits(raw: DataFrame, winners: DataFrame) -> DataFrame:
-    """The raw panel after ``winning_edits``. Deleting an unknown row does nothing."""
+    """The raw panel after the ``winning`` edits. Deleting an unknown row does nothing."""
     return raw.join(winners, "row_id", "left_anti").union(_upserts(winners).select(raw.columns))
 
 

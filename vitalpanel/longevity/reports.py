@@ -141,7 +141,7 @@ def gdp_median_split(cleaned: DataFrame) -> DataFrame:
     rows = cleaned.where(all_known("year") & all_positive(LIFE, "gdp")).select("year", LIFE, "gdp")
     medians = exact_medians(rows, ["year"], "gdp", "median_gdp")
     return (
-        join_groups(rows, medians, ["year"])
+        join_groups(rows, medians, ["year"], "left")
         .groupBy("year", "median_gdp")
         .agg(*_both_sides(F.col("median_gdp")))
     )

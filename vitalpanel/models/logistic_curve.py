@@ -12,9 +12,10 @@ from vitalpanel.functions.python import batch_function
 
 _CURVE = "plateau double, midpoint double, width double, rmse double"
 
-# The search works on (plateau, midpoint, log width), with time scaled to run from 0 to 1.
-_LOWER = np.array([1e-12, -1e4, -12.0])
-_UPPER = np.array([1.0, 1e4, 12.0])
+# The search works on (plateau, midpoint, log width). Time is scaled so that nine tenths of the
+# points lie between 0 and 1, which keeps a mistyped date from stretching the grid.
+_LOWER = np.array([1e-12, -1e6, -12.0])
+_UPPER = np.array([1.0, 1e6, 12.0])
 _START_MIDPOINTS = np.concatenate([[-2, -1, -0.5], np.linspace(-0.2, 1.2, 22), [1.5, 2, 3]])
 _START_WIDTHS = np.geomspace(0.01, 2, 8)
 _MAX_STEPS = 80
@@ -39,14 +40,18 @@ def fit_curves(points: DataFrame, entity: str, time: str, value: str, min_points
 def fit_curve(times: np.ndarray, values: np.ndarray) -> tuple[float, float, float, float]:
     """The plateau, midpoint, width and root mean squared error for one series in time order.
 
-    The error can have several minima, so both the best smooth start and the best jump are refined.
+    The error can have several minima. The search starts from the best curve on a coarse grid, and
+    again from the best sudden jump if that comes anywhere near.
     """
-    origin, span = times[0], max(times[-1] - times[0], 1)
+    origin, end = np.quantile(times, [0.05, 0.95])
+    span = max(end - origin, 1)
     t = (times - origin) / span
-    starts = _smooth_start(t, values), _jump_start(t, values)
-    error, (plateau, midpoint, log_width) = min(
-        (_refine(t, values, start) for start in starts), key=lambda fit: fit[0]
-    )
+    fits = [_refine(t, values, _smooth_start(t, values))]
+    jump = _jump_start(t, values)
+    jump_residual, _ = _linearise(t, values, jump)
+    if jump_residual @ jump_residual < 4 * fits[0][0]:
+        fits.append(_refine(t, values, jump))
+    error, (plateau, midpoint, log_width) = min(fits, key=lambda fit: fit[0])
     return plateau, origin + midpoint * span, np.exp(log_width) * span, np.sqrt(error / len(t))
 
 

@@ -1,10 +1,12 @@
 """Least-squares period effects in an unbalanced panel: ``value = entity level + period effect``.
 
 Subtracting each entity's mean removes the levels, however many entities there are, and leaves one
-equation per period. Spark sums up these equations. Only they are collected: a square table whose
-side is the number of periods.
+equation per period. Their coefficients are the *overlap*: for any two periods, the entities seen in
+both, each weighing one over its number of periods.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -14,6 +16,12 @@ from pyspark.sql import functions as F
 from vitalpanel.sources.folders import materialize
 from vitalpanel.sources.literals import literal_table
 
+Product = Callable[[np.ndarray], np.ndarray]
+
+# Up to this many periods the overlap is collected, 8 MB at most. Beyond, Spark does each product.
+MAX_COLLECTED_PERIODS = 1000
+_TOLERANCE = 1e-13
+
 
 def adjusted_period_means(
     panel: DataFrame, entity: str, period: str, value: str, base_period: int
@@ -23,46 +31,38 @@ def adjusted_period_means(
     The adjusted mean is the base period's mean plus the period's effect. It is null unless a chain
     of shared entities links the period to the base. The panel has one row per entity and period.
     """
+    history = F.collect_list(F.struct(period, value)).alias("history")
     histories = materialize(
-        panel.groupBy(entity)
-        .agg(
-            F.collect_list(F.struct(period, value)).alias("history"), F.avg(value).alias("level")
-        )
-        .drop(entity)
+        panel.groupBy(entity).agg(history, F.avg(value).alias("level")).drop(entity)
     )
     summaries = sorted(
         histories.select("level", F.inline("history"))
         .groupBy(period)
-        .agg(
-            F.count("*").alias("size"),
-            F.avg(value).alias("mean"),
-            F.sum(F.col(value) - F.col("level")).alias("excess"),
-        )
+        .agg(F.count("*"), F.avg(value), F.sum(F.col(value) - F.col("level")))
         .collect()
     )
-    periods = [summary[period] for summary in summaries]
-    adjusted = {}
+    periods, sizes, means, excess = ([summary[i] for summary in summaries] for i in range(4))
+    adjusted = [None] * len(periods)
     if base_period in periods:
         base = periods.index(base_period)
-        overlap = _overlap(histories.select(F.col("history")[period].alias("periods")), periods)
-        effects = _effects(overlap, np.array([summary.excess for summary in summaries]), base)
-        adjusted = {periods[i]: summaries[base].mean + effect for i, effect in effects.items()}
-    return literal_table(
-        panel.sparkSession,
-        [(row[period], row.size, row.mean, adjusted.get(row[period])) for row in summaries],
-        f"{period} int, observation_count bigint, mean double, adjusted_mean double",
-    )
-
+        # Most entities report in the same periods, so they are counted per set of periods.
+        patterns = (
+            histories.groupBy(F.sort_array(F.col("history")[period]).alias("periods"))
+            .count()
+            .select("periods", (F.col("count") / F.size("periods")).alias("share"))
+        )
+        overlap = _collected if len(periods) <= MAX_COLLECTED_PERIODS else _distributed
+        effects = _effects(overlap(patterns, periods), np.array(sizes), np.array(excess), base)
+        for position, effect in effects.items():
+            adjusted[position] = means[base] + effect
+    schema = f"{period} int, observation_count bigint, mean double, adjusted_mean double"
+    return literal_table(panel.sparkSession, list(zip(periods, sizes, means, adjusted)), schema)
 
-def _overlap(entities: DataFrame, periods: list[int]) -> np.ndarray:
-    """For any two periods, the entities seen in both, each weighing 1 / its number of periods.
 
-    Most entities report in the same periods, so they are first counted per set of periods.
-    """
-    patterns = entities.groupBy(F.sort_array("periods").alias("periods")).count()
-    share = F.col("count") / F.size("periods")
+def _collected(patterns: DataFrame, periods: list[int]) -> Product:
+    """Multiplication by the overlap, which one job sums up as a matrix."""
     shares = F.transform(
-        F.lit(periods), lambda p: F.when(F.array_contains("periods", p), share).otherwise(0.0)
+        F.lit(periods), lambda p: F.array_contains("periods", p).cast("double") * F.col("share")
     )
     sums = (
         patterns.withColumn("shares", array_to_vector(shares))
@@ -71,15 +71,48 @@ def _overlap(entities: DataFrame, periods: list[int]) -> np.ndarray:
         .agg(Summarizer.sum(F.col("shares")))
     )
     by_period = dict(sums.collect())
-    return np.array([by_period[period].toArray() for period in periods])
-
-
-def _effects(overlap: np.ndarray, excess: np.ndarray, base: int) -> dict[int, float]:
-    """Solve the equations of the periods that are linked to the base, whose own effect is 0."""
-    linked = np.arange(len(overlap)) == base
-    while (reached := overlap[linked].any(axis=0) & ~linked).any():
-        linked |= reached
-    others = [i for i in np.flatnonzero(linked).tolist() if i != base]
-    equations = np.diag(overlap.sum(axis=1)) - overlap
-    solution = np.linalg.solve(equations[np.ix_(others, others)], excess[others])
-    return {base: 0.0, **dict(zip(others, solution.tolist()))}
+    return np.array([by_period[period].toArray() for period in periods]).dot
+
+
+def _distributed(patterns: DataFrame, periods: list[int]) -> Product:
+    """Multiplication by the overlap without forming it: from periods to patterns and back."""
+    numbered = patterns.withColumn("pattern", F.monotonically_increasing_id())
+    members = materialize(numbered.select("pattern", "share", F.explode("periods").alias("period")))
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        entries = list(zip(periods, vector.tolist()))
+        factors = literal_table(members.sparkSession, entries, "period int, factor double")
+        weighted = F.sum(F.col("share") * F.col("factor")).alias("weighted")
+        per_pattern = members.join(factors, "period", "left").groupBy("pattern").agg(weighted)
+        sums = members.join(per_pattern, "pattern").groupBy("period").sum("weighted")
+        return np.array([total for _, total in sorted(sums.collect())])
+
+    return multiply
+
+
+def _effects(
+    overlap: Product, sizes: np.ndarray, excess: np.ndarray, base: int
+) -> dict[int, float]:
+    """The effects of the periods that are linked to the base, whose own effect is 0."""
+    is_base = np.arange(len(sizes)) == base
+    linked = is_base
+    while (reached := (overlap(linked * 1.0) > 0) & ~linked).any():
+        linked = linked | reached
+    free = linked & ~is_base
+    effects = _solve(lambda x: (sizes * x - overlap(x)) * free, excess * free, sizes)
+    return dict(zip(np.flatnonzero(linked).tolist(), effects[linked].tolist()))
+
+
+def _solve(equations: Product, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, preconditioned by a diagonal ``scale``."""
+    solution, residual, direction = np.zeros(len(target)), target, target / scale
+    error = first_error = residual @ direction
+    for _ in range(10 * len(target)):
+        if error <= _TOLERANCE**2 * first_error:
+            return solution
+        image = equations(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        error, last_error = residual @ (residual / scale), error
+        direction = residual / scale + error / last_error * direction
+    raise ArithmeticError("The period effects did not converge")

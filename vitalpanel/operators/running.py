@@ -46,7 +46,7 @@ def sliced_running_sums(
         f"{name}_so_far": F.coalesce(f"{name}_so_far", F.lit(0)) + F.sum(value).over(within)
         for name, value in measures.items()
     }
-    return join_groups(sliced, carried, piece).withColumns(sums).drop("_slice")
+    return join_groups(sliced, carried, piece, "left").withColumns(sums).drop("_slice")
 
 
 def integer_slices(column: str) -> Column:

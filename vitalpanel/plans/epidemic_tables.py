@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.epidemic import coverage, revisions, vaccination
-from vitalpanel.plans.steps import admit, store_all, store_base
+from vitalpanel.plans.steps import accumulate, admit, store_base
 from vitalpanel.sources import csv_files
 from vitalpanel.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
 from vitalpanel.sources.tables import VersionedFolder
@@ -33,13 +33,11 @@ def covid_revision_upsert(
     """
     base, feed = admit(spark, data_dir, DEATHS), admit(spark, data_dir, REVISIONS)
     deaths, messages = DEATHS.read(spark, data_dir), REVISIONS.read(spark, data_dir)
-    warehouse = Warehouse(spark, output_dir, database)
-    panel = store_base(warehouse.table(PANEL_TABLE), base, lambda: revisions.unrevised(deaths))
-    builders = {
-        PANEL_TABLE: lambda: revisions.apply_revisions(panel, messages),
-        QUARANTINE_TABLE: lambda: revisions.without_key(messages),
-    }
-    return store_all(warehouse, f"{base}_{feed}", builders)[PANEL_TABLE].drop("issued_at")
+    warehouse, tag = Warehouse(spark, output_dir, database), f"{base}_{feed}"
+    table, quarantine = warehouse.table(PANEL_TABLE), warehouse.table(QUARANTINE_TABLE)
+    panel = store_base(table, base, lambda: revisions.unrevised(deaths))
+    accumulate(quarantine, base, tag, revisions.without_key(messages), DataFrame.distinct)
+    return table.ensure(tag, lambda: revisions.apply_revisions(panel, messages)).drop("issued_at")
 
 
 def covid_global_totals_refresh(

@@ -1,6 +1,6 @@
 """Jobs that clean the yearly panel into stored tables. The input itself is never changed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +62,7 @@ def life_clean_stored_table(
     done = tags.index(table.tag) if table.tag in tags else 0
     rows = table.ensure(tags[done], lambda: backup)
     for tag, defect in list(zip(tags[1:], _CHANGES))[done:]:
-        rows = store_audited(warehouse, RAW_TABLE, tag, partial(_CHANGES[defect], rows), [defect])
+        rows = store_audited(warehouse, RAW_TABLE, tag, partial(_CHANGES[defect], rows), defect)
     return audits.changes_made(backup, rows)
 
 
@@ -71,15 +71,17 @@ def store_audited(
     name: str,
     tag: str,
     build: Callable[[], DataFrame],
-    defects: Sequence[str] = audits.DEFECTS,
+    only: str | None = None,
 ) -> DataFrame:
     """Write a panel, count its remaining defects into ``<name>_audit``, and then publish it.
 
     Missing values are only reported, since some cannot be filled. A repeated key is an error.
+    With ``only``, just that defect is counted, into ``<name>_audit_<defect>``.
     """
+    defects, suffix = ([only], f"audit_{only}") if only else (audits.DEFECTS, "audit")
 
     def audit(written: DataFrame) -> None:
-        counts = report(warehouse, f"{name}_audit", audits.defect_counts(written, defects))
+        counts = report(warehouse, f"{name}_{suffix}", audits.defect_counts(written, defects))
         if surplus := counts.get(audits.SURPLUS_ROWS):
             raise AuditError(f"{surplus} rows of {name} repeat a country and year")
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.longevity import changes, cleaning
-from vitalpanel.plans.life_cleaning import BACKUP_TABLE, CLEAN_TABLE, RAW_TABLE
-from vitalpanel.plans.steps import admit, descends_from, store_all, store_base
+from vitalpanel.plans.steps import accumulate, admit, store_all, store_base
 from vitalpanel.sources.inputs import LIFE_CHANGES, LIFE_PANEL
-from vitalpanel.sources.tables import StoredTable
 from vitalpanel.sources.warehouse import Warehouse
 
+RAW_TABLE = "edited_panel"
+BACKUP_TABLE = "edited_panel_backup"
+CLEAN_TABLE = "edited_panel_clean"
 QUARANTINE_TABLE = "life_changes_quarantine"
 WINNERS_TABLE = "life_changes_winners"
 
@@ -32,15 +33,9 @@ def life_changes_merge(
         # The cleaned table lags behind only on the first run, or if another feed's merge stopped.
         before = {BACKUP_TABLE: lambda: raw, CLEAN_TABLE: lambda: cleaning.clean(raw)}
         store_all(warehouse, raw_table.tag, before)
-    warehouse.table(QUARANTINE_TABLE).ensure(tag, lambda: changes.invalid(edits))
-    winners = _record_winners(warehouse.table(WINNERS_TABLE), base, tag, edits)
+
+    quarantine, history = warehouse.table(QUARANTINE_TABLE), warehouse.table(WINNERS_TABLE)
+    accumulate(quarantine, base, tag, changes.invalid(edits), DataFrame.distinct)
+    winners = changes.on_same_rows(accumulate(history, base, tag, edits, changes.winning), edits)
     edited = raw_table.ensure(tag, lambda: changes.apply_edits(raw, winners))
     return clean_table.ensure(tag, lambda: changes.reclean(clean_table.read(), edited, winners))
-
-
-def _record_winners(table: StoredTable, base: str, tag: str, edits: DataFrame) -> DataFrame:
-    """Let a feed compete with the earlier ones, and return the winners for the rows it names."""
-    if not descends_from(table, base):
-        return table.ensure(tag, lambda: changes.winning_edits(edits))
-    all_time = table.ensure(tag, lambda: changes.winning_edits(table.read().unionByName(edits)))
-    return all_time.join(edits.select("row_id").distinct(), "row_id", "left_semi")

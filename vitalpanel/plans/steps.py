@@ -47,13 +47,23 @@ def store_all(
 def store_base(table: StoredTable, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the table that feeds are merged into, and return its current rows.
 
-    A merge extends the tag, so a table that already descends from this input keeps its merges.
+    A merge extends the tag, so a table that descends from this input keeps its merges. If the
+    input's own files have changed, the table starts over from them.
     """
-    return table.ensure(table.tag if descends_from(table, tag) else tag, build)
+    if _descends_from(table, tag):
+        return table.ensure(table.tag, build)
+    if table.tag:
+        log.warning("%s starts over from a changed input; earlier feeds must be rerun", table.name)
+    return table.ensure(tag, build)
 
 
-def descends_from(table: StoredTable, tag: str) -> bool:
-    return (table.tag or "").startswith(tag)
+def accumulate(
+    table: StoredTable, base: str, tag: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store the ``fold`` of a feed's rows and of what earlier feeds on the same base left here."""
+    if _descends_from(table, base):
+        rows = table.read().unionByName(rows)
+    return table.ensure(tag, lambda: fold(rows))
 
 
 def report(warehouse: Warehouse, name: str, figures: DataFrame) -> dict[str, object]:
@@ -69,3 +79,7 @@ def row_counts(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> DataFra
     ones = (rows.select(F.lit(name), F.lit(1)) for name, rows in outputs.items())
     tally = reduce(DataFrame.union, ones, zeros)
     return tally.groupBy("output_name").agg(F.sum("rows").alias("row_count"))
+
+
+def _descends_from(table: StoredTable, tag: str) -> bool:
+    return (table.tag or "").startswith(tag)

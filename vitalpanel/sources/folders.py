@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _single_machine_folder().name
+    return f"file:{_single_machine_folder().name}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,6 +1,7 @@
 """Where a job keeps its results: a folder, and a database that gives its tables names."""
 
 import re
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from vitalpanel.sources import folders
 from vitalpanel.sources.inputs import Input
 from vitalpanel.sources.tables import StoredTable, drop_table_if_exists, point_table_at
 
+# Threads of one session share its views.
+_VIEW_LOCK = threading.Lock()
+
 
 class Warehouse:
     """A named database whose tables lie under one folder.
@@ -62,6 +66,7 @@ class Warehouse:
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Replace the session's view of this name with a query, storing no rows, and read the view."""
     spark = rows.sparkSession
-    spark.catalog.dropTempView(name)
-    rows.createOrReplaceTempView(name)
-    return spark.table(name)
+    with _VIEW_LOCK:
+        spark.catalog.dropTempView(name)
+        rows.createTempView(name)
+        return spark.table(name)

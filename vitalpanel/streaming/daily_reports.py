@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from vitalpanel.epidemic import cases
 from vitalpanel.epidemic.panels import DAY, countries, keyed
 from vitalpanel.functions.parsing import parse_count
+from vitalpanel.operators.joins import join_panels
 from vitalpanel.operators.running import running_total
 from vitalpanel.sources.inputs import DEATHS, VACCINATIONS
 from vitalpanel.streaming.runner import FILES_PER_BATCH, catch_up, job_folder
@@ -87,7 +88,6 @@ def stream_panel_join(
     doses = VACCINATIONS.stream(spark, data_dir, files_per_batch).select(
         *DAY, parse_count("new_vaccinations").alias("new_doses")
     )
-    # In the merged stream, the case reports are those with a continent.
     reports = keyed(deaths.unionByName(doses, allowMissingColumns=True))
     seen = AppendTable(spark, f"{folder}/reports", reports.schema)
     pairs = AppendTable(spark, f"{folder}/pairs", reports.schema)
@@ -95,8 +95,7 @@ def stream_panel_join(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         arrivals = seen.append(batch, batch_id)
         earlier = _within_dates_of(arrivals, seen.read(before_batch=batch_id))
-        new_pairs = _pair(arrivals, arrivals.union(earlier)).union(_pair(earlier, arrivals))
-        pairs.append(new_pairs, batch_id)
+        pairs.append(_new_pairs(arrivals, earlier), batch_id)
 
     catch_up(folder, {"pairs": reports.writeStream.foreachBatch(add_batch)})
     return pairs.read()
@@ -109,8 +108,21 @@ def _within_dates_of(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
     return earlier.where(F.col("date").between(*bounds))
 
 
-def _pair(cases_from: DataFrame, doses_from: DataFrame) -> DataFrame:
-    """The case reports of one set of merged reports, paired with the dose reports of another."""
-    deaths = cases_from.where(F.col("continent").isNotNull()).select(*_CASE_COLUMNS)
-    doses = doses_from.where(F.col("continent").isNull()).select(*DAY, "new_doses")
-    return deaths.join(doses, list(DAY)).select(*_CASE_COLUMNS, "new_doses")
+def _new_pairs(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs in which at least one report has just arrived.
+
+    Against the earlier reports Spark picks the join, so that a small batch spares them a shuffle.
+    """
+    (new_cases, new_doses), (old_cases, old_doses) = _unmerge(arrivals), _unmerge(earlier)
+    return (
+        join_panels(new_cases, new_doses, DAY)
+        .union(new_cases.join(old_doses, list(DAY)))
+        .union(old_cases.join(new_doses, list(DAY)))
+    )
+
+
+def _unmerge(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The case reports, which are those with a continent, and the dose reports."""
+    is_case = F.col("continent").isNotNull()
+    doses = reports.where(~is_case).select(*DAY, "new_doses")
+    return reports.where(is_case).select(*_CASE_COLUMNS), doses

@@ -36,7 +36,8 @@ def stream_revision_delays(
     late_after_days: int = revisions.LATE_AFTER_DAYS,
 ) -> DataFrame:
     """Keep weekly figures on how many revisions each continent issues and how far back they go."""
-    folder = job_folder(spark, output_dir, "revision_delays")
+    # The state holds counts made with this limit, so another limit must not resume from it.
+    folder = job_folder(spark, output_dir, f"revision_delays_over_{late_after_days}")
     feed = REVISIONS.stream(spark, data_dir, files_per_batch)
     weeks = revisions.weekly_delays(feed, late_after_days)
     table = UpsertTable(spark, f"{folder}/weeks", weeks.schema, ["week_start", "continent"])
