@@ -81,6 +81,15 @@ def test_the_robust_fit_converges_when_all_points_start_as_outliers(spark):
     assert_minimises_huber_loss(line, *np.array(points).T)
 
 
+def test_the_size_of_a_wild_value_does_not_move_the_robust_fit(spark):
+    points = [(float(n), 50.0 + 2 * n + n % 3) for n in range(20)]
+    mild, wild = (
+        fit_huber_line(literal_table(spark, [*points, (3.0, y)], "a double, b double"), "a", "b", 3)
+        for y in (99.0, 1e200)
+    )
+    assert wild[:3] == pytest.approx(mild[:3], rel=1e-9)
+
+
 def test_the_robust_fit_needs_two_distinct_values(spark):
     points = literal_table(spark, [(1.0, 50.0), (1.0, 60.0)], "a double, b double")
     assert fit_huber_line(points, "a", "b", 3) == (2, None, None, None)

@@ -7,7 +7,7 @@ say, three years.
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.models.linear import moment_matrix
@@ -29,12 +29,14 @@ class HuberLine(NamedTuple):
 class _Trial(NamedTuple):
     """A line with its mean loss, the direction of descent, and two measures of curvature.
 
-    ``curvature`` is the true one, which only inliers have. ``safe_curvature`` is that of
-    reweighted least squares, whose step is shorter but never raises the loss.
+    ``gain`` is how much the step to this line lowered the loss. ``curvature`` is the true one,
+    which only inliers have. ``safe_curvature`` is that of reweighted least squares, whose step is
+    shorter but never raises the loss.
     """
 
     line: np.ndarray
     loss: float
+    gain: float
     descent: np.ndarray
     curvature: np.ndarray
     safe_curvature: np.ndarray
@@ -45,48 +47,61 @@ class _Trial(NamedTuple):
 
 
 def fit_huber_line(rows: DataFrame, x: str, y: str, threshold: float) -> HuberLine:
-    """Fit ``y`` on ``x`` by damped Newton steps from the least-squares line, one scan per step.
+    """Fit ``y`` on ``x`` by damped Newton steps, one scan per step.
 
     The loss is piecewise quadratic, so the steps become exact once the set of outliers has settled.
     That usually takes four or five scans.
     """
     points = materialize(rows.select(F.col(x).alias("x"), F.col(y).alias("y")))
-    count, varies, centre, *start = points.agg(
-        F.count("*"), F.min("x") < F.max("x"), F.avg("x"), F.avg("y"), F.regr_slope("y", "x")
+    count, varies, centre, spread, mean, slope, median = points.agg(
+        F.count("*"),
+        F.min("x") < F.max("x"),
+        F.avg("x"),
+        F.stddev_pop("x"),
+        F.avg("y"),
+        F.regr_slope("y", "x"),
+        F.percentile_approx("y", 0.5, 100),
     ).first()
     if not varies:
         return HuberLine(count)
 
-    centred = points.withColumn("x", F.col("x") - centre)
-    best, caution = _try_line(centred, np.array(start), threshold), 1e-4
+    scaled = points.withColumn("x", (F.col("x") - centre) / spread)
+    # Least squares is the nearer start, unless wild values have dragged it away.
+    start = [mean, slope * spread] if abs(mean - median) <= threshold else [median, 0.0]
+    best, caution = _try_step(scaled, np.array(start), np.zeros(2), threshold), 1e-4
     for _ in range(_MAX_PASSES):
         if np.abs(best.step(caution=1)).max() <= _TOLERANCE * (1 + np.abs(best.line).max()):
-            level, slope = best.line.tolist()
+            level, slope = (best.line / [1, spread]).tolist()
             return HuberLine(count, level - slope * centre, slope, best.loss)
-        trial = _try_line(centred, best.line + best.step(caution), threshold)
-        if caution == 1 or trial.loss <= best.loss * (1 + 1e-13):
+        trial = _try_step(scaled, best.line, best.step(caution), threshold)
+        if trial.gain > 0 or caution == 1:
             best, caution = trial, max(caution / 10, 1e-9)
         else:
             caution = min(max(caution * 4, 1e-3), 1)
     raise ArithmeticError(f"The Huber fit did not converge in {_MAX_PASSES} passes")
 
 
-def _try_line(points: DataFrame, line: np.ndarray, threshold: float) -> _Trial:
-    level, slope = line.tolist()
-    terms = [F.lit(1.0), F.col("x")]
-    residual = F.col("residual")
-    size = F.abs(residual)
-    is_inlier = size <= threshold
-    loss = F.when(is_inlier, residual * residual / 2).otherwise(threshold * (size - threshold / 2))
+def _try_step(points: DataFrame, start: np.ndarray, step: np.ndarray, threshold: float) -> _Trial:
+    def height(line: np.ndarray) -> Column:
+        return float(line[0]) + float(line[1]) * F.col("x")
+
+    def clipped(value: Column) -> Column:
+        return F.greatest(F.least(value, F.lit(threshold)), F.lit(-threshold))
+
+    residual, rise, pull, old_pull = map(F.col, ("residual", "rise", "pull", "old_pull"))
+    scored = points.withColumns(
+        {"residual": F.col("y") - height(start + step), "rise": height(step)}
+    ).withColumns({"pull": clipped(residual), "old_pull": clipped(residual + rise)})
+    # The difference of both losses, in a form that one huge residual cannot drown in rounding.
+    gain = old_pull * rise + (old_pull - pull) * (residual - (old_pull + pull) / 2)
+    terms, size = [F.lit(1.0), F.col("x")], F.abs(residual)
+    is_inlier = (size <= threshold).cast("double")
     weight = threshold / F.greatest(size, F.lit(threshold))
-    mean_loss, *moments = (
-        points.withColumn("residual", F.col("y") - level - slope * F.col("x"))
-        .agg(
-            F.avg(loss),
-            F.array([F.avg(weight * residual * term) for term in terms]),
-            moment_matrix(terms, lambda a, b: F.avg(is_inlier.cast("double") * a * b)),
-            moment_matrix(terms, lambda a, b: F.avg(weight * a * b)),
-        )
-        .first()
-    )
-    return _Trial(line, mean_loss, *map(np.array, moments))
+    mean_loss, mean_gain, *moments = scored.agg(
+        F.avg(pull * (residual - pull / 2)),
+        F.avg(gain),
+        F.array([F.avg(pull * term) for term in terms]),
+        moment_matrix(terms, lambda a, b: F.avg(is_inlier * a * b)),
+        moment_matrix(terms, lambda a, b: F.avg(weight * a * b)),
+    ).first()
+    return _Trial(start + step, mean_loss, mean_gain, *map(np.array, moments))

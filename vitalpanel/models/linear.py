@@ -28,11 +28,10 @@ class LinearModel:
 
 
 def moment_matrix(columns: Sequence[Column], moment: Callable[[Column, Column], Column]) -> Column:
-    """Aggregate: a symmetric matrix of ``moment``. Spark computes each mirrored entry only once."""
+    """Aggregate: the symmetric matrix of ``moment`` for every two of the columns."""
     size = range(len(columns))
-    return F.array(
-        [F.array([moment(columns[min(i, j)], columns[max(i, j)]) for j in size]) for i in size]
-    )
+    upper = {(i, j): moment(columns[i], columns[j]) for i in size for j in size[i:]}
+    return F.array([F.array([upper[min(i, j), max(i, j)] for j in size]) for i in size])
 
 
 def standardised(rows: DataFrame, features: Sequence[str]) -> list[Column]:
