@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,18 @@ def test_a_run_of_ties_is_sorted_across_partitions(spark):
     assert max(Counter(partition for _, partition in result).values()) < 9_000
 
 
+def test_a_sort_stays_whole_when_shuffle_output_is_lost_halfway(spark):
+    rows = spark.range(0, 24_000, numPartitions=16).withColumn("key", F.col("id") % 3)
+    tracker = spark._jsc.sc().env().mapOutputTracker()
+    with settings(spark, MANY_PARTITIONS):
+        delivery = skew.sort_spreading_ties(rows.repartition("id"), "key").toLocalIterator()
+        first_half = list(islice(delivery, 12_000))
+        tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+        delivered = [*first_half, *delivery]
+    assert sorted(row.id for row in delivered) == list(range(24_000))
+    assert [row.key for row in delivered] == sorted(row.key for row in delivered)
+
+
 @pytest.mark.parametrize("top", [None, 7])
 def test_extremes_break_ties_the_same_way_on_both_sides(spark, top):
     rows = [(f"n{i}", 0.0 if i % 3 == 0 else i % 50 / 10) for i in range(600)] + [(None, 0.0)]

@@ -6,8 +6,9 @@ import pytest
 
 from tests.support import assert_same_rows, frame, tuples
 from vitalpanel.cli import all_queries
-from vitalpanel.epidemic import cases, coverage, queries, vaccination
+from vitalpanel.epidemic import cases, coverage, vaccination
 from vitalpanel.longevity import cleaning, reports
+from vitalpanel.plans import epidemic_tables
 from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS
 
 DAY_ORDER = ["location", "date"], False
@@ -114,12 +115,15 @@ def test_a_decline_is_a_positive_increase_but_a_negative_change(spark):
 @pytest.mark.parametrize(
     ("publish", "view"),
     [
-        (queries.covid_rolling_doses_view, "percent_population_vaccinated"),
-        (queries.covid_vaccinated_by_rollup, "pop_vs_vac"),
+        (epidemic_tables.covid_rolling_doses_view, "percent_population_vaccinated"),
+        (epidemic_tables.covid_vaccinated_by_rollup, "pop_vs_vac"),
     ],
 )
-def test_a_view_is_replaced_and_stores_nothing(spark, small_dir, awkward_dir, publish, view):
-    publish(spark, small_dir)
-    published = tuples(publish(spark, awkward_dir))
-    assert_same_rows(tuples(spark.sql(f"SELECT * FROM {view}")), published)
-    assert all(awkward_dir in path for path in spark.table(view).inputFiles())
+def test_a_view_is_replaced_stores_nothing_and_serves_other_sessions(
+    spark, small_dir, awkward_dir, publish, view
+):
+    publish(spark, small_dir, database="views_test")
+    published = tuples(publish(spark, awkward_dir, database="views_test"))
+    assert_same_rows(tuples(spark.newSession().table(f"views_test.{view}")), published)
+    files = spark.table(view).inputFiles()
+    assert files and all(awkward_dir in path for path in files)

@@ -56,13 +56,13 @@ def unreadable_doses(vaccinations: DataFrame) -> DataFrame:
     Those that only have thousands separators could be recovered; ``recoverable_doses`` sums them.
     """
     text = F.col("new_vaccinations")
-    grouped = F.when(text.rlike(_THOUSANDS), parse_count(F.replace(text, F.lit(","))))
+    grouped = F.when(text.rlike(_THOUSANDS), F.replace(text, F.lit(",")).try_cast("bigint"))
     locations = (
         vaccinations.where(F.trim(text) != "")
         .groupBy("location")
         .agg(
             F.count("*").alias("report_count"),
-            F.count_if(parse_count(text).isNull()).alias("unreadable_count"),
+            F.count_if(parse_count("new_vaccinations").isNull()).alias("unreadable_count"),
             F.count(grouped).alias("recoverable_count"),
             F.sum(grouped).alias("recoverable_doses"),
         )

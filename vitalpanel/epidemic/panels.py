@@ -16,10 +16,6 @@ def countries(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("continent").isNotNull())
 
 
-def rollups(panel: DataFrame) -> DataFrame:
-    return panel.where(F.col("continent").isNull())
-
-
 def keyed(panel: DataFrame) -> DataFrame:
     """The rows that have both a location and a date."""
     return panel.where(all_known(*DAY))

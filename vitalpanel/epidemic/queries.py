@@ -101,21 +101,11 @@ def covid_rolling_doses_location(
     return vaccination.rolling_doses_of(*_both_panels(spark, data_dir), location)
 
 
-def covid_rolling_doses_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the running dose totals as the view percent_population_vaccinated, and read it."""
-    return vaccination.publish_rolling_doses(*_both_panels(spark, data_dir))
-
-
 def covid_vaccinated_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by the share of their population that has been vaccinated."""
     return vaccination.vaccinated_by_country(*_both_panels(spark, data_dir))
 
 
-def covid_vaccinated_by_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the people vaccinated per roll-up as the view pop_vs_vac, and read it."""
-    return vaccination.publish_vaccinated_by_rollup(VACCINATIONS.read(spark, data_dir))
-
-
 def covid_fatality_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per case at each level of vaccination coverage."""
     return coverage.fatality_by_coverage(*_both_panels(spark, data_dir))

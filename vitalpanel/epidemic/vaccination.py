@@ -7,18 +7,17 @@ country that files one row per district has all its districts counted.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalpanel.epidemic.panels import DAY, countries, keyed, rollups
-from vitalpanel.functions.arithmetic import percent, rounded_percent
+from vitalpanel.epidemic.panels import DAY, countries, keyed
+from vitalpanel.epidemic.views import ROLLING_DOSES
+from vitalpanel.functions.arithmetic import percent
 from vitalpanel.functions.parsing import parse_count
-from vitalpanel.operators.joins import join_groups, join_panels
+from vitalpanel.operators.joins import join_panels
 from vitalpanel.operators.running import running_total
 from vitalpanel.operators.skew import crowded_values, sort_spreading_ties
-from vitalpanel.sources.warehouse import Warehouse, publish_view
+from vitalpanel.sources.warehouse import Warehouse
 
 LOCATION = "United States"
 
-ROLLING_DOSES_VIEW = "percent_population_vaccinated"
-ROLLUP_VIEW = "pop_vs_vac"
 STAGING_TABLE = "staged_daily_doses"
 STAGING_SCHEMA = (
     "continent string, location string, date timestamp_ntz, population decimal(18,0), "
@@ -65,11 +64,6 @@ def with_dose_rate(rolling: DataFrame) -> DataFrame:
     return rolling.withColumn("vaccine_percentage", percent(_ROLLING, "population"))
 
 
-def publish_rolling_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Publish ``rolling_doses`` as a view and read it."""
-    return publish_view(rolling_doses(deaths, vaccinations), ROLLING_DOSES_VIEW)
-
-
 def daily_dose_sums(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """The doses of all pairs, roll-ups included, summed per day and reported figure.
 
@@ -124,22 +118,6 @@ def vaccinated_by_country(deaths: DataFrame, vaccinations: DataFrame) -> DataFra
     )
 
 
-def vaccinated_by_rollup(vaccinations: DataFrame) -> DataFrame:
-    """The most people reported vaccinated per roll-up and population, also as a percentage."""
-    return (
-        rollups(vaccinations)
-        .groupBy("location", "population")
-        .agg(F.max(parse_count("people_vaccinated")).alias("total_vac"))
-        .withColumn("percent_vaccinated", rounded_percent("total_vac", "population", 2))
-    )
-
-
-def publish_vaccinated_by_rollup(vaccinations: DataFrame) -> DataFrame:
-    """Publish ``vaccinated_by_rollup`` as a view and read it, largest count first."""
-    view = publish_view(vaccinated_by_rollup(vaccinations), ROLLUP_VIEW)
-    return view.orderBy(F.desc("total_vac"), "location")
-
-
 def _sides(deaths: DataFrame, vaccinations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What each panel contributes to the running doses."""
     places = keyed(countries(deaths)).select("continent", *DAY, "population")
@@ -162,14 +140,5 @@ def _roll_over_pairs(places: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _roll_over_days(places: DataFrame, reports: DataFrame) -> DataFrame:
-    """Accumulate one sum per day and pair the rows last, so that no pair is ever shuffled."""
-    place_rows = F.count("continent")
-    paired_doses = F.when(place_rows > 0, place_rows * F.sum(parse_count("new_vaccinations")))
-    totals = (
-        places.unionByName(reports, allowMissingColumns=True)
-        .groupBy(*DAY)
-        .agg(paired_doses.alias("doses"))
-        .select(*DAY, running_total(*DAY, "doses").alias(_ROLLING))
-    )
-    pairs = join_groups(places, totals, DAY, "left").join(reports, list(DAY))
-    return pairs.select(*_PAIR_COLUMNS, _ROLLING)
+    """Accumulate one sum per day and pair the rows last, as the published view does."""
+    return places.sparkSession.sql(ROLLING_DOSES, deaths=places, vaccinations=reports)

@@ -34,10 +34,19 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return rate(part, whole, 100)
 
 
-def rounded_percent(part: ColumnOrName, whole: ColumnOrName, digits: int) -> Column:
-    """``percent`` of two integers, rounded."""
-    hundredfold = as_column(part).cast("decimal(19,0)") * 100
-    return _rounded_quotient(hundredfold, as_column(whole), percent(part, whole), digits)
+def rounded_percent(part: str, whole: str, digits: int) -> Column:
+    """``percent`` of two integer columns, rounded."""
+    return F.expr(rounded_percent_sql(part, whole, digits))
+
+
+def rounded_percent_sql(part: str, whole: str, digits: int) -> str:
+    """``rounded_percent`` as Spark SQL.
+
+    Dropping the remainder cuts the quotient off one digit further, so that it is rounded only once.
+    """
+    scaled = f"cast(`{part}` AS DECIMAL(19,0)) * {10 ** (digits + 3)}"
+    cut_off = f"try_divide({scaled} - try_mod({scaled}, `{whole}`), `{whole}`)"
+    return f"cast(round({cut_off}, -1) AS DOUBLE) / {10 ** (digits + 1)}"
 
 
 def rounded_difference(first: ColumnOrName, second: ColumnOrName, digits: int) -> Column:

@@ -33,6 +33,12 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(is_plain_decimal(text), as_column(text).try_cast("double"))
 
 
-def parse_count(text: ColumnOrName) -> Column:
+def parse_count(column: str) -> Column:
     """A plain decimal truncated to a bigint; null for any other text, or if it does not fit."""
-    return F.when(is_plain_decimal(text), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return F.expr(parse_count_sql(column))
+
+
+def parse_count_sql(column: str) -> str:
+    """``parse_count`` as Spark SQL."""
+    whole_part = f"try_cast(substring_index(`{column}`, '.', 1) AS BIGINT)"
+    return f"CASE WHEN `{column}` RLIKE r'{_PLAIN_DECIMAL}' THEN {whole_part} END"

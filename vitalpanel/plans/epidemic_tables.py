@@ -1,8 +1,8 @@
-"""Jobs that store tables and exports made from the daily panels."""
+"""Jobs that make tables, views and exports from the daily panels."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.epidemic import coverage, revisions, vaccination
+from vitalpanel.epidemic import coverage, revisions, vaccination, views
 from vitalpanel.plans.steps import accumulate, admit, store_base
 from vitalpanel.sources import csv_files
 from vitalpanel.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
@@ -24,6 +24,25 @@ def covid_staged_dose_totals(
     return vaccination.staged_dose_totals(deaths, vaccinations, warehouse)
 
 
+def covid_rolling_doses_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the running dose totals as the view percent_population_vaccinated, and read it."""
+    warehouse = Warehouse(spark, output_dir, database)
+    warehouse.mount(DEATHS, data_dir)
+    warehouse.mount(VACCINATIONS, data_dir)
+    return views.publish_rolling_doses(warehouse)
+
+
+def covid_vaccinated_by_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the people vaccinated per roll-up as the view pop_vs_vac, and read it."""
+    warehouse = Warehouse(spark, output_dir, database)
+    warehouse.mount(VACCINATIONS, data_dir)
+    return views.publish_vaccinated_by_rollup(warehouse)
+
+
 def covid_revision_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

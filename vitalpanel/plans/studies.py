@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.epidemic import cases, indicators, vaccination
+from vitalpanel.epidemic import cases, indicators, vaccination, views
 from vitalpanel.longevity import audits, cleaning, reports
 from vitalpanel.plans.life_cleaning import CLEAN_TABLE, DEDUPLICATED_TABLE, store_audited
 from vitalpanel.plans.steps import admit, row_counts, store_all
@@ -62,9 +62,8 @@ def covid_study_run(
     deaths = warehouse.mount(DEATHS, data_dir)
     vaccinations = warehouse.mount(VACCINATIONS, data_dir)
     both = deaths, vaccinations
-    # Views end with the session, so a resumed run publishes them even if their rows are stored.
-    rolling_view = vaccination.publish_rolling_doses(*both)
-    rollup_view = vaccination.publish_vaccinated_by_rollup(vaccinations)
+    rolling_view = views.publish_rolling_doses(warehouse)
+    rollup_view = views.publish_vaccinated_by_rollup(warehouse)
     builders = {
         "covid_staged_dose_totals": partial(vaccination.staged_dose_totals, *both, warehouse),
         "covid_rolling_doses_view": lambda: rolling_view,

@@ -4,24 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Without watermarks the state of a stream only grows, so it belongs on disk.
-    f"{_STATE_STORE}.providerClass": (
+}
+
+# Without watermarks the state of a stream only grows, so it belongs on disk.
+_UNLESS_CONFIGURED = {
+    "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session with ``DEFAULTS`` and then the given settings."""
+    """Get or start a session, with further settings if any are given."""
     builder = SparkSession.builder.appName("vitalpanel")
-    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for name, value in _UNLESS_CONFIGURED.items():
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -53,6 +53,8 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], header: str, key:
 
     ``fault`` is null for a good record and otherwise says what is wrong with it. Empty fields
     become null, and only ``key`` must not be empty.
+
+    Cache the result before filtering it. Spark would copy the parsing into the filter many times.
     """
     line, fields = F.col("line"), F.col("fields")
     # Matching stops at the first malformed field, so the fields then fall short of the line.

@@ -1,7 +1,6 @@
 """Where a job keeps its results: a folder, and a database that gives its tables names."""
 
 import re
-import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,6 @@ from vitalpanel.sources import folders
 from vitalpanel.sources.inputs import Input
 from vitalpanel.sources.tables import StoredTable, drop_table_if_exists, point_table_at
 
-# Threads of one session share its views.
-_VIEW_LOCK = threading.Lock()
-
 
 class Warehouse:
     """A named database whose tables lie under one folder.
@@ -27,7 +23,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folders.qualified(spark, folder or folders.new_folder(spark, "warehouse"))
         self.database = database or f"vitalpanel_{folders.short_digest(self.folder)}"
-        if not re.fullmatch(r"\w+", self.database, re.ASCII):
+        if not re.fullmatch(r"[A-Za-z_]\w*", self.database, re.ASCII):
             raise ValueError(f"Not a valid database name: {self.database!r}")
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
@@ -40,9 +36,12 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.database}.{name}", self.path(name))
 
+    def mounted_name(self, source: Input) -> str:
+        return f"{self.database}.input_{source.name}"
+
     def mount(self, source: Input, data_dir: str) -> DataFrame:
         """Enter an input in the database, without copying it, and read it by its qualified name."""
-        name = f"{self.database}.input_{source.name}"
+        name = self.mounted_name(source)
         path = folders.qualified(self.spark, source.path(data_dir))
         point_table_at(self.spark, name, path, StructType.fromDDL(source.schema))
         return self.spark.table(name)
@@ -62,11 +61,14 @@ class Warehouse:
         rows.select(converted).write.insertInto(table)
         return self.spark.table(table)
 
+    def publish_view(self, name: str, query: str) -> DataFrame:
+        """Replace a view of the database, storing no rows, and read it by its name.
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Replace the session's view of this name with a query, storing no rows, and read the view."""
-    spark = rows.sparkSession
-    with _VIEW_LOCK:
-        spark.catalog.dropTempView(name)
-        rows.createTempView(name)
-        return spark.table(name)
+        This session can also use the name without the database.
+        """
+        view = f"{self.database}.{name}"
+        self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+        self.spark.sql(f"CREATE VIEW {view} AS {query}")
+        rows = self.spark.table(view)
+        rows.createOrReplaceTempView(name)
+        return rows
