@@ -8,8 +8,9 @@ import pytest
 from tests.support import add_file, assert_matches_sql, final_plan, settings
 from vitalpanel.epidemic import queries as epidemic
 from vitalpanel.epidemic import sql
+from vitalpanel.longevity import cleaning
 from vitalpanel.longevity import queries as longevity
-from vitalpanel.sources.inputs import DEATHS, VACCINATIONS
+from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS
 
 # No table counts as small, and a partition counts as skewed however well its repeats compress.
 AS_IF_LARGE = {
@@ -39,6 +40,11 @@ def test_cleaning_for_a_report_reads_only_its_columns_and_shuffles_twice(spark,
     assert "Python" not in plan
 
 
+def test_both_fills_share_one_sort(spark, small_dir):
+    plan = final_plan(cleaning.clean(LIFE_PANEL.read(spark, small_dir)))
+    assert plan.partition("Exchange")[0].count("Sort [") == 1
+
+
 def test_copies_are_dropped_before_the_first_shuffle(spark, small_dir):
     plan = final_plan(longevity.fill_label_from_entity(spark, small_dir))
     assert re.search(r"WindowGroupLimit.*Partial", plan.rpartition("Exchange")[2])

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from vitalpanel.epidemic.cases import case_and_death_sums
 from vitalpanel.epidemic.panels import DAY, countries, keyed, one_row_per_day
 from vitalpanel.functions.arithmetic import percent
-from vitalpanel.functions.columns import all_positive
 from vitalpanel.functions.parsing import parse_count
 
 # Percentages of the population.
@@ -40,13 +39,15 @@ def milestones(vaccinations: DataFrame) -> DataFrame:
         F.min(F.when(F.col("coverage") >= level, F.col("date"))).alias(f"reached_{level}")
         for level in MILESTONES
     ]
+    started = F.min(F.when(F.col("people") > 0, F.col("date")))
     return (
         keyed(countries(vaccinations))
+        .where(F.col("population") > 0)
         .withColumn("people", parse_count("people_vaccinated"))
-        .where(all_positive("people", "population"))
         .withColumn("coverage", _whole_percent_covered())
         .groupBy("location")
-        .agg(F.min("date").alias("started"), *reached)
+        .agg(started.alias("started"), *reached)
+        .where(F.col("started").isNotNull())
     )
 
 

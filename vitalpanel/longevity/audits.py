@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalpanel.functions.arithmetic import exact
+from vitalpanel.functions.arithmetic import exact, rounded_midpoint
 from vitalpanel.functions.columns import all_known, all_positive
 from vitalpanel.functions.parsing import is_blank, parse_number
 from vitalpanel.longevity.cleaning import KEY, LIFE, LIFE_DIGITS, STATUS_PRIORITY, with_numeric_life
@@ -47,8 +47,8 @@ def blank_values(panel: DataFrame) -> DataFrame:
     ``still_missing`` tells whether cleaning will leave the value unfilled.
     """
     fills = {
-        "status": entity_label("country", "status", STATUS_PRIORITY),
         LIFE: neighbour_mean(*KEY, "number", LIFE_DIGITS),
+        "status": entity_label("country", "status", STATUS_PRIORITY),
     }
     findings = [
         F.when(is_blank(name), F.struct(F.lit(name).alias("column"), fill.isNull().alias("stays")))
@@ -73,10 +73,11 @@ def interpolation_preview(panel: DataFrame) -> DataFrame:
         before.value.alias("prev_life_expectancy"),
         F.when(after.exists, F.col("year") + 1).alias("next_year"),
         after.value.alias("next_life_expectancy"),
-        neighbour_mean(*KEY, "number", LIFE_DIGITS).alias("avg_life_expectancy"),
         "number",
     )
-    return rows.where(F.col("number").isNull() & all_known("prev_year", "next_year")).drop("number")
+    gaps = rows.where(F.col("number").isNull() & all_known("prev_year", "next_year")).drop("number")
+    lives = F.col("prev_life_expectancy"), F.col("next_life_expectancy")
+    return gaps.withColumn("avg_life_expectancy", rounded_midpoint(*lives, LIFE_DIGITS))
 
 
 def bmi_jumps(panel: DataFrame, factor: float = BMI_JUMP_FACTOR) -> DataFrame:

@@ -54,8 +54,8 @@ def interpolate_life(panel: DataFrame) -> DataFrame:
 
 
 def fill(panel: DataFrame) -> DataFrame:
-    """Both fills, on a deduplicated panel."""
-    return interpolate_life(fill_statuses(with_numeric_life(panel)))
+    """Both fills, on a deduplicated panel. In this order one sort serves them both."""
+    return fill_statuses(interpolate_life(panel))
 
 
 def clean(raw: DataFrame, unique_ids: bool = True) -> DataFrame:

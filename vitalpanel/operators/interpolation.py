@@ -31,8 +31,10 @@ def neighbour(entity: str, period: str, column: str, step: int) -> Neighbour:
 
 def neighbour_mean(entity: str, period: str, column: str, digits: int) -> Column:
     """The rounded mean of the values in both adjacent periods; null unless both are known."""
-    before, after = (neighbour(entity, period, column, step).value for step in (-1, 1))
-    return rounded_midpoint(before, after, digits)
+    series = Window.partitionBy(entity).orderBy(period)
+    span = F.lead(period).over(series).cast("bigint") - F.lag(period).over(series)
+    mean = rounded_midpoint(F.lag(column).over(series), F.lead(column).over(series), digits)
+    return F.when(F.col(entity).isNotNull() & (span == 2), mean)
 
 
 def fill_isolated_gaps(
