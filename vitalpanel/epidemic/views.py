@@ -36,7 +36,8 @@ totals AS (
     SELECT location, date, sum(paired_doses) OVER (PARTITION BY location ORDER BY date) AS so_far
     FROM days
 )
-SELECT places.*, reports.new_vaccinations, totals.so_far AS rolling_people_vaccinated
+SELECT /*+ MERGE(reports) */
+       places.*, reports.new_vaccinations, totals.so_far AS rolling_people_vaccinated
 FROM places
 LEFT JOIN totals ON totals.location <=> places.location AND totals.date <=> places.date
 JOIN {{vaccinations}} reports ON reports.location = places.location AND reports.date = places.date
