@@ -7,10 +7,10 @@ import pytest
 
 from tests.support import add_file, assert_matches_sql, final_plan, settings
 from vitalpanel.epidemic import queries as epidemic
-from vitalpanel.epidemic import sql
+from vitalpanel.epidemic import sql, vaccination
 from vitalpanel.longevity import cleaning
 from vitalpanel.longevity import queries as longevity
-from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS
+from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS, Input
 
 # No table counts as small, and a partition counts as skewed however well its repeats compress.
 AS_IF_LARGE = {
@@ -63,10 +63,17 @@ def even_panels(data_dir: str) -> str:
     return data_dir
 
 
-@pytest.mark.parametrize(("crowded", "joins_it_enters"), [(DEATHS, 2), (VACCINATIONS, 1)])
-def test_a_crowded_day_is_split_in_every_join(spark, even_panels, crowded, joins_it_enters):
+def crowd_one_day(data_dir: str, source: Input) -> None:
     for _ in range(4):
-        add_file(even_panels, crowded, [report("L7", 5, number) for number in range(3000)])
+        add_file(data_dir, source, [report("L7", 5, number) for number in range(3000)])
+
+
+@pytest.mark.parametrize(("crowded", "joins_it_enters"), [(DEATHS, 2), (VACCINATIONS, 1)])
+def test_without_broadcasts_a_crowded_day_is_split_in_every_join(
+    spark, monkeypatch, even_panels, crowded, joins_it_enters
+):
+    crowd_one_day(even_panels, crowded)
+    monkeypatch.setattr(vaccination, "MAX_BROADCAST_ROWS", 0)
     with settings(spark, AS_IF_LARGE):
         rates = epidemic.covid_rolling_dose_rate(spark, even_panels)
         plan = final_plan(rates)
@@ -74,6 +81,15 @@ def test_a_crowded_day_is_split_in_every_join(spark, even_panels, crowded, joins
     assert plan.count("SortMergeJoin(skew=true)") == joins_it_enters
 
 
+@pytest.mark.parametrize(("crowded", "side"), [(DEATHS, "BuildRight"), (VACCINATIONS, "BuildLeft")])
+def test_the_small_side_of_a_crowded_location_is_broadcast(spark, even_panels, crowded, side):
+    crowd_one_day(even_panels, crowded)
+    with settings(spark, AS_IF_LARGE):
+        rates = epidemic.covid_rolling_dose_rate(spark, even_panels)
+        assert re.findall(r"Build\w+", final_plan(rates)) == [side, "BuildRight"]
+        assert_matches_sql(rates, sql.COVID_ROLLING_DOSE_RATE, even_panels)
+
+
 def test_a_location_counts_as_crowded_when_its_rows_multiply(spark, even_panels):
     assert "Union" not in final_plan(epidemic.covid_rolling_dose_rate(spark, even_panels))
     for source in (DEATHS, VACCINATIONS):

@@ -4,19 +4,20 @@ Rows pair on equal location and date. Null keys match nothing and repeated keys
 country that files one row per district has all its districts counted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vitalpanel.epidemic.panels import DAY, countries, keyed
-from vitalpanel.epidemic.views import ROLLING_DOSES
+from vitalpanel.epidemic.views import rolling_doses_query
 from vitalpanel.functions.arithmetic import percent
 from vitalpanel.functions.parsing import parse_count
 from vitalpanel.operators.joins import join_panels
 from vitalpanel.operators.running import running_total
-from vitalpanel.operators.skew import crowded_values, sort_spreading_ties
+from vitalpanel.operators.skew import crowded_groups, sort_spreading_ties
 from vitalpanel.sources.warehouse import Warehouse
 
 LOCATION = "United States"
+MAX_BROADCAST_ROWS = 50_000
 
 STAGING_TABLE = "staged_daily_doses"
 STAGING_SCHEMA = (
@@ -43,12 +44,14 @@ def rolling_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     which of two plans with the same result a location takes.
     """
     sides = _sides(deaths, vaccinations)
-    crowded = _crowded_locations(*sides)
-    if not crowded:
-        return _roll_over_pairs(*sides)
-    is_crowded = F.col("location").isin(crowded)
-    ordinary = _roll_over_pairs(*(side.where(~is_crowded) for side in sides))
-    return ordinary.union(_roll_over_days(*(side.where(is_crowded) for side in sides)))
+    crowded = crowded_groups(_location_sizes(*sides), "load")
+    is_crowded = F.col("location").isin([size.location for size in crowded])
+    rolling = _roll_over_pairs(*(side.where(~is_crowded) for side in sides))
+    crowded_with_reports = [size for size in crowded if size.reports >= size.places]
+    crowded_with_places = [size for size in crowded if size.reports < size.places]
+    for sizes in filter(None, (crowded_with_reports, crowded_with_places)):
+        rolling = rolling.union(_roll_over_days(*sides, sizes))
+    return rolling
 
 
 def rolling_doses_of(
@@ -56,7 +59,7 @@ def rolling_doses_of(
 ) -> DataFrame:
     """One location's ``rolling_doses``, in date order."""
     sides = [side.where(F.col("location") == location) for side in _sides(deaths, vaccinations)]
-    return sort_spreading_ties(_roll_over_days(*sides), "date")
+    return sort_spreading_ties(_roll_over_days(*sides, _location_sizes(*sides).collect()), "date")
 
 
 def with_dose_rate(rolling: DataFrame) -> DataFrame:
@@ -124,13 +127,16 @@ def _sides(deaths: DataFrame, vaccinations: DataFrame) -> tuple[DataFrame, DataF
     return places, keyed(vaccinations).select(*DAY, "new_vaccinations")
 
 
-def _crowded_locations(places: DataFrame, reports: DataFrame) -> list[str]:
-    """A location's load is its rows, plus the pairs that they make if they are spread evenly."""
-    place_rows = F.count("continent").cast("double")
-    days = F.datediff(F.max("date"), F.min("date")) + 1
-    load = F.count("*") + place_rows * (F.count("*") - place_rows) / days
-    both = places.unionByName(reports, allowMissingColumns=True)
-    return crowded_values(both.groupBy("location").agg(load.alias("load")), "location", "load")
+def _location_sizes(places: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each location's rows on both sides. Its load adds the pairs they make if spread evenly."""
+    place_rows, report_rows = F.count("continent"), F.count_if(F.col("continent").isNull())
+    pairs = place_rows / (F.datediff(F.max("date"), F.min("date")) + 1) * report_rows
+    return (
+        places.unionByName(reports, allowMissingColumns=True)
+        .groupBy("location")
+        .agg(place_rows.alias("places"), report_rows.alias("reports"), pairs.alias("pairs"))
+        .withColumn("load", F.col("places") + F.col("reports") + F.col("pairs"))
+    )
 
 
 def _roll_over_pairs(places: DataFrame, reports: DataFrame) -> DataFrame:
@@ -139,6 +145,17 @@ def _roll_over_pairs(places: DataFrame, reports: DataFrame) -> DataFrame:
     return join_panels(places, reports, DAY).select(*_PAIR_COLUMNS, so_far.alias(_ROLLING))
 
 
-def _roll_over_days(places: DataFrame, reports: DataFrame) -> DataFrame:
-    """Accumulate one sum per day and pair the rows last, as the published view does."""
-    return places.sparkSession.sql(ROLLING_DOSES, deaths=places, vaccinations=reports)
+def _roll_over_days(places: DataFrame, reports: DataFrame, sizes: list[Row]) -> DataFrame:
+    """For the locations in ``sizes``, accumulate one sum per day and pair the rows last.
+
+    A location is mostly crowded in only one panel. If the counts show the other side to be small,
+    it is broadcast, and the crowd is never shuffled.
+    """
+    rows, side = min((sum(size[side] for size in sizes), side) for side in ("places", "reports"))
+    small_side = side if rows <= MAX_BROADCAST_ROWS else None
+    wanted = F.col("location").isin([size.location for size in sizes])
+    return places.sparkSession.sql(
+        rolling_doses_query("{deaths}", "{vaccinations}", small_side),
+        deaths=places.where(wanted),
+        vaccinations=reports.where(wanted),
+    )

@@ -1,7 +1,6 @@
 """The two views that are published for visualisation tools.
 
-A catalog can keep a view only as text, so these queries are written in Spark SQL. The names in
-braces stand for the case panel and the vaccination panel.
+A catalog can keep a view only as text, so these queries are written in Spark SQL.
 """
 
 from pyspark.sql import DataFrame
@@ -15,56 +14,70 @@ from vitalpanel.sources.warehouse import Warehouse
 ROLLING_DOSES_VIEW = "percent_population_vaccinated"
 ROLLUP_VIEW = "pop_vs_vac"
 
-# Doses are summed per day before they are accumulated, and rows are paired last. So the window sees
-# one row per day and no pair is ever shuffled, however large a location grows after publication.
-# Matching the totals with <=> gives each join a shuffle of its own, in which Spark can split skew.
-ROLLING_DOSES = f"""
-WITH places AS (
-    SELECT continent, location, date, population FROM {{deaths}} WHERE continent IS NOT NULL
-),
-days AS (
-    SELECT location, date, nullif(count(continent), 0) * sum(doses) AS paired_doses
-    FROM (
-        SELECT location, date, continent, NULL AS doses FROM places
-        UNION ALL
-        SELECT location, date, NULL, {parse_count_sql("new_vaccinations")} FROM {{vaccinations}}
+
+def rolling_doses_query(deaths: str, vaccinations: str, small_side: str | None = None) -> str:
+    """Every country's running doses, from the two named tables.
+
+    Doses are summed per day before they are accumulated, and rows are paired last. So the window
+    sees one row per day and no pair is ever shuffled, however large a location is.
+
+    ``small_side`` is ``places`` or ``reports`` if that side is known to be small. It is then
+    broadcast, and so are the totals, which have no more rows. Otherwise both joins sort and merge,
+    and the null-safe match gives each a shuffle of its own, in which Spark can split skew.
+    """
+    join = "BROADCAST" if small_side else "MERGE"
+    return f"""
+    WITH places AS (
+        SELECT continent, location, date, population FROM {deaths} WHERE continent IS NOT NULL
+    ),
+    reports AS (SELECT location, date, new_vaccinations FROM {vaccinations}),
+    days AS (
+        SELECT location, date, count(continent) * sum(doses) AS doses
+        FROM (
+            SELECT location, date, continent, NULL AS doses FROM places
+            UNION ALL
+            SELECT location, date, NULL, {parse_count_sql("new_vaccinations")} FROM reports
+        )
+        WHERE location IS NOT NULL AND date IS NOT NULL
+        GROUP BY location, date
+        HAVING count(continent) > 0 AND count(continent) < count(*)
+    ),
+    totals AS (
+        SELECT location, date, sum(doses) OVER (PARTITION BY location ORDER BY date) AS so_far
+        FROM days
     )
-    WHERE location IS NOT NULL AND date IS NOT NULL
-    GROUP BY location, date
-),
-totals AS (
-    SELECT location, date, sum(paired_doses) OVER (PARTITION BY location ORDER BY date) AS so_far
-    FROM days
-)
-SELECT /*+ MERGE(reports) */
-       places.*, reports.new_vaccinations, totals.so_far AS rolling_people_vaccinated
-FROM places
-LEFT JOIN totals ON totals.location <=> places.location AND totals.date <=> places.date
-JOIN {{vaccinations}} reports ON reports.location = places.location AND reports.date = places.date
-"""
+    SELECT /*+ {join}({small_side or "reports"}) */
+           continent, location, date, population, new_vaccinations,
+           so_far AS rolling_people_vaccinated
+    FROM (
+        SELECT /*+ {join}(totals) */ places.*, so_far
+        FROM places
+        JOIN totals ON totals.location <=> places.location AND totals.date <=> places.date
+    ) AS places
+    JOIN reports USING (location, date)
+    """
 
-VACCINATED_BY_ROLLUP = f"""
-SELECT *, {rounded_percent_sql("total_vac", "population", 2)} AS percent_vaccinated
-FROM (
-    SELECT location, population, max({parse_count_sql("people_vaccinated")}) AS total_vac
-    FROM {{vaccinations}}
-    WHERE continent IS NULL
-    GROUP BY ALL
-)
-"""
+
+def vaccinated_by_rollup_query(vaccinations: str) -> str:
+    """The most people reported vaccinated per roll-up and population, also as a percentage."""
+    return f"""
+    SELECT *, {rounded_percent_sql("total_vac", "population", 2)} AS percent_vaccinated
+    FROM (
+        SELECT location, population, max({parse_count_sql("people_vaccinated")}) AS total_vac
+        FROM {vaccinations}
+        WHERE continent IS NULL
+        GROUP BY ALL
+    )
+    """
 
 
 def publish_rolling_doses(warehouse: Warehouse) -> DataFrame:
-    """Publish every country's running doses over the mounted panels, and read the view."""
-    return _publish(warehouse, ROLLING_DOSES_VIEW, ROLLING_DOSES)
+    """Publish the running doses over the mounted panels, and read the view."""
+    query = rolling_doses_query(*map(warehouse.mounted_name, (DEATHS, VACCINATIONS)))
+    return warehouse.publish_view(ROLLING_DOSES_VIEW, query)
 
 
 def publish_vaccinated_by_rollup(warehouse: Warehouse) -> DataFrame:
-    """Publish the most people vaccinated in each roll-up, and read the view, largest first."""
-    view = _publish(warehouse, ROLLUP_VIEW, VACCINATED_BY_ROLLUP)
-    return view.orderBy(F.desc("total_vac"), "location")
-
-
-def _publish(warehouse: Warehouse, name: str, query: str) -> DataFrame:
-    deaths, vaccinations = map(warehouse.mounted_name, (DEATHS, VACCINATIONS))
-    return warehouse.publish_view(name, query.format(deaths=deaths, vaccinations=vaccinations))
+    """Publish the people vaccinated in each roll-up, and read the view, largest first."""
+    query = vaccinated_by_rollup_query(warehouse.mounted_name(VACCINATIONS))
+    return warehouse.publish_view(ROLLUP_VIEW, query).orderBy(F.desc("total_vac"), "location")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vitalpanel.functions.columns import ColumnOrName
@@ -19,14 +19,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
-def crowded_values(loads: DataFrame, key: str, load: str) -> list:
-    """The keys, of one row each, whose load would fill half a shuffle partition on its own.
+def crowded_groups(groups: DataFrame, load: str) -> list[Row]:
+    """The groups, of one row each, whose load would fill half a shuffle partition on its own.
 
-    This runs a job. By its definition the result has fewer than two keys per partition.
+    This runs a job. By its definition the result has fewer than two groups per partition.
     """
-    half_partition = loads.agg(F.sum(load)).scalar() / (2 * shuffle_partitions(loads))
-    crowded = loads.where(F.col(load) > F.greatest(F.lit(MIN_CROWD), half_partition))
-    return [row[key] for row in crowded.select(key).collect()]
+    half_partition = groups.agg(F.sum(load)).scalar() / (2 * shuffle_partitions(groups))
+    return groups.where(F.col(load) > F.greatest(F.lit(MIN_CROWD), half_partition)).collect()
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -36,8 +35,8 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     so shuffles next to nothing. Keys that share a bucket with a crowded one meet the condition too.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(shuffle_partitions(rows) * _BUCKETS_PER_PARTITION))
-    crowded = crowded_values(rows.groupBy(bucket.alias("bucket")).count(), "bucket", "count")
-    return bucket.isin(crowded) if crowded else None
+    crowded = crowded_groups(rows.groupBy(bucket.alias("bucket")).count(), "count")
+    return bucket.isin([group.bucket for group in crowded]) if crowded else None
 
 
 def sort_spreading_ties(rows: DataFrame, *order: ColumnOrName) -> DataFrame:

@@ -6,12 +6,16 @@ from pyspark.sql import SparkSession
 
 _AT_START = {
     "spark.ui.enabled": "false",
+    # Above 2,000 partitions Spark averages block sizes, which would hide skew from adaptive joins.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without watermarks the state of a stream only grows, so it belongs on disk.
 _UNLESS_CONFIGURED = {
+    # The rows of a crowded key compress to a few bytes each, so this is millions of them already.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Without watermarks the state of a stream only grows, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
