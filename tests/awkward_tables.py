@@ -11,7 +11,7 @@ from vitalpanel.longevity.exports import HEADER
 NAMES = [
     None, "", " ", "United States", "united states ", "United States of America",
     "UNITED STATES OF AMERICA", "Afghanistan", "Albania", "Real Estates", "North", "South",
-    'Comma, "Quote" \\ Land', "Île", "Île", "群島", "\U0001f30d", "Ａ", "X", "X20",
+    'Comma, "Quote" \\ Land', "Île", "Île", "群島", "\U0001f30d", "\uff21", "X", "X20",
     "#Hash", "null", "Two\nLines",
 ]
 CONTINENTS = [None, "", "North", "North", "South", "South"]

@@ -2,7 +2,7 @@ import csv
 import io
 from pathlib import Path
 
-from hypothesis import given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, tuples
@@ -46,11 +46,11 @@ def test_every_line_is_skipped_accepted_or_quarantined(spark, tmp_path, output_d
     assert spark.table(f"{warehouse.database}.{LOADED_TABLE}").count() == 3
 
 
-TEXT = st.text(st.sampled_from(list('ab ,"\\\'#\t;é群\x00￿')), max_size=8)
+TEXT = st.text(st.sampled_from(list('ab ,"\\\'#\t;é群\x00\uffff')), max_size=8)
 QUOTING = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@example([("a\uffffb", "\uffff", csv.QUOTE_MINIMAL)])
 @given(st.lists(st.tuples(TEXT, TEXT, QUOTING), min_size=50))
 def test_text_from_a_standard_csv_writer_comes_back_unchanged(spark, records):
     lines = []

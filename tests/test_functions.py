@@ -3,7 +3,7 @@ import random
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -50,7 +50,6 @@ def test_a_quotient_just_below_a_midpoint_is_not_rounded_twice(spark):
     assert tuples(rows.select(arithmetic.rounded_percent("a", "b", 2))) == [(0.12,)]
 
 
-@settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(-(10**9), 10**9), st.integers(1, 2**63 - 1)), min_size=20))
 def test_percentages_round_like_fractions(spark, pairs):
     rows = literal_table(spark, pairs, "a bigint, b bigint")

@@ -8,6 +8,7 @@ from vitalpanel.functions.arithmetic import percent, rate, rounded_percent
 from vitalpanel.functions.columns import all_known
 from vitalpanel.operators.skew import sort_spreading_ties
 
+# The default pattern of the case-fatality report, meant to find the United States.
 LOCATION_PATTERN = "%states%"
 
 

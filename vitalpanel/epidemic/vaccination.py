@@ -16,7 +16,9 @@ from vitalpanel.operators.running import running_total
 from vitalpanel.operators.skew import crowded_groups, sort_spreading_ties
 from vitalpanel.sources.warehouse import Warehouse
 
+# The default of the reports on one location.
 LOCATION = "United States"
+# A few megabytes of these rows.
 MAX_BROADCAST_ROWS = 50_000
 
 STAGING_TABLE = "staged_daily_doses"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitalpanel.functions.columns import ColumnOrName
 from vitalpanel.functions.python import batch_function
 
-_ACCENTS = r"[̀-ͯ]"
+_ACCENTS = r"[\u0300-\u036f]"
 _NOT_WORD = r"[^\p{L}\p{M}\p{N}]+"
 # What separates a short name from the rest of an official one, as in "Moldova, Republic of".
 _CONNECTOR = r"(?U)[,()]|\bof\b(?:\s+the\b)?"
@@ -28,7 +28,7 @@ def name_key(folded_name: Column) -> Column:
 
 def part_keys(folded_name: Column) -> Column:
     """The keys of the parts of an official name, any of which could be its short form."""
-    keys = F.transform(F.split(folded_name, _CONNECTOR), lambda part: name_key(part))
+    keys = F.transform(F.split(folded_name, _CONNECTOR), name_key)
     return F.array_except(keys, F.array(F.lit(""), name_key(folded_name)))
 
 

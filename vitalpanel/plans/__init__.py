@@ -1,6 +1,6 @@
-"""Batch jobs of several steps that store tables and can be stopped and started again.
+"""Batch jobs of several steps that store results and can be stopped and started again.
 
-Every job takes the folder of the inputs, and optionally an output folder and a database name.
+A job takes the folder of the inputs, and optionally an output folder and a name for its database.
 Without an output folder it works in a new one under ``spark.checkpoint.dir``. Given the same
 output folder again, it skips the steps that have already finished for the same input files.
 """
