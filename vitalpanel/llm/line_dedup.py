@@ -1,5 +1,7 @@
 """Removing lines that recur across documents, such as menus, footers and licence notes."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +11,19 @@ from vitalpanel.llm.common.tables import join_groups, store, with_findings
 _HASH = ("hash_high", "hash_low")
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_documents: int = 2, min_length: int = 10, report: bool = True
+) -> DataFrame:
     """Remove lines that ``min_documents`` documents share from all but the smallest ``doc_id``.
 
     Lines are compared by a 128-bit hash of their key: the line without outer white space and with
     A to Z in lower case. Keys shorter than ``min_length`` code points are never removed. Only
     hashes and positions are grouped; the texts are shuffled once, by document.
 
-    Returns every input row with its remaining ``text``, ``n_lines`` before and ``n_dropped``. A
-    null or empty text counts as one empty line and stays as it is. Rows that share an id count as
-    one document, and each is edited by its own lines. A row without an id is left alone and
-    affects no other.
+    Returns every input row with its remaining ``text`` and, with ``report``, ``n_lines`` before and
+    ``n_dropped``. A null or empty text counts as one empty line and stays as it is. Rows that share
+    an id count as one document, and each is edited by its own lines. A row without an id is left
+    alone and affects no other.
     """
     lines = store(_hashed_lines(docs, min_length))
     holders = lines.groupBy(*_HASH, "doc_id").count()
@@ -35,7 +39,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
         .groupBy("doc_id", "version")
         .agg(F.collect_set("position").alias("positions"))
     )
-    return with_findings(docs, dropped, _row_key(), _reassembled)
+    return with_findings(docs, dropped, _row_key(), partial(_reassembled, report=report))
 
 
 def _row_key() -> dict[str, Column]:
@@ -55,13 +59,14 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     return keys.select("doc_id", "version", "position", *halves)
 
 
-def _reassembled(dropped: Column) -> dict[str, Column]:
+def _reassembled(dropped: Column, report: bool) -> dict[str, Column]:
     def kept_lines(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped["positions"])
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
-    return {
-        "text": F.when(dropped.isNull(), F.col("text")).otherwise(let(_lines(), kept_lines)),
+    text = F.when(dropped.isNull(), F.col("text")).otherwise(let(_lines(), kept_lines))
+    counts = {
         "n_lines": F.size(_lines()).cast("long"),
         "n_dropped": F.coalesce(F.array_size(dropped["positions"]), F.lit(0)).cast("long"),
     }
+    return {"text": text, **(counts if report else {})}
