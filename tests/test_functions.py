@@ -7,14 +7,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import settings, tuples
 from vitalpanel.functions import arithmetic, parsing
 from vitalpanel.sources.literals import literal_table
 
 
 def half_away_from_zero(value: Fraction, digits: int) -> float:
     size = math.floor(abs(value) * 10**digits + Fraction(1, 2))
-    return math.copysign(size, value) / 10**digits
+    return math.copysign(size / 10**digits, value)
 
 
 def test_only_plain_decimals_are_numbers(spark):
@@ -80,6 +80,31 @@ def test_means_at_and_beside_a_midpoint_round_like_fractions(spark, places):
     }
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_every_written_digit_of_a_double_counts(spark, ansi):
+    rng = random.Random(4)
+    pairs = [(70.0499999999999,) * 2, (50.0499999999999,) * 2, (1000000000000.1, 1000000000000.2)]
+    pairs += [(0.1, -1.2345678901234567e-09), (-0.1, 1e-20), (1e20, -1e20), (9e15, 0.5)]
+    for _ in range(500):
+        near = [rng.randrange(-(10**size), 10**size) / 20 for size in [rng.randint(1, 14)] * 2]
+        pairs.append(tuple(math.nextafter(x, rng.choice([-1e99, x, 1e99])) for x in near))
+    written = [[Fraction(repr(value)) for value in pair] for pair in pairs]
+    rows = literal_table(spark, [(n, *p) for n, p in enumerate(pairs)], "n int, a double, b double")
+    a, b, most = F.col("a"), F.col("b"), 2**32 - 2
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        combined = rows.select(
+            arithmetic.rounded_midpoint(a, b, 1),
+            arithmetic.rounded_difference(a, b, 1),
+            arithmetic.rounded_blend(a, F.lit(most), b, F.lit(1), 1),
+        )
+        stacked = rows.select("n", F.explode(F.array(a, b)).alias("value")).groupBy("n")
+        found = tuples(combined)
+        means = dict(tuples(stacked.agg(arithmetic.rounded_mean("value", 1))))
+    for n, (x, y) in enumerate(written):
+        exact = ((x + y) / 2, x - y, (x * most + y) / (most + 1), (x + y) / 2)
+        assert (*found[n], means[n]) == tuple(half_away_from_zero(value, 1) for value in exact)
+
+
 def test_values_too_large_for_decimals_still_count(spark):
     rows = literal_table(spark, [(1e30, 1.0), (1.0, 1.0)], "a double, b double")
     assert tuples(rows.agg(arithmetic.rounded_mean("a", 1))) == [(5e29,)]

@@ -4,7 +4,9 @@ The mean of 50.9 and 51.8 is 51.35 and rounds to 51.4, but in doubles it falls j
 to 51.3. Sums of doubles also change with the order of the rows. So the ``rounded_*`` functions
 calculate in decimals, round half away from zero, and only then return a double.
 
-The decimals have twelve digits on each side of the point. Larger values are calculated in doubles.
+No single decimal type holds all digits of both large and small doubles, so whole parts and
+fractions are summed apart, with 26 digits each. That covers every written digit of any double from
+1e-9 to 1e26. A larger one has no decimal form and no decimals to round, and is averaged as it is.
 """
 
 from decimal import Decimal
@@ -12,16 +14,25 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalpanel.functions.columns import ColumnOrName, as_column
+from vitalpanel.functions.columns import ColumnOrName, as_column, let
 
-# This leaves room to weight and add values within the 38 digits that Spark keeps unrounded.
-_EXACT_TYPE = "decimal(24,12)"
-_EXACT_LIMIT = 1e12
+# Spark's decimal division keeps six places, one of which decides the rounding.
+_MAX_DIGITS = 5
 
 
 def exact(value: ColumnOrName) -> Column:
-    """The decimal that a number is written as; null if it is too large."""
-    return as_column(value).try_cast(_EXACT_TYPE)
+    """The decimal that a measurement is written as, with room to multiply it; null from 1e12 on."""
+    return as_column(value).try_cast("decimal(32,20)")
+
+
+def correlation(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """Aggregate: Pearson's correlation of two values that are null on the same rows.
+
+    It is null if a side is constant, where ``corr`` itself would raise a division by zero.
+    """
+    both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    spreads = F.stddev_pop(first) * F.stddev_pop(second)
+    return F.when(both_vary, F.try_divide(F.covar_pop(first, second), spreads))
 
 
 def rate(part: ColumnOrName, whole: ColumnOrName, per: int) -> Column:
@@ -51,51 +62,81 @@ def rounded_percent_sql(part: str, whole: str, digits: int) -> str:
 
 def rounded_difference(first: ColumnOrName, second: ColumnOrName, digits: int) -> Column:
     """``first - second``, rounded."""
-    in_doubles = as_column(first) - as_column(second)
-    return _rounded_quotient(exact(first) - exact(second), F.lit(1), in_doubles, digits)
+    return _rounded_combination(first, F.lit(1), second, F.lit(-1), F.lit(1), digits)
 
 
 def rounded_blend(
     first: Column, first_weight: Column, second: Column, second_weight: Column, digits: int
 ) -> Column:
     """The mean of two values under integer weights of at most ten digits, rounded."""
-    first_part = exact(first) * first_weight.try_cast("decimal(10,0)")
-    second_part = exact(second) * second_weight.try_cast("decimal(10,0)")
     weight = first_weight + second_weight
-    in_doubles = F.try_divide(first * first_weight + second * second_weight, weight)
-    return _rounded_quotient(first_part + second_part, weight, in_doubles, digits)
+    return _rounded_combination(first, first_weight, second, second_weight, weight, digits)
 
 
 def rounded_midpoint(first: Column, second: Column, digits: int) -> Column:
     """The mean of two values, rounded; null if either is null."""
-    return _rounded_quotient(exact(first) + exact(second), F.lit(2), (first + second) / 2, digits)
+    return rounded_blend(first, F.lit(1), second, F.lit(1), digits)
 
 
 def rounded_mean(value: ColumnOrName, digits: int) -> Column:
-    """Aggregate: the rounded mean of the non-null values.
-
-    Making a decimal of every row is five times slower than summing two integers for it: its
-    thousandths, and what is left over in units of the twelfth place.
-    """
+    """Aggregate: the rounded mean of the non-null values."""
     value = as_column(value).cast("double")
-    thousandths = F.rint(value * 1e3)
-    left_over = F.rint((value - thousandths / 1e3) * 1e12)
-    total = _integer_sum(thousandths) * Decimal("1e-3") + _integer_sum(left_over) * Decimal("1e-12")
-    all_fit = F.max(F.abs(value)) < _EXACT_LIMIT
-    return _rounded_quotient(F.when(all_fit, total), F.count(value), F.avg(value), digits)
+    whole, count = _whole_part(value), F.count(value)
+    mean = _rounded_quotient(F.sum(whole), F.sum(_fraction(value)), count, digits)
+    return F.when(F.count(whole) == count, mean).otherwise(F.avg(value))
+
+
+def _rounded_combination(
+    first: ColumnOrName,
+    first_weight: Column,
+    second: ColumnOrName,
+    second_weight: Column,
+    divisor: Column,
+    digits: int,
+) -> Column:
+    """The weighted sum of two values, divided by an integer and rounded."""
 
+    def combine(given: Column) -> Column:
+        a, b = (given[weight].try_cast("decimal(10,0)") for weight in "ab")
+        whole = _whole_part(given.x) * a + _whole_part(given.y) * b
+        fraction = _fraction(given.x) * a + _fraction(given.y) * b
+        too_large = F.try_divide(given.x * given.a + given.y * given.b, given.n)
+        return F.coalesce(_rounded_quotient(whole, fraction, given.n, digits), too_large)
 
-def _integer_sum(whole_numbers: Column) -> Column:
-    return F.try_sum(whole_numbers.try_cast("bigint"))
+    values = [as_column(value).cast("double") for value in (first, second)]
+    operands = zip((*values, first_weight, second_weight, divisor), "xyabn")
+    return let(F.struct(*(operand.alias(name) for operand, name in operands)), combine)
+
+
+def _whole_part(value: Column) -> Column:
+    """Below 2^53 this is the double's own whole part, which spares writing out its digits."""
+    through_integer = F.when(F.abs(value) < 2.0**53, value.cast("bigint"))
+    return F.coalesce(through_integer, value.try_cast("decimal(26,0)"))
+
+
+def _fraction(value: Column) -> Column:
+    """The written digits after the point, with the value's sign.
+
+    Two decimals of up to fifteen digits are never the same double. So a value that equals a whole
+    number of thousandths is written as those, and most values take this much faster way.
+    """
+    thousandths = F.rint(value * 1e3)
+    is_short = (thousandths / 1e3 == value) & (F.abs(value) < 1e12)
+    short = (thousandths.cast("bigint") % 1000).cast("decimal(3,0)") * Decimal("0.001")
+    written = (value.try_cast(kind) % 1 for kind in ("decimal(38,26)", "decimal(38,6)"))
+    return F.coalesce(F.when(is_short, short), *written).cast("decimal(27,26)")
 
 
-def _rounded_quotient(dividend: Column, divisor: Column, in_doubles: Column, digits: int) -> Column:
-    """Round a decimal divided by an integer, or ``in_doubles`` where decimals cannot hold it.
+def _rounded_quotient(whole: Column, fraction: Column, divisor: Column, digits: int) -> Column:
+    """``(whole + fraction) / divisor`` for an integer divisor, rounded once.
 
-    Decimal division rounds its result, and rounding twice can cross a midpoint. Integer division
-    cuts the quotient off one digit further instead, which keeps all that decides the rounding.
+    Decimal sums and quotients are themselves rounded, and rounding twice can cross a midpoint. Both
+    are cut off one digit further instead, which keeps all that decides the rounding.
     """
-    last_place = F.lit(Decimal(1).scaleb(-digits - 1))
-    cut_off = F.call_function("div", dividend, divisor * last_place)
-    rounded = F.when(F.abs(in_doubles) < _EXACT_LIMIT, F.round(cut_off, -1) / 10 ** (digits + 1))
-    return F.coalesce(rounded, F.round(in_doubles, digits))
+    if not 0 <= digits <= _MAX_DIGITS:
+        raise ValueError(f"Exact rounding takes 0 to {_MAX_DIGITS} digits, not {digits}")
+    places, last_place = F.lit(digits + 1), Decimal(1).scaleb(-digits - 1)
+    below = whole + F.floor(fraction, places)
+    total = F.when(below >= 0, below).otherwise(whole + F.ceil(fraction, places))
+    quotient = F.try_divide(total - F.try_mod(total, divisor * last_place), divisor)
+    return F.round(quotient, digits).cast("double")

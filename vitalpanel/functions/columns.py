@@ -1,6 +1,7 @@
 """Small helpers for functions that accept a column or its name."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,3 +22,12 @@ def all_known(*values: ColumnOrName) -> Column:
 def all_positive(*values: ColumnOrName) -> Column:
     """True where every value is above 0."""
     return reduce(operator.and_, (as_column(value) > 0 for value in values))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once.
+
+    An expression is otherwise copied to every place that mentions it, and one that is mentioned
+    inside a lambda is computed again for every element.
+    """
+    return F.transform(F.array(value), lambda computed: body(computed))[0]

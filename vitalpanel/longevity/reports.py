@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalpanel.functions.arithmetic import rounded_difference, rounded_mean
+from vitalpanel.functions.arithmetic import correlation, rounded_difference, rounded_mean
 from vitalpanel.functions.columns import all_known, all_positive
 from vitalpanel.longevity.cleaning import DEVELOPING, KEY, LIFE, fill_statuses
-from vitalpanel.operators.joins import join_groups
+from vitalpanel.operators.joins import broadcast_if_few, join_groups
 from vitalpanel.operators.ranking import exact_medians, pair_extremes
 from vitalpanel.operators.running import running_total
+from vitalpanel.sources.folders import materialize
 
 # The defaults of the reports' parameters.
 HISTORY_COUNTRIES = ("Afghanistan", "Albania")
@@ -137,9 +138,13 @@ def gdp_split(cleaned: DataFrame, year: int = YEAR, threshold: int = GDP_THRESHO
 
 
 def gdp_median_split(cleaned: DataFrame) -> DataFrame:
-    """``gdp_split`` for every year at that year's exact median GDP, without zeros."""
-    rows = cleaned.where(all_known("year") & all_positive(LIFE, "gdp")).select("year", LIFE, "gdp")
-    medians = exact_medians(rows, ["year"], "gdp", "median_gdp")
+    """``gdp_split`` for every year at that year's exact median GDP, without zeros.
+
+    The three columns are written once, since they are read for the medians and again against them.
+    """
+    known = cleaned.where(all_known("year") & all_positive(LIFE, "gdp"))
+    rows = materialize(known.select("year", LIFE, "gdp"))
+    medians = broadcast_if_few(exact_medians(rows, ["year"], "gdp", "median_gdp"))
     return (
         join_groups(rows, medians, ["year"], "left")
         .groupBy("year", "median_gdp")
@@ -197,16 +202,11 @@ def _both_sides(threshold: Column) -> list[Column]:
 
 
 def _correlation(factor: str) -> Column:
-    """Aggregate: the factor's name, pair count and correlation, which is null for a constant side.
-
-    ``corr`` itself would raise a division by zero on a constant side.
-    """
+    """Aggregate: the factor's name, pair count and correlation."""
     is_pair = all_positive(LIFE, factor)
     x, y = F.when(is_pair, F.col(factor).cast("double")), F.when(is_pair, F.col(LIFE))
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.struct(
         F.lit(factor).alias("factor"),
         F.count(x).alias("pair_count"),
-        F.when(both_vary, pearson).alias("correlation"),
+        correlation(x, y).alias("correlation"),
     )

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalpanel.sources.folders import materialize
+
+MAX_BROADCAST_ROWS = 50_000
+
 
 def join_panels(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,3 +35,12 @@ def join_groups(
     renamed = {key: f"_group_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def broadcast_if_few(groups: DataFrame) -> DataFrame:
+    """Compute a table of narrow rows now, and mark it for broadcast if their count allows that.
+
+    Adaptive execution would find this out only after it has shuffled the other side of the join.
+    """
+    stored = materialize(groups)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
