@@ -4,7 +4,7 @@ Rows pair on equal location and date. Null keys match nothing and repeated keys
 country that files one row per district has all its districts counted.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.epidemic.panels import DAY, countries, keyed
@@ -12,19 +12,17 @@ from vitalpanel.epidemic.views import rolling_doses_query
 from vitalpanel.functions.arithmetic import percent
 from vitalpanel.functions.parsing import parse_count
 from vitalpanel.operators.joins import join_panels
-from vitalpanel.operators.running import running_total
-from vitalpanel.operators.skew import crowded_groups, sort_spreading_ties
+from vitalpanel.operators.pairing import SCAN_POSITION
+from vitalpanel.operators.skew import shuffle_partitions, sort_spreading_ties
 from vitalpanel.sources.warehouse import Warehouse
 
 # The default of the reports on one location.
 LOCATION = "United States"
-# A few megabytes of these rows.
-MAX_BROADCAST_ROWS = 50_000
 
 STAGING_TABLE = "staged_daily_doses"
 STAGING_SCHEMA = (
-    "continent string, location string, date timestamp_ntz, population decimal(18,0), "
-    "new_vaccinations decimal(18,0), total_vaccines bigint"
+    "continent string, location string, date timestamp_ntz, population decimal(19,0), "
+    "new_vaccinations decimal(19,0), total_vaccines bigint"
 )
 
 _PAIR_COLUMNS = ("continent", *DAY, "population", "new_vaccinations")
@@ -41,27 +39,18 @@ def rolling_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Every pair of a country's rows, with its doses up to and including that date.
 
     Despite its name, ``rolling_people_vaccinated`` counts doses, so it can exceed the population.
-
-    A first pass over the keys finds the locations that are too large for one task. It only decides
-    which of two plans with the same result a location takes.
     """
-    sides = _sides(deaths, vaccinations)
-    crowded = crowded_groups(_location_sizes(*sides), "load")
-    is_crowded = F.col("location").isin([size.location for size in crowded])
-    rolling = _roll_over_pairs(*(side.where(~is_crowded) for side in sides))
-    crowded_with_reports = [size for size in crowded if size.reports >= size.places]
-    crowded_with_places = [size for size in crowded if size.reports < size.places]
-    for sizes in filter(None, (crowded_with_reports, crowded_with_places)):
-        rolling = rolling.union(_roll_over_days(*sides, sizes))
-    return rolling
+    partitions = shuffle_partitions(deaths)
+    query = rolling_doses_query("{deaths}", "{vaccinations}", SCAN_POSITION, partitions)
+    return deaths.sparkSession.sql(query, deaths=deaths, vaccinations=vaccinations)
 
 
 def rolling_doses_of(
     deaths: DataFrame, vaccinations: DataFrame, location: str = LOCATION
 ) -> DataFrame:
     """One location's ``rolling_doses``, in date order."""
-    sides = [side.where(F.col("location") == location) for side in _sides(deaths, vaccinations)]
-    return sort_spreading_ties(_roll_over_days(*sides, _location_sizes(*sides).collect()), "date")
+    panels = [panel.where(F.col("location") == location) for panel in (deaths, vaccinations)]
+    return sort_spreading_ties(rolling_doses(*panels), "date")
 
 
 def with_dose_rate(rolling: DataFrame) -> DataFrame:
@@ -121,43 +110,3 @@ def vaccinated_by_country(deaths: DataFrame, vaccinations: DataFrame) -> DataFra
         )
         .orderBy(F.desc("vaccine_percentage"), "location")
     )
-
-
-def _sides(deaths: DataFrame, vaccinations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What each panel contributes to the running doses."""
-    places = keyed(countries(deaths)).select("continent", *DAY, "population")
-    return places, keyed(vaccinations).select(*DAY, "new_vaccinations")
-
-
-def _location_sizes(places: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each location's rows on both sides. Its load adds the pairs they make if spread evenly."""
-    place_rows, report_rows = F.count("continent"), F.count_if(F.col("continent").isNull())
-    pairs = place_rows / (F.datediff(F.max("date"), F.min("date")) + 1) * report_rows
-    return (
-        places.unionByName(reports, allowMissingColumns=True)
-        .groupBy("location")
-        .agg(place_rows.alias("places"), report_rows.alias("reports"), pairs.alias("pairs"))
-        .withColumn("load", F.col("places") + F.col("reports") + F.col("pairs"))
-    )
-
-
-def _roll_over_pairs(places: DataFrame, reports: DataFrame) -> DataFrame:
-    """Pair the rows and then accumulate. This shuffles least, but gives a location to one task."""
-    so_far = running_total(*DAY, parse_count("new_vaccinations"))
-    return join_panels(places, reports, DAY).select(*_PAIR_COLUMNS, so_far.alias(_ROLLING))
-
-
-def _roll_over_days(places: DataFrame, reports: DataFrame, sizes: list[Row]) -> DataFrame:
-    """For the locations in ``sizes``, accumulate one sum per day and pair the rows last.
-
-    A location is mostly crowded in only one panel. If the counts show the other side to be small,
-    it is broadcast, and the crowd is never shuffled.
-    """
-    rows, side = min((sum(size[side] for size in sizes), side) for side in ("places", "reports"))
-    small_side = side if rows <= MAX_BROADCAST_ROWS else None
-    wanted = F.col("location").isin([size.location for size in sizes])
-    return places.sparkSession.sql(
-        rolling_doses_query("{deaths}", "{vaccinations}", small_side),
-        deaths=places.where(wanted),
-        vaccinations=reports.where(wanted),
-    )

@@ -6,55 +6,61 @@ A catalog can keep a view only as text, so these queries are written in Spark SQ
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalpanel.epidemic.panels import DAY
 from vitalpanel.functions.arithmetic import rounded_percent_sql
 from vitalpanel.functions.parsing import parse_count_sql
+from vitalpanel.operators.pairing import Tiling
+from vitalpanel.operators.skew import shuffle_partitions
 from vitalpanel.sources.inputs import DEATHS, VACCINATIONS
 from vitalpanel.sources.warehouse import Warehouse
 
 ROLLING_DOSES_VIEW = "percent_population_vaccinated"
 ROLLUP_VIEW = "pop_vs_vac"
 
+_HAS_KEY = "location IS NOT NULL AND date IS NOT NULL"
 
-def rolling_doses_query(deaths: str, vaccinations: str, small_side: str | None = None) -> str:
-    """Every country's running doses, from the two named tables.
 
-    Doses are summed per day before they are accumulated, and rows are paired last. So the window
-    sees one row per day and no pair is ever shuffled, however large a location is.
+def rolling_doses_query(deaths: str, vaccinations: str, position: str, partitions: int) -> str:
+    """Every country's running doses, from two named tables whose rows ``position`` tells apart.
 
-    ``small_side`` is ``places`` or ``reports`` if that side is known to be small. It is then
-    broadcast, and so are the totals, which have no more rows. Otherwise both joins sort and merge,
-    and the null-safe match gives each a shuffle of its own, in which Spark can split skew.
+    Doses are summed per day before they are accumulated, and rows are paired last. So the window
+    sees one row per day and no pair is ever shuffled, however large a location is. The same sums
+    count each day's rows, by which a crowded day is paired in many tasks.
     """
-    join = "BROADCAST" if small_side else "MERGE"
+    tiling = Tiling(DAY, partitions)
     return f"""
-    WITH places AS (
-        SELECT continent, location, date, population FROM {deaths} WHERE continent IS NOT NULL
-    ),
-    reports AS (SELECT location, date, new_vaccinations FROM {vaccinations}),
-    days AS (
-        SELECT location, date, count(continent) * sum(doses) AS doses
+    WITH days AS (
+        SELECT location, date, count(continent) * sum(doses) AS doses,
+               count(continent) AS left_rows, count(*) - count(continent) AS right_rows
         FROM (
-            SELECT location, date, continent, NULL AS doses FROM places
+            SELECT location, date, continent, NULL AS doses
+            FROM {deaths} WHERE continent IS NOT NULL
             UNION ALL
-            SELECT location, date, NULL, {parse_count_sql("new_vaccinations")} FROM reports
+            SELECT location, date, NULL, {parse_count_sql("new_vaccinations")} FROM {vaccinations}
         )
-        WHERE location IS NOT NULL AND date IS NOT NULL
+        WHERE {_HAS_KEY}
         GROUP BY location, date
-        HAVING count(continent) > 0 AND count(continent) < count(*)
+        HAVING left_rows > 0 AND right_rows > 0
     ),
     totals AS (
         SELECT location, date, sum(doses) OVER (PARTITION BY location ORDER BY date) AS so_far
         FROM days
+    ),
+    crowded AS ({tiling.crowded_keys("days")}),
+    places AS (
+        SELECT continent, location, date, population, {position} AS position
+        FROM {deaths} WHERE continent IS NOT NULL AND {_HAS_KEY}
+    ),
+    reports AS (
+        SELECT location, date, new_vaccinations, {position} AS position
+        FROM {vaccinations} WHERE {_HAS_KEY}
     )
-    SELECT /*+ {join}({small_side or "reports"}) */
+    SELECT /*+ MERGE(totals), MERGE(reports) */
            continent, location, date, population, new_vaccinations,
            so_far AS rolling_people_vaccinated
-    FROM (
-        SELECT /*+ {join}(totals) */ places.*, so_far
-        FROM places
-        JOIN totals ON totals.location <=> places.location AND totals.date <=> places.date
-    ) AS places
-    JOIN reports USING (location, date)
+    FROM ({tiling.dealt("places", "left")})
+    JOIN ({tiling.dealt("totals", None)}) AS totals USING ({tiling.tile})
+    JOIN ({tiling.dealt("reports", "right")}) AS reports USING ({tiling.tile})
     """
 
 
@@ -73,7 +79,10 @@ def vaccinated_by_rollup_query(vaccinations: str) -> str:
 
 def publish_rolling_doses(warehouse: Warehouse) -> DataFrame:
     """Publish the running doses over the mounted panels, and read the view."""
-    query = rolling_doses_query(*map(warehouse.mounted_name, (DEATHS, VACCINATIONS)))
+    deaths, vaccinations = map(warehouse.mounted_name, (DEATHS, VACCINATIONS))
+    partitions = shuffle_partitions(warehouse.spark.table(deaths))
+    # Unlike a counter, a row's number in its file lets a reader's filters through to the scans.
+    query = rolling_doses_query(deaths, vaccinations, "_metadata.row_index", partitions)
     return warehouse.publish_view(ROLLING_DOSES_VIEW, query)
 
 
