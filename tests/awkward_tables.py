@@ -28,7 +28,7 @@ STATUSES = [None, "", "", " ", "Developing", "Developed", "Developed", "developi
 YEARS = [None, 15, *range(2015, 2024), 2021, 2022, 2022]
 LARGEST_INT = 2**31 - 1
 
-FILE_NAMES = ["a.csv", "_b c.csv", "../d%.csv"]
+FILE_NAMES = ["a.csv", "_b c.csv", "../d%.csv", "e.csv._COPYING_", "", "long" * 100]
 CSV_LINES = [
     HEADER, "", " ", ",,,,,,,", "1,,,,,,,", '2,"","","","","","",""', HEADER.lower(),
     '3,"A, B",2020,"Developing","71,3",1,2.5,3', '4,"Say ""hi""",2020,x,y,1,2,3',
@@ -80,6 +80,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"line_id": i, "file_name": rng.choice(FILE_NAMES), "line": line}
             for i, line in enumerate(lines)
         ],
+        "population_estimates": [
+            {"estimate_id": i, **_place_and_day(rng), "population": rng.choice([None, -1, 0, i])}
+            for i in range(60)
+        ],
     }
 
 

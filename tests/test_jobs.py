@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import add_file, assert_matches_sql, run_sql, tuples
 from vitalpanel.epidemic import sql as epidemic_sql
 from vitalpanel.longevity import sql as longevity_sql
-from vitalpanel.plans import epidemic_tables, life_cleaning, life_updates, sql, studies
-from vitalpanel.sources.inputs import (
-    DEATHS,
-    LIFE_CHANGES,
-    LIFE_PANEL,
-    REVISIONS,
-    VACCINATIONS,
-    SchemaError,
-)
+from vitalpanel.plans import epidemic_tables, life_cleaning, sql, studies, training
+from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, REVISIONS, VACCINATIONS, SchemaError
 from vitalpanel.sources.warehouse import Warehouse
 
 
@@ -26,10 +19,6 @@ def commits(output_dir: str) -> list[str]:
     return sorted(marker.parents[1].name for marker in Path(output_dir).glob("*/*/_COMMITTED"))
 
 
-def stored(spark, output_dir: str, name: str):
-    return Warehouse(spark, output_dir).table(name).read()
-
-
 def test_cleaning_stores_the_table_and_its_audit(spark, awkward_dir, output_dir):
     life_cleaning.clean_panel(spark, awkward_dir, output_dir, "cleaning_test")
     assert_matches_sql(spark.table("cleaning_test.clean_panel"), sql.CLEAN_PANEL, awkward_dir)
@@ -89,10 +78,14 @@ def test_a_stopped_study_writes_each_output_once(
     [
         (studies.life_study_run, LIFE_PANEL, "year"),
         (studies.covid_study_run, VACCINATIONS, "population"),
+        (epidemic_tables.covid_clean_daily_panel, VACCINATIONS, "population"),
+        (epidemic_tables.covid_staged_dose_totals, VACCINATIONS, "date"),
+        (training.life_factor_regression, LIFE_PANEL, "bmi"),
+        (training.life_status_classifier, LIFE_PANEL, "gdp"),
     ],
 )
 @pytest.mark.parametrize("fault", ["missing", "string"])
-def test_a_study_checks_its_inputs_before_writing(
+def test_a_job_checks_its_inputs_before_writing(
     spark, small_dir, data_dir, output_dir, study, source, column, fault
 ):
     add_file(data_dir, DEATHS, [])
@@ -104,58 +97,6 @@ def test_a_study_checks_its_inputs_before_writing(
     assert not Path(output_dir).exists()
 
 
-def test_revisions_merge_the_same_in_any_order_of_feeds(
-    spark, awkward, awkward_dir, data_dir, output_dir, stop_at_commit
-):
-    feed = REVISIONS.read(spark, awkward_dir)
-    is_new = F.month("issued_at").between(3, 5)
-    add_file(data_dir, DEATHS, awkward[DEATHS.name])
-
-    feed.where(is_new).write.parquet(REVISIONS.path(data_dir))
-    with stop_at_commit(epidemic_tables.PANEL_TABLE, after=1):
-        epidemic_tables.covid_revision_upsert(spark, data_dir, output_dir)
-    untouched = stored(spark, output_dir, epidemic_tables.PANEL_TABLE).select(*DEATHS.columns)
-    assert_matches_sql(untouched, "FROM covid_deaths", awkward_dir)
-    epidemic_tables.covid_revision_upsert(spark, data_dir, output_dir)
-
-    for later_feed in (feed.where(~is_new), feed):
-        later_feed.write.parquet(REVISIONS.path(data_dir), mode="overwrite")
-        merged = epidemic_tables.covid_revision_upsert(spark, data_dir, output_dir)
-        assert_matches_sql(merged, sql.COVID_REVISION_UPSERT, awkward_dir)
-    keyless = "SELECT DISTINCT * FROM covid_revisions WHERE location IS NULL OR date IS NULL"
-    quarantine = stored(spark, output_dir, epidemic_tables.QUARANTINE_TABLE)
-    assert_matches_sql(quarantine, keyless, awkward_dir)
-
-
-def test_edits_merge_the_same_in_any_order_of_feeds(
-    spark, awkward, awkward_dir, data_dir, output_dir, stop_at_commit
-):
-    feed = LIFE_CHANGES.read(spark, awkward_dir)
-    is_new = F.month("issued_at").between(3, 5)
-    add_file(data_dir, LIFE_PANEL, awkward[LIFE_PANEL.name])
-
-    feed.where(is_new).write.parquet(LIFE_CHANGES.path(data_dir))
-    with stop_at_commit(life_updates.RAW_TABLE, after=1):
-        life_updates.life_changes_merge(spark, data_dir, output_dir)
-    with stop_at_commit(life_updates.CLEAN_TABLE):
-        life_updates.life_changes_merge(spark, data_dir, output_dir)
-    backup = stored(spark, output_dir, life_updates.BACKUP_TABLE)
-    assert_matches_sql(backup, "FROM life_panel", awkward_dir)
-
-    # The next feed holds the older edits, and comes before the first merge was ever finished.
-    feed.where(~is_new).write.parquet(LIFE_CHANGES.path(data_dir), mode="overwrite")
-    with stop_at_commit(life_updates.CLEAN_TABLE, after=1):
-        life_updates.life_changes_merge(spark, data_dir, output_dir)
-    merged = life_updates.life_changes_merge(spark, data_dir, output_dir)
-    assert_matches_sql(merged, sql.LIFE_CHANGES_MERGE, awkward_dir)
-    invalid = """
-        SELECT DISTINCT * FROM life_changes
-        WHERE row_id IS NULL OR coalesce(change_kind, '') NOT IN ('upsert', 'delete')
-    """
-    quarantine = stored(spark, output_dir, life_updates.QUARANTINE_TABLE)
-    assert_matches_sql(quarantine, invalid, awkward_dir)
-
-
 def test_the_history_holds_each_month_once_as_revisions_come_in(spark, data_dir, output_dir):
     row = {"continent": "North", "location": "A", "date": datetime(2021, 1, 1).date()}
     add_file(data_dir, DEATHS, [row | {"new_cases": 10, "new_deaths": 1}] * 2)
@@ -179,7 +120,7 @@ def test_the_history_holds_each_month_once_as_revisions_come_in(spark, data_dir,
 def test_the_staging_table_has_the_declared_types_and_the_rollups(spark, awkward_dir, output_dir):
     epidemic_tables.covid_staged_dose_totals(spark, awkward_dir, output_dir, "doses_test")
     staged = spark.table("doses_test.staged_daily_doses")
-    types = ["string", "string", "timestamp_ntz", "decimal(18,0)", "decimal(18,0)", "bigint"]
+    types = ["string", "string", "timestamp_ntz", "decimal(19,0)", "decimal(19,0)", "bigint"]
     assert [data_type for _, data_type in staged.dtypes] == types
     sums = f"""
         SELECT d.continent, location, date::TIMESTAMP AS date, d.population,
@@ -190,3 +131,36 @@ def test_the_staging_table_has_the_declared_types_and_the_rollups(spark, awkward
         GROUP BY d.continent, location, d.date, d.population, v.new_vaccinations
     """
     assert_matches_sql(staged, sums, awkward_dir)
+
+
+def test_a_view_is_not_published_over_an_input_that_lacks_a_column(spark, small_dir, data_dir):
+    rows = VACCINATIONS.read(spark, small_dir).drop("people_vaccinated")
+    rows.write.parquet(VACCINATIONS.path(data_dir))
+    with pytest.raises(SchemaError, match="people_vaccinated should be string but is missing"):
+        epidemic_tables.covid_vaccinated_by_rollup(spark, data_dir)
+
+
+def test_the_largest_integers_survive_staging(spark, data_dir):
+    largest = 2**63 - 1
+    for day, population, doses in [(1, 10**18, "5"), (2, None, "7"), (3, largest, str(largest))]:
+        row = {"continent": "North", "location": "A", "date": datetime(2021, 1, day).date()}
+        add_file(data_dir, DEATHS, [row | {"population": population}])
+        add_file(data_dir, VACCINATIONS, [row | {"new_vaccinations": doses}])
+    totals = epidemic_tables.covid_staged_dose_totals(spark, data_dir)
+    assert tuples(totals) == [("A", largest, largest), ("A", None, 7), ("A", 10**18, 5)]
+
+
+def test_the_daily_table_is_replaced_by_a_rerun_and_refused_if_days_repeat(
+    spark, monkeypatch, data_dir, output_dir
+):
+    def deliver_and_run(day: int):
+        row = {"continent": "North", "location": "A", "date": datetime(2021, 1, day).date()}
+        add_file(data_dir, DEATHS, [row])
+        add_file(data_dir, VACCINATIONS, [row])
+        return epidemic_tables.covid_clean_daily_panel(spark, data_dir, output_dir, "daily_test")
+
+    assert [deliver_and_run(day).count() for day in (1, 3)] == [1, 3]
+    monkeypatch.setattr(epidemic_tables.cleaning, "daily_panel", lambda deaths, _: deaths)
+    with pytest.raises(life_cleaning.AuditError):
+        deliver_and_run(3)
+    assert spark.table("daily_test.clean_daily_panel").where("NOT reported").count() == 1

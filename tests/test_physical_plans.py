@@ -1,23 +1,21 @@
 """The properties of Spark's plans on which the behaviour at scale rests."""
 
 import re
+from collections.abc import Callable
 from datetime import date
 
 import pytest
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import add_file, assert_matches_sql, final_plan, settings
+from tests.support import add_file, assert_matches_sql, final_plan, settings, tuples
 from vitalpanel.epidemic import queries as epidemic
-from vitalpanel.epidemic import sql, vaccination
+from vitalpanel.epidemic import sql
 from vitalpanel.longevity import cleaning
 from vitalpanel.longevity import queries as longevity
-from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS, Input
-
-# No table counts as small, and a partition counts as skewed however well its repeats compress.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256b",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256b",
-}
+from vitalpanel.plans import epidemic_tables
+from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS
+from vitalpanel.streaming import daily_reports
 
 
 def test_a_location_filter_reaches_every_scan(spark, small_dir):
@@ -63,39 +61,47 @@ def even_panels(data_dir: str) -> str:
     return data_dir
 
 
-def crowd_one_day(data_dir: str, source: Input) -> None:
-    for _ in range(4):
-        add_file(data_dir, source, [report("L7", 5, number) for number in range(3000)])
-
-
-@pytest.mark.parametrize(("crowded", "joins_it_enters"), [(DEATHS, 2), (VACCINATIONS, 1)])
-def test_without_broadcasts_a_crowded_day_is_split_in_every_join(
-    spark, monkeypatch, even_panels, crowded, joins_it_enters
-):
-    crowd_one_day(even_panels, crowded)
-    monkeypatch.setattr(vaccination, "MAX_BROADCAST_ROWS", 0)
-    with settings(spark, AS_IF_LARGE):
-        rates = epidemic.covid_rolling_dose_rate(spark, even_panels)
-        plan = final_plan(rates)
-        assert_matches_sql(rates, sql.COVID_ROLLING_DOSE_RATE, even_panels)
-    assert plan.count("SortMergeJoin(skew=true)") == joins_it_enters
+def largest_share(rows: DataFrame, task: Callable[[], Column] = F.spark_partition_id) -> float:
+    """The share of all rows that the busiest task made."""
+    sizes = [size for _, size in tuples(rows.groupBy(task()).count())]
+    return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(("crowded", "side"), [(DEATHS, "BuildRight"), (VACCINATIONS, "BuildLeft")])
-def test_the_small_side_of_a_crowded_location_is_broadcast(spark, even_panels, crowded, side):
-    crowd_one_day(even_panels, crowded)
-    with settings(spark, AS_IF_LARGE):
-        rates = epidemic.covid_rolling_dose_rate(spark, even_panels)
-        assert re.findall(r"Build\w+", final_plan(rates)) == [side, "BuildRight"]
-        assert_matches_sql(rates, sql.COVID_ROLLING_DOSE_RATE, even_panels)
+@pytest.mark.parametrize(
+    ("query", "task"),
+    [
+        (epidemic.covid_rolling_dose_rate, F.spark_partition_id),
+        (epidemic_tables.covid_rolling_doses_view, F.spark_partition_id),
+        (daily_reports.stream_panel_join, F.input_file_name),
+    ],
+)
+def test_a_day_that_both_panels_repeat_is_paired_in_many_tasks(spark, even_panels, query, task):
+    for source in (DEATHS, VACCINATIONS):
+        add_file(even_panels, source, [report("L7", 5, 7)] * 1999)
+    pairs = query(spark, even_panels)
+    assert pairs.count() == 2000 * 2000 + 600 * 20 - 1
+    assert largest_share(pairs, task) < 0.25
 
 
-def test_a_location_counts_as_crowded_when_its_rows_multiply(spark, even_panels):
-    assert "Union" not in final_plan(epidemic.covid_rolling_dose_rate(spark, even_panels))
-    for source in (DEATHS, VACCINATIONS):
-        add_file(even_panels, source, [report("L7", n % 25 + 1, n) for n in range(600)])
-    add_file(even_panels, VACCINATIONS, [report("L7", 26, 1)])
-    add_file(even_panels, DEATHS, [report("L7", 27, 1)])
+@pytest.mark.parametrize(("n_deaths", "n_doses"), [(12_000, 0), (0, 12_000), (300, 520)])
+def test_a_crowded_day_is_split_and_gives_the_same_pairs(spark, even_panels, n_deaths, n_doses):
+    for source, count in ((DEATHS, n_deaths), (VACCINATIONS, n_doses)):
+        add_file(even_panels, source, [report("L7", 5, number) for number in range(count)])
     rates = epidemic.covid_rolling_dose_rate(spark, even_panels)
-    assert "= L7)" in final_plan(rates)
     assert_matches_sql(rates, sql.COVID_ROLLING_DOSE_RATE, even_panels)
+    assert largest_share(rates) < 0.4
+
+
+def test_a_readers_filter_reaches_the_rows_of_the_view(spark, small_dir):
+    view = epidemic_tables.covid_rolling_doses_view(spark, small_dir)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(view.where("location = 'United States'"))
+    scans = re.findall(r"FileScan.*row_index.*", plan)
+    assert len(scans) == 2 and all("EqualTo(location,United States)" in scan for scan in scans)
+
+
+def test_the_median_split_shuffles_only_sums_by_year(spark, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(longevity.life_gdp_median_split(spark, small_dir))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert shuffled and all("partial_" in source for source in shuffled)

@@ -1,15 +1,16 @@
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import add_file, assert_same_rows, tuples
+from tests.support import add_file, assert_same_rows, settings, tuples
 from vitalpanel.sources import folders
+from vitalpanel.sources.incremental import AppendTable, UpsertTable
 from vitalpanel.sources.inputs import LIFE_PANEL
 from vitalpanel.sources.literals import literal_table
 from vitalpanel.sources.warehouse import Warehouse
-from vitalpanel.streaming.tables import AppendTable, UpsertTable
 
 
 def must_not_run():
@@ -72,6 +73,40 @@ def test_staging_twice_does_not_double_the_rows(spark, tmp_path):
     assert sorted(tuples(spark.table("staging_test.staged"))) == [(Decimal(0),), (Decimal(1),)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_value_that_does_not_fit_is_not_staged_as_null(spark, output_dir, ansi):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match="100 does not fit id:decimal"):
+            Warehouse(spark, output_dir).stage("staged", "id decimal(2,0)", spark.range(101))
+
+
+def test_an_append_table_merges_its_parts_and_survives_a_stop_in_between(
+    spark, output_dir, stop_at_commit
+):
+    table = AppendTable(spark, f"{output_dir}/rows", spark.range(0).schema, max_parts=3)
+    for batch_id in range(11):
+        rows = spark.range(batch_id, batch_id + 1, numPartitions=1)
+        if batch_id == 9:
+            with stop_at_commit("rows", after=1):
+                table.append(rows, batch_id)
+        table.append(rows, batch_id)
+    assert sorted(tuples(table.read())) == [(n,) for n in range(11)]
+    assert table.read(before_batch=10).count() == 10
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 3
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, output_dir):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id", "hash(id) AS value")
+    table = UpsertTable(spark, output_dir, rows.schema, ["id"], max_parts=2)
+    table.upsert(rows, 0)
+    for batch_id in range(1, 7):
+        table.upsert(literal_table(spark, [(batch_id % 4, batch_id)], rows.schema), batch_id)
+    assert sorted(tuples(table.read().where("id < 4"))) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+    assert table.read().count() == 20_000
+    assert len(list(Path(output_dir).glob("*snapshot*"))) == 1
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 3
+
+
 def test_an_append_table_ignores_a_replayed_batch(spark, output_dir):
     table = AppendTable(spark, output_dir, spark.range(0).schema)
     assert table.read().count() == 0

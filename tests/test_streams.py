@@ -2,10 +2,13 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 
-from tests.support import add_file, assert_matches_sql, tuples
+from tests.support import add_file, assert_matches_sql, final_plan, tuples
+from vitalpanel.epidemic import revisions
+from vitalpanel.sources.incremental import hash_slices
 from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, REVISIONS, VACCINATIONS
 from vitalpanel.sources.literals import literal_table
 from vitalpanel.sources.tables import VersionedFolder
@@ -77,3 +80,64 @@ def test_a_late_report_rewrites_only_its_own_and_later_days(spark):
         literal_table(spark, [("A", late, 100)], days),
     )
     assert sorted(tuples(corrected)) == [("A", late, 100, 101), ("A", last, 10, 111)]
+
+
+def spoil_slices(table: str, but: set[int]) -> dict[Path, bytes]:
+    """Make all other slices of a table unreadable, and return what their files held."""
+    spared = {f"slice={number}" for number in but}
+    files = [path for path in Path(table).glob("*/*/*.parquet") if path.parent.name not in spared]
+    contents = {path: path.read_bytes() for path in files}
+    assert len(contents) > 10
+    for path in files:
+        path.write_bytes(b"deliberately corrupted for the test")
+    return contents
+
+
+def test_a_batch_of_two_far_apart_dates_reads_only_those(spark, data_dir, output_dir):
+    days = [date(2021, month, 1) for month in range(1, 13)]
+    rows = [{"continent": "North", "location": "A", "date": day} for day in days]
+    for source in (DEATHS, VACCINATIONS, VACCINATIONS):
+        add_file(data_dir, source, rows)
+    run = partial(daily_reports.stream_panel_join, spark, data_dir, output_dir, files_per_batch=1)
+    assert run().count() == 24
+    touched = {(day - date(1970, 1, 1)).days for day in (days[0], days[-1])}
+    spoil_slices(f"{output_dir}/panel_join/reports", but=touched)
+    add_file(data_dir, DEATHS, [rows[0], rows[-1]])
+    assert run().count() == 28
+
+
+@pytest.mark.parametrize(
+    ("stream", "source", "entity", "table"),
+    [
+        (daily_reports.stream_running_doses, VACCINATIONS, "location", "running_doses/totals"),
+        (yearly_panel.stream_clean_panel, LIFE_PANEL, "country", "clean_panel/cleaned"),
+    ],
+)
+def test_a_batch_of_one_country_reads_only_its_slice(
+    spark, monkeypatch, awkward, data_dir, output_dir, stream, source, entity, table
+):
+    late = [row for row in awkward[source.name] if row[entity] == "Albania"][:5]
+    early = [row for row in awkward[source.name] if row not in late]
+    for rows in (early[::2], early[1::2]):
+        add_file(data_dir, source, rows)
+    stream(spark, data_dir, output_dir, files_per_batch=1)
+    albania = literal_table(spark, [("Albania",)], "name string")
+    (own_slice,) = albania.select(hash_slices("name")).first()
+    contents = spoil_slices(f"{output_dir}/{table}", but={own_slice})
+    add_file(data_dir, source, late)
+    stream(spark, data_dir, output_dir)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    statement = getattr(sql, stream.__name__.upper())
+    assert_matches_sql(stream(spark, data_dir, output_dir), statement, data_dir)
+
+
+def test_redelivered_revisions_are_thinned_before_any_shuffle(spark, awkward_dir):
+    plan = final_plan(revisions.latest_figures(REVISIONS.read(spark, awkward_dir)))
+    assert "MapInArrow" in plan.rpartition("Exchange")[2]
+
+
+def test_the_state_of_a_stream_is_on_disk_in_any_session(spark, awkward_dir, output_dir):
+    revision_feed.stream_revision_delays(spark.newSession(), awkward_dir, output_dir)
+    (first_batch,) = Path(output_dir).glob("*/checkpoints/weeks/offsets/0")
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()

@@ -4,6 +4,10 @@ A revision holds a whole new row for one location and date. Of several for one d
 last wins, then the one with the highest id. So neither arrival order nor redelivery matters.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +20,7 @@ from vitalpanel.operators.duplicates import keep_first
 from vitalpanel.operators.joins import join_groups
 
 LATE_AFTER_DAYS = 7
-
-_PRECEDENCE = ("issued_at", "revision_id")
+PRECEDENCE = ("issued_at", "revision_id")
 
 
 def without_key(revisions: DataFrame) -> DataFrame:
@@ -25,25 +28,6 @@ def without_key(revisions: DataFrame) -> DataFrame:
     return revisions.where(~all_known(*DAY))
 
 
-def unrevised(deaths: DataFrame) -> DataFrame:
-    """The panel with empty columns for the revision that each row will come from."""
-    return deaths.withColumns(
-        {"revision_id": F.lit(None).cast("bigint"), "issued_at": F.lit(None).cast("timestamp_ntz")}
-    )
-
-
-def apply_revisions(panel: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Replace all rows of each revised day by the winning revision, and insert the new days.
-
-    ``panel`` has the columns of ``unrevised``. Its rows from earlier feeds compete again, so an old
-    revision that comes in a later feed does not displace a newer one.
-    """
-    is_revised = F.col("revision_id").isNotNull()
-    winners = _winners(panel.where(is_revised).unionByName(keyed(revisions)))
-    untouched = join_groups(panel.where(~is_revised), winners.select(*DAY), DAY, "left_anti")
-    return untouched.unionByName(winners)
-
-
 def totals_by_month(deaths: DataFrame, revisions: DataFrame) -> DataFrame:
     """The worldwide totals as they stood at the end of each month in which revisions were issued.
 
@@ -82,10 +66,10 @@ def latest_figures(revisions: DataFrame) -> DataFrame:
     """The winning figures of each revised day and its number of revisions; also on a stream."""
     figures = ("total_cases", "new_cases", "total_deaths", "new_deaths")
     days = (
-        _delivered_once(revisions)
+        _delivered_once(revisions.select(*DAY, *PRECEDENCE, *figures))
         .groupBy(*DAY)
         .agg(
-            F.max(F.struct(*_PRECEDENCE, *figures)).alias("winner"),
+            F.max(F.struct(*PRECEDENCE, *figures)).alias("winner"),
             F.count("*").alias("revision_count"),
         )
     )
@@ -97,7 +81,7 @@ def weekly_delays(revisions: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
     """Per week of issue and continent, how far back the revisions reach; also on a stream."""
     delay = F.datediff(F.col("issued_at").cast("date"), "date")
     return (
-        _delivered_once(revisions)
+        _delivered_once(revisions.select(*DAY, *PRECEDENCE, "continent"))
         .groupBy(week_start("issued_at").alias("week_start"), "continent")
         .agg(
             F.count("*").alias("revision_count"),
@@ -109,11 +93,23 @@ def weekly_delays(revisions: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
 
 
 def _delivered_once(revisions: DataFrame) -> DataFrame:
-    return keyed(revisions).dropDuplicates(["revision_id"])
+    """One row per message.
+
+    A stream's ``dropDuplicates`` shuffles every copy to the one task that holds the id. So each
+    task first drops the copies among the rows that it has at hand.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["revision_id"], return_index=True)
+            yield batch.take(firsts)
+
+    thinned = keyed(revisions).mapInArrow(drop_copies, revisions.schema)
+    return thinned.dropDuplicates(["revision_id"])
 
 
 def _winners(revisions: DataFrame, *within: str) -> DataFrame:
-    return keep_first(revisions, [*DAY, *within], [F.desc(name) for name in _PRECEDENCE])
+    return keep_first(revisions, [*DAY, *within], [F.desc(name) for name in PRECEDENCE])
 
 
 def _entries(rows: DataFrame, month: Column, sign: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Applying a feed of edits to the raw yearly panel, and keeping its cleaned form in step.
+"""A feed of edits to the raw yearly panel, and what it changes in the cleaned form.
 
 An edit upserts or deletes the row with one id. Of several for one row, the one issued last wins,
 then the one with the highest id. So neither arrival order nor redelivery matters.
@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from vitalpanel.functions.columns import all_known
 from vitalpanel.longevity.cleaning import clean
-from vitalpanel.operators.duplicates import keep_first
 from vitalpanel.operators.joins import join_groups
 
 UPSERT = "upsert"
 DELETE = "delete"
+PRECEDENCE = ("issued_at", "change_id")
+
+
+def valid(edits: DataFrame) -> DataFrame:
+    """The edits that name a row and a known kind of change."""
+    return edits.where(_is_valid())
 
 
 def invalid(edits: DataFrame) -> DataFrame:
@@ -21,37 +26,19 @@ def invalid(edits: DataFrame) -> DataFrame:
     return edits.where(~_is_valid())
 
 
-def winning(edits: DataFrame) -> DataFrame:
-    """The valid edit that wins for each row."""
-    latest_first = [F.desc("issued_at"), F.desc("change_id")]
-    return keep_first(edits.where(_is_valid()), ["row_id"], latest_first)
-
-
-def on_same_rows(winners: DataFrame, edits: DataFrame) -> DataFrame:
-    """Those winners whose row the edits name."""
-    return winners.join(edits.select("row_id").distinct(), "row_id", "left_semi")
-
+def recleaned_countries(cleaned: DataFrame, edited: DataFrame, winners: DataFrame) -> DataFrame:
+    """The new cleaned rows of the countries that winning edits touch in the ``edited`` raw panel.
 
-def apply_edits(raw: DataFrame, winners: DataFrame) -> DataFrame:
-    """The raw panel after the ``winning`` edits. Deleting an unknown row does nothing."""
-    return raw.join(winners, "row_id", "left_anti").union(_upserts(winners).select(raw.columns))
-
-
-def reclean(cleaned: DataFrame, edited: DataFrame, winners: DataFrame) -> DataFrame:
-    """Bring a cleaned panel up to date with the raw panel that ``apply_edits`` returned.
-
-    No fill crosses a border, so only the countries that gain a row or lose a kept one are cleaned
-    again. An upsert can move a row, and then touches two.
+    No fill crosses a border, so those are the countries that gain a row or lose a kept one. An
+    upsert can move a row, and then touches two. Each also gets one row with nothing but its name,
+    so that a country which has lost all its rows still shows as changed.
     """
     losing = cleaned.join(winners, "row_id", "left_semi")
-    touched = losing.select("country").union(_upserts(winners).select("country")).distinct()
-    unchanged = join_groups(cleaned, touched, ["country"], "left_anti")
-    return unchanged.unionByName(clean(join_groups(edited, touched, ["country"], "left_semi")))
+    gaining = winners.where(F.col("change_kind") == UPSERT)
+    touched = losing.select("country").union(gaining.select("country")).distinct()
+    recleaned = clean(join_groups(edited, touched, ["country"], "left_semi"))
+    return recleaned.unionByName(touched, allowMissingColumns=True)
 
 
 def _is_valid() -> Column:
     return all_known("row_id", "change_kind") & F.col("change_kind").isin(UPSERT, DELETE)
-
-
-def _upserts(edits: DataFrame) -> DataFrame:
-    return edits.where(F.col("change_kind") == UPSERT)

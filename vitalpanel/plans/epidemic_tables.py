@@ -2,26 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.epidemic import coverage, revisions, vaccination, views
-from vitalpanel.plans.steps import accumulate, admit, store_base
+from vitalpanel.epidemic import cleaning, coverage, revisions, vaccination, views
+from vitalpanel.epidemic.panels import DAY, keyed
+from vitalpanel.operators.duplicates import repeated_keys
+from vitalpanel.plans.merging import follow_panel, merge_feed, set_aside
+from vitalpanel.plans.steps import AuditError, admit
 from vitalpanel.sources import csv_files
+from vitalpanel.sources.incremental import UpsertTable
 from vitalpanel.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
 from vitalpanel.sources.tables import VersionedFolder
 from vitalpanel.sources.warehouse import Warehouse
 
+CLEAN_TABLE = "clean_daily_panel"
 PANEL_TABLE = "covid_deaths"
 QUARANTINE_TABLE = "covid_revisions_quarantine"
 HISTORY_TABLE = "global_totals_history"
 DASHBOARD_FOLDER = "country_dashboard"
 
 
+def covid_clean_daily_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Store both daily panels as one table with exactly one row per country and calendar day."""
+    tag = admit(spark, data_dir, DEATHS, VACCINATIONS)
+    deaths, vaccinations = DEATHS.read(spark, data_dir), VACCINATIONS.read(spark, data_dir)
+
+    def audit(written: DataFrame) -> None:
+        if repeats := repeated_keys(written, DAY, "rows").count():
+            raise AuditError(f"{repeats} days of {CLEAN_TABLE} have more than one row")
+
+    table = Warehouse(spark, output_dir, database).table(CLEAN_TABLE)
+    return table.ensure(tag, lambda: cleaning.daily_panel(deaths, vaccinations), audit)
+
+
 def covid_staged_dose_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Stage daily dose sums in a typed table, then report each country's total from it."""
-    deaths, vaccinations = DEATHS.read(spark, data_dir), VACCINATIONS.read(spark, data_dir)
-    warehouse = Warehouse(spark, output_dir, database)
-    return vaccination.staged_dose_totals(deaths, vaccinations, warehouse)
+    panels = [source.read_checked(spark, data_dir) for source in (DEATHS, VACCINATIONS)]
+    return vaccination.staged_dose_totals(*panels, Warehouse(spark, output_dir, database))
 
 
 def covid_rolling_doses_view(
@@ -48,15 +67,18 @@ def covid_revision_upsert(
 ) -> DataFrame:
     """Merge corrected and late rows into the stored case panel, and set aside those without a key.
 
-    The first run stores the panel; later runs merge further feeds into it.
+    The first run stores the panel; later runs write only the days that their feed revises. If the
+    input panel changes, the revisions of all earlier feeds are applied to it again.
     """
     base, feed = admit(spark, data_dir, DEATHS), admit(spark, data_dir, REVISIONS)
     deaths, messages = DEATHS.read(spark, data_dir), REVISIONS.read(spark, data_dir)
-    warehouse, tag = Warehouse(spark, output_dir, database), f"{base}_{feed}"
-    table, quarantine = warehouse.table(PANEL_TABLE), warehouse.table(QUARANTINE_TABLE)
-    panel = store_base(table, base, lambda: revisions.unrevised(deaths))
-    accumulate(quarantine, base, tag, revisions.without_key(messages), DataFrame.distinct)
-    return table.ensure(tag, lambda: revisions.apply_revisions(panel, messages)).drop("issued_at")
+    warehouse = Warehouse(spark, output_dir, database)
+    table = UpsertTable(spark, warehouse.path(PANEL_TABLE), messages.schema, DAY)
+    follow_panel(table, base, deaths)
+    set_aside(warehouse, QUARANTINE_TABLE, feed, revisions.without_key(messages), "revision_id")
+    merge_feed(table, f"{base}_{feed}", keyed(messages), revisions.PRECEDENCE)
+    columns = ", ".join([*deaths.columns, "revision_id"])
+    return warehouse.point_view_at(PANEL_TABLE, f"SELECT {columns} FROM ({table.query()})")
 
 
 def covid_global_totals_refresh(

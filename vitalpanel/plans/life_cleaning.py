@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.longevity import audits, cleaning
-from vitalpanel.plans.steps import admit, report
+from vitalpanel.plans.steps import AuditError, admit, report
 from vitalpanel.sources.inputs import LIFE_PANEL
 from vitalpanel.sources.warehouse import Warehouse
 
@@ -23,10 +23,6 @@ _CHANGES = {
 }
 
 
-class AuditError(RuntimeError):
-    """Written rows failed their audit and were not published."""
-
-
 def delete_duplicates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.longevity import changes, cleaning
-from vitalpanel.plans.steps import accumulate, admit, store_all, store_base
+from vitalpanel.plans.merging import follow_panel, merge_feed, set_aside
+from vitalpanel.plans.steps import admit
+from vitalpanel.sources.incremental import UpsertTable
 from vitalpanel.sources.inputs import LIFE_CHANGES, LIFE_PANEL
 from vitalpanel.sources.warehouse import Warehouse
 
@@ -11,7 +13,10 @@ RAW_TABLE = "edited_panel"
 BACKUP_TABLE = "edited_panel_backup"
 CLEAN_TABLE = "edited_panel_clean"
 QUARANTINE_TABLE = "life_changes_quarantine"
-WINNERS_TABLE = "life_changes_winners"
+
+# Both tables hold rows that only mark a deletion: of a raw row, or of a country's cleaned rows.
+_IS_RAW_ROW = f"change_kind IS DISTINCT FROM '{changes.DELETE}'"
+_IS_CLEAN_ROW = "row_id IS NOT NULL"
 
 
 def life_changes_merge(
@@ -19,23 +24,37 @@ def life_changes_merge(
 ) -> DataFrame:
     """Apply inserts, updates and deletes to the stored panel, and update its cleaned table.
 
-    The first run stores the panel; later runs merge further feeds into it. The winning edit of each
-    row is remembered, so an older edit in a later feed neither undoes an update nor brings back a
-    deleted row. Only the countries that the feed touches are cleaned again.
+    The first run stores the panel; later runs write only the rows that their feed names and the
+    cleaned rows of those countries. The winning edit of each row is kept for good, so neither an
+    older edit in a later feed nor a changed input undoes an update or brings back a deleted row.
+    The table as it was before the last feed stays readable as the backup.
     """
     base, feed = admit(spark, data_dir, LIFE_PANEL), admit(spark, data_dir, LIFE_CHANGES)
-    tag, edits = f"{base}_{feed}", LIFE_CHANGES.read(spark, data_dir)
+    panel, edits = LIFE_PANEL.read(spark, data_dir), LIFE_CHANGES.read(spark, data_dir)
     warehouse = Warehouse(spark, output_dir, database)
-    raw_table, clean_table = warehouse.table(RAW_TABLE), warehouse.table(CLEAN_TABLE)
-
-    raw = store_base(raw_table, base, lambda: LIFE_PANEL.read(spark, data_dir))
-    if raw_table.tag != tag:
-        # The cleaned table lags behind only on the first run, or if another feed's merge stopped.
-        before = {BACKUP_TABLE: lambda: raw, CLEAN_TABLE: lambda: cleaning.clean(raw)}
-        store_all(warehouse, raw_table.tag, before)
-
-    quarantine, history = warehouse.table(QUARANTINE_TABLE), warehouse.table(WINNERS_TABLE)
-    accumulate(quarantine, base, tag, changes.invalid(edits), DataFrame.distinct)
-    winners = changes.on_same_rows(accumulate(history, base, tag, edits, changes.winning), edits)
-    edited = raw_table.ensure(tag, lambda: changes.apply_edits(raw, winners))
-    return clean_table.ensure(tag, lambda: changes.reclean(clean_table.read(), edited, winners))
+    raw = UpsertTable(spark, warehouse.path(RAW_TABLE), edits.schema, ["row_id"])
+    clean_schema = cleaning.with_numeric_life(panel).schema
+    clean = UpsertTable(spark, warehouse.path(CLEAN_TABLE), clean_schema, ["country"])
+
+    follow_panel(raw, base, panel)
+    _catch_up(clean, raw)
+    set_aside(warehouse, QUARANTINE_TABLE, feed, changes.invalid(edits), "change_id")
+    merge_feed(raw, f"{base}_{feed}", changes.valid(edits), changes.PRECEDENCE)
+    columns, backup = ", ".join(panel.columns), raw.query(before_last_change=True)
+    for name, query in ((BACKUP_TABLE, backup), (RAW_TABLE, raw.query())):
+        warehouse.point_view_at(name, f"SELECT {columns} FROM ({query}) WHERE {_IS_RAW_ROW}")
+    _catch_up(clean, raw)
+    return warehouse.point_view_at(
+        CLEAN_TABLE, f"SELECT * FROM ({clean.query()}) WHERE {_IS_CLEAN_ROW}"
+    )
+
+
+def _catch_up(clean: UpsertTable, raw: UpsertTable) -> None:
+    """Bring the cleaned table in step with the raw one, which is one change ahead at most."""
+    if clean.tag == raw.tag:
+        return
+    edited, winners = raw.read().where(_IS_RAW_ROW).select(*LIFE_PANEL.columns), raw.last_change()
+    if winners is None:
+        clean.replace(cleaning.clean(edited), raw.tag)
+    else:
+        clean.upsert(changes.recleaned_countries(clean.read(), edited, winners), raw.tag)

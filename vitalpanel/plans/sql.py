@@ -179,3 +179,30 @@ COVID_STUDY_RUN = _row_counts(
     covid_gdp_by_life=epidemic.COVID_GDP_BY_LIFE,
     covid_daily_doses=epidemic.COVID_DAILY_DOSES,
 )
+
+COVID_CLEAN_DAILY_PANEL = f"""
+WITH reports AS (
+    FROM (FROM covid_deaths UNION ALL BY NAME FROM covid_vaccinations)
+    WHERE continent IS NOT NULL AND {HAS_KEY}
+),
+days AS (
+    SELECT location, date, max(continent) AS continent,
+           max(population) FILTER (population > 0) AS population,
+           max(COLUMNS('_cases|_deaths')), max({PEOPLE}) AS people
+    FROM reports GROUP BY location, date
+),
+districts AS (SELECT location, date, area_code, max({DOSES}) AS doses FROM reports GROUP BY ALL),
+doses AS (SELECT location, date, sum(doses)::BIGINT AS new_doses FROM districts GROUP BY ALL),
+calendar AS (
+    SELECT location, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM reports GROUP BY location
+)
+SELECT last_value(days.continent IGNORE NULLS) OVER so_far AS continent, location, date,
+       days.continent IS NOT NULL AS reported,
+       last_value(population IGNORE NULLS) OVER so_far AS population,
+       last_value(total_cases IGNORE NULLS) OVER so_far AS total_cases, new_cases,
+       last_value(total_deaths IGNORE NULLS) OVER so_far AS total_deaths, new_deaths,
+       last_value(people IGNORE NULLS) OVER so_far AS people_vaccinated, new_doses
+FROM calendar LEFT JOIN days USING (location, date) LEFT JOIN doses USING (location, date)
+WINDOW so_far AS (PARTITION BY location ORDER BY date)
+"""

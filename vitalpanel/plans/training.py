@@ -27,7 +27,7 @@ def life_factor_regression(
     year: int = reports.YEAR,
 ) -> DataFrame:
     """Learn life expectancy from GDP, BMI and mortality, and see who beats it in a later year."""
-    reported = cleaning.reported(LIFE_PANEL.read(spark, data_dir))
+    reported = cleaning.reported(LIFE_PANEL.read_checked(spark, data_dir))
     model = fits.fit_factors(reported, year)
     _store_model(Warehouse(spark, output_dir, database), FACTOR_MODEL_TABLE, model)
     return fits.against_expectation(reported, model, year)
@@ -37,7 +37,8 @@ def life_status_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Predict a status for every country, also for those that have none, and report the error."""
-    predictions = peers.predict_statuses(cleaning.reported(LIFE_PANEL.read(spark, data_dir)))
+    reported = cleaning.reported(LIFE_PANEL.read_checked(spark, data_dir))
+    predictions = peers.predict_statuses(reported)
     warehouse = Warehouse(spark, output_dir, database)
     report(warehouse, STATUS_ERROR_TABLE, peers.status_errors(predictions))
     return predictions

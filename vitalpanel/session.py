@@ -1,6 +1,7 @@
 """A Spark session set up for this library. Every query also runs in a session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,11 +16,6 @@ _AT_START = {
 _UNLESS_CONFIGURED = {
     # The rows of a crowded key compress to a few bytes each, so this is millions of them already.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Without watermarks the state of a stream only grows, so it belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -31,3 +27,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         if not spark.sparkContext.getConf().contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those settings that the session leaves at their default."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

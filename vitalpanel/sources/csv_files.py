@@ -28,8 +28,13 @@ def unpack_lines(lines: DataFrame, folder: str) -> None:
 
     A large file becomes several consecutive parts, so that no task has to write all of it.
     """
+    name = F.col("file_name")
+    # Spark skips some folder names and file systems refuse others, so only plain ones are kept.
+    plain = F.left(F.regexp_replace(name, r"[^\w.-]|\._", "-"), F.lit(100))
+    safe = F.when(plain == name, name).otherwise(F.concat_ws("-", plain, F.md5(name)))
     (
-        lines.repartitionByRange("file_name", "line_id")
+        lines.withColumn("file_name", safe)
+        .repartitionByRange("file_name", "line_id")
         .sortWithinPartitions("file_name", "line_id")
         .select("file_name", "line")
         .write.partitionBy("file_name")

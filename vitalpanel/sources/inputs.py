@@ -34,6 +34,11 @@ class Input:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_checked(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The input, once ``require_schema`` has passed it."""
+        self.require_schema(spark, data_dir)
+        return self.read(spark, data_dir)
+
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """The input as a stream of its files."""
         path = self.path(data_dir)
@@ -126,3 +131,14 @@ LIFE_CHANGES = Input(
 LIFE_CSV_LINES = Input(
     "life_csv_lines", {"line_id": "bigint", "file_name": "string", "line": "string"}
 )
+
+POPULATION_ESTIMATES = Input(
+    "population_estimates",
+    {
+        "estimate_id": "bigint",
+        "publisher": "string",
+        "location": "string",
+        "date": "date",
+        "population": "bigint",
+    },
+)

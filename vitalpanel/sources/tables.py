@@ -11,6 +11,7 @@ A table has one writer at a time.
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -39,14 +40,21 @@ class VersionedFolder:
         self.path = path
 
     def newest_first(self) -> Iterator[Version]:
+        """The committed versions, from one listing.
+
+        A number is taken only after the one below it was committed. So a marker needs looking for
+        only under the highest number, and where a number was attempted more than once.
+        """
         names = map(_VERSION_NAME.fullmatch, folders.child_names(self.spark, self.path))
         attempts = [
             Version(int(name["number"]), name["tag"], f"{self.path}/{name.string}")
             for name in names
             if name
         ]
+        tries = Counter(version.number for version in attempts)
         for version in sorted(attempts, reverse=True):
-            if folders.exists(self.spark, f"{version.path}/{_MARKER}"):
+            is_certain = tries[version.number] == 1 and version.number + 1 in tries
+            if is_certain or folders.exists(self.spark, f"{version.path}/{_MARKER}"):
                 yield version
 
     def newest(self) -> Version | None:

@@ -3,9 +3,9 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from vitalpanel.sources import folders
 from vitalpanel.sources.inputs import Input
@@ -40,7 +40,8 @@ class Warehouse:
         return f"{self.database}.input_{source.name}"
 
     def mount(self, source: Input, data_dir: str) -> DataFrame:
-        """Enter an input in the database, without copying it, and read it by its qualified name."""
+        """Check an input, enter it in the database without copying it, and read it by that name."""
+        source.require_schema(self.spark, data_dir)
         name = self.mounted_name(source)
         path = folders.qualified(self.spark, source.path(data_dir))
         point_table_at(self.spark, name, path, StructType.fromDDL(source.schema))
@@ -49,7 +50,7 @@ class Warehouse:
     def stage(self, name: str, schema: str, rows: DataFrame) -> DataFrame:
         """Recreate a staging table empty, insert the rows in its declared types, and read it.
 
-        A value that does not fit its column becomes null.
+        A value that does not fit its column fails the insert, also outside of ANSI mode.
         """
         table, columns = f"{self.database}.{name}", StructType.fromDDL(schema)
         # The files of a dropped table stay, so the new table needs a folder of its own to be empty.
@@ -57,18 +58,29 @@ class Warehouse:
         drop_table_if_exists(self.spark, table)
         folders.make_folder(self.spark, path)
         self.spark.catalog.createTable(table, path, "parquet", columns)
-        converted = [F.col(column.name).try_cast(column.dataType) for column in columns]
-        rows.select(converted).write.insertInto(table)
+        rows.select(*map(_converted, columns)).write.insertInto(table)
         return self.spark.table(table)
 
+    def point_view_at(self, name: str, query: str) -> DataFrame:
+        """Make a name of the database stand for a query, in one step, and read it."""
+        view = f"{self.database}.{name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        return self.spark.table(view)
+
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Replace a view of the database, storing no rows, and read it by its name.
 
         This session can also use the name without the database.
         """
-        view = f"{self.database}.{name}"
-        self.spark.sql(f"DROP VIEW IF EXISTS {view}")
-        self.spark.sql(f"CREATE VIEW {view} AS {query}")
-        rows = self.spark.table(view)
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{name}")
+        rows = self.point_view_at(name, query)
         rows.createOrReplaceTempView(name)
         return rows
+
+
+def _converted(column: StructField) -> Column:
+    value = F.col(column.name)
+    converted = value.try_cast(column.dataType)
+    complaint = F.concat(value.cast("string"), F.lit(f" does not fit {column.simpleString()}"))
+    is_lost = value.isNotNull() & converted.isNull()
+    return F.when(is_lost, F.raise_error(complaint)).otherwise(converted).alias(column.name)

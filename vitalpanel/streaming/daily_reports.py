@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 from vitalpanel.epidemic import cases
 from vitalpanel.epidemic.panels import DAY, countries, keyed
 from vitalpanel.functions.parsing import parse_count
-from vitalpanel.operators.joins import join_panels
+from vitalpanel.operators.caching import cached
+from vitalpanel.operators.pairing import pair_rows
 from vitalpanel.operators.running import running_total
+from vitalpanel.sources.incremental import AppendTable, UpsertTable, hash_slices
 from vitalpanel.sources.inputs import DEATHS, VACCINATIONS
 from vitalpanel.streaming.runner import FILES_PER_BATCH, catch_up, job_folder
-from vitalpanel.streaming.tables import AppendTable, UpsertTable
 
 _RUNNING_DOSES = "location string, date date, daily_doses bigint, running_doses bigint"
 _CASE_COLUMNS = ("continent", *DAY, "population", "new_cases", "new_deaths")
@@ -27,7 +28,8 @@ def stream_global_daily(
     folder = job_folder(spark, output_dir, "global_daily")
     totals = cases.global_totals_per_date(DEATHS.stream(spark, data_dir, files_per_batch))
     table = UpsertTable(spark, f"{folder}/totals", totals.schema, ["date"])
-    catch_up(folder, {"totals": totals.writeStream.outputMode("update").foreachBatch(table.upsert)})
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
+    catch_up(spark, folder, {"totals": writer})
     return table.read()
 
 
@@ -39,20 +41,21 @@ def stream_running_doses(
 ) -> DataFrame:
     """Keep each country's running dose total current; a late report corrects all later days.
 
-    The stored table is the state. A batch is summed per day, added to its countries' stored days,
-    and written back from each country's earliest changed day onward.
+    The stored table is the state, sliced by country. A batch is summed per day, added to its
+    countries' stored days, and written back from each country's earliest changed day onward.
     """
     folder = job_folder(spark, output_dir, "running_doses")
-    table = UpsertTable(spark, f"{folder}/totals", StructType.fromDDL(_RUNNING_DOSES), DAY)
+    schema = StructType.fromDDL(_RUNNING_DOSES)
+    table = UpsertTable(spark, f"{folder}/totals", schema, DAY, hash_slices("location"))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.groupBy(*DAY).agg(F.sum("doses").alias("daily_doses"))
-        stored = table.read(among=batch.select("location"))
-        table.upsert(corrected_totals(stored, arrivals), batch_id)
+        with cached(batch.groupBy(*DAY).agg(F.sum("doses").alias("daily_doses"))) as arrivals:
+            stored = table.read(among=arrivals.select("location"))
+            table.upsert(corrected_totals(stored, arrivals), batch_id)
 
     reports = keyed(countries(VACCINATIONS.stream(spark, data_dir, files_per_batch)))
     doses = reports.select(*DAY, parse_count("new_vaccinations").alias("doses"))
-    catch_up(folder, {"totals": doses.writeStream.foreachBatch(add_batch)})
+    catch_up(spark, folder, {"totals": doses.writeStream.foreachBatch(add_batch)})
     return table.read()
 
 
@@ -81,7 +84,7 @@ def stream_panel_join(
 
     A partner can come at any time, so every report must be kept. Spark's own join of two streams
     would keep them all in the executors' state stores, where a crowded day cannot be split. They
-    are kept in a table instead, and each batch runs ordinary joins against it.
+    are kept in a table instead, sliced by date, and each batch reads only its own dates there.
     """
     folder = job_folder(spark, output_dir, "panel_join")
     deaths = countries(DEATHS.stream(spark, data_dir, files_per_batch)).select(*_CASE_COLUMNS)
@@ -89,36 +92,25 @@ def stream_panel_join(
         *DAY, parse_count("new_vaccinations").alias("new_doses")
     )
     reports = keyed(deaths.unionByName(doses, allowMissingColumns=True))
-    seen = AppendTable(spark, f"{folder}/reports", reports.schema)
     pairs = AppendTable(spark, f"{folder}/pairs", reports.schema)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals = seen.append(batch, batch_id)
-        earlier = _within_dates_of(arrivals, seen.read(before_batch=batch_id))
-        pairs.append(_new_pairs(arrivals, earlier), batch_id)
-
-    catch_up(folder, {"pairs": reports.writeStream.foreachBatch(add_batch)})
+        # Spark gives a batch a session of its own, and only tables of one session can be paired.
+        session = batch.sparkSession
+        seen = AppendTable(session, f"{folder}/reports", batch.schema, F.unix_date("date"))
+        seen.append(batch, batch_id)
+        earlier = seen.read(before_batch=batch_id, among=batch)
+        pairs.append(_new_pairs(batch, earlier), batch_id)
+
+    catch_up(spark, folder, {"pairs": reports.writeStream.foreachBatch(add_batch)})
     return pairs.read()
 
 
-def _within_dates_of(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Narrow the earlier reports by constant dates, for which Parquet can skip whole files."""
-    first, last = arrivals.agg(F.min(F.unix_date("date")), F.max(F.unix_date("date"))).first()
-    bounds = [F.date_from_unix_date(F.lit(day)) for day in (first, last)]
-    return earlier.where(F.col("date").between(*bounds))
-
-
 def _new_pairs(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The pairs in which at least one report has just arrived.
-
-    Against the earlier reports Spark picks the join, so that a small batch spares them a shuffle.
-    """
+    """The pairs in which at least one report has just arrived."""
     (new_cases, new_doses), (old_cases, old_doses) = _unmerge(arrivals), _unmerge(earlier)
-    return (
-        join_panels(new_cases, new_doses, DAY)
-        .union(new_cases.join(old_doses, list(DAY)))
-        .union(old_cases.join(new_doses, list(DAY)))
-    )
+    with_new_cases = pair_rows(new_cases, new_doses.union(old_doses), DAY)
+    return with_new_cases.union(pair_rows(old_cases, new_doses, DAY))
 
 
 def _unmerge(reports: DataFrame) -> tuple[DataFrame, DataFrame]:

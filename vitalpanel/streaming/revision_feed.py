@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.epidemic import revisions
 from vitalpanel.epidemic.panels import DAY
+from vitalpanel.sources.incremental import UpsertTable
 from vitalpanel.sources.inputs import REVISIONS
 from vitalpanel.streaming.runner import FILES_PER_BATCH, catch_up, job_folder
-from vitalpanel.streaming.tables import UpsertTable
 
 
 def stream_latest_revisions(
@@ -24,7 +24,7 @@ def stream_latest_revisions(
         "latest": latest.writeStream.outputMode("update").foreachBatch(table.upsert),
         "quarantine": keyless.writeStream.format("parquet").option("path", f"{folder}/quarantine"),
     }
-    catch_up(folder, writers)
+    catch_up(spark, folder, writers)
     return table.read()
 
 
@@ -41,5 +41,6 @@ def stream_revision_delays(
     feed = REVISIONS.stream(spark, data_dir, files_per_batch)
     weeks = revisions.weekly_delays(feed, late_after_days)
     table = UpsertTable(spark, f"{folder}/weeks", weeks.schema, ["week_start", "continent"])
-    catch_up(folder, {"weeks": weeks.writeStream.outputMode("update").foreachBatch(table.upsert)})
+    writer = weeks.writeStream.outputMode("update").foreachBatch(table.upsert)
+    catch_up(spark, folder, {"weeks": writer})
     return table.read()

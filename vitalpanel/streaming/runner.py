@@ -5,23 +5,33 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from vitalpanel.session import unless_configured
 from vitalpanel.sources import folders
 
 FILES_PER_BATCH = 1000
 
+# Without watermarks the state of a stream only grows, so it belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The folder for a job's tables and checkpoints; a new one if there is no output folder."""
     return f"{output_dir}/{job}" if output_dir else folders.new_folder(spark, job)
 
 
-def catch_up(folder: str, writers: Mapping[str, DataStreamWriter]) -> None:
+def catch_up(spark: SparkSession, folder: str, writers: Mapping[str, DataStreamWriter]) -> None:
     """Run the named streams side by side until they have seen every file. A failure stops all."""
     running = []
     try:
-        for name, writer in writers.items():
-            checkpoint = f"{folder}/checkpoints/{name}"
-            running.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
+        with unless_configured(spark, _STATE_ON_DISK):
+            for name, writer in writers.items():
+                started = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
+                running.append(started.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
     finally:

@@ -8,10 +8,10 @@ from vitalpanel.longevity.exports import parse_exports
 from vitalpanel.operators.caching import cached
 from vitalpanel.plans.life_loading import unpack_exports
 from vitalpanel.sources import csv_files, folders
+from vitalpanel.sources.incremental import AppendTable, UpsertTable, hash_slices
 from vitalpanel.sources.inputs import LIFE_PANEL
 from vitalpanel.sources.warehouse import Warehouse
 from vitalpanel.streaming.runner import FILES_PER_BATCH, catch_up, job_folder
-from vitalpanel.streaming.tables import AppendTable, UpsertTable
 
 # The stored rows keep what was reported beside what cleaning made of it, so fills can be redone.
 _AS_REPORTED = {"status": "reported_status", cleaning.LIFE: "reported_life_expectancy"}
@@ -43,7 +43,7 @@ def stream_csv_ingest(
             rows.append(csv_files.accepted(batch), batch_id)
             quarantine.append(csv_files.rejected(batch), batch_id)
 
-    catch_up(folder, {"rows": parsed.writeStream.foreachBatch(add_batch)})
+    catch_up(spark, folder, {"rows": parsed.writeStream.foreachBatch(add_batch)})
     return rows.read()
 
 
@@ -55,20 +55,22 @@ def stream_clean_panel(
 ) -> DataFrame:
     """Keep the cleaned panel current while raw rows stream in, revising earlier fills.
 
-    The stored table is the state. Each batch competes with the stored rows of its countries, and
-    those countries are cleaned again from the reported values, so a displaced row leaves no trace.
+    The stored table is the state, sliced by country. Each batch competes with the stored rows of
+    its countries, and those are cleaned again from the reported values, so a displaced row leaves
+    no trace.
     """
     folder = job_folder(spark, output_dir, "clean_panel")
     raw = LIFE_PANEL.stream(spark, data_dir, files_per_batch)
     schema = cleaning.with_numeric_life(_remember_reported(raw)).schema
-    table = UpsertTable(spark, f"{folder}/cleaned", schema, cleaning.KEY)
+    table = UpsertTable(spark, f"{folder}/cleaned", schema, cleaning.KEY, hash_slices("country"))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(among=batch.select("country"))
-        kept = cleaning.deduplicate(batch.union(_as_reported(stored)))
-        table.upsert(cleaning.fill(_remember_reported(kept)), batch_id)
+        with cached(batch):
+            stored = table.read(among=batch.select("country"))
+            kept = cleaning.deduplicate(batch.union(_as_reported(stored)))
+            table.upsert(cleaning.fill(_remember_reported(kept)), batch_id)
 
-    catch_up(folder, {"cleaned": raw.writeStream.foreachBatch(add_batch)})
+    catch_up(spark, folder, {"cleaned": raw.writeStream.foreachBatch(add_batch)})
     return table.read().select(raw.columns)
 
 
