@@ -112,6 +112,12 @@ def test_odd_series_get_an_allowed_best_curve(shape):
     assert_is_best_curve(fit_curve(DAYS, ODD_SERIES[shape]), DAYS, ODD_SERIES[shape])
 
 
+def test_a_curve_that_has_not_converged_is_not_returned(monkeypatch):
+    monkeypatch.setattr("vitalpanel.models.logistic_curve._MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_curve(DAYS, ODD_SERIES["barely started"])
+
+
 def test_a_mistyped_year_does_not_hide_the_curve():
     days = np.append(DAYS, 365_000)
     assert fit_curve(days, curve(days, 0.6, 150, 40)) == pytest.approx((0.6, 150, 40, 0), abs=1e-4)

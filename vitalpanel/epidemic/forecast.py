@@ -1,11 +1,13 @@
 """Forecasting each country's deaths one week ahead.
 
 Deaths follow cases with a delay, so last week's deaths are carried forward at the rates at which
-cases grew in the weeks before. The forecast is a weighted sum of such projections. The weights are
-shared by all countries and learned from the weeks that end before the forecast period.
+cases grew in the weeks before. The forecast is a weighted sum of such projections. Which of them
+count, and their weights, are shared by all countries and learned from the weeks that end before the
+forecast period.
 """
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,13 +15,22 @@ from pyspark.sql import functions as F
 from vitalpanel.epidemic.panels import countries, one_row_per_day
 from vitalpanel.functions.calendar import week_start
 from vitalpanel.functions.columns import all_known
-from vitalpanel.models.linear import LinearModel, fit_through_origin
+from vitalpanel.models.linear import LinearModel, OriginFits
 
 FORECAST_FROM = date(2021, 6, 7)
 
 _HISTORY_WEEKS = 3
 _MAX_WEEKLY_GROWTH = 3.0
-_PROJECTIONS = ("unchanged", "at_case_growth", "at_earlier_case_growth", "at_median_growth")
+_VALIDATION_WEEKS = 6
+# The weekly figures whose growth is carried forward, and how many weeks back it is taken.
+_GROWTH_RATES = (("cases", 1), ("cases", 2), ("deaths", 1))
+_PROJECTIONS = (
+    "unchanged",
+    "at_case_growth",
+    "at_earlier_case_growth",
+    "at_death_growth",
+    "at_median_growth",
+)
 
 
 def weeks_with_history(deaths: DataFrame) -> DataFrame:
@@ -47,10 +58,9 @@ def weeks_with_history(deaths: DataFrame) -> DataFrame:
         for back in range(1, _HISTORY_WEEKS + 1)
     }
     unbroken = F.datediff("week_start", f"week_start_{_HISTORY_WEEKS}") == 7 * _HISTORY_WEEKS
-    recent, before = _growth("cases_1", "cases_2"), _growth("cases_2", "cases_3")
-    median = F.sort_array(F.array(recent, before, _growth("deaths_1", "deaths_2")))[1]
+    rates = [_growth(f"{name}_{n}", f"{name}_{n + 1}") for name, n in _GROWTH_RATES]
     level = F.greatest("deaths_1", F.lit(0.0))
-    projections = (level, level * recent, level * before, level * median)
+    projections = [level * rate for rate in (1, *rates, F.sort_array(F.array(rates))[1])]
     return (
         weeks.withColumns(earlier)
         .where(unbroken)
@@ -65,22 +75,27 @@ def weeks_with_history(deaths: DataFrame) -> DataFrame:
 
 
 def fit(weeks: DataFrame, forecast_from: date = FORECAST_FROM) -> LinearModel:
-    """Learn the weights of the projections. With little to learn from, they stay near equal.
+    """Choose the projections and learn their weights, both from weeks before ``forecast_from``.
 
-    The variance of a count grows with its size, so each week is weighted by the inverse of its
-    level, and the largest countries do not decide alone.
+    Every choice is fitted without the last of those weeks, and the one that predicts them best is
+    fitted again to all. Without such weeks every projection is used.
     """
-    training = weeks.where(F.date_add("week_start", 7) <= F.lit(forecast_from))
-    equal = dict.fromkeys(_PROJECTIONS, 1 / len(_PROJECTIONS))
-    weight = 1 / (F.col("unchanged") + 10)
-    return fit_through_origin(training, "actual_deaths", weight, prior=equal, prior_weight=100)
+    validation_from = forecast_from - timedelta(weeks=_VALIDATION_WEEKS)
+    training = weeks.where(_ends_before(forecast_from))
+    sizes = range(len(_PROJECTIONS), 0, -1)
+    choices = [choice for size in sizes for choice in combinations(_PROJECTIONS, size)]
+    early = _fits(training.where(_ends_before(validation_from)))
+    misses = [F.abs(_predicted(early.model(choice)) - F.col("actual_deaths")) for choice in choices]
+    validation = training.where(~_ends_before(validation_from))
+    errors_by_choice = validation.agg(*(F.zeroifnull(F.avg(miss)) for miss in misses)).first()
+    return _fits(training).model(choices[errors_by_choice.index(min(errors_by_choice))])
 
 
 def predict(weeks: DataFrame, model: LinearModel, forecast_from: date = FORECAST_FROM) -> DataFrame:
     """The predicted deaths of each week from ``forecast_from`` on, beside the actual ones."""
     return (
         weeks.where(F.col("week_start") >= F.lit(forecast_from))
-        .withColumn("predicted_deaths", F.greatest(model.prediction(), F.lit(0.0)))
+        .withColumn("predicted_deaths", _predicted(model))
         .drop(*_PROJECTIONS)
     )
 
@@ -95,6 +110,20 @@ def errors(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _fits(weeks: DataFrame) -> OriginFits:
+    """A count's variance grows with its size, so a week weighs the inverse of its level."""
+    weight = 1 / (F.col("unchanged") + 10)
+    return OriginFits(weeks, _PROJECTIONS, "actual_deaths", weight, prior_weight=100)
+
+
+def _predicted(model: LinearModel) -> Column:
+    return F.greatest(model.prediction(), F.lit(0.0))
+
+
+def _ends_before(day: date) -> Column:
+    return F.date_add("week_start", 7) <= F.lit(day)
+
+
 def _growth(later: str, earlier: str) -> Column:
     """The ratio of two weeks, smoothed for small counts and held within a plausible range."""
     ratio = (F.greatest(later, F.lit(0.0)) + 1) / (F.greatest(earlier, F.lit(0.0)) + 1)

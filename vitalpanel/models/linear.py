@@ -68,21 +68,33 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) ->
     return LinearModel(float(means[-1] - means[:-1] @ slopes), dict(zip(features, slopes.tolist())))
 
 
-def fit_through_origin(
-    rows: DataFrame, target: str, weight: Column, prior: Mapping[str, float], prior_weight: float
-) -> LinearModel:
-    """Weighted least squares without an intercept, drawn towards the coefficients in ``prior``.
+class OriginFits:
+    """Weighted least squares without an intercept, on any choice of features, from one pass.
 
-    The pull is a ridge penalty of fixed size, so it decides only what the rows leave open.
+    Coefficients are drawn towards equal shares. The pull is a ridge penalty of fixed size, so it
+    decides only what the rows leave open.
     """
-    columns = [F.col(name).cast("double") for name in (*prior, target)]
-    products = moment_matrix(columns, lambda a, b: F.coalesce(F.sum(weight * a * b), F.lit(0.0)))
-    sums = np.array(rows.agg(products).first()[0])
-    solution = np.linalg.lstsq(
-        sums[:-1, :-1] + prior_weight * np.eye(len(prior)),
-        sums[:-1, -1] + prior_weight * np.array(list(prior.values())),
-    )[0]
-    return LinearModel(0.0, dict(zip(prior, solution.tolist())))
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        target: str,
+        weight: Column,
+        prior_weight: float,
+    ):
+        columns = [F.col(name).cast("double") for name in (*features, target)]
+        products = moment_matrix(columns, lambda a, b: F.zeroifnull(F.sum(weight * a * b)))
+        self._sums = np.array(rows.agg(products).first()[0])
+        self._features, self._prior_weight = features, prior_weight
+
+    def model(self, features: Sequence[str]) -> LinearModel:
+        chosen = [self._features.index(feature) for feature in features]
+        solution = np.linalg.lstsq(
+            self._sums[np.ix_(chosen, chosen)] + self._prior_weight * np.eye(len(chosen)),
+            self._sums[chosen, -1] + self._prior_weight / len(chosen),
+        )[0]
+        return LinearModel(0.0, dict(zip(features, solution.tolist())))
 
 
 def _varies(spread: float, mean: float) -> bool:

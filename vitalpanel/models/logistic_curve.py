@@ -18,7 +18,7 @@ _LOWER = np.array([1e-12, -1e6, -12.0])
 _UPPER = np.array([1.0, 1e6, 12.0])
 _START_MIDPOINTS = np.concatenate([[-2, -1, -0.5], np.linspace(-0.2, 1.2, 22), [1.5, 2, 3]])
 _START_WIDTHS = np.geomspace(0.01, 2, 8)
-_MAX_STEPS = 80
+_MAX_STEPS = 200_000
 
 
 def fit_curves(points: DataFrame, entity: str, time: str, value: str, min_points: int) -> DataFrame:
@@ -87,7 +87,7 @@ def _best_scaled(products: np.ndarray, squares: np.ndarray) -> tuple[int, float]
 
 
 def _refine(t: np.ndarray, y: np.ndarray, curve: np.ndarray) -> tuple[float, np.ndarray]:
-    """Levenberg-Marquardt within the bounds; returns the summed squared error and the curve."""
+    """Levenberg-Marquardt within the bounds, to convergence; the summed squared error and curve."""
     residual, slopes = _linearise(t, y, curve)
     error, damping = residual @ residual, 1e-3
     for _ in range(_MAX_STEPS):
@@ -102,9 +102,9 @@ def _refine(t: np.ndarray, y: np.ndarray, curve: np.ndarray) -> tuple[float, np.
             curve, residual, slopes = trial, trial_residual, trial_slopes
             error = residual @ residual
         if abs(gain) <= 1e-8 * error + 1e-20:
-            break
+            return error, curve
         damping = max(damping / 5, 1e-9) if gain > 0 else damping * 10
-    return error, curve
+    raise ArithmeticError(f"A curve through {len(t)} points did not converge in {_MAX_STEPS} steps")
 
 
 def _linearise(t: np.ndarray, y: np.ndarray, curve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
