@@ -2,11 +2,29 @@ import re
 import unicodedata
 from datetime import date
 
-from tests.support import add_file, frame, run_sql, tuples
+import pytest
+
+from tests.support import add_file, final_plan, frame, run_sql, tuples
 from vitalpanel.places import linking, queries
+from vitalpanel.places.usage import name_usage
 from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS
 
 
+def usage_of(spark, life, deaths, vaccinations=(), daily_columns="continent location date"):
+    dated = {
+        "death": frame(spark, DEATHS, daily_columns, deaths),
+        "vaccination": frame(spark, VACCINATIONS, daily_columns, vaccinations),
+    }
+    return name_usage(frame(spark, LIFE_PANEL, "country year", life), dated)
+
+
+def groups_of(usage) -> set[frozenset[str]]:
+    """The groups of two or more names that were linked."""
+    links = tuples(linking.link_names(usage), "name", "canonical_name")
+    groups = {frozenset(name for name, other in links if other == own) for _, own in links}
+    return {group for group in groups if len(group) > 1}
+
+
 def test_names_are_linked_on_evidence_and_not_on_similarity(spark):
     yearly = [
         "United States of America", "Île d'Or", "Moldova, Republic of", "Gambia", "Nigeria", "G20",
@@ -20,11 +38,9 @@ def test_names_are_linked_on_evidence_and_not_on_similarity(spark):
     deaths += [(None, "North", date(2021, 1, 1))]
     vaccinations = [("North", " île D’or", None), ("North", "united states ", None)]
 
-    links = linking.link_names(
-        frame(spark, LIFE_PANEL, "country year", life),
-        frame(spark, DEATHS, "continent location date", deaths),
-        frame(spark, VACCINATIONS, "continent location date", vaccinations),
-    ).collect()
+    columns = "name canonical_name match_kind life_rows death_rows vaccination_rows".split()
+    usage = usage_of(spark, life, deaths, vaccinations)
+    links = linking.link_names(usage).select(columns).collect()
 
     assert {row[:3] for row in links if row.match_kind != "canonical"} == {
         ("United States of America", "United States", "long_form"),
@@ -39,6 +55,63 @@ def test_names_are_linked_on_evidence_and_not_on_similarity(spark):
     assert [row[3:] for row in links if row.name == "Congo"] == [(2, 2, 0)]
 
 
+ONE_PLACE = [
+    ("United States of America", "United States"),
+    ("Viet Nam", "Vietnam"),
+    ("Republic of Moldova", "Moldova, Republic of"),
+    ("Trinidad & Tobago", "Trinidad and Tobago"),
+    ("Iran (Islamic Republic of)", "Iran"),
+    ("Gambia, The", "The Gambia"),
+]
+TWO_PLACES = [
+    ("Democratic Republic of the Congo", "Congo"),
+    ("Hong Kong, China", "China"),
+    ("Virgin Islands (United States)", "Virgin Islands (British)"),
+    ("South Sudan", "Sudan"),
+    ("Isle of Man", "Man"),
+    ("Iceland", "Ireland"),
+    ("Region 12", "Region 13"),
+]
+
+
+@pytest.mark.parametrize("yearly", [0, 1])
+def test_labelled_pairs_in_different_panels(spark, yearly):
+    pairs = ONE_PLACE + TWO_PLACES
+    life = [(pair[yearly], year) for pair in pairs for year in (2020, 2021)]
+    deaths = [("North", p[1 - yearly], date(2021, 1, day)) for p in pairs for day in range(1, 20)]
+    same_days = [("North", name, date(2021, 1, day)) for name in ONE_PLACE[0] for day in (1, 2)]
+    usage = usage_of(spark, life, deaths, same_days)
+    assert groups_of(usage) == set(map(frozenset, ONE_PLACE))
+    doubtful = tuples(linking.doubtful_pairs(usage), "name", "candidate_name")
+    assert set(map(frozenset, doubtful)) == {frozenset(TWO_PLACES[0]), frozenset(TWO_PLACES[5])}
+
+
+def test_a_slip_is_linked_only_with_evidence_and_without_comparing_all_names(spark):
+    frequent = {"Afghanistan": 38_000, "Zambia": 18_000, "Ireland": 5000, "Malta": 50, "Malka": 52}
+    rare = {"Afganistan": 39_000, "Gambia": 2400, "Iceland": None, "Malda": 51, "Irleand": 5000}
+    deaths = [
+        ("North", name, date(2021, 1, day), population)
+        for names, n_days in ((frequent, 20), (rare, 2), ({"Republic of Zambia": 18_000}, 20))
+        for name, population in names.items()
+        for day in range(1, n_days + 1)
+    ]
+    life = [("Albania", year) for year in (2018, 2019, 2021, 2022)]
+    life += [("Albnia", 2020), ("Alania", 2019)]
+    usage = usage_of(spark, life, deaths, daily_columns="continent location date population")
+    linked = [("Afganistan", "Afghanistan"), ("Irleand", "Ireland"), ("Albnia", "Albania")]
+    assert groups_of(usage) == set(map(frozenset, linked))
+    doubtful = linking.doubtful_pairs(usage)
+    assert sorted(tuples(doubtful, "name", "candidate_name", "doubt")) == [
+        ("Alania", "Albania", "no_evidence"),
+        ("Gambia", "Zambia", "populations_differ"),
+        ("Iceland", "Ireland", "no_evidence"),
+        ("Malda", "Malka", "rival_candidates"),
+        ("Malda", "Malta", "rival_candidates"),
+        ("Republic of Zambia", "Zambia", "reported_side_by_side"),
+    ]
+    assert not re.search("Cartesian|NestedLoop", final_plan(doubtful))
+
+
 def test_links_on_realistic_panels_equal_a_direct_grouping(spark, medium_dir):
     def identity(name: str) -> str:
         plain = unicodedata.normalize("NFC", re.sub(r"20$", "", name)).strip().casefold()

@@ -9,10 +9,21 @@ from pyspark.sql import functions as F
 from vitalpanel.functions.columns import ColumnOrName
 from vitalpanel.functions.python import batch_function
 
-_ACCENTS = r"[\u0300-\u036f]"
+_ACCENTS = r"\p{InCombiningDiacriticalMarks}"
 _NOT_WORD = r"[^\p{L}\p{M}\p{N}]+"
-# What separates a short name from the rest of an official one, as in "Moldova, Republic of".
-_CONNECTOR = r"(?U)[,()]|\bof\b(?:\s+the\b)?"
+
+# Forms of state, words that only adorn them, and words that often tell two states apart.
+_FORMS = (
+    "commonwealth|confederation|duchy|emirate|federated states|federation|kingdom|principality"
+    "|republic|state|sultanate|union"
+)
+_ADORNMENTS = (
+    "arab|bolivarian|federal|federative|free|grand|hashemite|independent|islamic|oriental"
+    "|plurinational|united"
+)
+_DISTINCTIONS = "autonomous|democratic|people s|peoples|socialist"
+
+_TITLE = rf"(?:(?:{_ADORNMENTS}|{_DISTINCTIONS}) )*(?:{_FORMS}) of(?: the)?"
 
 
 def folded(name: ColumnOrName) -> Column:
@@ -20,16 +31,32 @@ def folded(name: ColumnOrName) -> Column:
     return F.regexp_replace(batch_function(_decompose, "string")(name), _ACCENTS, "")
 
 
-def name_key(folded_name: Column) -> Column:
-    """The words of a folded name. A name without any keeps its signs, so ``-`` is not ``?``."""
-    words = F.trim(F.regexp_replace(folded_name, _NOT_WORD, " "))
-    return F.when(words != "", words).otherwise(F.trim(folded_name))
+def name_words(folded_name: Column) -> Column:
+    """The words of a folded name, with ``&`` spelt out, no article, and any title in front."""
+    spelt_out = F.replace(folded_name, F.lit("&"), F.lit(" and "))
+    words = F.trim(F.regexp_replace(spelt_out, _NOT_WORD, " "))
+    upright = F.regexp_replace(words, rf"^(.+?) (?:the )?({_TITLE})$", "$2 $1")
+    return F.regexp_replace(upright, "^the | the$", "")
+
+
+def name_key(words: Column) -> Column:
+    """What two names share if they differ in spacing at most."""
+    return F.replace(words, F.lit(" "))
+
+
+def short_form(words: Column) -> Column:
+    """The words after a title, or several words before a trailing "of ..."; else null.
+
+    What follows a comma or stands in brackets says where a place lies, and is never its name.
+    """
+    titled, qualified = rf"^{_TITLE} (.+)$", r"^(\S+ .+?) of .+$"
+    return F.when(words.rlike(titled), F.regexp_extract(words, titled, 1)).when(
+        words.rlike(qualified), F.regexp_extract(words, qualified, 1)
+    )
 
 
-def part_keys(folded_name: Column) -> Column:
-    """The keys of the parts of an official name, any of which could be its short form."""
-    keys = F.transform(F.split(folded_name, _CONNECTOR), name_key)
-    return F.array_except(keys, F.array(F.lit(""), name_key(folded_name)))
+def has_distinguishing_title(words: Column) -> Column:
+    return F.regexp_extract(words, f"^{_TITLE} ", 0).rlike(_DISTINCTIONS)
 
 
 def _decompose(names: pd.Series) -> pd.Series:

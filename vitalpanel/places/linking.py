@@ -1,51 +1,74 @@
-"""Linking the differently written names of one place, within and across the panels.
+"""Linking the differently written names of one place, within and across tables.
 
 A wrong link merges two countries' figures, while a missed one only leaves them apart. So names are
 linked on evidence and never on mere similarity: Gambia is one letter from Zambia. The kinds are
 
-* ``spelling``: equal but for case, accents, Unicode form, spaces and punctuation;
+* ``spelling``: equal but for case, accents, Unicode form, spacing, punctuation, ``&`` and the place
+  of a title, as in "Moldova, Republic of";
 * ``miscut_key``: the century of the year is stuck to the name on every row that has it;
-* ``long_form``: another country's whole name is a part of this one, as "United States" is of
-  "United States of America". Neither may have a second such partner, and no panel may report on
-  both over the same period, since that shows them to be two places.
+* ``long_form``: another country's name after a generic title, or before a trailing "of ...";
+* ``typo``: one slip away from a more frequent name, and with that one's population or with years
+  that fill a gap in its series.
 
-All of this is grouping and equality joins on the distinct names. No names are compared in pairs.
+A pair of the last two kinds stays apart, as a *candidate* for someone to review, if anything speaks
+against it. Pairs come from equality joins on the distinct names; no step compares all with all.
 """
 
+import math
 import operator
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalpanel.functions.columns import all_known
-from vitalpanel.functions.names import folded, name_key, part_keys
-from vitalpanel.longevity.audits import is_miscut
+from vitalpanel.functions.names import has_distinguishing_title, name_key, short_form
 from vitalpanel.operators.joins import join_groups
+from vitalpanel.places.usage import places_of
 from vitalpanel.sources.folders import materialize
 
-_PANELS = ("life", "death", "vaccination")
+# Ratios of two populations up to which they agree, and from which they are two places'.
+_SAME_POPULATION, _OTHER_POPULATION = 1.1, 1.25
+# Fewer shared periods than this in one table are a stray spelling, not a second place.
+_MIN_SHARED_PERIODS = 5
+_MIN_TYPO_LETTERS = 5
 
+_OWN, _TARGET = "own", "target"
 
-def link_names(life: DataFrame, deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """One row per name: its ``canonical_name``, the ``match_kind`` and its rows in each panel.
+
+def link_names(usage: DataFrame) -> DataFrame:
+    """The rows of ``name_usage`` with each name's ``canonical_name`` and ``match_kind``.
 
     The canonical name is the most used spelling of the short form; its own kind is ``canonical``.
     """
-    names = materialize(_name_usage(life, deaths, vaccinations))
-    places = _places(names)
-    targets = places.select("key", "spelling").join(_short_forms(places), "key", "left")
-    kind = (
-        F.when(F.col("short_spelling").isNotNull(), "long_form")
-        .when(F.col("name") == F.col("spelling"), "canonical")
+    names = materialize(usage)
+    places = materialize(places_of(names))
+    links = materialize(_judged_pairs(places).where(F.col("doubt").isNull()))
+    # A mistyped long form takes two links to reach the short form.
+    onward = links.select("key", "target_name").toDF("target_key", "final_name")
+    resolved = links.join(onward, "target_key", "left").select(
+        "key", "kind", F.coalesce("final_name", "target_name").alias("target_name")
+    )
+    targets = places.select("key", "spelling").join(resolved, "key", "left")
+    own_kind = (
+        F.when(F.col("name") == F.col("spelling"), "canonical")
         .when(F.col("is_miscut"), "miscut_key")
         .otherwise("spelling")
     )
     return join_groups(names, targets, ["key"]).select(
+        *names.columns,
+        F.coalesce("target_name", "spelling").alias("canonical_name"),
+        F.coalesce("kind", own_kind).alias("match_kind"),
+    )
+
+
+def doubtful_pairs(usage: DataFrame) -> DataFrame:
+    """The pairs of similar names that ``link_names`` leaves apart, each with its ``doubt``."""
+    doubtful = _judged_pairs(materialize(places_of(usage))).where(F.col("doubt").isNotNull())
+    return doubtful.select(
         "name",
-        F.coalesce("short_spelling", "spelling").alias("canonical_name"),
-        kind.alias("match_kind"),
-        *(f"{panel}_rows" for panel in _PANELS),
+        F.col("target_name").alias("candidate_name"),
+        F.col("kind").alias("match_kind"),
+        "doubt",
     )
 
 
@@ -60,84 +83,90 @@ def with_canonical_names(rows: DataFrame, column: str, links: DataFrame) -> Data
     return renamed.withColumn(column, F.coalesce("canonical_name", column)).drop("canonical_name")
 
 
-def _name_usage(life: DataFrame, deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Each distinct name with its key, and its number of rows and span of periods in each panel."""
-    yearly = life.groupBy(F.col("country").alias("name")).agg(
-        *_usage("life", F.col("year")), F.count_if(is_miscut()).alias("miscut_rows")
+def _judged_pairs(places: DataFrame) -> DataFrame:
+    """Each place beside each one that it might stand for; ``doubt`` is null if it does."""
+    own, target, is_typo = F.col(_OWN), F.col(_TARGET), F.col("kind") == "typo"
+    countries = places.where("is_country")
+    apart = F.abs(own["log_population"] - target["log_population"])
+    same_population = F.coalesce(apart <= math.log(_SAME_POPULATION), F.lit(False))
+    side_by_side = [
+        _side_by_side(own["extents"][table], target["extents"][table])
+        for table in places.schema["extents"].dataType.names
+    ]
+    disproof = F.when(apart > math.log(_OTHER_POPULATION), "populations_differ").when(
+        reduce(operator.or_, side_by_side), "reported_side_by_side"
+    )
+    is_supported = F.when(is_typo, same_population | _fills_a_gap(own, target)).otherwise(
+        ~has_distinguishing_title(own["words"])
     )
-    daily = [
-        rows.groupBy(F.col("location").alias("name")).agg(
-            *_usage(panel, F.unix_date("date")),
-            F.count_if(F.col("continent").isNull()).alias("rollup_rows"),
+    # A short name can have only one long form, and a slip can be of only one name.
+    contested = F.concat("kind", F.when(is_typo, own["key"]).otherwise(target["key"]))
+    pairs = (
+        _long_form_pairs(countries)
+        .union(_typo_pairs(countries))
+        .select(
+            "kind",
+            own["key"].alias("key"),
+            own["spelling"].alias("name"),
+            target["key"].alias("target_key"),
+            target["spelling"].alias("target_name"),
+            disproof.alias("disproof"),
+            is_supported.alias("is_supported"),
+            contested.alias("contested"),
         )
-        for panel, rows in (("death", deaths), ("vaccination", vaccinations))
-    ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), daily, yearly)
-    counts = [column for column in stacked.columns if column.endswith("_rows")]
-    bounds = [column for column in stacked.columns if column.endswith(("_first", "_last"))]
-    century = F.when(F.col("is_miscut"), 2).otherwise(0)
-    return (
-        stacked.where(F.col("name").isNotNull())
-        .groupBy("name")
-        .agg(*(F.sum(c).alias(c) for c in counts), *(F.max(c).alias(c) for c in bounds))
-        .fillna(0, counts)
-        .withColumn("rows", sum(F.col(f"{panel}_rows") for panel in _PANELS))
-        .withColumn("is_miscut", F.col("miscut_rows") == F.col("rows"))
-        .withColumn("folded", folded(F.left("name", F.length("name") - century)))
-        .withColumn("key", name_key(F.col("folded")))
     )
+    claims = pairs.groupBy("contested").agg(F.count_if(F.col("disproof").isNull()).alias("claims"))
+    doubt = F.coalesce(
+        "disproof",
+        F.when(F.col("claims") > 1, "rival_candidates"),
+        F.when(~F.col("is_supported"), "no_evidence"),
+    )
+    return join_groups(pairs, claims, ["contested"]).withColumn("doubt", doubt)
 
 
-def _usage(panel: str, period: Column) -> list[Column]:
-    return [
-        F.count("*").alias(f"{panel}_rows"),
-        F.min(period).alias(f"{panel}_first"),
-        F.max(period).alias(f"{panel}_last"),
-    ]
+def _long_form_pairs(places: DataFrame) -> DataFrame:
+    short_key, place = name_key(short_form(F.col("words"))), F.struct("*")
+    longs = places.select(short_key.alias("key"), place.alias(_OWN))
+    shorts = places.where(short_key.isNull()).select("key", place.alias(_TARGET))
+    return longs.join(shorts, "key").select(F.lit("long_form").alias("kind"), _OWN, _TARGET)
 
 
-def _places(names: DataFrame) -> DataFrame:
-    """One row per key, with its preferred spelling and its span of periods in each panel."""
-    name = F.col("name")
-    looks_tidy = (name == F.trim(name)) & (name != F.upper(name)) & (name != F.lower(name))
-    preferred = F.max(F.struct(~F.col("is_miscut"), "rows", looks_tidy, "name", "folded"))
-    spans = [
-        F.struct(F.min(f"{panel}_first").alias("first"), F.max(f"{panel}_last").alias("last"))
-        for panel in _PANELS
-    ]
-    return names.groupBy("key").agg(
-        preferred["name"].alias("spelling"),
-        preferred["folded"].alias("folded"),
-        (F.sum("rollup_rows") * 2 < F.sum("rows")).alias("is_country"),
-        F.array(spans).alias("spans"),
+def _typo_pairs(places: DataFrame) -> DataFrame:
+    """Each place with those of over twice its rows whose key is one slip from its own.
+
+    A slip adds, drops or changes a letter, or swaps two. Either way both keys are equal once each
+    has lost a letter at most, so those shortened keys are what is joined.
+    """
+    key, own, target = F.col("key"), F.col(_OWN), F.col(_TARGET)
+    shortened = F.transform(
+        F.sequence(F.lit(0), F.length(key)),
+        lambda kept: F.xxhash64(
+            F.concat(F.left(key, kept), F.substr(key, kept + 2)), F.regexp_replace(key, r"\D", "")
+        ),
+    )
+    variants = places.where(F.length(key) >= _MIN_TYPO_LETTERS).select(
+        F.struct("*").alias(_OWN), F.explode(F.array_distinct(shortened)).alias("variant")
+    )
+    letters = [F.sort_array(F.split(side["key"], "")) for side in (own, target)]
+    return (
+        variants.join(variants.withColumnRenamed(_OWN, _TARGET).hint("merge"), "variant")
+        .where(own["rows"] * 2 < target["rows"])
+        .where((F.levenshtein(own["key"], target["key"], 1) == 1) | (letters[0] == letters[1]))
+        .select(F.lit("typo").alias("kind"), _OWN, _TARGET)
+        .distinct()
     )
 
 
-def _short_forms(places: DataFrame) -> DataFrame:
-    """For each ``key`` that is the long form of another, that one's ``short_spelling``."""
-    countries = places.where("is_country").withColumn("parts", part_keys(F.col("folded")))
-    shorts = countries.where(F.size("parts") == 0).select(
-        F.col("key").alias("part"),
-        F.col("spelling").alias("short_spelling"),
-        F.col("spans").alias("short_spans"),
-    )
-    longs = countries.select("key", "spans", F.explode("parts").alias("part"))
-    links = join_groups(longs, shorts, ["part"]).where(~_overlap("spans", "short_spans"))
-    return _only_partner(_only_partner(links, "short_spelling", "key"), "key", "short_spelling")
-
-
-def _overlap(spans: str, other_spans: str) -> Column:
-    """Whether some panel reports on both places side by side. One stray period does not count."""
-    pairs = [(F.col(spans)[i], F.col(other_spans)[i]) for i in range(len(_PANELS))]
-    shared = [
-        all_known(a["first"], b["first"])
-        & (F.greatest(a["first"], b["first"]) < F.least(a["last"], b["last"]))
-        for a, b in pairs
-    ]
-    return reduce(operator.or_, shared)
+def _side_by_side(own: Column, other: Column) -> Column:
+    """Whether a table reports on both places at length, over the same periods."""
+    shared = F.least(own["last"], other["last"]) - F.greatest(own["first"], other["first"]) + 1
+    fewer, more = F.least(own["rows"], other["rows"]), F.greatest(own["rows"], other["rows"])
+    return (F.least(shared, fewer) >= _MIN_SHARED_PERIODS) & (fewer * 4 >= more)
 
 
-def _only_partner(links: DataFrame, side: str, partner: str) -> DataFrame:
-    """The links whose value in ``side`` has exactly one partner."""
-    counted = links.groupBy(side).agg(F.min(partner).alias(partner), F.count("*").alias("partners"))
-    return counted.where(F.col("partners") == 1).drop("partners")
+def _fills_a_gap(own: Column, other: Column) -> Column:
+    """Whether a name has only years, and just such that the other's series skips."""
+    inner, outer = own["extents"]["life"], other["extents"]["life"]
+    within = (outer["first"] < inner["first"]) & (inner["last"] < outer["last"])
+    skipped = own["years"].bitwiseAND(other["years"]) == 0
+    return F.coalesce((own["rows"] == inner["rows"]) & within & skipped, F.lit(False))

@@ -2,15 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.longevity import reports
-from vitalpanel.places import comparison, linking
-from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS
+from vitalpanel.epidemic.coverage import latest_figures
+from vitalpanel.longevity import cleaning, reports
+from vitalpanel.places import comparison, linking, outcomes
+from vitalpanel.places.usage import name_usage
+from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, POPULATION_ESTIMATES, VACCINATIONS, Input
+
+_LINK = ("name", "canonical_name", "match_kind")
+_ROW_COUNTS = ("life_rows", "death_rows", "vaccination_rows")
 
 
 def country_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place name in the three panels, with the canonical name that it is linked to."""
-    panels = [source.read(spark, data_dir) for source in (LIFE_PANEL, DEATHS, VACCINATIONS)]
-    return linking.link_names(*panels)
+    return linking.link_names(_name_usage(spark, data_dir)).select(*_LINK, *_ROW_COUNTS)
+
+
+def population_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same links with the names of the outside population estimates taking part."""
+    usage = _name_usage(spark, data_dir, estimate=POPULATION_ESTIMATES)
+    return linking.link_names(usage).select(*_LINK, *_ROW_COUNTS, "estimate_rows")
+
+
+def place_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar names in the panels and estimates that were left apart, and why, for review."""
+    return linking.doubtful_pairs(_name_usage(spark, data_dir, estimate=POPULATION_ESTIMATES))
 
 
 def life_cross_source_comparison(
@@ -29,3 +44,21 @@ def life_cross_source_linked(
     life = linking.with_canonical_names(LIFE_PANEL.read(spark, data_dir), "country", links)
     daily = linking.with_canonical_names(VACCINATIONS.read(spark, data_dir), "location", links)
     return comparison.compare_sources(life, daily, year)
+
+
+def covid_outcomes_by_development(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = reports.YEAR,
+    threshold: int = reports.GDP_THRESHOLD,
+) -> DataFrame:
+    """Cases, deaths and vaccination per head in developed, developing, rich and poor countries."""
+    latest = latest_figures(DEATHS.read(spark, data_dir), VACCINATIONS.read(spark, data_dir))
+    cleaned = cleaning.clean(LIFE_PANEL.read(spark, data_dir))
+    return outcomes.outcomes_by_development(latest, cleaned, year, threshold)
+
+
+def _name_usage(spark: SparkSession, data_dir: str, **further: Input) -> DataFrame:
+    sources = {"death": DEATHS, "vaccination": VACCINATIONS, **further}
+    dated = {table: source.read(spark, data_dir) for table, source in sources.items()}
+    return name_usage(LIFE_PANEL.read(spark, data_dir), dated)
