@@ -1,17 +1,20 @@
 """The epidemic queries, each reading its inputs from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalpanel.epidemic import (
     audits,
     cases,
+    cleaning,
     coverage,
     estimates,
     indicators,
+    lags,
     uptake,
     vaccination,
 )
-from vitalpanel.sources.inputs import DEATHS, VACCINATIONS
+from vitalpanel.sources.inputs import DEATHS, POPULATION_ESTIMATES, VACCINATIONS
 
 
 def covid_deaths_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,5 +174,24 @@ def covid_uptake_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return uptake.uptake_curves(VACCINATIONS.read(spark, data_dir))
 
 
+def covid_case_death_lag(
+    spark: SparkSession, data_dir: str, max_lag_days: int = lags.MAX_LAG_DAYS
+) -> DataFrame:
+    """By how many days each country's deaths trail its cases, and the fatality after that delay."""
+    return lags.case_death_lags(DEATHS.read(spark, data_dir), max_lag_days)
+
+
+def covid_population_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily row with a usable population, if need be its location's nearest known one."""
+    deaths, vaccinations = (
+        source.read(spark, data_dir).select(
+            F.lit(source.name).alias("source_table"), "area_code", "location", "date", "population"
+        )
+        for source in (DEATHS, VACCINATIONS)
+    )
+    estimated = POPULATION_ESTIMATES.read(spark, data_dir)
+    return cleaning.repair_population(deaths.union(vaccinations), estimated)
+
+
 def _both_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return DEATHS.read(spark, data_dir), VACCINATIONS.read(spark, data_dir)

@@ -237,3 +237,50 @@ SELECT s.*, r.cases AS rollup_cases, r.cases - s.country_cases AS difference
 FROM sums s
 LEFT JOIN reports r ON r.continent IS NULL AND r.location = s.continent AND r.date = s.date
 """
+
+COVID_POPULATION_REPAIR = """
+WITH daily AS (
+    SELECT 'covid_deaths' AS source_table, area_code, location, date, population FROM covid_deaths
+    UNION ALL
+    SELECT 'covid_vaccinations', area_code, location, date, population FROM covid_vaccinations
+),
+donors AS (
+    SELECT location, date, population FROM daily WHERE population > 0 AND date IS NOT NULL
+    UNION
+    SELECT location, date, population FROM population_estimates
+    WHERE population > 0 AND date IS NOT NULL
+),
+needy AS (
+    SELECT DISTINCT location, date FROM daily
+    WHERE coalesce(population, 0) <= 0 AND date IS NOT NULL
+),
+nearest AS (
+    SELECT location, n.date, d.population AS donated, d.date AS donor_date
+    FROM needy n JOIN donors d USING (location)
+    QUALIFY row_number() OVER (
+        PARTITION BY location, n.date ORDER BY abs(d.date - n.date), d.date, d.population DESC) = 1
+)
+SELECT daily.*, if(population > 0, population, donated) AS repaired_population,
+       if(population > 0, NULL, donor_date) AS donor_date
+FROM daily LEFT JOIN nearest USING (location, date)
+"""
+
+COVID_CASE_DEATH_LAG = f"""
+WITH days AS ({COUNTRY_DAYS}),
+weeks AS (
+    SELECT location, d.date, if(count(e.new_cases) = 7, sum(e.new_cases), NULL) AS cases,
+           if(count(e.new_deaths) = 7, sum(e.new_deaths), NULL) AS deaths
+    FROM days d JOIN days e USING (location) WHERE d.date - e.date BETWEEN 0 AND 6 GROUP BY ALL
+),
+lags AS (
+    SELECT location, (d.date - c.date)::INTEGER AS lag_days, count(*) AS pair_count,
+           corr(c.cases, d.deaths) AS correlation,
+           {percent("sum(d.deaths)", "sum(c.cases)")} AS lagged_death_percentage
+    FROM weeks c JOIN weeks d USING (location)
+    WHERE d.date - c.date BETWEEN 0 AND 28 AND c.cases IS NOT NULL AND d.deaths IS NOT NULL
+    GROUP BY location, lag_days
+    HAVING count(*) >= 60 AND count(DISTINCT c.cases) > 1 AND count(DISTINCT d.deaths) > 1
+),
+best AS (FROM lags QUALIFY max(correlation) OVER (PARTITION BY location) - correlation <= 1e-9)
+FROM best QUALIFY lag_days = min(lag_days) OVER (PARTITION BY location)
+"""

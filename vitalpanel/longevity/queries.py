@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalpanel.longevity import audits, cleaning, estimates, fits, peers, reports
+from vitalpanel.longevity import audits, cleaning, contrasts, estimates, fits, peers, reports
 from vitalpanel.operators import labels
 from vitalpanel.operators.profile import profile_columns
 from vitalpanel.sources.inputs import LIFE_PANEL
@@ -246,6 +246,30 @@ def life_country_clusters(
     return peers.peer_groups(_reported(spark, data_dir), groups)
 
 
+def life_status_spread(
+    spark: SparkSession, data_dir: str, long_life: float = contrasts.LONG_LIFE
+) -> DataFrame:
+    """How life expectancy is spread over the countries of each status, with the mean GDP."""
+    return contrasts.status_spread(_cleaned(spark, data_dir), long_life)
+
+
+def life_below_world_mean(
+    spark: SparkSession, data_dir: str, year: int = reports.YEAR
+) -> DataFrame:
+    """Which countries lie below the world's mean, and which the GDP comparison has to leave out."""
+    return contrasts.against_world_mean(_cleaned(spark, data_dir), year)
+
+
+def life_pandemic_mortality(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = contrasts.FIRST_PANDEMIC_YEAR,
+    last_year: int = contrasts.LAST_PANDEMIC_YEAR,
+) -> DataFrame:
+    """Whether each country's adult mortality rose in the pandemic years."""
+    return contrasts.mortality_in_period(_reported(spark, data_dir), first_year, last_year)
+
+
 def _deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.deduplicate(LIFE_PANEL.read(spark, data_dir))
 

@@ -293,3 +293,42 @@ SELECT country, count(*) AS observation_count, regr_slope(life, year) AS yearly_
        regr_intercept(life, year::BIGINT - 2030) AS projected_life
 FROM observed GROUP BY country HAVING count(*) >= 2
 """
+
+LIFE_STATUS_SPREAD = f"""{STEPS},
+counted AS (FROM cleaned WHERE country IS NOT NULL AND life_expectancy > 0),
+means AS (SELECT status, {mean("life_expectancy", 1)} AS life FROM counted GROUP BY status, country)
+SELECT status, count(*) AS country_count, count(*) FILTER (life >= 70) AS long_lived_count,
+       min(life) AS min_life, quantile_cont(life, 0.25) AS q1_life, median(life) AS median_life,
+       quantile_cont(life, 0.75) AS q3_life, max(life) AS max_life,
+       (SELECT avg(gdp) FROM counted c
+        WHERE c.status IS NOT DISTINCT FROM means.status AND gdp > 0) AS avg_gdp
+FROM means GROUP BY status
+"""
+
+LIFE_BELOW_WORLD_MEAN = f"""{STEPS},
+countries AS (
+    SELECT country, count(*) FILTER (gdp = 0) AS zero_gdp_rows,
+           (SELECT {mean("life_expectancy", 2)} FROM cleaned WHERE life_expectancy <> 0)
+               AS world_mean
+    FROM cleaned WHERE country IS NOT NULL GROUP BY country
+)
+SELECT country, life_expectancy, gdp, world_mean,
+       nullif(life_expectancy, 0) < world_mean AS below_mean,
+       CASE WHEN row_id IS NULL THEN 'no_row'
+            WHEN coalesce(life_expectancy, 0) = 0 THEN 'life_unknown'
+            WHEN coalesce(gdp, 0) = 0 THEN 'gdp_unknown' END AS drop_reason,
+       zero_gdp_rows
+FROM countries LEFT JOIN (FROM cleaned WHERE year = 2022) USING (country)
+"""
+
+LIFE_PANDEMIC_MORTALITY = f"""{STEPS}
+SELECT country, count(*) FILTER (year < 2020) AS years_before,
+       avg(adult_mortality) FILTER (year < 2020) AS avg_before,
+       count(*) FILTER (year >= 2020) AS years_during,
+       avg(adult_mortality) FILTER (year >= 2020) AS avg_during,
+       avg_during / nullif(avg_before, 0) AS mortality_ratio,
+       max(adult_mortality) FILTER (year = 2019) AS prior_year_mortality,
+       avg_during > prior_year_mortality AS has_risen
+FROM kept WHERE country IS NOT NULL AND year <= 2022 AND adult_mortality IS NOT NULL
+GROUP BY country
+"""
