@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "nul\0in the\0 middle\0",
     "no\N{NO-BREAK SPACE}break\N{LINE SEPARATOR}and\x1cother\x85spaces ",
     "Größe ÉCOLE İstanbul ΟΔΟΣ e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}x",
-    "日本語のテキスト、中文。 한국어 \N{GRINNING FACE}\U0001f9d1‍\U0001f680 ٣٤٥ Ⅷ ½",
+    "日本語のテキスト、中文。 한국어 \N{GRINNING FACE}\U0001f9d1\u200d\U0001f680 ٣٤٥ Ⅷ ½",
     "it's we'll they'RE 'tis ''s don't's '",
     "before<|endoftext|> after <|endoftext|><|endoftext|><|startoftext|> <|ENDOFTEXT|>",
 ]

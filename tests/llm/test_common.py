@@ -45,7 +45,7 @@ def test_stored_tables_lie_in_the_shared_folder(spark):
 
 
 def test_a_key_with_half_of_the_rows_is_joined_in_many_tasks(spark):
-    rows = spark.range(8000).withColumn("key", F.when(F.col("id") < 4000, -1).otherwise(F.col("id")))
+    rows = spark.range(8000).selectExpr("id", "if(id < 4000, -1, id) AS key")
     groups = store(rows.groupBy("key").agg(F.count("*").alias("size")))
     with settings(spark, UNMERGED_PARTITIONS):
         joined = join_groups(rows, groups, ["key"])

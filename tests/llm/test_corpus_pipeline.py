@@ -43,7 +43,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, medium_dir):
     assert texts[1].startswith("write to ") and texts[1].endswith(".org")
     assert "someone" not in texts[1] and lengths[1] == len(texts[1])
     tokenizer = Tokenizer.from_file(str(tokenizer_path(PACKING_TOKENIZER)))
-    expected = [n for t in texts for n in [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]]
+    encoded = [tokenizer.encode(text or "", add_special_tokens=False) for text in texts]
+    expected = [n for document in encoded for n in [*document.ids, 0]]
     packed = b"".join(ids for _, ids in by_id(pieces, "piece", "token_ids"))
     assert packed == struct.pack(f"<{len(expected)}I", *expected)
 

@@ -31,7 +31,8 @@ def test_keys_are_measured_in_code_points_and_only_ascii_is_folded(spark):
 
 
 def test_the_threshold_counts_documents_and_not_rows_or_lines(spark):
-    rows = [(1, "two\nthree"), (2, "two\ntwo\nthree"), (2, "three\ntwo"), (3, "three"), (None, "two")]
+    rows = [(1, "two\nthree"), (2, "two\ntwo\nthree"), (2, "three\ntwo"), (3, "three")]
+    rows.append((None, "two"))
     result = drop_repeated_lines(rows_of(spark, rows), min_documents=3, min_length=1)
     assert by_id(result, "text") == [("two\nthree",), ("two",), ("two\ntwo",), ("",), ("two",)]
 

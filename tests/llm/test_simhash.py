@@ -81,7 +81,7 @@ def test_a_dense_cloud_is_compared_in_tiles_without_losing_a_link(spark, max_dis
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "The same text"), (3, "The same text"), (9, "the same\ntext"), (None, "the same text")]
+    rows = [*[(3, "The same text")] * 2, (9, "the same\ntext"), (None, "the same text")]
     assert by_id(drop_near_duplicates(rows_of(spark, rows)), "doc_id") == [(3,), (None,)]
 
 

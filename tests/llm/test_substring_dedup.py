@@ -37,7 +37,8 @@ def patchwork(window):
 def test_it_removes_what_a_comparison_of_all_windows_removes(spark, window, levels):
     texts = patchwork(window)
     result = drop_repeated_passages(documents(spark, texts), window, levels)
-    found = [(words_of(text), *rest) for text, *rest in by_id(result, "text", "n_words", "n_removed")]
+    rows = by_id(result, "text", "n_words", "n_removed")
+    found = [(words_of(text), *counts) for text, *counts in rows]
     assert found == brute_force(texts, window)
     assert sum(0 < removed < count for _, count, removed in found) > 10
 

@@ -90,7 +90,7 @@ def test_held_out_labels_are_predicted_well_and_never_read(spark, medium_dir, da
     assert (predicted != actual).sum() < 0.5 * actual.sum()
     assert "Exchange" not in final_plan(scores)
 
-    flipped = F.when(F.col("doc_id").isin(held_out.tolist()), 1 - F.col("toxic"))
-    labels.withColumn("toxic", flipped.otherwise(F.col("toxic"))).write.parquet(LABELS.path(data_dir))
+    flip = F.col("doc_id").isin(held_out.tolist()).cast("int")
+    labels.withColumn("toxic", F.col("toxic").bitwiseXOR(flip)).write.parquet(LABELS.path(data_dir))
     DOCUMENTS.read(spark, medium_dir).drop("lang", "source").write.parquet(DOCUMENTS.path(data_dir))
     assert np.allclose(by_id(toxicity_scores(spark, data_dir), "score"), by_id(scores, "score"))

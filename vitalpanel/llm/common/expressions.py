@@ -1,7 +1,6 @@
 """Column expressions on texts."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,11 +21,3 @@ def lower_ascii(text: Column) -> Column:
     is_ascii = F.length(text) == F.octet_length(text)
     letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once.
-
-    An expression that is merely mentioned inside a lambda is computed again for every element.
-    """
-    return F.transform(F.array(value), lambda computed: body(computed))[0]

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalpanel.functions.columns import let
 from vitalpanel.llm.common.components import LINKS, Forest, connected_components
-from vitalpanel.llm.common.expressions import let
 from vitalpanel.llm.common.tables import deal_into_tiles, join_groups, store, with_findings
 from vitalpanel.operators.ranking import with_position
 

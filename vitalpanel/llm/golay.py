@@ -2,8 +2,8 @@
 
 The binary Golay code is perfect: every 23-bit word lies within three bits of exactly one of its
 4,096 codewords. A word's *indices* are that codeword's index and every smaller one to which a
-one-bit neighbour decodes, about three in all. Two words that are one bit apart both have the smaller
-of their own two indices.
+one-bit neighbour decodes, about three in all. Two words that are one bit apart both have the
+smaller of their own two indices.
 
 A fingerprint is cut into three segments. Three errors either fall one in each, or leave one segment
 exact and another with one error at most. So the keys are each segment's own bits beside each index

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalpanel.llm.common.expressions import let, lower_ascii, strip_white_space, text_or_empty
+from vitalpanel.functions.columns import let
+from vitalpanel.llm.common.expressions import lower_ascii, strip_white_space, text_or_empty
 from vitalpanel.llm.common.tables import join_groups, store, with_findings
 
 _HASH = ("hash_high", "hash_low")

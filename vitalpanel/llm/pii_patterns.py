@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalpanel.llm.common.expressions import let
+from vitalpanel.functions.columns import let
 
 
 class Format(NamedTuple):
@@ -97,7 +97,7 @@ _PERSON = (
 
 
 def name_parts(text: Column) -> Column:
-    """The ``word`` and ``kind`` of every given name and surname of the persons that a text names."""
+    """The ``word`` and ``kind`` of every given name and surname of the persons in a text."""
 
     def parts(words: Column) -> Column:
         title, given = F.btrim(words[0], F.lit(".")), F.element_at(words, -2)
@@ -107,7 +107,8 @@ def name_parts(text: Column) -> Column:
         )
         surname = F.struct(F.element_at(words, -1).alias("word"), F.lit("surname").alias("kind"))
         both = F.array(F.struct(given.alias("word"), kind.alias("kind")), surname)
-        return F.when(title.isin(_ALL_TITLES) & (F.size(words) == 2), F.array(surname)).otherwise(both)
+        lacks_given_name = title.isin(_ALL_TITLES) & (F.size(words) == 2)
+        return F.when(lacks_given_name, F.array(surname)).otherwise(both)
 
     persons = F.regexp_extract_all(text, F.lit(_PERSON), 0)
     found = F.transform(persons, lambda person: let(F.split(person, " "), parts))

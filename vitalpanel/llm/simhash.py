@@ -83,7 +83,7 @@ def group_fingerprints(
 
 def _verified_links(distinct: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
     # The table is about to grow fifty-fold, so its few files are dealt out to all tasks first.
-    spread = distinct.select("fingerprint", "node").repartition(shuffle_partitions(distinct), "node")
+    spread = distinct.drop("size").repartition(shuffle_partitions(distinct), "node")
     keyed = spread.mapInArrow(_with_keys, "key bigint, fingerprint bigint, node bigint")
     buckets = keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     candidates = join_groups(keyed, store(buckets), ["key"])

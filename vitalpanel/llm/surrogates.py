@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalpanel.llm.common.expressions import let
+from vitalpanel.functions.columns import let
 from vitalpanel.llm.pii_patterns import GIVEN_NAMES, NAME_KINDS
 
 
@@ -25,7 +25,7 @@ class _Script(NamedTuple):
     female_surname_pattern: str
 
 
-# Per script: the letters of invented words, typical endings of names, and how a woman's surname ends.
+# Per script: the letters of invented words, endings of names, and how a woman's surname ends.
 _SCRIPTS = {
     "Cyrillic": _Script("бвгдзклмнпрст", "аеиоу", "на", "мир", "нова", "нов", "[ая]$"),
     "Greek": _Script("βγδζθκλμνπρτφ", "αεηιοω", "να", "νος", "πούλου", "πουλος", "[^ς]$"),
@@ -129,7 +129,7 @@ def _digits(text: Column, dice: _Dice, allowed: dict[int, str] | None = None) ->
     """As many digits as the text is long; ``allowed`` restricts those at some places."""
 
     def replace(_: Column, place: Column) -> Column:
-        special = [F.when(place == n, dice.pick(some, place)) for n, some in (allowed or {}).items()]
+        special = [F.when(place == n, dice.pick(allowed[n], place)) for n in allowed or ()]
         return F.coalesce(*special, dice.pick(string.digits, place))
 
     return _each_character(text, replace)
@@ -183,7 +183,7 @@ def _ipv4(address: Column, dice: _Dice, any_length: Column) -> Column:
 
 
 def _name(bare: Column, kind: Column, attempt: Column, dice: _Dice) -> Column:
-    """A common given name at first; else syllables, more with each attempt, and a fitting ending."""
+    """A common given name at first; else syllables, more with each attempt, and an ending."""
 
     def make(name: str) -> Column:
         script = _SCRIPTS[name]

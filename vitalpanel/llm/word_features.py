@@ -77,9 +77,8 @@ def cue_words(rows: np.ndarray, features: np.ndarray, is_positive: np.ndarray) -
 
 def _hashed_features(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes, each the difference of two running sums over the block."""
-    powers, inverse_powers = (
-        np.cumprod(np.broadcast_to(base, len(codes))) for base in (ODD_MULTIPLIER, _INVERSE_MULTIPLIER)
-    )
+    powers = np.cumprod(np.broadcast_to(ODD_MULTIPLIER, len(codes)))
+    inverse_powers = np.cumprod(np.broadcast_to(_INVERSE_MULTIPLIER, len(codes)))
     sums = np.append(np.uint64(0), np.cumsum(codes * powers))
     before, scale = sums[starts], inverse_powers[starts] * ODD_MULTIPLIER
     features = np.empty((1 + len(_PREFIX_LENGTHS), len(starts)), np.uint64)
@@ -103,7 +102,7 @@ def _overused(
     distinct, which = np.unique(features[order[firsts]], return_inverse=True)
     n_uses, expected = np.bincount(which, uses), uses[positive].sum() / uses.sum()
     share = np.clip(np.bincount(which, uses * positive) / n_uses, 1e-9, 1 - 1e-9)
-    divergence = share * np.log(share / expected) + (1 - share) * np.log((1 - share) / (1 - expected))
+    divergence = sum(p * np.log(p / q) for p, q in ((share, expected), (1 - share, 1 - expected)))
     n_tests = max(np.count_nonzero(np.bincount(which) >= _MIN_CUE_DOCUMENTS), 1)
     return distinct[
         (np.bincount(which, positive) >= _MIN_CUE_DOCUMENTS)
