@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,11 +43,11 @@ _MODULES = (
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
 
 
-def all_queries() -> dict[str, Query]:
+def all_queries(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Query]:
     """The public functions that take a session and a data folder, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -55,8 +56,8 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    arguments = vars(_parser(all_queries(modules)).parse_args(argv))
     query, save_to = arguments.pop("query"), arguments.pop("save")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("vitalpanel").setLevel(logging.INFO)
@@ -67,10 +68,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(n=30, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vitalpanel", description="Run one query or job.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(query=query)
