@@ -5,8 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalpanel.functions.columns import let
-
 
 class Format(NamedTuple):
     """How a kind of entity is written. A ``lead`` belongs to a mention but is not replaced."""
@@ -78,6 +76,9 @@ _TITLES = {
     "given_name": "Dr Prof".split(),
 }
 
+# Words that headings capitalise after a given name, and that are nobody's surname.
+_FUNCTION_WORDS = "And Das Der Die Et For Has In Is Les Los Of On Que The To Und Was With".split()
+
 NAME_KINDS = (*_TITLES, "surname")
 
 _ALL_TITLES = [title for titles in _TITLES.values() for title in titles]
@@ -86,13 +87,16 @@ _NAMES_BY_GENDER = {
     for kind in ("female_name", "male_name")
 }
 _START, _END = rf"(?<![{_CASED}])", rf"(?![{_CASED}])"
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}"
+_NAME = (
+    rf"(?!(?:{'|'.join(_FUNCTION_WORDS)}){_END})"
+    r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}"
+)
 # Only an abbreviated title takes a full stop; after any other it ends the sentence.
 _TITLE = rf"(?:{'|'.join(_ALL_TITLES)})(?:(?<=Dr|Mr|Mrs|Ms|Prof|Sr|Sra|Srta)\.)?"
 _GIVEN = "|".join(name for names in _NAMES_BY_GENDER.values() for name in names)
 _PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? \p{{Lu}}){_START}(?!(\p{{L}}++) \1{_END})"
-    rf"(?:{_TITLE} {_NAME}(?: {_NAME})?|(?:{_GIVEN}) {_NAME}){_END}"
+    rf"(?:(?:{_TITLE} ){{1,3}}+|(?=(?:{_GIVEN}) )){_NAME}(?:(?: \p{{Lu}}\.)? {_NAME}){{0,2}}{_END}"
 )
 
 
@@ -100,19 +104,19 @@ def name_parts(text: Column) -> Column:
     """The ``word`` and ``kind`` of every given name and surname of the persons in a text."""
 
     def parts(words: Column) -> Column:
-        title, given = F.btrim(words[0], F.lit(".")), F.element_at(words, -2)
-        kind = F.coalesce(
-            *(F.when(given.isin(names), kind) for kind, names in _NAMES_BY_GENDER.items()),
-            *(F.when(title.isin(titles), kind) for kind, titles in _TITLES.items()),
-        )
-        surname = F.struct(F.element_at(words, -1).alias("word"), F.lit("surname").alias("kind"))
-        both = F.array(F.struct(given.alias("word"), kind.alias("kind")), surname)
-        lacks_given_name = title.isin(_ALL_TITLES) & (F.size(words) == 2)
-        return F.when(lacks_given_name, F.array(surname)).otherwise(both)
+        names = F.filter(words, lambda word: ~word.isin(_ALL_TITLES) & (F.length(word) > 1))
+        by_first = F.coalesce(_gender(names[0], _NAMES_BY_GENDER), _gender(words[0], _TITLES))
+
+        def part(word: Column, place: Column) -> Column:
+            by_place = F.when(place == F.size(names) - 1, "surname").otherwise(by_first)
+            kind = F.coalesce(_gender(word, _NAMES_BY_GENDER), by_place)
+            return F.struct(word.alias("word"), kind.alias("kind"))
 
-    persons = F.regexp_extract_all(text, F.lit(_PERSON), 0)
-    found = F.transform(persons, lambda person: let(F.split(person, " "), parts))
-    return F.flatten(found)
+        return F.transform(names, part)
+
+    persons = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
+    in_words = F.transform(persons, lambda person: F.split(person, r"\.? "))
+    return F.flatten(F.transform(F.filter(in_words, lambda words: F.size(words) > 1), parts))
 
 
 def mention_pattern(names: Column) -> Column:
@@ -147,3 +151,7 @@ def identity_of(value: Column, kind: Column) -> Column:
         .when(kind == "secret", value)
         .otherwise(F.lower(value))
     )
+
+
+def _gender(word: Column, words_by_kind: dict[str, list[str]]) -> Column:
+    return F.coalesce(*(F.when(word.isin(words), kind) for kind, words in words_by_kind.items()))
