@@ -223,6 +223,37 @@ def test_case_death_lag(given, expect):
         expect("covid_case_death_lag", *found, max_lag_days=longest)
 
 
+def test_monotone_totals(given, expect):
+    days = [(D1, 5, 2), (D2, 20, None), (D2, 1, None), (D3, None, 3), (D4, 12, 1), (None, 0, 0)]
+    rows = [*(("A", *day) for day in days), ("B", D5, 0, 0)]
+    given(DEATHS, "location date total_cases total_deaths", *rows)
+    expect(
+        "covid_monotone_totals",
+        *[("A", D1, 5, 2, 5, 1), ("A", D2, 20, None, 12, None), ("A", D3, None, 3, None, 1)],
+        *[("A", D4, 12, 1, 12, 1), ("B", D5, 0, 0, 0, 0)],
+    )
+
+
+def test_waves_of_a_country_that_reports_weekly(given, expect):
+    weeks = [D1 + timedelta(weeks=n) for n in range(6)]
+    rows = [("N", "A", day, 100_000, n) for day, n in zip(weeks, [10, 60, 90, 90, 20, 55])]
+    given(DEATHS, "continent location date population new_cases", *rows, (None, "World", D1, 1, 1))
+    expect("covid_waves", ("A", 1, *weeks[1:4], 90.0), ("A", 2, *[weeks[5]] * 3, 55.0))
+    expect("covid_waves", ("A", 1, weeks[1], weeks[2], weeks[5], 90.0), incidence=15)
+
+
+def test_revision_impact(given, expect):
+    early, late = datetime(2021, 2, 1), datetime(2021, 3, 1)
+    given(DEATHS, "location date new_cases new_deaths", *[("A", D1, 10, 1)] * 2, ("B", D1, 7, 7))
+    given(
+        REVISIONS,
+        "revision_id issued_at location date new_cases new_deaths",
+        *[(1, late, "A", D1, 12, None), (2, early, "A", D1, 99, 99), (3, late, "A", None, 5, 5)],
+        *[(4, late, "A", D2, 3, 1)] * 2,
+    )
+    expect("covid_revision_impact", ("A", 1, 1, -5, -1))
+
+
 def test_revision_delays_with_another_limit(given, expect):
     sunday = datetime(2021, 1, 10, 23)
     messages = [(day.day, sunday, "A", day) for day in (D1, D1, D6, D7)]
@@ -312,6 +343,14 @@ def test_series_with_other_parameters(yearly_panel, expect):
     expect("life_pandemic_mortality", ("A", 0, None, 1, 100.0, None, None, None), last_year=2020)
 
 
+def test_outlier_years(given, expect):
+    lives = ["60.1", "6.1", "70.1", "60.1", "0", "", "61"]
+    rows = [*(("A", 2010 + n, life) for n, life in enumerate(lives)), ("B", 1, "5"), ("B", 2, "80")]
+    given(LIFE_PANEL, "country year life_expectancy", *rows)
+    expect("life_outlier_years", (1, "A", 2011, 6.1, 60.1))
+    expect("life_outlier_years", (1, "A", 2011, 6.1, 60.1), (2, "A", 2012, 70.1, 60.1), distance=9)
+
+
 def test_spread_and_world_mean(yearly_panel, expect):
     expect(
         "life_status_spread",

@@ -10,6 +10,8 @@ from vitalpanel.operators.skew import sort_spreading_ties
 
 # The default pattern of the case-fatality report, meant to find the United States.
 LOCATION_PATTERN = "%states%"
+# Cases in seven days per 100,000 inhabitants from which a country counts as in a wave.
+WAVE_INCIDENCE = 50.0
 
 
 def in_day_order(rows: DataFrame) -> DataFrame:
@@ -127,3 +129,26 @@ def seven_day_incidence(deaths: DataFrame) -> DataFrame:
         .withColumn("cases_per_100k", rate("cases_7d", "population", 100_000))
         .drop("population")
     )
+
+
+def waves(deaths: DataFrame, incidence: float = WAVE_INCIDENCE) -> DataFrame:
+    """Each country's waves, numbered from 1, with their first, worst and last day.
+
+    A day is in a wave if its ``seven_day_incidence`` reaches the given one. A wave ends only after
+    seven days in a row that are not, so that neither a dip nor weekly reporting splits it.
+    """
+    in_order, per_100k = Window.partitionBy("location").orderBy("date"), F.col("cases_per_100k")
+    goes_on = F.datediff("date", F.lag("date").over(in_order)) <= 7
+    return (
+        seven_day_incidence(deaths)
+        .where((F.col("cases_7d") > 0) & (per_100k >= incidence))
+        .withColumn("begins", F.when(goes_on, 0).otherwise(1))
+        .withColumn("wave", F.sum("begins").over(in_order))
+        .groupBy("location", "wave")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.min(F.struct(-per_100k, "date"))["date"].alias("peak_date"),
+            F.max("date").alias("last_date"),
+            F.max(per_100k).alias("peak_cases_per_100k"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalpanel.epidemic.panels import DAY, countries, keyed
+from vitalpanel.epidemic.panels import DAY, countries, keyed, one_row_per_day
 from vitalpanel.functions.columns import all_known
 from vitalpanel.functions.parsing import parse_count
 from vitalpanel.operators.joins import join_groups
@@ -76,5 +76,20 @@ def repair_population(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return repaired.unionByName(others, allowMissingColumns=True)
 
 
+def monotone_totals(deaths: DataFrame) -> DataFrame:
+    """Each reported day's cumulative counts, and versions of them that never fall.
+
+    A total falls when a location withdraws what it had counted, so the later figure is believed:
+    a known total is lowered to the smallest one reported on or after its day.
+    """
+    totals = ("total_cases", "total_deaths")
+    from_now_on = Window.partitionBy("location").orderBy(F.desc("date"))
+    lowered = {
+        f"repaired_{total}": F.when(all_known(total), F.min(total).over(from_now_on))
+        for total in totals
+    }
+    return one_row_per_day(deaths, *totals).withColumns(lowered)
+
+
 def _usable_population() -> Column:
     return F.when(F.col("population") > 0, F.col("population"))

@@ -11,10 +11,11 @@ from vitalpanel.epidemic import (
     estimates,
     indicators,
     lags,
+    revisions,
     uptake,
     vaccination,
 )
-from vitalpanel.sources.inputs import DEATHS, POPULATION_ESTIMATES, VACCINATIONS
+from vitalpanel.sources.inputs import DEATHS, POPULATION_ESTIMATES, REVISIONS, VACCINATIONS
 
 
 def covid_deaths_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,5 +194,22 @@ def covid_population_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.repair_population(deaths.union(vaccinations), estimated)
 
 
+def covid_monotone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's cumulative counts, lowered to later corrections so that they never fall."""
+    return cleaning.monotone_totals(DEATHS.read(spark, data_dir))
+
+
+def covid_waves(
+    spark: SparkSession, data_dir: str, incidence: float = cases.WAVE_INCIDENCE
+) -> DataFrame:
+    """When each wave of infections began, peaked and ended in each country."""
+    return cases.waves(DEATHS.read(spark, data_dir), incidence)
+
+
+def covid_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the feed of revisions would change in each location, before it is merged."""
+    return revisions.impact(DEATHS.read(spark, data_dir), REVISIONS.read(spark, data_dir))
+
+
 def _both_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return DEATHS.read(spark, data_dir), VACCINATIONS.read(spark, data_dir)

@@ -28,6 +28,32 @@ def without_key(revisions: DataFrame) -> DataFrame:
     return revisions.where(~all_known(*DAY))
 
 
+def impact(deaths: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per revised location, what merging the feed would do to its days, cases and deaths.
+
+    The changes are to the sums over all its rows, in which an unknown figure counts as 0. The old
+    rows enter their day's group with a minus sign, so no join is needed.
+    """
+    figures, is_winner = ("new_cases", "new_deaths"), F.col("revision_id").isNotNull()
+    sign = F.when(is_winner, 1).otherwise(-1)
+    rows = _winners(keyed(revisions)).unionByName(keyed(deaths), allowMissingColumns=True)
+    days = rows.groupBy(*DAY).agg(
+        F.max(is_winner).alias("is_revised"),
+        F.min(is_winner).alias("is_new"),
+        *(F.sum(F.zeroifnull(figure) * sign).alias(figure) for figure in figures),
+    )
+    return (
+        days.where("is_revised")
+        .groupBy("location")
+        .agg(
+            F.count_if(~F.col("is_new")).alias("replaced_days"),
+            F.count_if("is_new").alias("added_days"),
+            F.sum("new_cases").alias("case_change"),
+            F.sum("new_deaths").alias("death_change"),
+        )
+    )
+
+
 def totals_by_month(deaths: DataFrame, revisions: DataFrame) -> DataFrame:
     """The worldwide totals as they stood at the end of each month in which revisions were issued.
 

@@ -284,3 +284,44 @@ lags AS (
 best AS (FROM lags QUALIFY max(correlation) OVER (PARTITION BY location) - correlation <= 1e-9)
 FROM best QUALIFY lag_days = min(lag_days) OVER (PARTITION BY location)
 """
+
+COVID_MONOTONE_TOTALS = f"""
+WITH days AS (
+    SELECT location, date, max(total_cases) AS total_cases, max(total_deaths) AS total_deaths
+    FROM covid_deaths WHERE {HAS_KEY} GROUP BY ALL
+)
+SELECT d.*, if(d.total_cases ISNULL, NULL, min(later.total_cases)) AS repaired_total_cases,
+       if(d.total_deaths ISNULL, NULL, min(later.total_deaths)) AS repaired_total_deaths
+FROM days d JOIN days later ON later.location = d.location AND later.date >= d.date
+GROUP BY d.location, d.date, d.total_cases, d.total_deaths
+"""
+
+COVID_WAVES = f"""
+WITH high AS (FROM ({COVID_SEVEN_DAY_INCIDENCE}) WHERE cases_7d > 0 AND cases_per_100k >= 50),
+firsts AS (
+    FROM high d ANTI JOIN high e ON e.location = d.location AND d.date - e.date BETWEEN 1 AND 7
+),
+numbered AS (
+    SELECT d.location, d.date, d.cases_per_100k, count(*) AS wave
+    FROM high d JOIN firsts f ON f.location = d.location AND f.date <= d.date GROUP BY ALL
+)
+SELECT location, wave, min(date) AS first_date,
+       first(date ORDER BY cases_per_100k DESC, date) AS peak_date, max(date) AS last_date,
+       max(cases_per_100k) AS peak_cases_per_100k
+FROM numbered GROUP BY location, wave
+"""
+
+COVID_REVISION_IMPACT = f"""
+WITH winners AS (
+    FROM covid_revisions WHERE {HAS_KEY} QUALIFY row_number() OVER (
+        PARTITION BY location, date ORDER BY issued_at DESC, revision_id DESC) = 1
+),
+stored AS (
+    SELECT location, date, count(*) AS n, sum(new_cases) AS cases, sum(new_deaths) AS deaths
+    FROM covid_deaths GROUP BY ALL
+)
+SELECT location, count(n) AS replaced_days, count(*) - count(n) AS added_days,
+       sum(coalesce(new_cases, 0) - coalesce(cases, 0))::BIGINT AS case_change,
+       sum(coalesce(new_deaths, 0) - coalesce(deaths, 0))::BIGINT AS death_change
+FROM winners LEFT JOIN stored USING (location, date) GROUP BY location
+"""

@@ -16,6 +16,7 @@ from vitalpanel.operators.joins import join_groups, join_panels
 from vitalpanel.operators.labels import entity_label
 
 BMI_JUMP_FACTOR = 5.0
+OUTLIER_DISTANCE = 10.0
 LOWEST_PLAUSIBLE_BMI = 10.0
 
 SURPLUS_ROWS = "surplus_rows"
@@ -110,6 +111,21 @@ def bmi_repairs(panel: DataFrame) -> DataFrame:
     )
 
 
+def outlier_years(reported: DataFrame, distance: float = OUTLIER_DISTANCE) -> DataFrame:
+    """The reported life expectancies that lie over ``distance`` from their country's median.
+
+    These are entry mistakes or disasters, and either stretches a country's range. Zeros are left
+    out, and a country needs three values, since of two neither is the odd one.
+    """
+    years, life, median = Window.partitionBy("country"), F.col(LIFE), F.col("median_life")
+    return (
+        reported.where(life != 0)
+        .withColumns({"median_life": F.median(life).over(years), "n": F.count("*").over(years)})
+        .where((F.col("n") >= 3) & (F.round(F.abs(life - median), 9) > distance))
+        .select("row_id", *KEY, life, median)
+    )
+
+
 def is_miscut() -> Column:
     """Whether a row's key was cut inside the year, such as (X20, 15) for (X, 2015)."""
     return F.col("year").between(0, 99) & F.col("country").rlike(r"(?s).(?:19|20)\z")

@@ -61,6 +61,13 @@ def life_bmi_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.bmi_repairs(_deduplicated(spark, data_dir))
 
 
+def life_outlier_years(
+    spark: SparkSession, data_dir: str, distance: float = audits.OUTLIER_DISTANCE
+) -> DataFrame:
+    """The life expectancies far from their country's median: entry mistakes or disasters."""
+    return audits.outlier_years(_reported(spark, data_dir), distance)
+
+
 def life_miscut_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in which the century ended up in the country's name, with their repaired keys."""
     return audits.miscut_keys(LIFE_PANEL.read(spark, data_dir))

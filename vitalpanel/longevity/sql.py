@@ -332,3 +332,10 @@ SELECT country, count(*) FILTER (year < 2020) AS years_before,
 FROM kept WHERE country IS NOT NULL AND year <= 2022 AND adult_mortality IS NOT NULL
 GROUP BY country
 """
+
+LIFE_OUTLIER_YEARS = f"""{STEPS},
+known AS (FROM numbers WHERE year IS NOT NULL AND life <> 0),
+medians AS (SELECT country, median(life) AS median_life FROM known GROUP BY 1 HAVING count(*) >= 3)
+SELECT row_id, country, year, life AS life_expectancy, median_life
+FROM known JOIN medians USING (country) WHERE round(abs(life - median_life), 9) > 10
+"""
