@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, random_words, rows_of
 from tests.support import final_plan, tuples
+from vitalpanel.llm import word_encoder
 from vitalpanel.llm.inputs import tokenizer_path
 from vitalpanel.llm.packing import OpenBins, assemble_sequences, pack_documents
 from vitalpanel.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, best_fit_packing
@@ -46,6 +47,16 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, name):
         assert read_back[doc_id] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_plain_words_are_encoded_as_by_the_library_while_the_table_overflows(monkeypatch):
+    monkeypatch.setattr(word_encoder, "_MAX_WORDS", 100)
+    rng, path = random.Random(2), tokenizer_path(PACKING_TOKENIZER)
+    text = "".join(rng.choices([*map(chr, range(0x180)), *"aest.,!' " * 40], k=200_000))
+    encoder = word_encoder.WordEncoder(path.read_bytes())
+    expected = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert ids_of(encoder.encode(text.encode())) == expected
+    assert len(encoder) <= 100
+
+
 def test_repeated_rows_and_rows_without_an_id_are_all_packed(spark):
     docs = rows_of(spark, [(1, "one"), (1, "one"), (None, None)])
     pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))

@@ -15,9 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from vitalpanel.llm.common.workers import PerWorker, row_slices, utf8_text
+from vitalpanel.llm.word_encoder import WordEncoder
 
 _ID_BYTES = 4
 _SEQUENCES_PER_PARTITION = 1 << 33
@@ -51,7 +51,7 @@ def pack_documents(
     A null or empty text is the end token alone. Every row is packed on its own, also if its id is
     null or repeated.
     """
-    encoder = PerWorker(docs.sparkSession, _Encoder, Path(tokenizer_file).read_bytes())
+    encoder = PerWorker(docs.sparkSession, WordEncoder, Path(tokenizer_file).read_bytes())
     pack = partial(_pack, encoder=encoder, capacity=capacity, end_id=end_id, open_bins=open_bins)
     texts = docs.select(F.col("doc_id").cast("long"), utf8_text().alias("text"))
     return texts.mapInArrow(pack, from_arrow_schema(_PIECES))
@@ -107,37 +107,6 @@ class OpenBins:
         return sequence_id, room
 
 
-class _Encoder(dict):
-    """A tokenizer that remembers the ids of words, if white space only separates words to it."""
-
-    _MAX_WORDS, _MAX_WORD_BYTES = 1_000_000, 40
-
-    def __init__(self, definition: bytes):
-        super().__init__()
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = b" One two,  3\tfour\n\nfive\x0b6\x0cseven\r\n"
-        self._by_word = self._ids(probe) == b"".join(map(self._ids, probe.split()))
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split())) if self._by_word else self._ids(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word)
-        if len(self) >= self._MAX_WORDS:
-            # Frequent words are met early, so the latest arrivals are the ones to forget.
-            for _ in range(self._MAX_WORDS // 4):
-                self.popitem()
-        if len(word) <= self._MAX_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-    def _ids(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def _pack(
     batches: Iterator[pa.RecordBatch],
     encoder: PerWorker,

@@ -17,6 +17,7 @@ from vitalpanel.llm.common.arrays import binary_parts
 from vitalpanel.llm.common.expressions import text_or_empty
 from vitalpanel.llm.common.workers import Block, PerWorker, blocks, on_texts
 from vitalpanel.llm.transducers import BLANK, DIGIT, LETTER, OTHER, WordCounter, WordSplitter
+from vitalpanel.llm.word_encoder import SYMBOL_OF_BYTE
 
 _SURROGATES = range(0xD800, 0xE000)
 
@@ -76,9 +77,7 @@ def _read_tokenizer(path: Path) -> tuple[list[tuple[bytes, bytes]], list[bytes]]
     ]
     if model["type"] != "BPE" or splitting.get("type") != "ByteLevel" or any(unsupported):
         raise ValueError(f"{path.name} is not a plain byte-level BPE tokenizer")
-    # In such a file a visible Latin-1 byte stands for itself, and the rest follow from U+0100 on.
-    invisible = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    to_byte = dict(enumerate(invisible, start=0x100))
+    to_byte = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [tuple(side.translate(to_byte).encode("latin-1") for side in pair) for pair in pairs]
     return merges, [token["content"].encode() for token in definition["added_tokens"]]
