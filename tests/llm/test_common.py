@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, settings, tuples
 from vitalpanel.llm.common import workers
 from vitalpanel.llm.common.arrays import IntMap, prefix_scan
 from vitalpanel.llm.common.components import LINKS, connected_components
-from vitalpanel.llm.common.tables import join_groups, store, without_documents
+from vitalpanel.llm.common.tables import join_groups, only_documents, store
 from vitalpanel.sources.literals import literal_table
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -66,5 +66,5 @@ def test_components_of_a_long_chain_and_a_hub_spread_over_tasks(spark):
 
 def test_dropping_documents_keeps_one_of_repeated_rows_and_all_without_an_id(spark):
     docs = rows_of(spark, [(1, "b"), (1, "a"), (1, "a"), (2, "x"), (None, "y"), (None, "y")])
-    kept = without_documents(docs, rows_of(spark, [(2, None), (2, None), (None, None)]))
+    kept = only_documents(docs, rows_of(spark, [(1, None), (1, None), (None, None)]))
     assert_same_rows(tuples(kept), [(1, "a"), (None, "y"), (None, "y")])

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalpanel.operators.skew import shuffle_partitions
+from vitalpanel.session import unless_configured
 from vitalpanel.sources.folders import new_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SHARES_PER_PARTITION = 4
 _MIN_SHARE = 64
 
@@ -20,12 +21,8 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "corpus")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with unless_configured(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -36,33 +33,48 @@ def join_groups(
 
     ``groups`` is a stored table with one row per key, whose ``size`` counts the key's rows. A
     group is salted into shares of at most a quarter of a partition's rows. So fewer than four
-    groups per partition have several shares, which bounds the table of them that is broadcast.
+    groups per partition have several shares, and only a hash of those keys is broadcast. The hash
+    routes rows; the keys themselves decide which of them match.
     """
     total, largest = groups.agg(F.sum("size"), F.max("size")).first()
     share = max(_MIN_SHARE, (total or 0) // (_SHARES_PER_PARTITION * shuffle_partitions(rows)) + 1)
     if (largest or 0) <= share:
         return rows.join(groups.hint("merge"), list(keys), how)
-    shares = F.ceil(F.col("size") / share).cast("int")
-    crowded = groups.where(F.col("size") > share).select(*keys, shares.alias("shares"))
-    salt = F.pmod(F.hash(*rows.columns), F.col("shares"))
-    salted = rows.join(F.broadcast(crowded), list(keys), "left").select(
-        *rows.columns, F.when(F.col("shares").isNull(), 0).otherwise(salt).alias("salt")
+    route, shares = F.xxhash64(*keys), F.coalesce("shares", F.lit(1))
+    crowded = (
+        groups.where(F.col("size") > share)
+        .groupBy(route.alias("route"))
+        .agg(F.ceil(F.max("size") / share).cast("int").alias("shares"))
     )
-    copies = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        routed = table.join(F.broadcast(crowded), route == F.col("route"), "left")
+        return routed.select(*table.columns, salt.alias("salt"))
 
-def deal_into_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Copy each row into the tiles in which its block meets the blocks 0 to ``partners - 1``.
+    spread = salted(rows, F.when(shares > 1, F.pmod(F.hash(*rows.columns), shares)).otherwise(0))
+    copies = salted(groups, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return spread.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
-    A tile, named by ``low`` and ``high``, holds two blocks at most. This is how a group that is too
-    large for one task is compared with itself. ``block`` is added as well.
+
+def deal_into_tiles(rows: DataFrame, in_core: Column, lot: Column, block_rows: int) -> DataFrame:
+    """Copy the rows of groups of any size into bounded tiles, to compare a group with itself.
+
+    The rows of a group's *core* need no comparing with each other; ``core_size`` and ``size`` count
+    them and all its rows. Rows fall into blocks of about ``block_rows`` by their ``lot``, and each
+    block outside the core meets every block once. This adds ``block`` and the tile's two blocks,
+    ``low`` and ``high``. A group that is all core makes no tile.
     """
-    dealt = rows.withColumn("block", block).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), partners - 1))
+    n_core = F.ceil(F.col("core_size") / block_rows)
+    n_outer = F.ceil((F.col("size") - F.col("core_size")) / block_rows)
+    block = F.when(in_core, n_outer + F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_outer))
+    n_partners = F.when(in_core, n_outer).otherwise(n_outer + n_core)
+    return (
+        rows.where(n_outer > 0)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("partner")
     )
-    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    return dealt.withColumns(tile).drop("partner")
 
 
 def with_findings(
@@ -91,20 +103,20 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among the unwanted ones, each of them once.
+def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among the wanted ones, each of them once.
 
     Of rows that share an id, the one whose text sorts first stays. Rows without an id all stay.
     """
     copy = unused_name(docs)
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     single = docs.where(F.col("doc_id").isNotNull()).withColumn(copy, number)
-    wanted = single.where(F.col(copy) == 1).join(
-        unwanted.select(F.col("doc_id").alias(f"{copy}_id")).hint("merge"),
+    kept = single.where(F.col(copy) == 1).join(
+        wanted.select(F.col("doc_id").alias(f"{copy}_id")).hint("merge"),
         F.col("doc_id") == F.col(f"{copy}_id"),
-        "left_anti",
+        "left_semi",
     )
-    return wanted.drop(copy).union(docs.where(F.col("doc_id").isNull()))
+    return kept.drop(copy).union(docs.where(F.col("doc_id").isNull()))
 
 
 def unused_name(rows: DataFrame) -> str:

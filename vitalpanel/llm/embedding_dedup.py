@@ -146,18 +146,10 @@ def _count_neighbours(
     shapes = members.groupBy("component_id").agg(
         F.count("*").alias("size"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.ceil(F.count_if(in_core) / block_rows).alias("core_blocks"),
-        F.ceil(F.count_if(~in_core) / block_rows).alias("outer_blocks"),
+        F.count_if(in_core).alias("core_size"),
     )
     shaped = join_groups(members, store(shapes), ["component_id"])
-    outer_blocks, core_blocks, lot = F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("node")
-    tiles = deal_into_tiles(
-        shaped.where(outer_blocks > 0),
-        F.when(in_core, outer_blocks + F.pmod(lot, core_blocks)).otherwise(
-            F.pmod(lot, outer_blocks)
-        ),
-        F.when(in_core, outer_blocks).otherwise(outer_blocks + core_blocks),
-    )
+    tiles = deal_into_tiles(shaped, in_core, F.xxhash64("node"), block_rows)
 
     def count(tile: pa.Table) -> pa.Table:
         ((_, matrix),) = _matrices(tile["embedding"])

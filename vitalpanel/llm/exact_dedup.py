@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.llm.common.expressions import WHITE_SPACE, text_or_empty
-from vitalpanel.llm.common.tables import join_groups, store, without_documents
+from vitalpanel.llm.common.tables import join_groups, only_documents, store
 
 _DIGIT_GROWTH = 16
 _MAX_DIGIT_BYTES = 1 << 20
@@ -64,7 +64,7 @@ def group_equal_texts(
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """The documents that ``group_equal_texts`` keeps, each once and with all its columns."""
-    return without_documents(docs, group_equal_texts(docs).where(~F.col("kept")))
+    return only_documents(docs, group_equal_texts(docs).where("kept"))
 
 
 def _split_by_next_digit(rows: DataFrame, width: int) -> DataFrame:

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from vitalpanel.llm.common.arrays import run_starts
 from vitalpanel.llm.common.components import LINKS, Forest, connected_components
-from vitalpanel.llm.common.tables import deal_into_tiles, join_groups, store, without_documents
+from vitalpanel.llm.common.tables import deal_into_tiles, join_groups, only_documents, store
 from vitalpanel.llm.common.workers import on_texts
 from vitalpanel.llm.golay import MAX_DISTANCE, fuzzy_keys
 from vitalpanel.operators.skew import shuffle_partitions
@@ -38,8 +38,8 @@ def group_near_duplicates(
 
     Documents are linked if their fingerprints differ in ``max_distance`` bits at most, and
     ``component_id`` is the smallest id reachable by links. Null, empty and blank texts are linked
-    like any others. Rows that share an id are one node of that graph. A row without an id gets
-    its fingerprint and a null component.
+    like any others. Rows that share an id are each grouped by their own text. A row without an id
+    gets its fingerprint and a null component.
     """
     fingerprints = docs.select(
         F.col("doc_id").cast("long"), fingerprint(shingle_words).alias("fingerprint")
@@ -52,7 +52,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each group, once and with all its columns, and all without an id."""
     groups = group_near_duplicates(docs, shingle_words, max_distance)
-    return without_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    return only_documents(docs, groups.where(F.col("doc_id") == F.col("component_id")))
 
 
 def group_fingerprints(
@@ -60,43 +60,80 @@ def group_fingerprints(
 ) -> DataFrame:
     """Add ``component_id`` to a table of ``doc_id`` and ``fingerprint``. No link is missed.
 
-    Equal fingerprints are searched for once. A key with over ``block_rows`` distinct fingerprints
-    is compared in tiles, and a tile gives a spanning forest of its links instead of all pairs.
+    Equal fingerprints are searched for once. Those that share a key are compared in blocks of about
+    ``block_rows``, each of which gives a spanning forest of its links instead of all pairs. That
+    alone connects most of a large family. Only what it leaves outside a key's largest component is
+    then compared with the key's other blocks.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The keys find distances from 0 to {MAX_DISTANCE}, not {max_distance}")
     identified = fingerprints.where(F.col("doc_id").isNotNull())
-    distinct = store(
-        identified.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("node"), F.count("*").alias("size")
-        )
-    )
-    components = connected_components(_verified_links(distinct, max_distance, block_rows))
-    labelled = distinct.join(components.hint("merge"), "node", "left").select(
-        "fingerprint", "size", F.coalesce("component_id", "node").alias("component_id")
-    )
-    grouped = join_groups(identified, store(labelled), ["fingerprint"])
+    counted = identified.groupBy("fingerprint")
+    distinct = store(counted.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    components = _components(_candidates(distinct), max_distance, block_rows)
+    grouped = join_groups(identified, _with_first_ids(distinct, components), ["fingerprint"])
     return grouped.select("doc_id", "fingerprint", "component_id").unionByName(
         fingerprints.where(F.col("doc_id").isNull()), allowMissingColumns=True
     )
 
 
-def _verified_links(distinct: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+def _candidates(distinct: DataFrame) -> DataFrame:
+    """Each ``key`` that several fingerprints have, beside each of them and their number."""
     # The table is about to grow fifty-fold, so its few files are dealt out to all tasks first.
-    spread = distinct.drop("size").repartition(shuffle_partitions(distinct), "node")
-    keyed = spread.mapInArrow(_with_keys, "key bigint, fingerprint bigint, node bigint")
+    spread = distinct.select("fingerprint").repartition(shuffle_partitions(distinct), "fingerprint")
+    keyed = spread.mapInArrow(_with_keys, "key bigint, fingerprint bigint")
     buckets = keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    candidates = join_groups(keyed, store(buckets), ["key"])
-    n_blocks = F.ceil(F.col("size") / block_rows).cast("int")
-    tiles = deal_into_tiles(candidates, F.pmod(F.hash("fingerprint"), n_blocks), n_blocks)
+    return store(join_groups(keyed, store(buckets), ["key"]))
+
+
+def _components(candidates: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    lot, size = F.xxhash64("key", "fingerprint"), F.col("size")
+    block = F.pmod(lot, F.ceil(size / block_rows))
+    blocks = candidates.withColumns({"low": block, "high": block})
+    components = connected_components(_links(blocks, max_distance))
+    crowded = candidates.where(size > block_rows).drop("size")
+    if crowded.isEmpty():
+        return components
+    rooted = _with_roots(crowded, components)
+    largest = F.max(F.struct("count", "root"))
+    cores = rooted.groupBy("key", "root").count().groupBy("key")
+    shapes = cores.agg(
+        largest["root"].alias("core_root"),
+        largest["count"].alias("core_size"),
+        F.sum("count").alias("size"),
+    )
+    shaped = join_groups(rooted, store(shapes), ["key"])
+    tiles = deal_into_tiles(shaped, F.col("root") == F.col("core_root"), lot, block_rows)
+    return connected_components(_links(tiles, max_distance).union(components))
+
+
+def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
     return (
-        tiles.select(*_TILE, "fingerprint", "node")
+        tiles.select(*_TILE, "fingerprint")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE)
         .mapInArrow(partial(_compare_within_tiles, max_distance=max_distance), LINKS)
     )
 
 
+def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``root``, the smallest fingerprint that each row's fingerprint is connected with."""
+    roots = components.toDF("fingerprint", "root").hint("merge")
+    joined = rows.join(roots, "fingerprint", "left")
+    return store(joined.withColumn("root", F.coalesce("root", "fingerprint")))
+
+
+def _with_first_ids(distinct: DataFrame, components: DataFrame) -> DataFrame:
+    """Each fingerprint with the smallest id of its component, and its own rows as ``size``."""
+    rooted = _with_roots(distinct, components)
+    firsts = rooted.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), F.count("*").alias("size")
+    )
+    named = join_groups(rooted, store(firsts.where(F.col("size") > 1)), ["root"], "left")
+    component_id = F.coalesce("component_id", "first_id").alias("component_id")
+    return store(named.select("fingerprint", F.col("copies").alias("size"), component_id))
+
+
 def _fingerprints(texts: list[bytes], shingle_words: int) -> pa.Array:
     bits = np.zeros((len(texts), 64), bool)
     for row, text in enumerate(texts):
@@ -122,7 +159,7 @@ def _compare_within_tiles(
     for batch in _whole_tiles(batches):
         tile = np.append(np.cumsum(_tile_starts(batch)), -1)
         bits = batch["fingerprint"].to_numpy().view(np.uint64)
-        forest = Forest(batch["node"].to_numpy())
+        forest = Forest(bits.view(np.int64))
         rows, gap = np.arange(len(batch)), 1
         while len(rows := rows[tile[rows] == tile[rows + gap]]):
             near = rows[np.bitwise_count(bits[rows] ^ bits[rows + gap]) <= max_distance]
