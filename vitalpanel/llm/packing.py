@@ -8,6 +8,7 @@ import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from vitalpanel.llm.common.workers import PerWorker, row_slices, utf8_text
+from vitalpanel.llm.common.workers import PerWorker, utf8_text
 from vitalpanel.llm.word_encoder import WordEncoder
 
 _ID_BYTES = 4
@@ -116,18 +117,17 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     encode, end = encoder.get().encode, struct.pack("<I", end_id)
     bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION)
-    for batch in batches:
-        for rows in row_slices(batch["text"]):
-            pieces = [
-                piece
-                for doc_id, text in zip(*batch[rows].to_pydict().values())
-                for piece in _cut(doc_id, encode(text) + end, capacity)
-            ]
-            # Of the pieces at hand the long ones go first, so that short ones fill their gaps.
-            pieces.sort(key=lambda piece: -piece["length"])
-            for piece in pieces:
-                piece["sequence_id"], piece["offset"] = bins.place(piece["length"])
-            yield pa.RecordBatch.from_pylist(pieces, _PIECES)
+    arrivals = (
+        piece
+        for batch in batches
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"])
+        for piece in _cut(doc_id, encode(text.as_py()) + end, capacity)
+    )
+    for at_hand in batched(arrivals, open_bins):
+        # Of the pieces at hand the long ones go first, so that short ones fill their gaps.
+        for piece in sorted(at_hand, key=lambda piece: -piece["length"]):
+            piece["sequence_id"], piece["offset"] = bins.place(piece["length"])
+        yield pa.RecordBatch.from_pylist(at_hand, _PIECES)
 
 
 def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[dict]:
