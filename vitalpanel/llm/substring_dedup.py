@@ -24,7 +24,7 @@ from vitalpanel.llm.common.tables import join_groups, store, with_fields, with_f
 from vitalpanel.llm.common.workers import on_texts, row_slices, utf8_text
 
 _KEY = ("hash", "seed")
-_WINDOWS = "hash bigint, seed int, doc_id bigint, first int, last int"
+_WINDOWS = "hash bigint, seed int, doc_id bigint, first int, n_more int"
 _CUT = (
     "text string, n_words bigint, n_removed bigint, "
     "removed_spans array<struct<start: bigint, end: bigint>>"
@@ -84,8 +84,9 @@ def _repeated_spans(candidates: DataFrame, lengths: Sequence[int], window: int)
     if lengths[-1] == window:
         survivors = survivors.where(F.col("doc_id") > F.col("owner"))
     # Windows that start less than a window apart overlap, so together they cover one span.
+    start, end = F.min("first"), F.max(F.col("first") + F.col("n_more")) + window
     spans = survivors.groupBy("doc_id", F.floor(F.col("first") / window)).agg(
-        F.struct(F.min("first").alias("start"), (F.max("last") + window).alias("end")).alias("span")
+        F.struct(start.alias("start"), end.alias("end")).alias("span")
     )
     return store(spans.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans")))
 
@@ -93,7 +94,7 @@ def _repeated_spans(candidates: DataFrame, lengths: Sequence[int], window: int)
 def _parts(
     batches: Iterator[pa.RecordBatch], lengths: Sequence[int], window: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each part to look up, with the ``first`` and ``last`` start of the windows it stands for."""
+    """Each part to look up, with the ``first`` window that it stands for and how many more."""
     for batch in batches:
         for rows in row_slices(batch["text"]):
             passages = list(_passages(batch[rows], window))
@@ -105,7 +106,6 @@ def _parts(
             starts = ranges(np.cumsum(sizes) - sizes, n_windows)
             places, hashes, seeds = _extended_seeds(np.concatenate(words), starts, lengths, window)
             first = np.flatnonzero(run_starts(places, seeds))
-            last = np.append(first[1:], len(places)) - 1
             positions = ranges(np.array(offsets), n_windows).astype(np.int32)
             yield pa.record_batch(
                 {
@@ -113,7 +113,7 @@ def _parts(
                     "seed": seeds[first].astype(np.int32),
                     "doc_id": np.repeat(doc_ids, n_windows)[first],
                     "first": positions[first],
-                    "last": positions[last],
+                    "n_more": (np.diff(first, append=len(places)) - 1).astype(np.int32),
                 }
             )
 
