@@ -54,6 +54,12 @@ def test_the_layout_around_a_removed_passage_stays(spark):
     ]
 
 
+def test_different_texts_under_one_id_are_edited_each_by_its_own_words(spark):
+    rows = [(1, "a b c"), (2, "a b c x"), (2, "p q r x"), (2, "p q r a b c")]
+    result = drop_repeated_passages(rows_of(spark, rows), window=3)
+    assert by_id(result, "text") == [("a b c",), ("p q r ",), ("p q r x",), ("x",)]
+
+
 def test_a_very_long_copy_keeps_only_its_changed_word(spark):
     words = [f"w{n}" for n in range(200_000)]
     texts = [" ".join(words), " ".join([*words[:150_000], "changed", *words[150_001:]])]

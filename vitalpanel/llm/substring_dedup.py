@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -24,7 +24,7 @@ from vitalpanel.llm.common.tables import join_groups, store, with_fields, with_f
 from vitalpanel.llm.common.workers import on_texts, row_slices, utf8_text
 
 _KEY = ("hash", "seed")
-_WINDOWS = "hash bigint, seed int, doc_id bigint, first int, n_more int"
+_WINDOWS = "hash bigint, seed int, doc_id bigint, version int, first int, n_more int"
 _CUT = (
     "text string, n_words bigint, n_removed bigint, "
     "removed_spans array<struct<start: bigint, end: bigint>>"
@@ -41,30 +41,30 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, levels: int = 3) -
 
     Returns every input row with its remaining ``text``, ``n_words`` before, ``n_removed``, and
     ``removed_spans`` as word positions from ``start`` up to ``end``. A word goes with the white
-    space after it, and a null text comes back empty. Rows that share an id are taken for copies of
-    one document and lose the same positions. A row without an id is left alone and affects no
-    other.
+    space after it, and a null text comes back empty. Rows that share an id count as one document,
+    and each is edited by its own words. A row without an id is left alone and affects no other.
     """
-    lengths = _doubling_lengths(window)[-levels:]
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), utf8_text().alias("text")
-    )
+    lengths, row_key = _doubling_lengths(window)[-levels:], _row_key()
+    identified = docs.where(F.col("doc_id").isNotNull()).withColumns(row_key)
+    texts = identified.select(*row_key, utf8_text().alias("text"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))
     spans = _repeated_spans(texts.withColumn("spans", whole), lengths[:1], window)
     for level in range(2, len(lengths) + 1):
         if spans.isEmpty():
             break
-        candidates = texts.join(spans.hint("merge"), "doc_id")
+        candidates = texts.join(spans.hint("merge"), list(row_key))
         if level == 2:
             candidates = store(candidates)
             texts = candidates.drop("spans")
         spans = _repeated_spans(candidates, lengths[:level], window)
-    marked = with_findings(
-        docs, spans, {"doc_id": F.col("doc_id")}, lambda found: {"removed_spans": found["spans"]}
-    )
+    marked = with_findings(docs, spans, row_key, lambda found: {"removed_spans": found["spans"]})
     return with_fields(marked, on_texts(_cut_out, _CUT, F.col("removed_spans")))
 
 
+def _row_key() -> dict[str, Column]:
+    return {"doc_id": F.col("doc_id").cast("long"), "version": F.hash("text")}
+
+
 def _doubling_lengths(window: int) -> list[int]:
     """Lengths from 1 up to the window, each twice the one before or one word less."""
     return [1] if window == 1 else [*_doubling_lengths((window + 1) // 2), window]
@@ -85,10 +85,11 @@ def _repeated_spans(candidates: DataFrame, lengths: Sequence[int], window: int)
         survivors = survivors.where(F.col("doc_id") > F.col("owner"))
     # Windows that start less than a window apart overlap, so together they cover one span.
     start, end = F.min("first"), F.max(F.col("first") + F.col("n_more")) + window
-    spans = survivors.groupBy("doc_id", F.floor(F.col("first") / window)).agg(
+    spans = survivors.groupBy(*_row_key(), F.floor(F.col("first") / window)).agg(
         F.struct(start.alias("start"), end.alias("end")).alias("span")
     )
-    return store(spans.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans")))
+    in_order = F.sort_array(F.collect_list("span"))
+    return store(spans.groupBy(*_row_key()).agg(in_order.alias("spans")))
 
 
 def _parts(
@@ -100,7 +101,7 @@ def _parts(
             passages = list(_passages(batch[rows], window))
             if not passages:
                 continue
-            doc_ids, offsets, words = zip(*passages)
+            doc_ids, versions, offsets, words = zip(*passages)
             sizes = np.fromiter(map(len, words), np.int64)
             n_windows = sizes - window + 1
             starts = ranges(np.cumsum(sizes) - sizes, n_windows)
@@ -112,20 +113,21 @@ def _parts(
                     "hash": hashes[first].view(np.int64),
                     "seed": seeds[first].astype(np.int32),
                     "doc_id": np.repeat(doc_ids, n_windows)[first],
+                    "version": np.repeat(np.int32(versions), n_windows)[first],
                     "first": positions[first],
                     "n_more": (np.diff(first, append=len(places)) - 1).astype(np.int32),
                 }
             )
 
 
-def _passages(batch: pa.RecordBatch, window: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """The document, first position and word hashes of each candidate passage."""
+def _passages(batch: pa.RecordBatch, window: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """The id, version, first position and word hashes of each candidate passage."""
     for row in batch.to_pylist():
         words = row["text"].split()
         for start, end in _merged(row["spans"], len(words)):
             if end - start >= window:
                 hashes = np.fromiter(map(xxh3_64_intdigest, words[start:end]), np.uint64)
-                yield row["doc_id"], start, hashes
+                yield row["doc_id"], row["version"], start, hashes
 
 
 def _extended_seeds(
