@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from vitalpanel.functions.columns import ColumnOrName, as_column, let
 
-# Spark's decimal division keeps six places, one of which decides the rounding.
-_MAX_DIGITS = 5
+# Spark's widest decimals keep six places, two of which decide the rounding.
+_MAX_DIGITS = 4
+_LARGEST = 1e26
 
 
 def exact(value: ColumnOrName) -> Column:
@@ -81,9 +82,15 @@ def rounded_midpoint(first: Column, second: Column, digits: int) -> Column:
 def rounded_mean(value: ColumnOrName, digits: int) -> Column:
     """Aggregate: the rounded mean of the non-null values."""
     value = as_column(value).cast("double")
-    whole, count = _whole_part(value), F.count(value)
-    mean = _rounded_quotient(F.sum(whole), F.sum(_fraction(value)), count, digits)
-    return F.when(F.count(whole) == count, mean).otherwise(F.avg(value))
+    # Two decimals of up to fifteen digits are never the same double. So a value that equals a whole
+    # number of thousandths is written as those, and most values need not be written out.
+    thousandths = F.rint(value * 1e3)
+    is_short = (thousandths / 1e3 == value) & (F.abs(value) < 1e12)
+    short = thousandths.cast("bigint").cast("decimal(15,0)") * Decimal("0.001")
+    coarse = F.when(is_short, short).otherwise(_whole_part(value))
+    fine = F.zeroifnull(F.sum(F.when(~is_short, _fraction(value))))
+    mean = _rounded_quotient(F.sum(coarse), fine, F.count(value), digits)
+    return F.when(F.max(F.abs(value)) < _LARGEST, mean).otherwise(F.avg(value))
 
 
 def _rounded_combination(
@@ -109,34 +116,24 @@ def _rounded_combination(
 
 
 def _whole_part(value: Column) -> Column:
-    """Below 2^53 this is the double's own whole part, which spares writing out its digits."""
-    through_integer = F.when(F.abs(value) < 2.0**53, value.cast("bigint"))
-    return F.coalesce(through_integer, value.try_cast("decimal(26,0)"))
+    return (value - value % 1).try_cast("decimal(26,0)")
 
 
 def _fraction(value: Column) -> Column:
-    """The written digits after the point, with the value's sign.
-
-    Two decimals of up to fifteen digits are never the same double. So a value that equals a whole
-    number of thousandths is written as those, and most values take this much faster way.
-    """
-    thousandths = F.rint(value * 1e3)
-    is_short = (thousandths / 1e3 == value) & (F.abs(value) < 1e12)
-    short = (thousandths.cast("bigint") % 1000).cast("decimal(3,0)") * Decimal("0.001")
-    written = (value.try_cast(kind) % 1 for kind in ("decimal(38,26)", "decimal(38,6)"))
-    return F.coalesce(F.when(is_short, short), *written).cast("decimal(27,26)")
+    """The written digits after the point, with the value's sign. From 1e12 on they are five."""
+    return F.coalesce(*(value.try_cast(f"decimal(38,{places})") % 1 for places in (26, 6)))
 
 
-def _rounded_quotient(whole: Column, fraction: Column, divisor: Column, digits: int) -> Column:
-    """``(whole + fraction) / divisor`` for an integer divisor, rounded once.
+def _rounded_quotient(coarse: Column, fine: Column, divisor: Column, digits: int) -> Column:
+    """``(coarse + fine) / divisor``, rounded once, where ``coarse`` has three places at most.
 
-    Decimal sums and quotients are themselves rounded, and rounding twice can cross a midpoint. Both
-    are cut off one digit further instead, which keeps all that decides the rounding.
+    Decimal sums and quotients are themselves rounded, and rounding twice can cross a midpoint. All
+    that matters of ``fine`` is between which two steps of a few places it lies, so their middle
+    stands in for it. The quotient is then cut off one digit further than it is rounded to.
     """
     if not 0 <= digits <= _MAX_DIGITS:
         raise ValueError(f"Exact rounding takes 0 to {_MAX_DIGITS} digits, not {digits}")
-    places, last_place = F.lit(digits + 1), Decimal(1).scaleb(-digits - 1)
-    below = whole + F.floor(fraction, places)
-    total = F.when(below >= 0, below).otherwise(whole + F.ceil(fraction, places))
+    places, last_place = F.lit(max(digits + 1, 3)), Decimal(1).scaleb(-digits - 1)
+    total = coarse + (F.floor(fine, places) + F.ceil(fine, places)) * Decimal("0.5")
     quotient = F.try_divide(total - F.try_mod(total, divisor * last_place), divisor)
     return F.round(quotient, digits).cast("double")
