@@ -7,8 +7,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.support import by_id, random_words, rows_of
 from tests.support import tuples
+from vitalpanel.llm.defaults import PACKING_TOKENIZER
 from vitalpanel.llm.inputs import DOCUMENTS, tokenizer_path
-from vitalpanel.llm.queries import PACKING_TOKENIZER
 from vitalpanel.sources.folders import materialize
 
 

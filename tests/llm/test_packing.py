@@ -9,9 +9,10 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_TEXTS, documents, random_words, rows_of
 from tests.support import final_plan, tuples
 from vitalpanel.llm import word_encoder
+from vitalpanel.llm.defaults import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from vitalpanel.llm.inputs import tokenizer_path
 from vitalpanel.llm.packing import OpenBins, assemble_sequences, pack_documents
-from vitalpanel.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, best_fit_packing
+from vitalpanel.llm.queries import best_fit_packing
 
 
 def ids_of(data):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents
 from tests.support import assert_same_rows, tuples
-from vitalpanel.llm import queries, sql
+from vitalpanel.cli import all_queries
+from vitalpanel.llm import defaults, queries, sql
 from vitalpanel.llm.embedding_dedup import group_near_vectors
 from vitalpanel.llm.exact_dedup import drop_equal_texts
 from vitalpanel.llm.inputs import DOCUMENTS, EMBEDDINGS, LABELS, tokenizer_path
@@ -67,12 +68,16 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_corpus, qu
     assert tuples(result) == []
 
 
+def test_the_command_line_offers_just_these_queries():
+    assert set(all_queries([queries]).values()) == set(COLUMNS)
+
+
 def counting(docs):
-    return count_tokens(docs, tokenizer_path(queries.COUNTING_TOKENIZER))
+    return count_tokens(docs, tokenizer_path(defaults.COUNTING_TOKENIZER))
 
 
 def encoding(docs):
-    return encode_pieces(docs, tokenizer_path(queries.PIECE_MODEL))
+    return encode_pieces(docs, tokenizer_path(defaults.PIECE_MODEL))
 
 
 @pytest.mark.parametrize(

@@ -8,8 +8,9 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, random_words
 from tests.support import final_plan
 from vitalpanel.llm import merge_dropout
 from vitalpanel.llm.common import workers
+from vitalpanel.llm.defaults import PIECE_MODEL
 from vitalpanel.llm.inputs import tokenizer_path
-from vitalpanel.llm.queries import PIECE_MODEL, sentencepiece_round_trip
+from vitalpanel.llm.queries import sentencepiece_round_trip
 from vitalpanel.llm.sentence_pieces import decode_pieces, encode_pieces
 from vitalpanel.sources.literals import literal_table
 

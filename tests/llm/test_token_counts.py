@@ -6,8 +6,9 @@ from tokenizers import Tokenizer, models
 
 from tests.llm.support import ODD_TEXTS, by_id, documents
 from tests.support import final_plan
+from vitalpanel.llm.defaults import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from vitalpanel.llm.inputs import DOCUMENTS, tokenizer_path
-from vitalpanel.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, token_counts
+from vitalpanel.llm.queries import token_counts
 from vitalpanel.llm.token_counts import count_tokens
 from vitalpanel.llm.transducers import WordCounter
 
@@ -24,7 +25,8 @@ def test_odd_random_and_very_long_texts_count_as_in_the_library(spark):
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(3000)]
     codes = [*range(0xD800), *range(0xE000, 0x33000)]
     texts += ["a".join(map(chr, rng.choices(codes, k=40))) for _ in range(300)]
-    texts += [*ODD_TEXTS, "b" + "a" * 5001, "=" * 999, " " * 777, "It's  long.\n" * 200_000]
+    texts += [*ODD_TEXTS, "b" + "a" * 500_001, "=" * 999, " " * 777]
+    texts += ["It's  long.\n" * 200_000, "".join(rng.choices("abcdeinorst日本", k=20_000))]
     counted = count_tokens(documents(spark, texts), tokenizer_path(COUNTING_TOKENIZER))
     assert by_id(counted, "n_bytes", "n_tokens") == library_counts(texts)
 
@@ -37,16 +39,19 @@ def test_a_corpus_is_counted_without_a_shuffle(spark, small_dir):
     assert "Exchange" not in final_plan(counted)
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_a_table_that_keeps_starting_afresh_counts_any_merges_right(seed):
-    rng = random.Random(seed)
+@pytest.mark.parametrize(
+    ("chunk_bytes", "table_size"), [(1, 10**5), (5, 10**5), (17, 10**5), (99, 400), (100, 400)]
+)
+def test_any_merges_count_right_in_small_chunks_or_with_a_small_table(chunk_bytes, table_size):
+    rng = random.Random(chunk_bytes)
     tokens, merges = list("abc"), []
     while len(merges) < 40:
         if "".join(pair := tuple(rng.choices(tokens[:20], k=2))) not in tokens:
             merges.append(pair)
             tokens.append("".join(pair))
     words = ["".join(rng.choices(tokens, k=rng.randint(1, 14))) for _ in range(300)]
-    counter = WordCounter([(a.encode(), b.encode()) for a, b in merges], max_transitions=400)
+    in_bytes = [(left.encode(), right.encode()) for left, right in merges]
+    counter = WordCounter(in_bytes, table_size, chunk_bytes)
     offsets = np.cumsum([0, *map(len, words)])
     counts = counter.count(offsets, np.frombuffer("".join(words).encode(), np.uint8))
     library = models.BPE({token: n for n, token in enumerate(tokens)}, merges)

@@ -4,15 +4,21 @@ Where an operator returns texts or tokens, its query reports their digests, whic
 of two runs cheap to compare. Call the operator itself for the texts.
 """
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalpanel.llm.common.expressions import strip_white_space, text_or_empty
+from vitalpanel.llm.defaults import (
+    COUNTING_TOKENIZER,
+    PACKING_TOKENIZER,
+    PIECE_MODEL,
+    is_held_out,
+    surrogate_key,
+    toxicity_model,
+)
 from vitalpanel.llm.embedding_dedup import group_near_vectors
 from vitalpanel.llm.exact_dedup import comparable_text, group_equal_texts
-from vitalpanel.llm.inputs import DOCUMENTS, EMBEDDINGS, LABELS, tokenizer_path
+from vitalpanel.llm.inputs import DOCUMENTS, EMBEDDINGS, tokenizer_path
 from vitalpanel.llm.line_dedup import drop_repeated_lines
 from vitalpanel.llm.packing import pack_documents
 from vitalpanel.llm.pii import replace_personal_data
@@ -20,15 +26,7 @@ from vitalpanel.llm.sentence_pieces import encode_pieces
 from vitalpanel.llm.simhash import group_near_duplicates
 from vitalpanel.llm.substring_dedup import drop_repeated_passages
 from vitalpanel.llm.token_counts import count_tokens
-from vitalpanel.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
-
-log = logging.getLogger(__name__)
-
-PACKING_TOKENIZER = "word_bpe_49k.json"
-COUNTING_TOKENIZER = "byte_bpe_50k.json"
-PIECE_MODEL = "piece_bpe_32k.model"
-
-SURROGATE_KEY_SETTING = "spark.vitalpanel.surrogates.secret"
+from vitalpanel.llm.toxicity import THRESHOLD, score_toxicity
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +109,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(DOCUMENTS.read(spark, data_dir), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select(
-        "doc_id", _is_held_out().alias("held_out"), "score", predicted, "toxic_spans"
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "toxic_spans"
     )
 
 
@@ -121,21 +119,3 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "text_sha256", F.sha2(comparable_text(), 256)
     )
     return group_equal_texts(digested, carry=["text_sha256"])
-
-
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """A model of the folder's labels, a fifth of which is held out to measure it by."""
-    labels = LABELS.read(spark, data_dir).where(~_is_held_out())
-    return train_toxicity(DOCUMENTS.read(spark, data_dir), labels)
-
-
-def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates. Without one, they are made with an empty key."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, "")
-    if not key:
-        log.warning("Set %s, or anyone can test guesses against surrogates", SURROGATE_KEY_SETTING)
-    return key
-
-
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

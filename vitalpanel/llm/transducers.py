@@ -1,7 +1,9 @@
 """A byte-level BPE tokenizer compiled into two deterministic transducers.
 
 The *splitter* reads characters and marks where words begin. The *counter* reads a word's bytes,
-and each of its transitions is annotated with the number of tokens that it emits.
+and each of its transitions is annotated with the number of tokens that it emits. Neither has to
+read from left to right: a chunk of input maps the state before it to the state after it, and a
+prefix scan composes these maps.
 """
 
 from functools import lru_cache
@@ -10,7 +12,7 @@ from os.path import commonprefix
 
 import numpy as np
 
-from vitalpanel.llm.common.arrays import IntMap, prefix_scan
+from vitalpanel.llm.common.arrays import IntMap, prefix_scan, ranges
 from vitalpanel.llm.common.workers import Block
 
 # What the splitter reads. The first four are classes of characters, and the rest refine them by
@@ -26,6 +28,9 @@ _N_STATES = 8
 # The English contractions that are words of their own.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
+# A transition of the counter. Its eight bytes are kept in the table as one integer.
+_TRANSITION = np.dtype([("state", "i4"), ("length", "u2"), ("emitted", "u1"), ("pending", "u1")])
+
 
 def _split_step(state: int, symbol: int) -> tuple[int, bool]:
     """The splitter's next state, and whether a word begins with this character."""
@@ -47,11 +52,10 @@ def _split_step(state: int, symbol: int) -> tuple[int, bool]:
 
 
 class WordSplitter:
-    """Finds the beginnings of words without reading a text from left to right.
+    """Finds the beginnings of words.
 
-    A chunk of text maps the state before it to the state after it. There are few such maps, so
-    they are numbered and their compositions tabled. A prefix scan over the chunks' maps then gives
-    the state at every character.
+    The splitter has few state maps, so they are numbered and their compositions tabled. The scan
+    over them gives the state at every character.
     """
 
     def __init__(self, character_classes: np.ndarray):
@@ -111,71 +115,96 @@ class WordCounter:
     """
 
     _UNCOMPILED = -1
-    _COUNT_BITS = 16
-    _COUNT_MASK = (1 << _COUNT_BITS) - 1
-    _MAX_LANE_BYTES = 48
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], max_transitions: int = 650_000):
+    def __init__(
+        self,
+        merges: list[tuple[bytes, bytes]],
+        max_transitions: int = 650_000,
+        chunk_bytes: int = 64,
+    ):
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         self._unfinished = {b""} | {(a + b)[:n] for a, b in merges for n in range(len(a + b))}
-        self._max_transitions = max_transitions
+        self._max_transitions, self._chunk_bytes = max_transitions, chunk_bytes
         self._tokens = lru_cache(1 << 16)(self._apply_merges)
-        self._remembered_step = lru_cache(1 << 16)(self._step)
         self._start_afresh()
 
     def count(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         """The number of tokens of each word between two offsets of the bytes."""
-        lengths = np.diff(offsets)
-        counts = np.zeros(len(lengths), np.int64)
-        is_long = lengths > self._MAX_LANE_BYTES
-        for word in np.flatnonzero(is_long):
-            counts[word] = self._count_alone(data[offsets[word] : offsets[word + 1]].tobytes())
-        short = np.flatnonzero(~is_long)
-        # No more bytes run at once than the table can take new transitions for.
-        wave = np.cumsum(lengths[short]) // (self._max_transitions // 4)
-        for words in np.split(short, np.flatnonzero(np.diff(wave)) + 1):
-            if self._n_transitions + lengths[words].sum() > self._max_transitions:
-                self._start_afresh()
-            counts[words] = self._count_side_by_side(offsets[words], offsets[words + 1], data)
+        starts, ends = offsets[:-1], offsets[1:]
+        is_long, counts = ends - starts > self._chunk_bytes, np.zeros(len(starts), np.int64)
+        _, emitted, pending = self._run(starts[~is_long], ends[~is_long], data)
+        counts[~is_long] = emitted + pending
+        counts[is_long] = self._count_chunked(starts[is_long], ends[is_long], data)
         return counts
 
-    def _count_side_by_side(self, at: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
-        emitted, pending = np.zeros((2, len(at)), np.int64)
-        words, states = np.arange(len(at)), np.zeros(len(at), np.int64)
-        while len(words):
-            taken = self._transitions(states << 8 | data[at])
-            emitted[words] += taken >> self._COUNT_BITS & self._COUNT_MASK
-            pending[words] = taken & self._COUNT_MASK
-            unread = np.flatnonzero(at + 1 < ends)
-            words, at, ends = words[unread], at[unread] + 1, ends[unread]
-            states = taken[unread] >> 2 * self._COUNT_BITS
-        return emitted + pending
+    def _count_chunked(self, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Count long words by composing the state maps of their chunks.
+
+        A state before a chunk is the end of the text there, so its length names it. Every chunk is
+        run from each length with which any chunk can end. A word's first chunk ignores the state
+        before it, so one scan serves all the words.
+        """
+        n_chunks = (ends - starts - 1) // self._chunk_bytes + 1
+        origins = np.repeat(starts, n_chunks)
+        lefts = origins + ranges(np.zeros_like(starts), n_chunks) * self._chunk_bytes
+        rights = np.minimum(lefts + self._chunk_bytes, np.repeat(ends, n_chunks))
+        runs, untried = {}, {0}
+        while untried:
+            length = untried.pop()
+            runs[length] = self._run(np.maximum(lefts - length, origins), rights, data)
+            untried |= set(runs[length][0].tolist()).difference(runs)
+        maps = np.stack([runs[length] for length in sorted(runs)], axis=1)
+        maps[0] = np.searchsorted(sorted(runs), maps[0])
+        _, emitted, pending = prefix_scan(maps, self._compose)[:, 0, np.cumsum(n_chunks) - 1]
+        return np.diff(emitted, prepend=0) + pending
 
-    def _count_alone(self, word: bytes) -> int:
-        state, total, pending = b"", 0, 0
-        for byte in word:
-            state, emitted, pending = self._remembered_step(state, byte)
-            total += emitted
-        return total + pending
+    @staticmethod
+    def _compose(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """Enter the later chunk in the state that the earlier one leaves, and add their tokens."""
+        both = np.take_along_axis(later, earlier[:1], axis=1)
+        both[1] += earlier[1]
+        return both
+
+    def _run(self, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Per stretch of bytes: the length of its last state, its emitted and pending tokens."""
+        results, lengths = np.zeros((3, len(starts)), np.int64), ends - starts
+        # No more bytes run at once than the table can take new transitions for.
+        wave = np.cumsum(lengths) // (self._max_transitions // 4)
+        for lanes in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(wave)) + 1):
+            if self._n_transitions + lengths[lanes].sum() > self._max_transitions:
+                self._start_afresh()
+            results[:, lanes] = self._run_side_by_side(starts[lanes], ends[lanes], data)
+        return results
+
+    def _run_side_by_side(self, at: np.ndarray, ends: np.ndarray, data: np.ndarray) -> tuple:
+        emitted, last, states = np.zeros((3, len(at)), np.int64)
+        lanes = np.arange(len(at))
+        while len(lanes):
+            last[lanes] = taken = self._transitions(states << 8 | data[at])
+            emitted[lanes] += taken.view(_TRANSITION)["emitted"]
+            unread = np.flatnonzero(at + 1 < ends)
+            lanes, at, ends = lanes[unread], at[unread] + 1, ends[unread]
+            states = taken[unread].view(_TRANSITION)["state"].astype(np.int64)
+        return last.view(_TRANSITION)["length"], emitted, last.view(_TRANSITION)["pending"]
 
     def _transitions(self, keys: np.ndarray) -> np.ndarray:
-        """For each state and byte: the next state, the emitted and the pending count, as bits."""
+        """The transition for each key of a state and a byte, compiled now if need be."""
         found = self._table.get(keys)
         missing = np.flatnonzero(found == self._UNCOMPILED)
         if len(missing):
             new, of_missing = np.unique(keys[missing], return_inverse=True)
-            compiled = np.fromiter(map(self._compile, new.tolist()), np.int64)
+            compiled = np.fromiter(map(self._compile, new.tolist()), _TRANSITION).view(np.int64)
             self._table.put(new, compiled)
             self._n_transitions += len(new)
             found[missing] = compiled[of_missing]
         return found
 
-    def _compile(self, key: int) -> int:
+    def _compile(self, key: int) -> tuple[int, int, int, int]:
         state, emitted, pending = self._step(self._states[key >> 8], key & 0xFF)
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
-        return (number << self._COUNT_BITS | emitted) << self._COUNT_BITS | pending
+        return number, len(state), emitted, pending
 
     def _step(self, state: bytes, byte: int) -> tuple[bytes, int, int]:
         """The next state, and the numbers of tokens emitted and still pending.
