@@ -16,11 +16,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalpanel.llm.defaults import PACKING_TOKENIZER, surrogate_key, toxicity_model
 from vitalpanel.llm.inputs import DOCUMENTS, tokenizer_path
 from vitalpanel.llm.line_dedup import drop_repeated_lines
 from vitalpanel.llm.packing import pack_documents
 from vitalpanel.llm.pii import replace_personal_data
-from vitalpanel.llm.queries import PACKING_TOKENIZER, surrogate_key, toxicity_model
 from vitalpanel.llm.simhash import drop_near_duplicates
 from vitalpanel.llm.toxicity import drop_toxic
 from vitalpanel.session import build_session
