@@ -3,10 +3,11 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_file, assert_matches_sql, run_sql, tuples
+from tests.support import add_file, assert_matches_sql, run_sql, settings, tuples
 from vitalpanel.epidemic import sql as epidemic_sql
 from vitalpanel.longevity import sql as longevity_sql
 from vitalpanel.plans import epidemic_tables, life_cleaning, sql, studies, training
@@ -73,6 +74,16 @@ def test_a_stopped_study_writes_each_output_once(
         assert_matches_sql(spark.table(f"{database}.{name}"), statement, awkward_dir)
 
 
+def test_the_files_of_a_sorted_output_are_in_order(spark, small_dir, output_dir):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        studies.covid_study_run(spark, small_dir, output_dir)
+    for name in ("covid_deaths_sorted", "covid_daily_counts", "covid_infection_rate"):
+        files = sorted(Path(output_dir, name).glob("*/*.parquet"))
+        days = pq.read_table(files, columns=["location", "date"]).to_pylist()
+        keys = [[(value is not None, value) for value in day.values()] for day in days]
+        assert len(files) > 1 and keys == sorted(keys)
+
+
 @pytest.mark.parametrize(
     ("study", "source", "column"),
     [

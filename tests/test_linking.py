@@ -112,6 +112,13 @@ def test_a_slip_is_linked_only_with_evidence_and_without_comparing_all_names(spa
     assert not re.search("Cartesian|NestedLoop", final_plan(doubtful))
 
 
+def test_a_chain_of_links_ends_at_the_canonical_name(spark):
+    chain = {"Kingdom of Nrwey": 1, "Kingdom of Norwey": 3, "Kingdom of Norway": 7, "Norway": 31}
+    deaths = [("N", name, date(2021, 1, n + 1), 5) for name in chain for n in range(chain[name])]
+    usage = usage_of(spark, [], deaths, daily_columns="continent location date population")
+    assert tuples(linking.link_names(usage), "canonical_name") == [("Norway",)] * 4
+
+
 def test_links_on_realistic_panels_equal_a_direct_grouping(spark, medium_dir):
     def identity(name: str) -> str:
         plain = unicodedata.normalize("NFC", re.sub(r"20$", "", name)).strip().casefold()

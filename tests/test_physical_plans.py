@@ -90,6 +90,7 @@ def test_a_crowded_day_is_split_and_gives_the_same_pairs(spark, even_panels, n_d
     rates = epidemic.covid_rolling_dose_rate(spark, even_panels)
     assert_matches_sql(rates, sql.COVID_ROLLING_DOSE_RATE, even_panels)
     assert largest_share(rates) < 0.4
+    assert final_plan(rates).count("FileScan") <= 4
 
 
 def test_a_readers_filter_reaches_the_rows_of_the_view(spark, small_dir):

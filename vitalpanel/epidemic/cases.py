@@ -20,8 +20,8 @@ def in_day_order(rows: DataFrame) -> DataFrame:
 
 
 def daily_counts(deaths: DataFrame) -> DataFrame:
-    """The case and death counts of every row, in day order."""
-    return in_day_order(deaths.select(*DAY, "total_cases", "new_cases", "total_deaths"))
+    """The case and death counts of every row."""
+    return deaths.select(*DAY, "total_cases", "new_cases", "total_deaths")
 
 
 def cumulative_counts(deaths: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def case_fatality(deaths: DataFrame, pattern: str = LOCATION_PATTERN) -> DataFra
 
 
 def infection_rate(deaths: DataFrame) -> DataFrame:
-    """Cases so far per 100 inhabitants on every row, in day order."""
-    counts = in_day_order(deaths.select(*DAY, "population", "total_cases"))
+    """Cases so far per 100 inhabitants on every row."""
+    counts = deaths.select(*DAY, "population", "total_cases")
     return counts.withColumn("covid_percentage", percent("total_cases", "population"))
 
 

@@ -25,7 +25,7 @@ def covid_deaths_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covid_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily case and death counts in location and date order."""
-    return cases.daily_counts(DEATHS.read(spark, data_dir))
+    return cases.in_day_order(cases.daily_counts(DEATHS.read(spark, data_dir)))
 
 
 def covid_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def covid_case_fatality(
 
 def covid_infection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each location's population that has been infected, day by day."""
-    return cases.infection_rate(DEATHS.read(spark, data_dir))
+    return cases.in_day_order(cases.infection_rate(DEATHS.read(spark, data_dir)))
 
 
 def covid_peak_infection(spark: SparkSession, data_dir: str) -> DataFrame:

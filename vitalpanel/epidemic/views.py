@@ -46,7 +46,7 @@ def rolling_doses_query(deaths: str, vaccinations: str, position: str, partition
         SELECT location, date, sum(doses) OVER (PARTITION BY location ORDER BY date) AS so_far
         FROM days
     ),
-    crowded AS ({tiling.crowded_keys("days")}),
+    crowded AS ({tiling.crowded_keys("days", "doses")}),
     places AS (
         SELECT continent, location, date, population, {position} AS position
         FROM {deaths} WHERE continent IS NOT NULL AND {_HAS_KEY}

@@ -7,6 +7,7 @@ from vitalpanel.functions.arithmetic import rounded_mean
 from vitalpanel.functions.columns import all_known, all_positive
 from vitalpanel.longevity.cleaning import LIFE
 from vitalpanel.longevity.reports import YEAR
+from vitalpanel.sources.folders import materialize
 
 # The defaults of the reports' parameters.
 LONG_LIFE = 70.0
@@ -41,13 +42,17 @@ def against_world_mean(cleaned: DataFrame, year: int = YEAR) -> DataFrame:
     ``drop_reason`` says why the GDP snapshot of that year leaves a country out, if it does.
     """
     life, gdp, in_year = F.col(LIFE), F.col("gdp"), F.col("year") == year
-    world_mean = cleaned.agg(rounded_mean(F.nullifzero(life), 2)).scalar()
-    per_country = cleaned.groupBy("country").agg(
+    figures = cleaned.groupBy("country").agg(
         F.count_if(in_year).alias("rows_in_year"),
         F.max(F.when(in_year, life)).alias(LIFE),
         F.max(F.when(in_year, gdp)).alias("gdp"),
         F.count_if(gdp == 0).alias("zero_gdp_rows"),
+        F.collect_list(F.nullifzero(life)).alias("known_lives"),
     )
+    # A country has one row per year, so its list is short, and the panel is cleaned only once.
+    per_country = materialize(figures)
+    lives = per_country.select(F.explode("known_lives").alias(LIFE))
+    world_mean = lives.agg(rounded_mean(LIFE, 2)).scalar()
     drop_reason = (
         F.when(F.col("rows_in_year") == 0, "no_row")
         .when(F.nullifzero(life).isNull(), "life_unknown")

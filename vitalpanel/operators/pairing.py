@@ -35,10 +35,12 @@ class Tiling:
         """The columns on which dealt tables are joined."""
         return ", ".join([*self.keys, "left_block", "right_block"])
 
-    def crowded_keys(self, sizes: str) -> str:
+    def crowded_keys(self, sizes: str, *further: str) -> str:
         """The keys to split, from a table of each key's ``left_rows`` and ``right_rows``.
 
-        The other queries expect the result under the name ``crowded``.
+        The other queries expect the result under the name ``crowded``. If the table is an aggregate
+        that is read elsewhere too, name its ``further`` columns: Spark shares a shuffle only
+        between readers of the same columns.
         """
         blocks = (
             f"int(least(ceil({side}_rows / {_BLOCK_ROWS}), {_MAX_BLOCKS})) AS {side}_blocks"
@@ -47,7 +49,7 @@ class Tiling:
         return f"""
         SELECT {", ".join([*self.keys, *blocks])} FROM {sizes}
         WHERE greatest(left_rows, right_rows) > {_BLOCK_ROWS} AND least(left_rows, right_rows) > 0
-        ORDER BY double(left_rows) * right_rows DESC, {", ".join(self.keys)}
+        ORDER BY double(left_rows) * right_rows DESC, {", ".join([*self.keys, *further])}
         LIMIT {_MAX_CROWDED_KEYS}
         """
 

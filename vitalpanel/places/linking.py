@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.functions.names import has_distinguishing_title, name_key, short_form
+from vitalpanel.operators.duplicates import keep_first
 from vitalpanel.operators.joins import join_groups
 from vitalpanel.places.usage import places_of
 from vitalpanel.sources.folders import materialize
@@ -42,13 +43,8 @@ def link_names(usage: DataFrame) -> DataFrame:
     """
     names = materialize(usage)
     places = materialize(places_of(names))
-    links = materialize(_judged_pairs(places).where(F.col("doubt").isNull()))
-    # A mistyped long form takes two links to reach the short form.
-    onward = links.select("key", "target_name").toDF("target_key", "final_name")
-    resolved = links.join(onward, "target_key", "left").select(
-        "key", "kind", F.coalesce("final_name", "target_name").alias("target_name")
-    )
-    targets = places.select("key", "spelling").join(resolved, "key", "left")
+    links = _followed(_judged_pairs(places).where(F.col("doubt").isNull()))
+    targets = places.select("key", "spelling").join(links, "key", "left")
     own_kind = (
         F.when(F.col("name") == F.col("spelling"), "canonical")
         .when(F.col("is_miscut"), "miscut_key")
@@ -83,6 +79,22 @@ def with_canonical_names(rows: DataFrame, column: str, links: DataFrame) -> Data
     return renamed.withColumn(column, F.coalesce("canonical_name", column)).drop("canonical_name")
 
 
+def _followed(accepted: DataFrame) -> DataFrame:
+    """One link per place, to the end of its chain: a slip in a long form leads on to the short one.
+
+    Links lead to shorter or to more frequent names, so every chain is short and has an end.
+    """
+    target = ("target_key", "target_name")
+    links = materialize(keep_first(accepted, ["key"], ["kind"]).select("key", "kind", *target))
+    while True:
+        onward = links.drop("kind").toDF("target_key", *(f"next_{name}" for name in target))
+        chained = links.join(onward, "target_key", "left")
+        if chained.where(F.col("next_target_key").isNotNull()).isEmpty():
+            return links
+        further = (F.coalesce(f"next_{name}", name).alias(name) for name in target)
+        links = materialize(chained.select("key", "kind", *further))
+
+
 def _judged_pairs(places: DataFrame) -> DataFrame:
     """Each place beside each one that it might stand for; ``doubt`` is null if it does."""
     own, target, is_typo = F.col(_OWN), F.col(_TARGET), F.col("kind") == "typo"

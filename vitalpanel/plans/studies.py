@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.epidemic import cases, indicators, vaccination, views
 from vitalpanel.longevity import audits, cleaning, reports
+from vitalpanel.operators.caching import cached
 from vitalpanel.plans.life_cleaning import CLEAN_TABLE, DEDUPLICATED_TABLE, store_audited
 from vitalpanel.plans.steps import admit, row_counts, store_all
 from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS
@@ -61,7 +62,7 @@ def covid_study_run(
     warehouse = Warehouse(spark, output_dir, database)
     deaths = warehouse.mount(DEATHS, data_dir)
     vaccinations = warehouse.mount(VACCINATIONS, data_dir)
-    both = deaths, vaccinations
+    both, in_order = (deaths, vaccinations), cases.in_day_order(deaths)
     rolling_view = views.publish_rolling_doses(warehouse)
     rollup_view = views.publish_vaccinated_by_rollup(warehouse)
     builders = {
@@ -71,11 +72,9 @@ def covid_study_run(
         "covid_vaccinated_by_country": partial(vaccination.vaccinated_by_country, *both),
         "covid_vaccinated_by_rollup": lambda: rollup_view,
         "covid_daily_doses": partial(vaccination.daily_doses, vaccinations),
-        "covid_deaths_sorted": partial(cases.in_day_order, deaths),
-        "covid_daily_counts": partial(cases.daily_counts, deaths),
+        "covid_deaths_sorted": lambda: in_order,
         "covid_case_fatality": partial(cases.case_fatality, deaths),
         "covid_cumulative_counts": partial(cases.cumulative_counts, deaths),
-        "covid_infection_rate": partial(cases.infection_rate, deaths),
         "covid_peak_infection": partial(cases.peak_infection, deaths),
         "covid_deaths_by_country": partial(cases.highest_death_count, deaths, by="location"),
         "covid_deaths_by_continent": partial(cases.highest_death_count, deaths, by="continent"),
@@ -84,7 +83,13 @@ def covid_study_run(
         "covid_life_by_gdp": partial(indicators.life_by_gdp, vaccinations),
         "covid_gdp_by_life": partial(indicators.gdp_by_life, vaccinations),
     }
-    outputs = store_all(warehouse, tag, builders)
-    rolling = outputs["covid_rolling_doses_view"]
-    derived = {"covid_rolling_dose_rate": partial(vaccination.with_dose_rate, rolling)}
-    return row_counts(spark, outputs | store_all(warehouse, tag, derived))
+    # One sort serves the three outputs that are in day order.
+    with cached(in_order):
+        outputs = store_all(warehouse, tag, builders)
+        rolling = outputs["covid_rolling_doses_view"]
+        derived = {
+            "covid_rolling_dose_rate": partial(vaccination.with_dose_rate, rolling),
+            "covid_daily_counts": partial(cases.daily_counts, in_order),
+            "covid_infection_rate": partial(cases.infection_rate, in_order),
+        }
+        return row_counts(spark, outputs | store_all(warehouse, tag, derived))

@@ -98,9 +98,10 @@ def stream_panel_join(
         # Spark gives a batch a session of its own, and only tables of one session can be paired.
         session = batch.sparkSession
         seen = AppendTable(session, f"{folder}/reports", batch.schema, F.unix_date("date"))
-        seen.append(batch, batch_id)
-        earlier = seen.read(before_batch=batch_id, among=batch)
-        pairs.append(_new_pairs(batch, earlier), batch_id)
+        with cached(batch):
+            seen.append(batch, batch_id)
+            earlier = seen.read(before_batch=batch_id, among=batch)
+            pairs.append(_new_pairs(batch, earlier), batch_id)
 
     catch_up(spark, folder, {"pairs": reports.writeStream.foreachBatch(add_batch)})
     return pairs.read()
