@@ -64,6 +64,11 @@ def test_repeated_rows_and_rows_without_an_id_are_all_packed(spark):
     assert sorted(tuples(pieces, "length", "doc_id")) == [(1, None), (2, 1), (2, 1)]
 
 
+def test_partitions_that_run_in_one_task_keep_their_sequences_apart(spark):
+    pieces = pack_documents(documents(spark, ["word"] * 30), tokenizer_path(PACKING_TOKENIZER))
+    assert len(set(tuples(pieces.coalesce(1), "sequence_id", "offset"))) == 30
+
+
 def test_a_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spark, medium_dir):
     pieces = best_fit_packing(spark, medium_dir)
     lengths, sequences = zip(*tuples(pieces, "length", "sequence_id"))

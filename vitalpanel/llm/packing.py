@@ -8,11 +8,10 @@ import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -54,7 +53,10 @@ def pack_documents(
     """
     encoder = PerWorker(docs.sparkSession, WordEncoder, Path(tokenizer_file).read_bytes())
     pack = partial(_pack, encoder=encoder, capacity=capacity, end_id=end_id, open_bins=open_bins)
-    texts = docs.select(F.col("doc_id").cast("long"), utf8_text().alias("text"))
+    first_id = F.spark_partition_id().cast("long") * _SEQUENCES_PER_PARTITION
+    texts = docs.select(
+        F.col("doc_id").cast("long"), utf8_text().alias("text"), first_id.alias("first_id")
+    )
     return texts.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
@@ -115,11 +117,13 @@ def _pack(
     end_id: int,
     open_bins: int,
 ) -> Iterator[pa.RecordBatch]:
+    if (first := next(filter(len, batches), None)) is None:
+        return
     encode, end = encoder.get().encode, struct.pack("<I", end_id)
-    bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION)
+    bins = OpenBins(capacity, open_bins, first["first_id"][0].as_py())
     arrivals = (
         piece
-        for batch in batches
+        for batch in chain([first], batches)
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"])
         for piece in _cut(doc_id, encode(text.as_py()) + end, capacity)
     )
