@@ -67,6 +67,13 @@ def test_harmless_texts_stay_however_odd_or_long(spark, model):
     assert by_id(kept, "text") == [(text,) for text in harmless]
 
 
+def test_a_few_repeated_stock_phrases_are_enough_to_learn_from(spark):
+    docs = documents(spark, ["what a nice day it is", "what a blorg it is"] * 12)
+    learned = toxicity.train_toxicity(docs, labels_of(spark, [(n, n % 2) for n in range(24)]))
+    kept = toxicity.drop_toxic(documents(spark, ["such a blorg", "such a day", ""]), learned)
+    assert by_id(kept, "text") == [("such a day",), ("",)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     docs = documents(spark, [None, "blorg", "some more words", "word " * 5000])

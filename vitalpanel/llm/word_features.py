@@ -16,7 +16,8 @@ _PREFIX_LENGTHS = range(3, 9)
 _INVERSE_MULTIPLIER = np.uint64(pow(int(ODD_MULTIPLIER), -1, 2**64))
 
 _MIN_CUE_DOCUMENTS, _MAX_USES_PER_DOCUMENT = 3, 3
-_CHANCE_CUES = 0.1
+# How many features of one kind may be expected to pass as cues by chance.
+_CHANCE_CUES = 0.02
 
 
 class Words(NamedTuple):
@@ -55,23 +56,28 @@ def cue_words(rows: np.ndarray, features: np.ndarray, is_positive: np.ndarray) -
     """Which words have a *cue*: a feature that positive documents use far beyond chance.
 
     Copied text is no new evidence. So a word counts only the first time it stands between its two
-    neighbours, and a document that is mostly such repeats does not count at all. The search is
-    repeated without the positive documents explained so far, where rarer cues stand out.
+    neighbours, and a document that is mostly such repeats does not count at all. If that leaves
+    most positive documents unexplained, as among short stock phrases, the repeats count after all.
     """
     words = features[0].view(np.uint64)
     _, first_uses = np.unique(mix(mix(np.roll(words, 1)) + words) + np.roll(words, -1), True)
     n_new, n_all = (np.bincount(r, minlength=len(is_positive)) for r in (rows[first_uses], rows))
-    evidence = np.sort(first_uses[(2 * n_new > n_all)[rows[first_uses]]])
-    has_cue = np.zeros(len(rows), bool)
-    while is_positive[rows[evidence]].any():
-        for feature in features:
-            uses = evidence[feature[evidence] != NO_FEATURE]
-            cues = _overused(feature[uses], rows[uses], is_positive, _CHANCE_CUES / len(features))
-            has_cue |= np.isin(feature, cues)
-        explained = (is_positive & (np.bincount(rows, has_cue, len(n_all)) > 0))[rows[evidence]]
-        if not explained.any():
-            break
-        evidence = evidence[~explained]
+    fresh = np.sort(first_uses[(2 * n_new > n_all)[rows[first_uses]]])
+    has_cue, is_explained = np.zeros(len(rows), bool), np.zeros(len(is_positive), bool)
+
+    def search(evidence: np.ndarray) -> None:
+        """Search again and again without the documents explained so far, where rarer cues show."""
+        n_before = None
+        while len(evidence := evidence[~is_explained[rows[evidence]]]) != n_before:
+            for feature in features:
+                uses = evidence[feature[evidence] != NO_FEATURE]
+                has_cue[np.isin(feature, _overused(feature[uses], rows[uses], is_positive))] = True
+            is_explained[rows[has_cue]] = is_positive[rows[has_cue]]
+            n_before = len(evidence)
+
+    search(fresh)
+    if 2 * is_explained.sum() < is_positive.sum():
+        search(np.arange(len(rows)))
     return has_cue
 
 
@@ -89,16 +95,14 @@ def _hashed_features(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return np.right_shift(features, 1, out=features).view(np.int64)
 
 
-def _overused(
-    features: np.ndarray, rows: np.ndarray, is_positive: np.ndarray, allowed_by_chance: float
-) -> np.ndarray:
+def _overused(features: np.ndarray, rows: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
     """The features that pass a likelihood-ratio test, corrected for the number of tests."""
+    if is_positive[rows].all() or not is_positive[rows].any():
+        return features[:0]
     order = np.argsort(features, kind="stable")
     firsts = np.flatnonzero(run_starts(features[order], rows[order]))
     uses = np.minimum(np.diff(firsts, append=len(order)), _MAX_USES_PER_DOCUMENT)
     positive = is_positive[rows[order[firsts]]]
-    if positive.all() or not positive.any():
-        return features[:0]
     distinct, which = np.unique(features[order[firsts]], return_inverse=True)
     n_uses, expected = np.bincount(which, uses), uses[positive].sum() / uses.sum()
     share = np.clip(np.bincount(which, uses * positive) / n_uses, 1e-9, 1 - 1e-9)
@@ -107,5 +111,5 @@ def _overused(
     return distinct[
         (np.bincount(which, positive) >= _MIN_CUE_DOCUMENTS)
         & (share > (1 + expected) / 2)
-        & (n_uses * divergence > np.log(n_tests / allowed_by_chance))
+        & (n_uses * divergence > np.log(n_tests / _CHANCE_CUES))
     ]
