@@ -7,11 +7,13 @@ import pyarrow as pa
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_ALL_BITS = 2**64 - 1
 
-def mix(values: np.ndarray) -> np.ndarray:
+
+def mix[Values: (np.ndarray, int)](values: Values) -> Values:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9 & _ALL_BITS
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB & _ALL_BITS
     return values ^ (values >> 31)
 
 

@@ -129,8 +129,8 @@ class _Segmentation:
         ids[first_bytes[heads]] = self._pieces[heads]
         return np.add.reduceat(gives_id, first_bytes[block.starts], dtype=np.int64), ids[gives_id]
 
-    def _is_made(self, keys: np.ndarray, merged: np.ndarray) -> np.ndarray:
-        return mix(keys ^ merged.view(np.uint64)) >> 32 >= self._skip_below
+    def _is_made(self, keys: np.ndarray | int, merged: np.ndarray | int) -> np.ndarray | bool:
+        return mix(keys ^ merged) >> 32 >= self._skip_below
 
     def _merge_side_by_side(self, starts: np.ndarray, agendas: np.ndarray) -> None:
         """Take the best entry of every run at once, until none is left. A run is one column."""
@@ -141,7 +141,7 @@ class _Segmentation:
             place, merged = best >> _FIELD_BITS & _FIELD_MASK, best & _FIELD_MASK
             cell, at = place * n_runs + runs, starts[runs] + place
             cells[cell] = _NO_MERGE
-            made = np.flatnonzero(self._is_made(self._keys[at], merged))
+            made = np.flatnonzero(self._is_made(self._keys[at], merged.view(np.uint64)))
             place, merged, cell, at = place[made], merged[made], cell[made], at[made]
 
             left_size = sizes[at]
@@ -174,7 +174,7 @@ class _Segmentation:
         while agenda:
             _, at, entry = heapq.heappop(agenda)
             merged, is_current = entry & _FIELD_MASK, sizes[at] and entry_at(at) == entry
-            if is_current and self._is_made(keys[at : at + 1], np.array([merged]))[0]:
+            if is_current and self._is_made(int(keys[at]), merged):
                 right = at + sizes[at]
                 pieces[at], sizes[at], sizes[right] = merged, sizes[at] + sizes[right], 0
                 sizes_before[at + sizes[at]] = sizes[at]
