@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitalpanel.llm.common.expressions import text_or_empty
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _WORD_END = re.compile(r"(?<=\S)[ \n]")
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 _INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
 SYMBOL_OF_BYTE = {byte: symbol for symbol, byte in enumerate(_INVISIBLE_BYTES, start=0x100)}
 
-_MAX_WORDS, _MAX_WORD_BYTES = 1_000_000, 40
+_MAX_WORDS, _MAX_WORD_BYTES = 690_000, 40
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _PROBE = " One two,  3\tFOUR!?\n\nÉté\x0b6\x0cgrößer. plain día\r\n".encode()
 
