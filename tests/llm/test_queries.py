@@ -1,6 +1,10 @@
 """The queries against their SQL, and all operators on empty tables and beside clashing columns."""
 
+import os
+import subprocess
+import sys
 from functools import partial
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -72,6 +76,21 @@ def test_the_command_line_offers_just_these_queries():
     assert set(all_queries([queries]).values()) == set(COLUMNS)
 
 
+def test_the_queries_run_where_workers_cannot_import_the_library(small_dir, tmp_path):
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(queries.__file__).parents[2])!r})
+from vitalpanel.cli import all_queries
+from vitalpanel.llm import queries
+from vitalpanel.session import build_session
+spark = build_session({{"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}})
+for query in all_queries([queries]).values():
+    assert query(spark, {small_dir!r}).collect()
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True)
+
+
 def counting(docs):
     return count_tokens(docs, tokenizer_path(defaults.COUNTING_TOKENIZER))
 

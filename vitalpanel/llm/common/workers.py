@@ -26,13 +26,13 @@ class PerWorker:
     """An object that each Python worker builds once, from broadcast inputs, for all its tasks."""
 
     def __init__(self, spark: SparkSession, build: Callable, *inputs: object):
-        self._build = build
-        self._box = spark.sparkContext.broadcast({"inputs": inputs})
+        self._box = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps((build, inputs))})
 
     def get(self):
         box = self._box.value
         if "built" not in box:
-            box["built"] = self._build(*box["inputs"])
+            build, inputs = cloudpickle.loads(box["recipe"])
+            box["built"] = build(*inputs)
         return box["built"]
 
 
