@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from vitalpanel.llm.common.expressions import text_or_empty
 
@@ -41,7 +42,9 @@ def utf8_text() -> Column:
     return F.make_valid_utf8(text_or_empty()).cast("binary")
 
 
-def on_texts(function: Callable[..., pa.Array], return_type: str, *others: Column) -> Column:
+def on_texts(
+    function: Callable[..., pa.Array], return_type: DataType | str, *others: Column
+) -> Column:
     """A column that ``function`` computes from a list of UTF-8 texts and arrays of other columns.
 
     It gets about ``BLOCK_BYTES`` of text at a time, or one longer text.

@@ -26,7 +26,8 @@ FORMATS = {
     ),
     "secret": Format(
         # Any assigned or quoted value counts; after a mere colon, only one that is no plain word.
-        r"(?:(?<=[=\"'])[A-Za-z0-9][\w+/!@#$%^*-]{5,}+|(?=[\w+/-]{0,19}\d|\w{20})[\w+/-]{8,}+)",
+        r"(?:(?<=[=\"'])[A-Za-z0-9][\w+/!@#$%^*-]{5,}+|(?=[\w+/-]{0,19}\d|\w{20})[\w+/-]{8,}+)"
+        r"(?:\.[\w+/-]++){0,4}",
         lead=rf"(?:{_SECRET_LABEL}[\"']? {{0,3}}[:=] {{0,3}}[\"']?|Bearer |gh[opsu]_|sk-"
         r"|AKIA(?=[A-Z0-9]{16}\b))",
     ),
@@ -43,8 +44,9 @@ FORMATS = {
     "ssn": Format(r"\d{3}-\d\d-\d{4}"),
     "phone": Format(
         r"(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15}"
+        r"|(?<=0)[1-9](?=\d{0,3} )(?: ?\d){8,10}"
         r"|(?<=\+\d{1,3}[ .-])(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11})",
-        lead=r"(?:\+\d{1,3}[ .-])?",
+        lead=r"(?:\+\d{1,3}[ .-]|0)?",
     ),
 }
 
@@ -55,7 +57,7 @@ GIVEN_NAMES = {
             Elizabeth Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda
             Lisa Lucía Margaret Maria María Marie Mary Monika Nathalie Olivia Patricia Priya Sabine
             Sarah Sofia Sophie Susan Ursula""".split(),
-        "male_name": """Ahmed Andreas Andrew Antonio Carlos Charles Christopher Daniel David
+        "male_name": """Ahmed Andreas Andrew Antonio Bob Carlos Charles Christopher Daniel David
             François George Hans Jacques James Javier Jean John José Joseph Juan Jürgen Klaus Luis
             Manuel Matthew Michael Miguel Mohammed Nicolas Pablo Paul Peter Philippe Pierre Rahul
             Richard Robert Stefan Thomas William Wolfgang""".split(),
@@ -96,7 +98,9 @@ _NAME = (
 _TITLE = rf"(?:{'|'.join(_ALL_TITLES)})(?:(?<=Dr|Mr|Mrs|Ms|Prof|Sr|Sra|Srta)\.)?"
 _GIVEN = "|".join(name for names in _NAMES_BY_GENDER.values() for name in names)
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? \p{{Lu}}){_START}(?!(\p{{L}}++) \1{_END})"
+    rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? \p{{Lu}}){_START}"
+    # A word that is said twice in a row is no name.
+    rf"(?!(?:\p{{L}}++ )?(\p{{L}}++) \1{_END})"
     rf"(?:(?:{_TITLE} ){{1,3}}+|(?=(?:{_GIVEN}) )){_NAME}(?:(?: \p{{Lu}}\.)? {_NAME}){{0,2}}{_END}"
 )
 
@@ -129,9 +133,10 @@ def mention_pattern(names: Column) -> Column:
 
 
 def kind_of(mention: Column, names: Column) -> Column:
+    """The kind of a mention. One that only its surroundings gave away is treated as a secret."""
     by_format = [F.when(mention.rlike(f"^{f.lead}{f.value}$"), kind) for kind, f in FORMATS.items()]
     by_name = F.get(names["kind"], F.array_position(names["word"], mention).cast("int") - 1)
-    return F.coalesce(*by_format, by_name)
+    return F.coalesce(*by_format, by_name, F.lit("secret"))
 
 
 def lead_of(mention: Column, kind: Column) -> Column:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from vitalpanel.llm.common.arrays import ODD_MULTIPLIER, mix, ranges, run_starts
@@ -25,11 +26,14 @@ from vitalpanel.llm.common.workers import on_texts, row_slices, utf8_text
 
 _KEY = ("hash", "seed")
 _WINDOWS = "hash bigint, seed int, doc_id bigint, version int, first int, n_more int"
-_CUT = (
-    "text string, n_words bigint, n_removed bigint, "
-    "removed_spans array<struct<start: bigint, end: bigint>>"
+_CUT = pa.struct(
+    {
+        "text": pa.string(),
+        "n_words": pa.int64(),
+        "n_removed": pa.int64(),
+        "removed_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+    }
 )
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50, levels: int = 3) -> DataFrame:
@@ -58,7 +62,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, levels: int = 3) -
             texts = candidates.drop("spans")
         spans = _repeated_spans(candidates, lengths[:level], window)
     marked = with_findings(docs, spans, row_key, lambda found: {"removed_spans": found["spans"]})
-    return with_fields(marked, on_texts(_cut_out, _CUT, F.col("removed_spans")))
+    return with_fields(marked, on_texts(_cut_out, from_arrow_type(_CUT), F.col("removed_spans")))
 
 
 def _row_key() -> dict[str, Column]:
@@ -187,13 +191,7 @@ def _cut_out(texts: list[bytes], spans: pa.ListArray) -> pa.StructArray:
             edges = [0, *np.append(word_starts, len(text))[np.ravel(removed)], len(text)]
             text = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
         results.append((text, len(word_starts), sum(b - a for a, b in removed), removed))
-    fields = {
-        "text": pa.string(),
-        "n_words": pa.int64(),
-        "n_removed": pa.int64(),
-        "removed_spans": pa.list_(_SPAN),
-    }
-    return pa.array(results, pa.struct(fields))
+    return pa.array(results, _CUT)
 
 
 def _word_starts(text: bytes) -> np.ndarray:
