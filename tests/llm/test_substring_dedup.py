@@ -29,6 +29,7 @@ def patchwork(window):
             words += random_words(rng, rng.choice([0, 1, window]))
         texts.append("".join(word + rng.choice([" ", "\n", " \t"]) for word in words))
     texts += [" ".join(rng.choices(["a", "b"], [window, 1], k=3 * window)) for _ in range(20)]
+    texts += rng.choices(texts, k=25)
     rng.shuffle(texts)
     return texts
 

@@ -7,7 +7,8 @@ ends early once no candidate is left.
 Not every short window needs looking up. Each full window is represented by its *seed*, the part
 with the smallest hash, and by the extensions of that seed. Equal windows have equal seeds, so no
 repeat is lost, while neighbouring windows mostly share theirs. The one level that covers the whole
-corpus therefore shuffles about one row for every twenty words.
+corpus therefore shuffles about one row for every twenty words. Later copies of a whole text lose
+all that this level finds in them, and take no part in the others.
 """
 
 from collections.abc import Iterator, Sequence
@@ -53,6 +54,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, levels: int = 3) -
     texts = identified.select(*row_key, utf8_text().alias("text"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))
     spans = _repeated_spans(texts.withColumn("spans", whole), lengths[:1], window)
+    copies = _later_copies(texts).hint("merge")
+    settled = spans.join(copies, list(row_key), "left_semi")
+    spans = store(spans.join(copies, list(row_key), "left_anti"))
     for level in range(2, len(lengths) + 1):
         if spans.isEmpty():
             break
@@ -61,7 +65,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, levels: int = 3) -
             candidates = store(candidates)
             texts = candidates.drop("spans")
         spans = _repeated_spans(candidates, lengths[:level], window)
-    marked = with_findings(docs, spans, row_key, lambda found: {"removed_spans": found["spans"]})
+    marked = with_findings(
+        docs, spans.union(settled), row_key, lambda found: {"removed_spans": found["spans"]}
+    )
     return with_fields(marked, on_texts(_cut_out, from_arrow_type(_CUT), F.col("removed_spans")))
 
 
@@ -69,6 +75,16 @@ def _row_key() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "version": F.hash("text")}
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """The keys of the rows whose whole text a smaller ``doc_id`` has too."""
+    digests = store(texts.select(*_row_key(), F.unhex(F.md5("text")).alias("digest")))
+    holders = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("owner"), F.count("*").alias("size")
+    )
+    copied = join_groups(digests, store(holders.where(F.col("size") > 1)), ["digest"])
+    return store(copied.where(F.col("doc_id") > F.col("owner")).select(*_row_key()))
+
+
 def _doubling_lengths(window: int) -> list[int]:
     """Lengths from 1 up to the window, each twice the one before or one word less."""
     return [1] if window == 1 else [*_doubling_lengths((window + 1) // 2), window]
