@@ -59,7 +59,7 @@ def test_components_of_a_long_chain_and_a_hub_spread_over_tasks(spark):
     links = [*zip(nodes[:60], nodes[1:61]), *((nodes[-1], node) for node in nodes[100:]), (7, 7)]
     one_file_per_task = {**UNMERGED_PARTITIONS, "spark.sql.files.minPartitionNum": "64"}
     with settings(spark, one_file_per_task):
-        found = tuples(connected_components(literal_table(spark, links, LINKS)))
+        found = tuples(connected_components(literal_table(spark, links, LINKS), links_per_task=10))
     expected = smallest_reachable(nodes, links)
     assert sorted(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 

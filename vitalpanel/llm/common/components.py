@@ -17,6 +17,7 @@ from vitalpanel.llm.common.tables import join_groups, store
 
 LINKS = "node bigint, parent bigint"
 
+# About a million links, with Spark's usual Arrow batches.
 _BATCHES_PER_FOREST = 100
 
 
@@ -41,11 +42,11 @@ class Forest:
         return pa.record_batch({"node": self._ids[below], "parent": self._ids[self._roots[below]]})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """``node`` and ``component_id``, the smallest node reachable, for all but those smallest."""
-    forest = _spanning_forest(_downward(links).distinct())
+    forest = _spanning_forest(links, links_per_task)
     while not _has_only_stars(forest):
-        forest = _spanning_forest(_small_star(_spanning_forest(_large_star(forest))))
+        forest = _spanning_forest(_small_star(store(_large_star(forest))), links_per_task)
     return forest.withColumnRenamed("parent", "component_id")
 
 
@@ -73,8 +74,14 @@ def _has_only_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).count() == 0
 
 
-def _spanning_forest(links: DataFrame) -> DataFrame:
-    return store(links.mapInArrow(_shrink, LINKS).distinct())
+def _spanning_forest(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Fewer links with the same components, each from a node down to a smaller ``parent``.
+
+    The more links a task sees, the more it can shrink them, so thin partitions are merged first.
+    """
+    stored = store(links)
+    merged = stored.coalesce(stored.count() // links_per_task + 1)
+    return store(merged.mapInArrow(_shrink, LINKS).distinct())
 
 
 def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,10 +93,5 @@ def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield forest.links()
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    ends = ("node", "parent")
-    return links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-
-
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select("node", "parent").union(links.select("parent", "node"))
