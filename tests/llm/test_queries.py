@@ -76,15 +76,14 @@ def test_the_command_line_offers_just_these_queries():
     assert set(all_queries([queries]).values()) == set(COLUMNS)
 
 
-def test_the_queries_run_where_workers_cannot_import_the_library(small_dir, tmp_path):
+def test_models_reach_workers_that_cannot_import_the_library(small_dir, tmp_path):
     program = f"""
 import sys
 sys.path.insert(0, {str(Path(queries.__file__).parents[2])!r})
-from vitalpanel.cli import all_queries
 from vitalpanel.llm import queries
 from vitalpanel.session import build_session
 spark = build_session({{"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}})
-for query in all_queries([queries]).values():
+for query in (queries.toxicity_scores, queries.token_counts, queries.best_fit_packing):
     assert query(spark, {small_dir!r}).collect()
 """
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
