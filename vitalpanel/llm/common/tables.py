@@ -33,16 +33,17 @@ def join_groups(
 
     ``groups`` is a stored table with one row per key, whose ``size`` counts the key's rows. A
     group is salted into shares of at most a quarter of a partition's rows. So fewer than four
-    groups per partition have several shares, and only a hash of those keys is broadcast. The hash
-    routes rows; the keys themselves decide which of them match.
+    groups per partition have several shares, and only a hash of the largest groups' keys is
+    broadcast. The hash routes rows; the keys themselves decide which of them match. The plan is the
+    same with and without skew, so a small trial exercises what a large run will use.
     """
-    total, largest = groups.agg(F.sum("size"), F.max("size")).first()
-    share = max(_MIN_SHARE, (total or 0) // (_SHARES_PER_PARTITION * shuffle_partitions(rows)) + 1)
-    if (largest or 0) <= share:
-        return rows.join(groups.hint("merge"), list(keys), how)
+    total, largest = groups.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    n_shares = _SHARES_PER_PARTITION * shuffle_partitions(rows)
+    share = max(_MIN_SHARE, total // n_shares + 1)
     route, shares = F.xxhash64(*keys), F.coalesce("shares", F.lit(1))
     crowded = (
-        groups.where(F.col("size") > share)
+        groups.where(F.col("size") >= min(share, largest))
+        .limit(n_shares)
         .groupBy(route.alias("route"))
         .agg(F.ceil(F.max("size") / share).cast("int").alias("shares"))
     )
