@@ -134,17 +134,21 @@ def _labelled_tokens(
     Texts are cut into short stretches. All stretches with a cue are used, from harmless documents
     too, and an even selection stands in for the great many without one.
     """
-    found = [(words.rows, words.features) for words in split_words(texts, letters)]
-    rows, features = map(np.hstack, zip(*found))
-    del found
-    has_cue = cue_words(rows, features, is_toxic)
+    # Half of each hash is enough to find cues; whole ones are made again for the tokens in use.
+    halves = ((np.int32(w.rows), np.int32(w.features >> 32)) for w in split_words(texts, letters))
+    rows, short_features = map(np.hstack, zip(*halves))
+    has_cue = cue_words(rows, short_features, is_toxic)
     is_first = run_starts(rows, np.arange(len(rows)) // _STRETCH_WORDS)
     stretch = np.cumsum(is_first)
     near_cue = np.isin(stretch, stretch[has_cue])
     stride = np.count_nonzero(is_first) // _PLAIN_STRETCHES + 1
     used = near_cue | (stretch % stride == 0)
-    tags, importance = has_cue & is_toxic[rows], np.where(near_cue, 1.0, stride)
-    return features[:, used], tags[used], is_first[used], importance[used]
+    features, n_seen = [], 0
+    for words in split_words(texts, letters):
+        features.append(words.features[:, used[n_seen : n_seen + len(words.rows)]])
+        n_seen += len(words.rows)
+    tags, importance = has_cue & is_toxic[rows], np.where(near_cue[used], 1.0, stride)
+    return np.hstack(features), tags[used], is_first[used], importance
 
 
 def _summaries(rows: np.ndarray, chances: np.ndarray, n_texts: int) -> np.ndarray:

@@ -59,10 +59,6 @@ def cue_words(rows: np.ndarray, features: np.ndarray, is_positive: np.ndarray) -
     neighbours, and a document that is mostly such repeats does not count at all. If that leaves
     most positive documents unexplained, as among short stock phrases, the repeats count after all.
     """
-    words = features[0].view(np.uint64)
-    _, first_uses = np.unique(mix(mix(np.roll(words, 1)) + words) + np.roll(words, -1), True)
-    n_new, n_all = (np.bincount(r, minlength=len(is_positive)) for r in (rows[first_uses], rows))
-    fresh = np.sort(first_uses[(2 * n_new > n_all)[rows[first_uses]]])
     has_cue, is_explained = np.zeros(len(rows), bool), np.zeros(len(is_positive), bool)
 
     def search(evidence: np.ndarray) -> None:
@@ -75,12 +71,21 @@ def cue_words(rows: np.ndarray, features: np.ndarray, is_positive: np.ndarray) -
             is_explained[rows[has_cue]] = is_positive[rows[has_cue]]
             n_before = len(evidence)
 
-    search(fresh)
+    search(_fresh_words(rows, features[0].astype(np.uint64)))
     if 2 * is_explained.sum() < is_positive.sum():
         search(np.arange(len(rows)))
     return has_cue
 
 
+def _fresh_words(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The places of the words in a new context, within documents that are mostly such words."""
+    contexts = mix(mix(np.roll(words, 1)) + words) + np.roll(words, -1)
+    is_new = np.zeros(len(words), bool)
+    is_new[np.unique(contexts, return_index=True)[1]] = True
+    mostly_new = 2 * np.bincount(rows, is_new) > np.bincount(rows)
+    return np.flatnonzero(is_new & mostly_new[rows]).astype(np.int32)
+
+
 def _hashed_features(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes, each the difference of two running sums over the block."""
     powers = np.cumprod(np.broadcast_to(ODD_MULTIPLIER, len(codes)))
