@@ -25,8 +25,9 @@ FORMATS = {
         r"[\p{Ll}\p{Lu}]{2,24}"
     ),
     "secret": Format(
-        # Any assigned or quoted value counts; after a mere colon, only one that is no plain word.
-        r"(?:(?<=[=\"'])[A-Za-z0-9][\w+/!@#$%^*-]{5,}+|(?=[\w+/-]{0,19}\d|\w{20})[\w+/-]{8,}+)"
+        # Any assigned or quoted value or access key counts; else only one that is no plain word.
+        r"(?:(?<=[=\"']|AKIA)[A-Za-z0-9][\w+/!@#$%^*-]{5,}+"
+        r"|(?=[\w+/-]{0,19}\d|\w{20})[\w+/-]{8,}+)"
         r"(?:\.[\w+/-]++){0,4}",
         lead=rf"(?:{_SECRET_LABEL}[\"']? {{0,3}}[:=] {{0,3}}[\"']?|Bearer |gh[opsu]_|sk-"
         r"|AKIA(?=[A-Z0-9]{16}\b))",
