@@ -49,6 +49,18 @@ def test_pairs_just_above_the_threshold_are_found_and_those_just_below_never(spa
     assert not links[1000:2000].any()
 
 
+def test_pairs_are_found_in_a_cluster_that_holds_a_third_of_the_rows(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.standard_normal((1, 64))
+    cluster = at_cosine(rng, centre.repeat(700, axis=0), math.sqrt(0.8))
+    partners = at_cosine(rng, cluster[:250], 0.905)
+    near_copies = at_cosine(rng, cluster[:1].repeat(50, axis=0), 0.999)
+    lone = rng.standard_normal((2000, 64))
+    vectors = rng.permutation(np.vstack([cluster, partners, near_copies, lone]))
+    result = group_near_vectors(table(spark, enumerate(vectors.tolist())), window=4, block_rows=100)
+    assert by_id(result, *RESULT) == brute_force(vectors)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [-1.0, -1.0]]

@@ -2,8 +2,10 @@
 
 A pass sorts all vectors by the signs of 64 random projections, which brings similar ones together,
 and compares each with a fixed number of successors. The verified pairs of all passes are united
-into components. A window sees only part of a large group, so the links within each component are
-then counted exactly, without listing them.
+into components. Where vectors crowd, a *run* of those with the same leading signs is longer than
+the window, and is compared in full across components. So the chance of finding a pair depends on
+its angle, and not on how dense its region is. A window sees only part of a large group, so the
+links within each component are then counted exactly, without listing them.
 """
 
 import math
@@ -24,6 +26,7 @@ from vitalpanel.operators.ranking import with_position
 
 _PASSES_PER_SORT = 12
 _WINDOWS_PER_CHUNK = 8
+_RUN = ("pass", "n_values", "prefix")
 # Far more than the rounding error of a cosine, so that the triangle inequality can be trusted.
 _MARGIN = 1e-9
 
@@ -40,7 +43,8 @@ def group_near_vectors(
     Returns every input row with ``n_links``, the number of other ids linked to it directly,
     ``component_id``, the smallest ``vec_id`` reachable, and ``kept``, true for that smallest one.
     No pair below the threshold is linked. A pair above it is missed only if no pass connects the
-    two, directly or through others. By default ``passes_needed`` chooses the number of passes.
+    two, directly or through others. By default ``passes_needed`` chooses the number of passes, so
+    that a pair at the threshold is missed with a chance of at most one in a thousand.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, nor
     do vectors of different lengths. Rows that share an id count as one, with the vector that sorts
@@ -53,12 +57,15 @@ def group_near_vectors(
     distinct = store(
         single.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("size"))
     )
-    passes = passes or passes_needed(distinct.count(), threshold, window)
-    links = [
-        store(_window_links(distinct, numbers, threshold, window))
-        for numbers in batched(range(passes), _PASSES_PER_SORT)
-    ]
+    n_vectors = distinct.count()
+    passes = passes or passes_needed(n_vectors, threshold, window)
+    sorts = [_ranked_keys(distinct, some) for some in batched(range(passes), _PASSES_PER_SORT)]
+    links = [store(_window_links(distinct, keys, threshold, window)) for keys in sorts]
     components = connected_components(reduce(DataFrame.union, links))
+    for keys in sorts:
+        crowded = _crowded_runs(keys, _prefix_length(n_vectors, window), window)
+        if not crowded.isEmpty():
+            components = _unite_within_runs(distinct, crowded, components, threshold, block_rows)
     neighbours = _count_neighbours(distinct, components, threshold, block_rows)
     answers = distinct.join(neighbours.hint("merge"), "node", "left").select(
         "embedding",
@@ -72,18 +79,22 @@ def group_near_vectors(
 
 
 def passes_needed(n_vectors: int, threshold: float, window: int, miss_rate: float = 1e-3) -> int:
-    """How many passes leave a lone pair at the threshold unseen with about ``miss_rate``.
+    """How many passes leave a lone pair at the threshold unseen with at most ``miss_rate``.
 
-    A pass sees a pair that agrees on enough leading signs for at most half a window of other
-    vectors to agree as well. This takes unrelated vectors to be spread over all directions; a
-    model whose vectors crowd into a narrow cone needs more passes or a wider window.
+    A pass connects every near pair that shares a run, however long the run is. The two agree on
+    each sign with a chance that only their angle decides, so this holds for any spread of vectors.
     """
     if n_vectors <= window + 1 or threshold >= 1:
         return 1
-    seen = (1 - math.acos(threshold) / math.pi) ** math.log2(2 * n_vectors / window)
+    seen = (1 - math.acos(threshold) / math.pi) ** _prefix_length(n_vectors, window)
     return math.ceil(math.log(miss_rate) / math.log1p(-seen))
 
 
+def _prefix_length(n_vectors: int, window: int) -> int:
+    """How many leading signs cut evenly spread vectors into runs of at most half a window."""
+    return math.ceil(math.log2(2 * max(n_vectors, window) / window))
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     return finite & F.exists(vector, lambda value: value != 0)
@@ -98,20 +109,22 @@ def _result_columns(found: Column) -> dict[str, Column]:
     }
 
 
-def _window_links(
-    distinct: DataFrame, numbers: Sequence[int], threshold: float, window: int
-) -> DataFrame:
-    """A spanning forest of the pairs that the numbered passes verify.
+def _ranked_keys(distinct: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """A stored table of each node's ``signs`` and ``rank`` in each of the numbered passes."""
+    keys = distinct.select("node", "embedding").mapInArrow(
+        partial(_sort_keys, numbers=numbers), "pass int, n_values int, signs bigint, node bigint"
+    )
+    order = ["pass", "n_values", "signs", F.xxhash64("pass", "node"), "node"]
+    return with_position(keys, order, "rank")
+
+
+def _window_links(distinct: DataFrame, keys: DataFrame, threshold: float, window: int) -> DataFrame:
+    """A spanning forest of the pairs that the windows over the ranked keys verify.
 
     Only keys are sorted. The order is then cut into equal chunks, each of which also gets the
     first window of the next, so tasks are even and no neighbours are parted.
     """
-    vectors = distinct.select("node", "embedding")
-    keys = vectors.mapInArrow(
-        partial(_sort_keys, numbers=numbers), "pass int, n_values int, signs bigint, node bigint"
-    )
-    order = ["pass", "n_values", "signs", F.xxhash64("pass", "node"), "node"]
-    ranked = with_position(keys, order, "rank").select("node", "rank")
+    vectors, ranked = distinct.select("node", "embedding"), keys.select("node", "rank")
     chunk_of = [F.floor((F.col("rank") - n) / (window * _WINDOWS_PER_CHUNK)) for n in (0, window)]
     chunks = ranked.join(vectors.hint("merge"), "node").withColumn(
         "chunk", F.explode(F.array_distinct(F.array(*chunk_of)))
@@ -131,6 +144,49 @@ def _window_links(
     return chunks.groupBy("chunk").applyInArrow(compare, LINKS)
 
 
+def _crowded_runs(keys: DataFrame, prefix_length: int, window: int) -> DataFrame:
+    """A stored table of the nodes of every run whose ends are more than a window apart."""
+    prefix = F.shiftright("signs", 64 - prefix_length)
+    rows = keys.withColumn("prefix", prefix).select(*_RUN, "node")
+    runs = rows.groupBy(*_RUN).agg(F.count("*").alias("size"))
+    crowded = store(runs.where(F.col("size") > window + 1))
+    return store(join_groups(rows, crowded, _RUN).drop("size"))
+
+
+def _unite_within_runs(
+    distinct: DataFrame, runs: DataFrame, components: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
+    """The components after uniting all those that a near pair within one of the runs connects.
+
+    The *core* of a run is the component with the most nodes in it. These are connected already, so
+    a large group of near copies is compared with the rest of its run but not with itself.
+    """
+    labelled = runs.join(components.hint("merge"), "node", "left")
+    members = store(labelled.withColumn("component_id", F.coalesce("component_id", "node")))
+    parts = members.groupBy(*_RUN, "component_id").count()
+    shapes = parts.groupBy(*_RUN).agg(
+        F.sum("count").alias("size"),
+        F.max("count").alias("core_size"),
+        F.max(F.struct("count", "component_id"))["component_id"].alias("core_id"),
+    )
+    vectors = distinct.select("node", "embedding")
+    shaped = join_groups(members, store(shapes), _RUN).join(vectors.hint("merge"), "node")
+    in_core = F.col("component_id") == F.col("core_id")
+    tiles = deal_into_tiles(shaped, in_core, F.xxhash64("node"), block_rows)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ((_, matrix),) = _matrices(tile["embedding"])
+        block = tile["block"].to_numpy()
+        low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+        left, right = np.nonzero(_cosines(matrix[low], matrix[high]) >= threshold)
+        forest = Forest(tile["component_id"].to_numpy())
+        forest.link(low[left], high[right])
+        return pa.Table.from_batches([forest.links()])
+
+    bridges = store(tiles.groupBy(*_RUN, "low", "high").applyInArrow(compare, LINKS))
+    return components if bridges.isEmpty() else connected_components(bridges.union(components))
+
+
 def _count_neighbours(
     distinct: DataFrame, components: DataFrame, threshold: float, block_rows: int
 ) -> DataFrame:
