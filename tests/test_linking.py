@@ -103,15 +103,30 @@ def test_a_slip_is_linked_only_with_evidence_and_without_comparing_all_names(spa
     doubtful = linking.doubtful_pairs(usage)
     assert sorted(tuples(doubtful, "name", "candidate_name", "doubt")) == [
         ("Alania", "Albania", "no_evidence"),
+        ("Alania", "Albnia", "no_evidence"),
         ("Gambia", "Zambia", "populations_differ"),
         ("Iceland", "Ireland", "no_evidence"),
         ("Malda", "Malka", "rival_candidates"),
         ("Malda", "Malta", "rival_candidates"),
+        ("Malka", "Malta", "reported_side_by_side"),
         ("Republic of Zambia", "Zambia", "reported_side_by_side"),
     ]
     assert not re.search("Cartesian|NestedLoop", final_plan(doubtful))
 
 
+def test_slips_between_names_in_about_equal_use_are_listed_and_undo_no_link(spark):
+    # The names and their misspellings are made up for the test.
+    n_rows = {"Dovaveequan": 3, "Dovavequan": 6, "Kenakiziinia": 3, "Kenakizinia": 3}
+    n_rows |= {"Torvania": 9, "Torvenia": 2, "Torvinia": 1}
+    deaths = [("N", name, date(2021, 1, n + 1), 5) for name in n_rows for n in range(n_rows[name])]
+    usage = usage_of(spark, [], deaths, daily_columns="continent location date population")
+    assert groups_of(usage) == {frozenset({"Torvania", "Torvenia", "Torvinia"})}
+    assert sorted(tuples(linking.doubtful_pairs(usage))) == [
+        ("Dovaveequan", "Dovavequan", "typo", "similar_row_counts"),
+        ("Kenakiziinia", "Kenakizinia", "typo", "similar_row_counts"),
+    ]
+
+
 def test_a_chain_of_links_ends_at_the_canonical_name(spark):
     chain = {"Kingdom of Nrwey": 1, "Kingdom of Norwey": 3, "Kingdom of Norway": 7, "Norway": 31}
     deaths = [("N", name, date(2021, 1, n + 1), 5) for name in chain for n in range(chain[name])]

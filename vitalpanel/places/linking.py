@@ -7,8 +7,8 @@ linked on evidence and never on mere similarity: Gambia is one letter from Zambi
   of a title, as in "Moldova, Republic of";
 * ``miscut_key``: the century of the year is stuck to the name on every row that has it;
 * ``long_form``: another country's name after a generic title, or before a trailing "of ...";
-* ``typo``: one slip away from a more frequent name, and with that one's population or with years
-  that fill a gap in its series.
+* ``typo``: one slip away from a name with over twice the rows, and with that one's population or
+  with years that fill a gap in its series.
 
 A pair of the last two kinds stays apart, as a *candidate* for someone to review, if anything speaks
 against it. Pairs come from equality joins on the distinct names; no step compares all with all.
@@ -59,8 +59,14 @@ def link_names(usage: DataFrame) -> DataFrame:
 
 def doubtful_pairs(usage: DataFrame) -> DataFrame:
     """The pairs of similar names that ``link_names`` leaves apart, each with its ``doubt``."""
-    doubtful = _judged_pairs(materialize(places_of(usage))).where(F.col("doubt").isNotNull())
-    return doubtful.select(
+    pairs = _judged_pairs(materialize(places_of(usage)))
+    ends = _followed(pairs.where(F.col("doubt").isNull())).select("key", "target_key")
+    doubtful = pairs.where(F.col("doubt").isNotNull())
+    # Two slips of one name may resemble each other, but are not apart once both are linked to it.
+    for side in ("key", "target_key"):
+        followed = doubtful.join(ends.toDF(side, "end"), side, "left")
+        doubtful = followed.withColumn(side, F.coalesce("end", side)).drop("end")
+    return doubtful.where(F.col("key") != F.col("target_key")).select(
         "name",
         F.col("target_name").alias("candidate_name"),
         F.col("kind").alias("match_kind"),
@@ -111,6 +117,8 @@ def _judged_pairs(places: DataFrame) -> DataFrame:
     is_supported = F.when(is_typo, same_population | _fills_a_gap(own, target)).otherwise(
         ~has_distinguishing_title(own["words"])
     )
+    # Of two names in about equal use, either could be the slip, so neither lays claim to the other.
+    is_claim = ~is_typo | (own["rows"] * 2 < target["rows"])
     # A short name can have only one long form, and a slip can be of only one name.
     contested = F.concat("kind", F.when(is_typo, own["key"]).otherwise(target["key"]))
     pairs = (
@@ -124,14 +132,17 @@ def _judged_pairs(places: DataFrame) -> DataFrame:
             target["spelling"].alias("target_name"),
             disproof.alias("disproof"),
             is_supported.alias("is_supported"),
+            is_claim.alias("is_claim"),
             contested.alias("contested"),
         )
     )
-    claims = pairs.groupBy("contested").agg(F.count_if(F.col("disproof").isNull()).alias("claims"))
+    stands = F.col("is_claim") & F.col("disproof").isNull()
+    claims = pairs.groupBy("contested").agg(F.count_if(stands).alias("claims"))
     doubt = F.coalesce(
         "disproof",
         F.when(F.col("claims") > 1, "rival_candidates"),
         F.when(~F.col("is_supported"), "no_evidence"),
+        F.when(~F.col("is_claim"), "similar_row_counts"),
     )
     return join_groups(pairs, claims, ["contested"]).withColumn("doubt", doubt)
 
@@ -144,7 +155,7 @@ def _long_form_pairs(places: DataFrame) -> DataFrame:
 
 
 def _typo_pairs(places: DataFrame) -> DataFrame:
-    """Each place with those of over twice its rows whose key is one slip from its own.
+    """Every two places whose keys are one slip apart; the target is the later by rows, then key.
 
     A slip adds, drops or changes a letter, or swaps two. Either way both keys are equal once each
     has lost a letter at most, so those shortened keys are what is joined.
@@ -160,9 +171,10 @@ def _typo_pairs(places: DataFrame) -> DataFrame:
         F.struct("*").alias(_OWN), F.explode(F.array_distinct(shortened)).alias("variant")
     )
     letters = [F.sort_array(F.split(side["key"], "")) for side in (own, target)]
+    standing = [F.struct(side["rows"], side["key"]) for side in (own, target)]
     return (
         variants.join(variants.withColumnRenamed(_OWN, _TARGET).hint("merge"), "variant")
-        .where(own["rows"] * 2 < target["rows"])
+        .where(standing[0] < standing[1])
         .where((F.levenshtein(own["key"], target["key"], 1) == 1) | (letters[0] == letters[1]))
         .select(F.lit("typo").alias("kind"), _OWN, _TARGET)
         .distinct()
