@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support import add_file, assert_matches_sql, final_plan, settings, tuples
 from vitalpanel.epidemic import queries as epidemic
-from vitalpanel.epidemic import sql
+from vitalpanel.epidemic import sql, vaccination
 from vitalpanel.longevity import cleaning
 from vitalpanel.longevity import queries as longevity
+from vitalpanel.operators import skew
 from vitalpanel.plans import epidemic_tables
+from vitalpanel.plans.sql import COVID_STAGED_DOSE_TOTALS
 from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, VACCINATIONS
 from vitalpanel.streaming import daily_reports
 
@@ -93,6 +95,35 @@ def test_a_crowded_day_is_split_and_gives_the_same_pairs(spark, even_panels, n_d
     assert final_plan(rates).count("FileScan") <= 4
 
 
+@pytest.mark.parametrize(
+    "pairing",
+    [vaccination.rolling_doses, vaccination.daily_dose_sums, vaccination.vaccinated_by_country],
+)
+def test_even_panels_are_shuffled_once_into_tasks_of_bounded_size(
+    spark, monkeypatch, even_panels, pairing
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    panels = [source.read(spark, even_panels) for source in (DEATHS, VACCINATIONS)]
+    plan = final_plan(pairing(*panels))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", plan) == ["24"]
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (epidemic.covid_vaccinated_by_country, sql.COVID_VACCINATED_BY_COUNTRY),
+        (epidemic_tables.covid_rolling_doses_view, sql.COVID_ROLLING_DOSES_VIEW),
+        (epidemic_tables.covid_staged_dose_totals, COVID_STAGED_DOSE_TOTALS),
+    ],
+    ids=["by_country", "view", "staged"],
+)
+def test_crowded_and_ordinary_locations_pair_alike(spark, awkward, data_dir, query, statement):
+    for source, copies in ((DEATHS, 2), (VACCINATIONS, 300)):
+        albania = [row for row in awkward[source.name] if row["location"] == "Albania"]
+        add_file(data_dir, source, awkward[source.name] + albania[:5] * copies)
+    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+
 def test_a_readers_filter_reaches_the_rows_of_the_view(spark, small_dir):
     view = epidemic_tables.covid_rolling_doses_view(spark, small_dir)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -14,9 +14,9 @@ LOCATION_PATTERN = "%states%"
 WAVE_INCIDENCE = 50.0
 
 
-def in_day_order(rows: DataFrame) -> DataFrame:
+def in_day_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Sort by location and date, nulls first."""
-    return sort_spreading_ties(rows, *DAY)
+    return sort_spreading_ties(rows, *DAY, partitions=partitions)
 
 
 def daily_counts(deaths: DataFrame) -> DataFrame:

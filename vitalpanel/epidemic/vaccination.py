@@ -4,16 +4,17 @@ Rows pair on equal location and date. Null keys match nothing and repeated keys
 country that files one row per district has all its districts counted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalpanel.epidemic.panels import DAY, countries, keyed
+from vitalpanel.epidemic.layout import Layout
+from vitalpanel.epidemic.panels import DAY, countries
 from vitalpanel.epidemic.views import rolling_doses_query
 from vitalpanel.functions.arithmetic import percent
 from vitalpanel.functions.parsing import parse_count
 from vitalpanel.operators.joins import join_panels
 from vitalpanel.operators.pairing import SCAN_POSITION
-from vitalpanel.operators.skew import shuffle_partitions, sort_spreading_ties
+from vitalpanel.operators.skew import sort_spreading_ties
 from vitalpanel.sources.warehouse import Warehouse
 
 # The default of the reports on one location.
@@ -40,8 +41,8 @@ def rolling_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
     Despite its name, ``rolling_people_vaccinated`` counts doses, so it can exceed the population.
     """
-    partitions = shuffle_partitions(deaths)
-    query = rolling_doses_query("{deaths}", "{vaccinations}", SCAN_POSITION, partitions)
+    layout = Layout.of(deaths, vaccinations)
+    query = rolling_doses_query("{deaths}", "{vaccinations}", SCAN_POSITION, layout)
     return deaths.sparkSession.sql(query, deaths=deaths, vaccinations=vaccinations)
 
 
@@ -58,26 +59,43 @@ def with_dose_rate(rolling: DataFrame) -> DataFrame:
     return rolling.withColumn("vaccine_percentage", percent(_ROLLING, "population"))
 
 
-def daily_dose_sums(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+def daily_dose_sums(
+    deaths: DataFrame, vaccinations: DataFrame, layout: Layout | None = None
+) -> DataFrame:
     """The doses of all pairs, roll-ups included, summed per day and reported figure.
 
     Equal rows are counted on each side and the counts multiplied, so the pairs are never formed.
     """
-    places = keyed(deaths).groupBy("continent", *DAY, "population").count()
-    reports = keyed(vaccinations).groupBy(*DAY, "new_vaccinations").count()
-    pair_count = places["count"] * reports["count"]
+    layout = layout or Layout.of(deaths, vaccinations)
+    places = deaths.select(*DAY, "continent", "population")
+    reports = vaccinations.select(*DAY, "new_vaccinations")
+    place = F.struct("continent", "population", F.col("copies").alias("place_copies"))
+    partners = F.collect_list(F.when(~F.col("is_report"), place)).over(Window.partitionBy(*DAY))
+    ordinary = (
+        _count_copies(layout.together(places, reports), "copies")
+        .withColumn("partners", partners)
+        .where("is_report")
+        .select(*reports.columns, "copies", F.inline("partners"))
+    )
+    crowded = join_panels(
+        _count_copies(layout.crowded(places), "place_copies"),
+        _count_copies(layout.crowded(reports), "copies"),
+        DAY,
+    )
+    pair_count = F.col("place_copies") * F.col("copies")
     return (
-        join_panels(places, reports, DAY)
+        ordinary.unionByName(crowded)
         .withColumn("new_vaccinations", parse_count("new_vaccinations"))
         .select(*_PAIR_COLUMNS, (F.col("new_vaccinations") * pair_count).alias("total_vaccines"))
     )
 
 
 def staged_dose_totals(
-    deaths: DataFrame, vaccinations: DataFrame, warehouse: Warehouse
+    deaths: DataFrame, vaccinations: DataFrame, warehouse: Warehouse, layout: Layout | None = None
 ) -> DataFrame:
     """Stage ``daily_dose_sums`` in a typed table, and total each country's doses from it."""
-    staged = warehouse.stage(STAGING_TABLE, STAGING_SCHEMA, daily_dose_sums(deaths, vaccinations))
+    sums = daily_dose_sums(deaths, vaccinations, layout)
+    staged = warehouse.stage(STAGING_TABLE, STAGING_SCHEMA, sums)
     return (
         countries(staged)
         .groupBy("location", F.col("population").cast("bigint").alias("population"))
@@ -86,27 +104,46 @@ def staged_dose_totals(
     )
 
 
-def vaccinated_by_country(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+def vaccinated_by_country(
+    deaths: DataFrame, vaccinations: DataFrame, layout: Layout | None = None
+) -> DataFrame:
     """The most people that each country reported vaccinated on a day that both panels have.
 
-    The population comes from the case panel. Only maxima matter, so repeats are removed on both
-    sides before they can multiply.
+    The population comes from the case panel. Only maxima matter, so each day's reports are reduced
+    to theirs before repeats can multiply.
     """
-    people = F.col("people")
+    layout = layout or Layout.of(deaths, vaccinations)
+    places = deaths.select(*DAY, "population")
+    reports = countries(vaccinations).select(*DAY, "people_vaccinated")
+    people = parse_count("people_vaccinated")
     untruncated = F.when(people.isNotNull(), F.col("people_vaccinated").try_cast("double"))
+    maxima = {"people": F.max(people), "untruncated": F.max(untruncated)}
+    same_day = Window.partitionBy(*DAY)
+    ordinary = (
+        layout.together(places, reports)
+        .select(
+            "*",
+            F.max("is_report").over(same_day).alias("has_report"),
+            *(largest.over(same_day).alias(name) for name, largest in maxima.items()),
+        )
+        .where(F.col("has_report") & ~F.col("is_report"))
+        .select(*places.columns, *maxima)
+    )
     reported = (
-        keyed(countries(vaccinations))
-        .withColumn("people", parse_count("people_vaccinated"))
+        layout.crowded(reports)
         .groupBy(*DAY)
-        .agg(F.max(people).alias("people"), F.max(untruncated).alias("untruncated"))
+        .agg(*(largest.alias(name) for name, largest in maxima.items()))
     )
-    populations = keyed(deaths).select(*DAY, "population").distinct()
     return (
-        join_panels(reported, populations, DAY)
+        ordinary.unionByName(join_panels(reported, layout.crowded(places).distinct(), DAY))
         .groupBy("location", "population")
         .agg(
-            F.max(people).alias("total_vaccinated"),
+            F.max("people").alias("total_vaccinated"),
             percent(F.max("untruncated"), "population").alias("vaccine_percentage"),
         )
         .orderBy(F.desc("vaccine_percentage"), "location")
     )
+
+
+def _count_copies(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))

@@ -6,11 +6,11 @@ A catalog can keep a view only as text, so these queries are written in Spark SQ
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalpanel.epidemic.layout import Layout
 from vitalpanel.epidemic.panels import DAY
 from vitalpanel.functions.arithmetic import rounded_percent_sql
 from vitalpanel.functions.parsing import parse_count_sql
 from vitalpanel.operators.pairing import Tiling
-from vitalpanel.operators.skew import shuffle_partitions
 from vitalpanel.sources.inputs import DEATHS, VACCINATIONS
 from vitalpanel.sources.warehouse import Warehouse
 
@@ -20,14 +20,15 @@ ROLLUP_VIEW = "pop_vs_vac"
 _HAS_KEY = "location IS NOT NULL AND date IS NOT NULL"
 
 
-def rolling_doses_query(deaths: str, vaccinations: str, position: str, partitions: int) -> str:
+def rolling_doses_query(deaths: str, vaccinations: str, position: str, layout: Layout) -> str:
     """Every country's running doses, from two named tables whose rows ``position`` tells apart.
 
-    Doses are summed per day before they are accumulated, and rows are paired last. So the window
-    sees one row per day and no pair is ever shuffled, however large a location is. The same sums
-    count each day's rows, by which a crowded day is paired in many tasks.
+    The rows of both tables are shuffled once, and paired last, so that no pair is ever shuffled.
+    An ordinary location has no ``tile``: it is accumulated and paired in one task. A crowded one is
+    summed per day beforehand. Those sums also count each day's rows, by which the day is cut into
+    tiles for many tasks, and every tile is given the day's total.
     """
-    tiling = Tiling(DAY, partitions)
+    tiling, doses = Tiling(DAY, layout.partitions), parse_count_sql("new_vaccinations")
     return f"""
     WITH days AS (
         SELECT location, date, count(continent) * sum(doses) AS doses,
@@ -36,9 +37,9 @@ def rolling_doses_query(deaths: str, vaccinations: str, position: str, partition
             SELECT location, date, continent, NULL AS doses
             FROM {deaths} WHERE continent IS NOT NULL
             UNION ALL
-            SELECT location, date, NULL, {parse_count_sql("new_vaccinations")} FROM {vaccinations}
+            SELECT location, date, NULL, {doses} FROM {vaccinations}
         )
-        WHERE {_HAS_KEY}
+        WHERE {_HAS_KEY} AND {layout.is_crowded}
         GROUP BY location, date
         HAVING left_rows > 0 AND right_rows > 0
     ),
@@ -54,13 +55,40 @@ def rolling_doses_query(deaths: str, vaccinations: str, position: str, partition
     reports AS (
         SELECT location, date, new_vaccinations, {position} AS position
         FROM {vaccinations} WHERE {_HAS_KEY}
+    ),
+    entries AS (
+        SELECT {tiling.tile}, continent, population,
+               false AS is_report, NULL AS new_vaccinations, NULL AS so_far
+        FROM ({tiling.in_tiles("places", "left")})
+        UNION ALL
+        SELECT {tiling.tile}, NULL, NULL, true, new_vaccinations, NULL
+        FROM ({tiling.in_tiles("reports", "right")})
+        UNION ALL
+        SELECT {tiling.tile}, NULL, NULL, false, NULL, so_far
+        FROM ({tiling.in_tiles("totals", None)})
+    ),
+    dealt AS (
+        SELECT /*+ REPARTITION({layout.partitions}, location, tile) */
+               location, date, continent, population, is_report, new_vaccinations, so_far,
+               if({layout.is_crowded}, struct(date, left_block, right_block), NULL) AS tile
+        FROM entries
+    ),
+    matched AS (
+        SELECT location, tile, date, is_report, new_vaccinations,
+               max(so_far) OVER same_day AS so_far,
+               collect_list(if(continent IS NULL, NULL, struct(continent, population)))
+                   OVER same_day AS partners
+        FROM dealt
+        WINDOW same_day AS (PARTITION BY location, tile, date)
+    ),
+    accumulated AS (
+        SELECT *, sum(if(tile IS NULL, size(partners) * {doses}, NULL))
+                      OVER (PARTITION BY location, tile ORDER BY date) AS in_place
+        FROM matched WHERE is_report AND size(partners) > 0
     )
-    SELECT /*+ MERGE(totals), MERGE(reports) */
-           continent, location, date, population, new_vaccinations,
-           so_far AS rolling_people_vaccinated
-    FROM ({tiling.dealt("places", "left")})
-    JOIN ({tiling.dealt("totals", None)}) AS totals USING ({tiling.tile})
-    JOIN ({tiling.dealt("reports", "right")}) AS reports USING ({tiling.tile})
+    SELECT continent, location, date, population, new_vaccinations,
+           if(tile IS NULL, in_place, so_far) AS rolling_people_vaccinated
+    FROM accumulated LATERAL VIEW inline(partners) AS continent, population
     """
 
 
@@ -77,12 +105,15 @@ def vaccinated_by_rollup_query(vaccinations: str) -> str:
     """
 
 
-def publish_rolling_doses(warehouse: Warehouse) -> DataFrame:
-    """Publish the running doses over the mounted panels, and read the view."""
+def publish_rolling_doses(warehouse: Warehouse, layout: Layout | None = None) -> DataFrame:
+    """Publish the running doses over the mounted panels, and read the view.
+
+    The view stays right when the panels change, but divides its work by their present layout.
+    """
     deaths, vaccinations = map(warehouse.mounted_name, (DEATHS, VACCINATIONS))
-    partitions = shuffle_partitions(warehouse.spark.table(deaths))
+    layout = layout or Layout.of(*map(warehouse.spark.table, (deaths, vaccinations)))
     # Unlike a counter, a row's number in its file lets a reader's filters through to the scans.
-    query = rolling_doses_query(deaths, vaccinations, "_metadata.row_index", partitions)
+    query = rolling_doses_query(deaths, vaccinations, "_metadata.row_index", layout)
     return warehouse.publish_view(ROLLING_DOSES_VIEW, query)
 
 

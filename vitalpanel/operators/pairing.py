@@ -54,10 +54,17 @@ class Tiling:
         """
 
     def dealt(self, table: str, side: str | None) -> str:
+        """The rows of ``in_tiles``, partitioned by tile.
+
+        The number of partitions is spelt out, or Spark would merge the seemingly small ones again.
+        """
+        hint = f"/*+ REPARTITION({self.partitions}, {self.tile}) */"
+        return f"SELECT {hint} * FROM ({self.in_tiles(table, side)})"
+
+    def in_tiles(self, table: str, side: str | None) -> str:
         """A table's rows in their tiles; with no ``side``, each row is in all tiles of its key.
 
-        The rows of the side ``left`` or ``right`` go to blocks by their column ``position``. The
-        number of partitions is spelt out, or Spark would merge the seemingly small ones again.
+        The rows of the side ``left`` or ``right`` go to blocks by their column ``position``.
         """
         blocks = (
             f"array(pmod(hash(position), nvl({side}_blocks, 1)))"
@@ -66,8 +73,7 @@ class Tiling:
             for which in ("left", "right")
         )
         return f"""
-        SELECT /*+ BROADCAST(crowded), REPARTITION({self.partitions}, {self.tile}) */
-               {table}.*, left_block, right_block
+        SELECT /*+ BROADCAST(crowded) */ {table}.*, left_block, right_block
         FROM {table} LEFT JOIN crowded USING ({", ".join(self.keys)})
         LATERAL VIEW explode({next(blocks)}) AS left_block
         LATERAL VIEW explode({next(blocks)}) AS right_block

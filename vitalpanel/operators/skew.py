@@ -1,5 +1,6 @@
 """Ways to keep a key that holds a large share of all rows out of a single task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,6 +11,8 @@ from vitalpanel.functions.columns import ColumnOrName
 # Below this many rows, sparing a task is not worth a second plan.
 MIN_CROWD = 10_000
 _BUCKETS_PER_PARTITION = 16
+# This many narrow rows take about 100 MB to sort or group.
+ROWS_PER_TASK = 1_000_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -19,6 +22,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(row_count: int) -> int:
+    """How many partitions keep the memory of a task the same however many rows there are.
+
+    Adaptive execution goes by compressed bytes, and only ever merges the partitions of a grouping.
+    """
+    return max(1, math.ceil(row_count / ROWS_PER_TASK))
+
+
 def crowded_groups(groups: DataFrame, load: str) -> list[Row]:
     """The groups, of one row each, whose load would fill half a shuffle partition on its own.
 
@@ -39,11 +50,16 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return bucket.isin([group.bucket for group in crowded]) if crowded else None
 
 
-def sort_spreading_ties(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+def sort_spreading_ties(
+    rows: DataFrame, *order: ColumnOrName, partitions: int | None = None
+) -> DataFrame:
     """Sort the whole table, allowing a long run of tied rows to span several partitions.
 
     A plain sort sends all rows with one sort key to one task. Here ties fall in the order of the
     partitions they came from, which tells even identical rows apart and is the same on a retry.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*order, "_origin").drop("_origin")
+    if partitions is None:
+        return tagged.orderBy(*order, "_origin").drop("_origin")
+    ranges = tagged.repartitionByRange(partitions, *order, "_origin")
+    return ranges.sortWithinPartitions(*order, "_origin").drop("_origin")

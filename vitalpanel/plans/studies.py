@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.epidemic import cases, indicators, vaccination, views
+from vitalpanel.epidemic.layout import Layout
 from vitalpanel.longevity import audits, cleaning, reports
 from vitalpanel.operators.caching import cached
 from vitalpanel.plans.life_cleaning import CLEAN_TABLE, DEDUPLICATED_TABLE, store_audited
@@ -62,14 +63,17 @@ def covid_study_run(
     warehouse = Warehouse(spark, output_dir, database)
     deaths = warehouse.mount(DEATHS, data_dir)
     vaccinations = warehouse.mount(VACCINATIONS, data_dir)
-    both, in_order = (deaths, vaccinations), cases.in_day_order(deaths)
-    rolling_view = views.publish_rolling_doses(warehouse)
+    layout = Layout.of(deaths, vaccinations)
+    both, in_order = (deaths, vaccinations), cases.in_day_order(deaths, layout.partitions)
+    rolling_view = views.publish_rolling_doses(warehouse, layout)
     rollup_view = views.publish_vaccinated_by_rollup(warehouse)
     builders = {
-        "covid_staged_dose_totals": partial(vaccination.staged_dose_totals, *both, warehouse),
+        "covid_staged_dose_totals": partial(
+            vaccination.staged_dose_totals, *both, warehouse, layout
+        ),
         "covid_rolling_doses_view": lambda: rolling_view,
         "covid_rolling_doses_location": partial(vaccination.rolling_doses_of, *both),
-        "covid_vaccinated_by_country": partial(vaccination.vaccinated_by_country, *both),
+        "covid_vaccinated_by_country": partial(vaccination.vaccinated_by_country, *both, layout),
         "covid_vaccinated_by_rollup": lambda: rollup_view,
         "covid_daily_doses": partial(vaccination.daily_doses, vaccinations),
         "covid_deaths_sorted": lambda: in_order,
