@@ -4,10 +4,12 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import add_file, assert_matches_sql, final_plan, tuples
 from vitalpanel.epidemic import revisions
+from vitalpanel.operators import skew
 from vitalpanel.sources.incremental import hash_slices
 from vitalpanel.sources.inputs import DEATHS, LIFE_PANEL, REVISIONS, VACCINATIONS
 from vitalpanel.sources.literals import literal_table
@@ -82,6 +84,25 @@ def test_a_late_report_rewrites_only_its_own_and_later_days(spark):
     assert sorted(tuples(corrected)) == [("A", late, 100, 101), ("A", last, 10, 111)]
 
 
+def test_more_doses_make_more_tasks_that_each_write_one_slice(
+    spark, monkeypatch, data_dir, output_dir
+):
+    def reports(day: int) -> list[dict]:
+        common = {"continent": "North", "date": date(2021, 1, day), "new_vaccinations": str(day)}
+        return [common | {"location": f"L{number}"} for number in range(1000)]
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    large = [row for day in range(2, 12) for row in reports(day)] + reports(5)[:1] * 500
+    # The second batch is small, but corrects every stored row.
+    for batch in (large, reports(1)):
+        add_file(data_dir, VACCINATIONS, batch)
+        totals = daily_reports.stream_running_doses(spark, data_dir, output_dir)
+        part = VersionedFolder(spark, f"{output_dir}/running_doses/totals").newest()
+        sizes = [pq.read_metadata(path).num_rows for path in Path(part.path).glob("*/*.parquet")]
+        assert len(sizes) == 64 and max(sizes) < 2 * 200
+    assert_matches_sql(totals, sql.STREAM_RUNNING_DOSES, data_dir)
+
+
 def spoil_slices(table: str, but: set[int]) -> dict[Path, bytes]:
     """Make all other slices of a table unreadable, and return what their files held."""
     spared = {f"slice={number}" for number in but}

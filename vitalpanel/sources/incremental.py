@@ -7,6 +7,7 @@ A table can be cut into *slices* by an integer expression with few values, such
 bucket. They are its Parquet partitions, and a read for some keys opens only their slices.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalpanel.operators.joins import join_groups
+from vitalpanel.operators.skew import partitions_for
 from vitalpanel.sources import folders
 from vitalpanel.sources.literals import literal_table
 from vitalpanel.sources.tables import Version, VersionedFolder
@@ -29,6 +31,14 @@ def hash_slices(column: str) -> Column:
     return F.pmod(F.hash(column), F.lit(_BUCKETS))
 
 
+def slice_partitions(row_count: int) -> int:
+    """Enough partitions for the rows, in a multiple of the number of ``hash_slices``.
+
+    Repartitioning by the sliced column into that many leaves rows of only one slice in each.
+    """
+    return _BUCKETS * math.ceil(partitions_for(row_count) / _BUCKETS)
+
+
 class _PartedTable:
     def __init__(
         self,
@@ -44,15 +54,17 @@ class _PartedTable:
         self._slices = slices
         self._parts = VersionedFolder(spark, folder)
 
-    def _commit(self, tag: str, rows: DataFrame) -> Version:
-        return self._parts.ensure(tag, partial(self._write, rows.select(self.schema.names)))
+    def _commit(self, tag: str, rows: DataFrame, rebalance: bool = True) -> Version:
+        write = partial(self._write, rows.select(self.schema.names), rebalance)
+        return self._parts.ensure(tag, write)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, rebalance: bool, path: str) -> None:
         if self._slices is None:
             rows.write.parquet(path)
         else:
-            sliced = rows.withColumn(_SLICE, self._slices).hint("rebalance", _SLICE)
-            sliced.write.partitionBy(_SLICE).parquet(path)
+            sliced = rows.withColumn(_SLICE, self._slices)
+            arranged = sliced.hint("rebalance", _SLICE) if rebalance else sliced
+            arranged.write.partitionBy(_SLICE).parquet(path)
 
     def _read_each(self, parts: Sequence[Version], among: DataFrame | None) -> list[DataFrame]:
         """Each part's rows; with ``among``, only those in the slices that its rows fall in."""
@@ -134,8 +146,11 @@ class UpsertTable(_PartedTable):
         """Replace the whole table."""
         self._commit(f"{_SNAPSHOT}_{tag}", rows)
 
-    def upsert(self, rows: DataFrame, tag: int | str) -> None:
-        """Apply the rows of a batch or feed unless they have been applied already."""
+    def upsert(self, rows: DataFrame, tag: int | str, *, rebalance: bool = True) -> None:
+        """Apply the rows of a batch or feed unless they have been applied already.
+
+        Rows that are partitioned by slice need no ``rebalance`` to make few files.
+        """
         if self.tag == str(tag):
             # A stateful stream saves its state only while the batch is being computed.
             rows.write.format("noop").mode("append").save()
@@ -146,7 +161,7 @@ class UpsertTable(_PartedTable):
             have_grown = 2 * sum(changes) >= snapshot
             kind, folded = (_SNAPSHOT, parts) if have_grown else (_FOLDED, parts[1:])
             self._commit(f"{kind}_{self.tag}", self._overlay(self._read_each(folded, None)))
-        self._commit(f"{_CHANGES if parts else _SNAPSHOT}_{tag}", rows)
+        self._commit(f"{_CHANGES if parts else _SNAPSHOT}_{tag}", rows, rebalance)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """All rows, or those that match a row of ``among``, which has some of the key columns."""

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalpanel.epidemic import cases
+from vitalpanel.epidemic.layout import Layout
 from vitalpanel.epidemic.panels import DAY, countries, keyed
 from vitalpanel.functions.parsing import parse_count
 from vitalpanel.operators.caching import cached
 from vitalpanel.operators.pairing import pair_rows
 from vitalpanel.operators.running import running_total
-from vitalpanel.sources.incremental import AppendTable, UpsertTable, hash_slices
+from vitalpanel.sources.incremental import AppendTable, UpsertTable, hash_slices, slice_partitions
 from vitalpanel.sources.inputs import DEATHS, VACCINATIONS
 from vitalpanel.streaming.runner import FILES_PER_BATCH, catch_up, job_folder
 
@@ -49,25 +50,31 @@ def stream_running_doses(
     table = UpsertTable(spark, f"{folder}/totals", schema, DAY, hash_slices("location"))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*DAY).agg(F.sum("doses").alias("daily_doses"))) as arrivals:
-            stored = table.read(among=arrivals.select("location"))
-            table.upsert(corrected_totals(stored, arrivals), batch_id)
+        with cached(batch), cached(table.read(among=batch.select("location"))) as stored:
+            table.upsert(corrected_totals(stored, batch), batch_id, rebalance=False)
 
     reports = keyed(countries(VACCINATIONS.stream(spark, data_dir, files_per_batch)))
-    doses = reports.select(*DAY, parse_count("new_vaccinations").alias("doses"))
+    doses = reports.select(*DAY, parse_count("new_vaccinations").alias("daily_doses"))
     catch_up(spark, folder, {"totals": doses.writeStream.foreachBatch(add_batch)})
     return table.read()
 
 
 def corrected_totals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The rows of a table of running doses that change when new daily sums are added to it."""
-    # Each side has one row per day, so one shuffle by location can serve the sum and the window.
+    """The rows of a table of running doses that change when new doses are added to their days.
+
+    Both tables are counted first, so that more rows make more tasks rather than larger ones.
+    """
+    layout, daily_doses = Layout.of(arrivals), F.sum("daily_doses").alias("daily_doses")
+    thinned = layout.crowded(arrivals).groupBy(*DAY).agg(daily_doses)
+    # Each side now has few rows per day, so one shuffle by location can serve sum and window.
     days = (
-        arrivals.withColumn("changed", F.lit(True))
-        .union(stored.select(arrivals.columns).withColumn("changed", F.lit(False)))
-        .repartition("location")
+        layout.ordinary(arrivals)
+        .unionByName(thinned)
+        .withColumn("changed", F.lit(True))
+        .unionByName(stored.select(arrivals.columns).withColumn("changed", F.lit(False)))
+        .repartition(slice_partitions(layout.row_count + stored.count()), "location")
         .groupBy(*DAY)
-        .agg(F.sum("daily_doses").alias("daily_doses"), F.max("changed").alias("changed"))
+        .agg(daily_doses, F.max("changed").alias("changed"))
     )
     changed_by_now = F.max("changed").over(Window.partitionBy("location").orderBy("date"))
     totals = {"running_doses": running_total(*DAY, "daily_doses"), "changed": changed_by_now}
